@@ -1 +1 @@
-"""Row-level expressions, returned as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Row-level column expressions. All are made of Spark's built-in functions and run in the JVM."""

@@ -1,29 +1,33 @@
 """Splitting CSV files held as text into records and fields, without assuming how many there are.
 
 All quantifiers are possessive, so that matching takes linear time and no stack however long a
-field is.
+field is. Text without any quote takes a plain split instead.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def records(body: str, quoted: bool = True) -> str:
-    """The non-empty records of a file. With ``quoted``, line breaks inside quotes end no record."""
-    found = rf"split(replace({body}, '\r\n', '\n'), '\n')"
-    if quoted:
-        found = f"""if(contains({body}, '"'), regexp_extract_all({body}, r'{_RECORD}'), {found})"""
-    return f"array_remove({found}, '')"
+def records(body: Column, quoting: bool = True) -> Column:
+    """The non-empty records of a file. With ``quoting``, line breaks inside quotes end no record."""
+    found = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    if quoting:
+        found = F.when(body.contains('"'), F.regexp_extract_all(body, F.lit(_RECORD))).otherwise(found)
+    return F.array_remove(found, "")
 
 
-def fields(record: str, quoted: bool = True) -> str:
-    """The fields of a record. With ``quoted``, outer quotes go and doubled quotes become single."""
-    plain = f"split({record}, ',')"
-    if not quoted:
+def fields(record: Column, quoting: bool = True) -> Column:
+    """The fields of a record. With ``quoting``, outer quotes go and doubled quotes become single."""
+    plain = F.split(record, ",")
+    if not quoting:
         return plain
-    unquoted = f"""transform(
-        regexp_extract_all(concat(',', {record}), r',({_FIELD})'),
-        field -> if(startswith(field, '"') AND endswith(field, '"'),
-                    replace(substring(field, 2, length(field) - 2), '""', '"'),
-                    field))"""
-    return f"""if(contains({record}, '"'), {unquoted}, {plain})"""
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(plain)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

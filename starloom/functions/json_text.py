@@ -1,101 +1,116 @@
 """All-or-nothing reading of JSON files held as text, with strictly typed fields.
 
 Spark's JSON reader is forgiving: it stops after the first value, keeps the readable part of a
-damaged file and wraps 200 into a tinyint as -56. These expressions close those gaps and stay in
-the JVM.
+damaged file and wraps 200 into a tinyint as -56. These expressions close those gaps. Wherever they
+take an ``element``, it is the SQL type that each object is read as.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from starloom.functions.sql import let, literal, quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions.sql import quote
 from starloom.functions.values import iso_time
 from starloom.schemas import Field
 
+# Elements for reading every field of an object, and for merely checking that it is one.
 ANY_OBJECT = "map<string,variant>"
 UNREAD_OBJECT = "struct<_unread:string>"
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', '_skipped')"
-)
-_WHITESPACE = r"' \t\r\n'"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_skipped",
+}
+# The reader would accept too much for these types, so they are read as another and then narrowed.
+_READ_AS = {"tinyint": "bigint", "smallint": "bigint", "timestamp_ntz": "string", "decimal": "variant"}
+_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
 
 
-def first_character(text: str) -> str:
+def first_character(text: Column) -> Column:
     """The first character that isn't JSON whitespace; empty for a blank text."""
-    return f"left(TRIM(LEADING {_WHITESPACE} FROM {text}), 1)"
+    return F.left(F.ltrim(text, F.lit(" \t\r\n")), F.lit(1))
 
 
-def parse_object(text: str, sql_type: str) -> str:
+def parse_object(text: Column, sql_type: str) -> Column:
     """Standard JSON text read as ``sql_type``; a value of another kind than its field's is null."""
-    return f"from_json({text}, {literal(sql_type)}, {_OPTIONS})"
+    return F.from_json(text, sql_type, _STANDARD_JSON)
 
 
-def array_objects(text: str, element: str) -> str:
+def array_objects(text: Column, element: str) -> Column:
     """The objects of ``text`` if it is one complete array that holds nothing else; otherwise null.
 
     The text is read inside an envelope whose last field is reached only if nothing trails the
     array. Where the reader skipped a value, a strict parse tells bad syntax from a wrong type.
     """
-    envelope = f"""concat('{{"_arrays":[', {text}, '],"_closed":true}}')"""
-    return let(
-        "parsed",
-        parse_object(envelope, f"_arrays array<array<{element}>>, _closed boolean, _skipped string"),
-        f"""CASE WHEN parsed._closed AND size(parsed._arrays) = 1
-                  AND forall(get(parsed._arrays, 0), item -> item IS NOT NULL)
-                  AND (parsed._skipped IS NULL OR try_parse_json({text}) IS NOT NULL)
-                 THEN parsed._arrays[0] END""",
-    )
-
-
-def single_object(text: str, element: str) -> str:
+
+    def checked(envelope: Column) -> Column:
+        objects = F.get(envelope["_arrays"], 0)
+        is_one_array = envelope["_closed"] & (F.size(envelope["_arrays"]) == 1)
+        is_well_formed = F.isnull(envelope["_skipped"]) | F.isnotnull(F.try_parse_json(text))
+        return F.when(is_one_array & F.forall(objects, F.isnotnull) & is_well_formed, objects)
+
+    enveloped = F.concat(F.lit('{"_arrays":['), text, F.lit('],"_closed":true}'))
+    envelope_type = f"_arrays array<array<{element}>>, _closed boolean, _skipped string"
+    return using(parse_object(enveloped, envelope_type), checked)
+
+
+def single_object(text: Column, element: str) -> Column:
     """A one-element array if ``text`` is exactly one object; otherwise null."""
-    objects = array_objects(f"concat('[', {text}, ']')", element)
-    return let("objects", objects, "CASE WHEN size(objects) = 1 THEN objects END")
+    objects = array_objects(F.concat(F.lit("["), text, F.lit("]")), element)
+    return using(objects, lambda found: F.when(F.size(found) == 1, found))
 
 
-def line_objects(text: str, element: str) -> str:
+def line_objects(text: Column, element: str) -> Column:
     """The objects of ``text`` if every non-blank line is exactly one; otherwise null."""
-    lines = rf"filter(split({text}, '\n'), line -> {first_character('line')} != '')"
-    return f"flatten(transform({lines}, line -> {single_object('line', element)}))"
+    lines = F.filter(F.split(text, "\n"), lambda line: first_character(line) != "")
+    return F.flatten(F.transform(lines, lambda line: single_object(line, element)))
+
+
+def objects_in_any_layout(text: Column, element: str) -> Column:
+    """The objects of a text that is an array of them, one of them, or one on each line; else null."""
+    opening = first_character(text)
+    unbracketed = F.coalesce(single_object(text, element), line_objects(text, element))
+    return F.when(opening == "[", array_objects(text, element)).when(opening == "{", unbracketed)
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is evaluated once however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def object_type(fields: Iterable[Field]) -> str:
-    """The struct type to read objects as, before ``typed_field`` narrows each of their values."""
-
-    def as_read(sql_type: str) -> str:
-        if sql_type.startswith("decimal"):
-            return "variant"
-        return {"tinyint": "bigint", "smallint": "bigint", "timestamp_ntz": "string"}.get(sql_type, sql_type)
-
-    return "struct<" + ",".join(f"{quote(f.json_name)}:{as_read(f.sql_type)}" for f in fields) + ">"
-
-
-def typed_field(record: str, field: Field) -> str:
-    """A field of an object read as ``object_type``; null if it is missing or unfit for its type."""
-    value = f"{record}.{quote(field.json_name)}"
-    if field.sql_type == "timestamp_ntz":
-        return iso_time(value)
-    if field.sql_type in ("tinyint", "smallint"):
-        return f"try_cast({value} AS {field.sql_type})"
-    if field.sql_type.startswith("decimal"):
-        return (
-            f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN') "
-            f"THEN try_cast({value} AS {field.sql_type}) END"
-        )
+    """The element to read objects as, before ``typed_columns`` narrows each of their values."""
+    members = (f"{quote(field.json_name)}:{_READ_AS.get(field.base_type, field.sql_type)}" for field in fields)
+    return f"struct<{','.join(members)}>"
+
+
+def typed_columns(record: Column, fields: Iterable[Field]) -> list[Column]:
+    """Every field of an object read as ``object_type``; null where missing or unfit for its type."""
+    return [_narrowed(record[field.json_name], field).alias(field.column) for field in fields]
+
+
+def _narrowed(value: Column, field: Field) -> Column:
+    match field.base_type:
+        case "timestamp_ntz":
+            return iso_time(value)
+        case "tinyint" | "smallint":
+            return value.try_cast(field.sql_type)
+        case "decimal":
+            return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(field.sql_type))
     return value
 
 
-def typed_columns(record: str, fields: Iterable[Field]) -> list[str]:
-    """A select list with every field of ``record`` under its column's name."""
-    return [f"{typed_field(record, field)} AS {quote(field.column)}" for field in fields]
+def kind(variant: Column) -> Column:
+    """What a JSON value is: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    outer_type = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(kinds[outer_type], F.lit("number"))
 
 
-def kind(variant: str, integer: str = "integer", fraction: str = "fraction") -> str:
-    """What a JSON value is: null, boolean, string, array, object, ``integer`` or ``fraction``."""
-    sql_type = f"coalesce(schema_of_variant({variant}), 'VOID')"
-    kinds = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object", "BIG": integer}
-    by_prefix = ", ".join(f"'{prefix}', {literal(name)}" for prefix, name in kinds.items())
-    beyond_64_bits = f"try_cast({variant} AS bigint) IS NULL AND endswith({sql_type}, ',0)')"
-    number = literal(fraction) if integer == fraction else f"if({beyond_64_bits}, '{integer}', '{fraction}')"
-    return f"coalesce(map({by_prefix})[left({sql_type}, 3)], {number})"
+def is_integer(variant: Column) -> Column:
+    """Whether a JSON value is a number written without fraction or exponent."""
+    sql_type = F.schema_of_variant(variant)
+    is_beyond_64_bits = sql_type.endswith(",0)") & F.isnull(variant.try_cast("bigint"))
+    return (sql_type == "BIGINT") | is_beyond_64_bits

@@ -1,47 +1,28 @@
-"""Quoting and small conveniences for writing Spark SQL expressions."""
+"""Quoting names and values, for the statements and column references that Spark takes as text."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def quote(name: str) -> str:
     """``name`` as an identifier, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def names(columns: Iterable[str]) -> str:
-    """A comma-separated list of quoted identifiers."""
-    return ", ".join(map(quote, columns))
+def quoted(names: Iterable[str]) -> list[str]:
+    """Each of ``names`` as an identifier."""
+    return [quote(name) for name in names]
 
 
 def literal(text: str) -> str:
-    """``text`` as a string literal."""
+    """``text`` as a string literal, in which Spark substitutes no ``${variable}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
-def double(value: float) -> str:
-    """``value`` as a double literal that loses no digit."""
-    return f"double('{float(value)!r}')"
+def without_fields(text: str) -> str:
+    """``text`` for a statement with ``{name}`` fields, such that its own braces aren't taken for any."""
+    return text.replace("{", "{{").replace("}", "}}")
 
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in DDL form, from column names and their SQL types."""
     return ", ".join(f"{quote(name)} {sql_type}" for name, sql_type in columns.items())
-
-
-def is_in(value: str, numbers: Iterable[int]) -> str:
-    """Whether ``value`` is one of ``numbers``, of which there may be none."""
-    listed = ", ".join(str(int(number)) for number in numbers)
-    return f"({value}) IN ({listed})" if listed else "false"
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """Columns from SQL text, for the DataFrame methods that accept no text."""
-    return [F.expr(expression) for expression in expressions]

@@ -1,83 +1,121 @@
 """Strict conversions of dirty values. What doesn't fit becomes null and never stops a job."""
 
+import math
+import operator
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE_NUMBER = r"[+-]?[0-9]++"
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 
+# The type that totals are reported in, and by how much two amounts may differ and still agree.
+MONEY = "decimal(29,4)"
+AMOUNT_TOLERANCE = 0.01
+
+
+def _column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
 
-def matches(text: str, pattern: str) -> str:
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def holds(condition: Column) -> Column:
+    """The condition with null read as false, so that ``~holds(...)`` keeps the unknown rows."""
+    return condition.eqNullSafe(True)
+
+
+def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of ``text`` matches the regular expression."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def _cast_matching(text: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {sql_type}) END"
+def _cast_matching(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
+    return F.when(matches(text, pattern), _column(text).try_cast(sql_type))
 
 
-def digits_as_key(text: str) -> str:
+def digits_as_key(text: ColumnOrName) -> Column:
     """A bigint from unsigned digits; outer spaces and leading zeros don't matter."""
     return _cast_matching(text, " *+[0-9]++ *+", "bigint")
 
 
-def digits_as_grade(text: str) -> str:
+def digits_as_grade(text: ColumnOrName) -> Column:
     """An int from up to nine unsigned digits, so that markers such as '?' become null."""
     return _cast_matching(text, " *+[0-9]{1,9} *+", "int")
 
 
-def text_as(text: str, sql_type: str) -> str:
+def text_as(text: ColumnOrName, sql_type: str) -> Column:
     """A field of a text file as a string, a double or an integer type. An empty field is null."""
     if sql_type == "string":
-        return f"nullif({text}, '')"
-    number = DECIMAL_NUMBER if sql_type == "double" else "[+-]?[0-9]++"
+        return F.nullif(text, F.lit(""))
+    number = DECIMAL_NUMBER if sql_type == "double" else _WHOLE_NUMBER
     return _cast_matching(text, f" *+{number} *+", sql_type)
 
 
-def iso_time(text: str) -> str:
+def iso_time(text: ColumnOrName) -> Column:
     """A clock time from text such as 2023-04-05T06:07:08, with or without decimals."""
     return _cast_matching(text, _ISO_TIME, "timestamp_ntz")
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: ColumnOrName) -> Column:
     """Whether a double is neither NaN nor infinite; null for null."""
-    return f"abs({number}) < double('Infinity')"
+    return F.abs(number) < math.inf
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The double itself, or null in place of NaN and the infinities."""
-    return f"CASE WHEN {is_finite(number)} THEN {number} END"
+    return F.when(is_finite(number), _column(number))
 
 
-def code(text: str) -> str:
+def normalized_code(text: ColumnOrName) -> Column:
     """A code or label without its case and outer-space variants."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def squeezed(text: str) -> str:
+def squeezed(text: ColumnOrName) -> Column:
     """Lower-cased text with single inner spaces and no outer ones; null counts as empty."""
-    return rf"trim(regexp_replace(lower(coalesce({text}, '')), r'[ \t\r\n]+', ' '))"
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[ \t\r\n]+", " "))
 
 
-def money(amount: str) -> str:
-    """An amount in the type that totals are reported in."""
-    return f"CAST({amount} AS decimal(29,4))"
+def or_zero(number: ColumnOrName) -> Column:
+    """The number, or 0 in place of null."""
+    return F.coalesce(number, F.lit(0))
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: ColumnOrName) -> Column:
     """The aggregate total of an amount, 0 if there is nothing to add."""
-    return money(f"coalesce(sum({amount}), 0)")
+    return or_zero(F.sum(amount)).cast(MONEY)
+
+
+def amounts_agree(amount: ColumnOrName, expected: ColumnOrName) -> Column:
+    """Whether two amounts are within a cent of each other; false if either is missing."""
+    return holds(F.abs(_column(amount) - _column(expected)) <= AMOUNT_TOLERANCE)
 
 
-def clock(time: datetime) -> str:
-    """A literal clock time, which no session time zone shifts."""
-    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
+def clock_time(time: datetime) -> Column:
+    """A constant clock time, which no session time zone shifts."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def year_month(time: str) -> str:
+def year_month(time: ColumnOrName) -> Column:
     """The month of a date or time as the number yyyyMM."""
-    return f"(year({time}) * 100 + month({time}))"
+    return F.year(time) * 100 + F.month(time)
 
 
-def date_key(time: str) -> str:
+def date_key(time: ColumnOrName) -> Column:
     """The day of a date or time as the number yyyyMMdd."""
-    return f"({year_month(time)} * 100 + day({time}))"
+    return year_month(time) * 100 + F.day(time)

@@ -1 +1 @@
-"""Statistical models that are trained on warehouse data and scored as plain SQL."""
+"""Statistical models that are trained on warehouse data and scored as plain column expressions."""

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import double
+from starloom.functions.values import or_zero
 from starloom.plans.facts import current_lines
 from starloom.plans.lookups import with_category
 from starloom.sources.extracts import Extracts
@@ -22,26 +22,27 @@ FITTED_DAYS = 3 * YEAR_DAYS
 
 def forecast_demand(lines: DataFrame, products: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days from ``start`` out of earlier lines alone, beside what then happened."""
-    origin = f"DATE '{start.isoformat()}'"
+    day = F.col("day")
     dated = with_category(current_lines(lines, "order_date", "product_id"), products)
-    daily = materialize(dated.groupBy("category", F.expr(f"datediff(to_date(order_date), {origin}) AS day")).count(), "demand")
+    counts = dated.groupBy("category", F.datediff(F.to_date("order_date"), F.lit(start)).alias("day")).count()
+    daily = materialize(counts, "demand")
 
     totals = np.zeros(FITTED_DAYS)
-    for day, total in daily.where(f"day BETWEEN {-FITTED_DAYS} AND -1").groupBy("day").sum("count").collect():
-        totals[day] = total
-    per_line = _extrapolate(totals, days) / max(totals[-YEAR_DAYS:].sum(), 1)
+    for days_before, total in daily.where(day.between(-FITTED_DAYS, -1)).groupBy(day).sum("count").collect():
+        totals[days_before] = total
+    per_line_of_last_year = _extrapolate(totals, days) / max(totals[-YEAR_DAYS:].sum(), 1)
 
     return (
-        daily.where("day < 0")
+        daily.where(day < 0)
         .groupBy("category")
-        .agg(F.expr(f"sum(if(day >= {-YEAR_DAYS}, count, 0)) AS last_year"))
-        .selectExpr("*", f"posexplode(array({', '.join(map(double, per_line))})) AS (day, per_line)")
+        .agg(or_zero(F.sum(F.when(day >= -YEAR_DAYS, F.col("count")))).alias("last_year"))
+        .select("*", F.posexplode(F.lit(per_line_of_last_year)).alias("day", "per_line"))
         .join(daily, ["category", "day"], "left")
-        .selectExpr(
+        .select(
             "category",
-            f"{origin} + day AS forecast_date",
-            "coalesce(count, 0) AS actual_lines",
-            "last_year * per_line AS forecast_lines",
+            F.date_add(F.lit(start), "day").alias("forecast_date"),
+            or_zero("count").alias("actual_lines"),
+            (F.col("last_year") * F.col("per_line")).alias("forecast_lines"),
         )
     )
 
@@ -64,6 +65,9 @@ def _extrapolate(totals: np.ndarray, days: int) -> np.ndarray:
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's forecast and actual order lines for the last four weeks of 2024."""
+    """Forecast each category's daily order lines for the last four weeks of 2024, beside what happened.
+
+    Only earlier orders are learned from, so the two columns show how far a forecast can be trusted.
+    """
     extracts = Extracts(spark, data_dir)
     return forecast_demand(extracts.read("order_lines"), extracts.read("products"), date(2024, 12, 4))

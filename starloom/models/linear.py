@@ -1,6 +1,6 @@
-"""Linear and logistic models: fitted by MLlib, and scored as one SQL expression."""
+"""Linear and logistic models: fitted by MLlib on all training rows, and scored as one expression."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from math import log
 
@@ -8,63 +8,72 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import double
 from starloom.models.store import Storable
 
+# Numeric expressions by name. Each is finite or null.
+Features = Mapping[str, Column]
+
 # A slight ridge penalty keeps correlated features and separable classes from blowing up weights.
 _RIDGE = 0.003
 
 
+def weighted_sum(values: Iterable[Column], weights: Iterable[float], constant: float = 0.0) -> Column:
+    """``constant`` plus each value times its weight."""
+    return sum((value * float(weight) for value, weight in zip(values, weights)), F.lit(float(constant)))
+
+
 @dataclass(frozen=True)
 class LinearModel(Storable):
-    """A weighted sum of ``features``, which are SQL expressions. A null one takes its training mean."""
+    """A weighted sum of named features. One that is null takes its mean in training."""
 
-    features: list[str]
-    means: list[float]
+    means: dict[str, float]
     weights: list[float]
     intercept: float
 
-    def score(self) -> str:
+    def score(self, features: Features) -> Column:
         """The weighted sum."""
-        terms = (f"{double(weight)} * {value}" for weight, value in zip(self.weights, _filled(self.features, self.means)))
-        return f"({' + '.join([double(self.intercept), *terms])})"
+        return weighted_sum(_filled(features, self.means), self.weights, self.intercept)
 
-    def probability(self) -> str:
+    def probability(self, features: Features) -> Column:
         """The weighted sum, read as log odds."""
-        return f"(1 / (1 + exp(-{self.score()})))"
+        return 1 / (1 + F.exp(-self.score(features)))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
+def fit_logistic(rows: DataFrame, features: Features, outcome: Column) -> LinearModel:
     """Learn the odds of the boolean ``outcome``; with under two classes, just their smoothed share."""
-    count, rate, means = _means(rows, features, outcome)
+    label = outcome.cast("double")
+    count, rate, means = _count_and_means(rows, label, features)
     if rate in (0, 1):
         positives = count * rate
-        return LinearModel([], [], [], log((positives + 1) / (count - positives + 1)))
-    return _fit(LogisticRegression(regParam=_RIDGE, tol=1e-3), rows, features, means, outcome)
+        return LinearModel({}, [], log((positives + 1) / (count - positives + 1)))
+    return _fit(LogisticRegression(regParam=_RIDGE, tol=1e-3), rows, label, features, means)
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearModel:
+def fit_least_squares(rows: DataFrame, features: Features, target: Column) -> LinearModel:
     """Learn the number ``target`` from the normal equations; with under two rows, just its mean."""
-    count, mean, means = _means(rows, features, target)
+    label = target.cast("double")
+    count, mean, means = _count_and_means(rows, label, features)
     if count < 2:
-        return LinearModel([], [], [], mean)
-    return _fit(LinearRegression(regParam=_RIDGE, solver="normal"), rows, features, means, target)
+        return LinearModel({}, [], mean)
+    return _fit(LinearRegression(regParam=_RIDGE, solver="normal"), rows, label, features, means)
 
 
-def _means(rows: DataFrame, features: Sequence[str], label: str) -> tuple[int, float, list[float]]:
-    averages = (f"coalesce(avg(double({value})), 0)" for value in (label, *features))
-    count, label_mean, *means = rows.selectExpr("count(*)", *averages).first()
-    return count, label_mean, means
+def _count_and_means(rows: DataFrame, label: Column, features: Features) -> tuple[int, float, dict[str, float]]:
+    count, *averages = rows.agg(F.count("*"), F.avg(label), *map(F.avg, features.values())).first()
+    label_mean, *means = (average or 0.0 for average in averages)
+    return count, label_mean, dict(zip(features, means))
 
 
-def _filled(features: Sequence[str], means: Sequence[float]) -> list[str]:
-    return [f"coalesce(double({feature}), {double(mean)})" for feature, mean in zip(features, means)]
+def _filled(features: Features, means: Mapping[str, float]) -> list[Column]:
+    return [F.coalesce(features[name], F.lit(mean)) for name, mean in means.items()]
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], means: list[float], label: str) -> LinearModel:
-    vector = array_to_vector(F.expr(f"array({', '.join(_filled(features, means))})"))
-    fitted = estimator.fit(rows.select(vector.alias("features"), F.expr(f"double({label}) AS label")))
-    return LinearModel(list(features), means, fitted.coefficients.toArray().tolist(), fitted.intercept)
+def _fit(
+    estimator: Estimator, rows: DataFrame, label: Column, features: Features, means: dict[str, float]
+) -> LinearModel:
+    vector = array_to_vector(F.array(*_filled(features, means)))
+    fitted = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
+    return LinearModel(means, fitted.coefficients.toArray().tolist(), fitted.intercept)

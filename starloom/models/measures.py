@@ -6,49 +6,55 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import double
-from starloom.functions.values import finite, is_finite
-from starloom.models.linear import LinearModel, fit_logistic
-from starloom.models.store import HELD_OUT, Storable
+from starloom.functions.values import all_of, finite, is_finite
+from starloom.models.folds import is_held_out
+from starloom.models.linear import Features, LinearModel, fit_logistic, weighted_sum
+from starloom.models.store import Storable
 from starloom.operators.moments import pairwise_moments
-from starloom.plans.laboratory import DIAGNOSIS
+from starloom.plans.samples import diagnosis_label
 from starloom.schemas import READINGS
 from starloom.sources.extracts import Extracts
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 DIAGNOSIS_MODEL = TableSpec("diagnosis_model", "Log odds of a malignant diagnosis, from the thirty readings")
 CLUSTER_MODEL = TableSpec("cluster_model", "The scaling and the centres of the sample clusters")
 
-_SAMPLE = ("row_index", "sample_id AS patient_id")
+
+def _diagnosis_features() -> Features:
+    """Readings are skewed and sometimes ten times too large; a cube root tames both at any magnitude."""
+    return {f"cbrt({reading})": F.cbrt(finite(reading)) for reading in READINGS}
 
 
 def train_diagnosis(measures: DataFrame) -> LinearModel:
     """Learn the diagnosis from the readings of the labelled samples that aren't held out."""
-    # Readings are skewed and sometimes ten times too large; a cube root tames both at any magnitude.
-    features = [f"cbrt({finite(reading)})" for reading in READINGS]
-    training = measures.where(f"{DIAGNOSIS} IS NOT NULL AND NOT {HELD_OUT}")
-    return fit_logistic(training, features, f"{DIAGNOSIS} = 'M'")
+    training = measures.where(diagnosis_label().isNotNull() & ~is_held_out())
+    return fit_logistic(training, _diagnosis_features(), diagnosis_label() == "M")
 
 
 def diagnose(measures: DataFrame, model: LinearModel) -> DataFrame:
     """Every sample's chance of being malignant, beside its label if it has one."""
-    scored = measures.selectExpr(
-        "row_index", f"{DIAGNOSIS} AS label", f"{HELD_OUT} AS held_out", f"{model.probability()} AS p_malignant"
+    scored = measures.select(
+        "row_index",
+        diagnosis_label().alias("label"),
+        is_held_out().alias("held_out"),
+        model.probability(_diagnosis_features()).alias("p_malignant"),
     )
-    return scored.selectExpr("*", "if(p_malignant >= 0.5, 'M', 'B') AS predicted")
+    return scored.withColumn("predicted", F.when(F.col("p_malignant") >= 0.5, "M").otherwise("B"))
 
 
 def complete_samples(measures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The samples whose ``columns`` are all finite."""
-    return measures.where(" AND ".join(map(is_finite, columns)))
+    return measures.where(all_of(map(is_finite, columns)))
 
 
-def _standardized(columns: Sequence[str], means: Sequence[float], deviations: Sequence[float]) -> list[str]:
+def _standardized(columns: Sequence[str], means: Sequence[float], deviations: Sequence[float]) -> list[Column]:
+    """Each column with mean 0 and deviation 1; a constant one becomes 0."""
     return [
-        f"(({column} - {double(mean)}) / {double(deviation)})" if deviation else "0D"
+        (F.col(column) - float(mean)) * (1 / float(deviation)) if deviation else F.lit(0.0)
         for column, mean, deviation in zip(columns, means, deviations)
     ]
 
@@ -62,34 +68,29 @@ class Clusters(Storable):
     deviations: list[float]
     centres: list[list[float]]
 
-    def nearest(self) -> str:
+    def nearest(self) -> Column:
         """The number, from 0, of the centre that is closest to a row."""
-        scaled = _standardized(self.columns, self.means, self.deviations)
-
-        def distance(centre: list[float]) -> str:
-            # A row's own squared length is the same for every centre, and is left out.
-            return " - ".join([double(np.dot(centre, centre) / 2), *(f"{double(c)} * {x}" for c, x in zip(centre, scaled))])
-
-        options = (f"struct({distance(centre)} AS distance, {no} AS no)" for no, centre in enumerate(self.centres))
-        return f"array_min(array({', '.join(options)})).no"
+        point = _standardized(self.columns, self.means, self.deviations)
+        # Half the squared distance, less the part that is the same for every centre.
+        distances = (weighted_sum(point, -centre, centre @ centre / 2) for centre in np.array(self.centres))
+        options = (F.struct(distance.alias("distance"), F.lit(no).alias("no")) for no, distance in enumerate(distances))
+        return F.array_min(F.array(*options))["no"]
 
 
 def fit_clusters(samples: DataFrame, columns: Sequence[str], count: int, seed: int = 1) -> Clusters:
     """Find ``count`` k-means clusters among complete ``samples``, with every column weighing the same."""
-    means, deviations = samples.selectExpr(
-        f"array({', '.join(f'avg({column})' for column in columns)})",
-        f"array({', '.join(f'if(min({column}) < max({column}), stddev_pop({column}), 0)' for column in columns)})",
-    ).first()
+    spreads = (F.when(F.min(column) < F.max(column), F.stddev_pop(column)).otherwise(0.0) for column in columns)
+    means, deviations = samples.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
     centres = [[0.0] * len(columns)]
     if any(deviations):
-        vector = array_to_vector(F.expr(f"array({', '.join(_standardized(columns, means, deviations))})"))
+        vector = array_to_vector(F.array(*_standardized(columns, means, deviations)))
         fitted = KMeans(k=count, seed=seed, tol=0.02).fit(samples.select(vector.alias("features")))
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
     return Clusters(list(columns), means, deviations, centres)
 
 
-def principal_scores(samples: DataFrame, columns: Sequence[str], count: int, *keep: str) -> DataFrame:
-    """``pc1`` to ``pc<count>`` of complete ``samples``, beside ``keep``; no rows if there are under two.
+def with_principal_scores(samples: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Add ``pc1`` to ``pc<count>`` to complete ``samples``; no rows if there are under two.
 
     One pass gives the correlation matrix of ``columns``, whose size doesn't depend on the rows.
     Each direction is signed so that its first non-zero weight is positive.
@@ -102,16 +103,20 @@ def principal_scores(samples: DataFrame, columns: Sequence[str], count: int, *ke
     scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
     directions = np.linalg.eigh(products * np.outer(scales, scales)).eigenvectors.T[::-1][:count]
 
-    scaled = _standardized(columns, means, deviations)
-    scores = []
-    for number, direction in enumerate(directions, start=1):
-        weights = direction * np.sign(direction[np.abs(direction) > 1e-12][0])
-        scores.append(" + ".join(f"{double(w)} * {x}" for w, x in zip(weights, scaled)) + f" AS pc{number}")
-    return samples.where(F.lit(rows >= 2)).selectExpr(*keep, *scores)
+    point = _standardized(columns, means, deviations)
+    scores = {
+        f"pc{number}": weighted_sum(point, direction * np.sign(direction[np.abs(direction) > 1e-12][0]))
+        for number, direction in enumerate(directions, start=1)
+    }
+    return samples.where(F.lit(rows >= 2)).withColumns(scores)
 
 
 def diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the diagnosis model, and score every sample with it."""
+    """Learn the diagnosis from the thirty readings and score every sample, unlabelled ones included.
+
+    A fifth of the patients are ``held_out`` of training, to judge the model on. The model is
+    stored, so that later samples can be scored without training.
+    """
     measures = Extracts(spark, data_dir).read("cell_measures")
     model = train_diagnosis(measures)
     model.save(Warehouse.scratch(spark, "models").table(DIAGNOSIS_MODEL))
@@ -119,15 +124,19 @@ def diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four groups of samples that are alike in their ten basic readings."""
+    """Divide the samples into four groups that are alike in their ten basic readings, without the diagnosis.
+
+    The scaling and the centres are stored, so that later samples can be placed too.
+    """
     columns = READINGS[:10]
     samples = complete_samples(Extracts(spark, data_dir).read("cell_measures"), columns)
-    clusters = fit_clusters(samples, columns, 4)
+    clusters = fit_clusters(samples, columns, count=4)
     clusters.save(Warehouse.scratch(spark, "models").table(CLUSTER_MODEL))
-    return samples.selectExpr(*_SAMPLE, f"{clusters.nearest()} AS cluster")
+    return samples.select("row_index", F.col("sample_id").alias("patient_id"), clusters.nearest().alias("cluster"))
 
 
 def measure_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three uncorrelated scores per sample, in place of its thirty readings."""
+    """Reduce the thirty correlated readings to three uncorrelated scores, instead of dropping columns by hand."""
     samples = complete_samples(Extracts(spark, data_dir).read("cell_measures"), READINGS)
-    return principal_scores(samples, READINGS, 3, *_SAMPLE)
+    scored = with_principal_scores(samples, READINGS, count=3)
+    return scored.select("row_index", F.col("sample_id").alias("patient_id"), "pc1", "pc2", "pc3")

@@ -9,11 +9,10 @@ customer with every product.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
-from starloom.functions.values import clock
+from starloom.functions.values import clock_time, or_zero
 from starloom.operators.ordering import OrderedGroups
 from starloom.plans.lookups import UNKNOWN
 from starloom.sources.extracts import Extracts
@@ -22,59 +21,70 @@ from starloom.storage.folders import materialize
 # Overall popularity counts as much as this many of the customer's own products.
 POPULARITY_WEIGHT = 3.0
 
-# Every product stands on its category's shelf, and on the null shelf of the whole catalogue.
-_SHELVES = "explode(array(category, NULL)) AS shelf"
+
+def _shelves() -> Column:
+    """Every product stands on its category's shelf, and on the null shelf of the whole catalogue."""
+    return F.explode(F.array("category", F.lit(None))).alias("shelf")
 
 
 def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """For each customer of ``lines``, the ``count`` best products they haven't ordered, by ``position``."""
-    catalogue = products.selectExpr("product_id", f"coalesce(category, '{UNKNOWN}') AS category")
-    ordered = lines.where("customer_id IS NOT NULL").select("customer_id", "product_id").distinct()
+    catalogue = products.select("product_id", "category").fillna({"category": UNKNOWN})
+    ordered = lines.select("customer_id", "product_id").dropna().distinct()
     history = materialize(ordered.join(catalogue, "product_id"), "history")
 
-    tastes = history.selectExpr("customer_id", _SHELVES).groupBy("customer_id", "shelf").count()
+    # Looking this far down a shelf passes all that the customer has from it, and finds enough others.
+    depth = F.col("owned") + count
+    taste = F.when(F.isnull("slot.shelf"), 0).otherwise(F.col("owned"))
     candidates = (
-        tastes.selectExpr("*", f"explode(sequence(0, count + {count} - 1)) AS rank")
-        .selectExpr("customer_id", "struct(shelf, rank) AS slot", "if(shelf IS NULL, 0, count) AS taste")
+        history.select("customer_id", _shelves())
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), depth - 1)))
+        .select("customer_id", "owned", F.struct("shelf", "rank").alias("slot"))
         .join(_shelved(history, catalogue), "slot")
-        .selectExpr("customer_id", "product_id", f"taste * shelf_share + {POPULARITY_WEIGHT} * overall_share AS score")
+        .withColumn("score", taste * F.col("shelf_share") + POPULARITY_WEIGHT * F.col("overall_share"))
     )
     # A customer has at most three rows per product of the catalogue, however much they order.
-    position = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)"
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.union(history.selectExpr("customer_id", "product_id", "NULL"))
+        candidates.select("customer_id", "product_id", "score")
+        .unionByName(history.drop("category"), allowMissingColumns=True)
         .repartition("customer_id")
         .groupBy("customer_id", "product_id")
-        .agg(*exprs("max(score) AS score", "any(score IS NULL) AS ordered"))
-        .where("NOT ordered")
-        .selectExpr("customer_id", f"{position} AS position", "product_id")
-        .where(f"position <= {count}")
+        .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
+        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
+        .where(F.col("position") <= count)
     )
 
 
 def _shelved(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each product's ``slot`` on its two shelves, most bought first, and its shares of the buyers."""
-    buyers = catalogue.join(history.groupBy("product_id").count(), "product_id", "left").selectExpr(
-        "product_id", "coalesce(count, 0) AS buyers", "-coalesce(count, 0) AS unpopularity", _SHELVES
-    )
-    totals = buyers.groupBy(F.expr("shelf AS total_of")).agg(F.expr("greatest(sum(buyers), 1) AS shelf_buyers"))
-    shelves = OrderedGroups.of(buyers, ["shelf"], ["unpopularity", "product_id"], catalogue.selectExpr(_SHELVES))
-    return (
-        shelves.with_sum_before("rank", "1")
+    bought = catalogue.join(history.groupBy("product_id").count(), "product_id", "left")
+    buyers = materialize(bought.select("product_id", or_zero("count").alias("buyers"), _shelves()), "buyers")
+    totals = buyers.groupBy(F.col("shelf").alias("total_of")).agg(F.sum("buyers").alias("shelf_buyers"))
+    all_buyers = buyers.where(F.isnull("shelf")).agg(F.sum("buyers")).scalar()
+    shelves = OrderedGroups.of(buyers.withColumn("rarity", -F.col("buyers")), ["shelf"], ["rarity", "product_id"])
+    slots = (
+        shelves.with_sum_before("rank", F.lit(1))
         .rows()
-        .join(totals, F.expr("shelf <=> total_of"))
-        .withColumn("all_buyers", history.selectExpr("greatest(count(*), 1)").scalar())
-        .selectExpr(
-            "struct(shelf, rank) AS slot",
+        .join(totals, F.equal_null("shelf", "total_of"))
+        .select(
+            F.struct("shelf", "rank").alias("slot"),
             "product_id",
-            "buyers / shelf_buyers AS shelf_share",
-            "buyers / all_buyers AS overall_share",
+            or_zero(F.try_divide("buyers", "shelf_buyers")).alias("shelf_share"),
+            or_zero(F.try_divide("buyers", all_buyers)).alias("overall_share"),
         )
     )
+    return materialize(slots, "shelves")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, learned from the orders before July 2024."""
+    """Recommend to each customer ten products that they haven't ordered yet, best first.
+
+    Only the orders before July 2024 are learned from, so the later ones show how good the advice is.
+    """
     extracts = Extracts(spark, data_dir)
-    history = extracts.read("order_lines").where(f"order_date < {clock(datetime(2024, 7, 1))}")
+    history = extracts.read("order_lines").where(F.col("order_date") < clock_time(datetime(2024, 7, 1)))
     return recommend(history, extracts.read("products"))

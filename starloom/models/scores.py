@@ -1,85 +1,92 @@
 """Models of the graded samples: how well the grades predict the class, and filling the missing one."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import double
-from starloom.functions.values import digits_as_key
+from starloom.functions.values import digits_as_key, or_zero
+from starloom.models.folds import FOLDS, fold, is_held_out
 from starloom.models.linear import fit_least_squares
-from starloom.models.store import FOLD, FOLDS, HELD_OUT
-from starloom.plans.laboratory import typed_scores
-from starloom.schemas import GRADES
+from starloom.plans.samples import typed_scores
+from starloom.schemas import BENIGN, GRADES, MALIGNANT
 from starloom.sources.extracts import Extracts
 
 # The last score is the class; the others are grades on this scale.
 *CELL_GRADES, CLASS = GRADES
-BENIGN, MALIGNANT = 2, 4
 LOWEST_GRADE, HIGHEST_GRADE = 1, 10
 
 
-def _on_scale(grade: str) -> str:
-    return f"CASE WHEN {grade} BETWEEN {LOWEST_GRADE} AND {HIGHEST_GRADE} THEN int({grade}) END"
+def _on_scale(grade: Column) -> Column:
+    return F.when(grade.between(LOWEST_GRADE, HIGHEST_GRADE), grade.cast("int"))
 
 
 def cross_validate_class(scores: DataFrame) -> DataFrame:
     """Score each classed sample with a naive Bayes model of the other patients' folds.
 
     Such a model is nothing but counts, so one pass serves all folds: each fold's model is the total
-    less that fold's own counts. A missing grade is counted in place 0 and gives no evidence.
+    less that fold's own counts. There are under a thousand counts, however many samples there are.
     """
-    samples = typed_scores(scores).where(f"sample_id IS NOT NULL AND {CLASS} IN ({BENIGN}, {MALIGNANT})")
-    grades = ", ".join(f"coalesce({_on_scale(grade)}, 0)" for grade in CELL_GRADES)
-    samples = samples.selectExpr("row_index", f"{CLASS} AS label", f"{FOLD} AS fold", f"array({grades}) AS grades")
-
+    samples = (
+        typed_scores(scores)
+        .where(F.isnotnull("sample_id") & F.col(CLASS).isin(BENIGN, MALIGNANT))
+        .withColumns({name: or_zero(_on_scale(F.col(name))) for name in CELL_GRADES})
+        .withColumns({"label": F.col(CLASS), "fold": fold()})
+    )
     counts = np.zeros((2, FOLDS, len(CELL_GRADES), HIGHEST_GRADE + 1))
-    cells = samples.selectExpr(f"int(label = {MALIGNANT}) AS malignant", "fold", "posexplode(grades) AS (place, grade)")
-    for *cell, count in cells.groupBy(*cells.columns).count().collect():
-        counts[tuple(cell)] = count
-    training = counts.sum(axis=1, keepdims=True) - counts
-    class_sizes = training[:, :, 0].sum(axis=-1) + 1
-    smoothed = training[..., 1:] + 1
-    likelihoods = smoothed / smoothed.sum(axis=-1, keepdims=True)
-    evidence = np.pad(np.log(likelihoods[1] / likelihoods[0]), [(0, 0), (0, 0), (1, 0)])
+    cells = samples.select("label", "fold", F.posexplode(F.array(*CELL_GRADES)))
+    for label, *cell, count in cells.groupBy(*cells.columns).count().collect():
+        counts[int(label == MALIGNANT), *cell] = count
+    prior, evidence = _log_odds(counts.sum(axis=1, keepdims=True) - counts)
 
-    terms = [f"{_array(np.log(class_sizes[1] / class_sizes[0]))}[fold]"]
-    terms += [f"{_array(evidence[:, place])}[fold][grades[{place}]]" for place in range(len(CELL_GRADES))]
-    scored = samples.selectExpr("row_index", "label", "fold", f"1 / (1 + exp(-({' + '.join(terms)}))) AS p_malignant")
-    return scored.selectExpr("*", f"if(p_malignant >= 0.5, {MALIGNANT}, {BENIGN}) AS predicted")
+    log_odds = F.get(F.lit(prior), "fold")
+    for place, name in enumerate(CELL_GRADES):
+        log_odds += F.get(F.lit(evidence[:, place].ravel()), F.col("fold") * (HIGHEST_GRADE + 1) + F.col(name))
+    scored = samples.select("row_index", "label", "fold", (1 / (1 + F.exp(-log_odds))).alias("p_malignant"))
+    return scored.withColumn("predicted", F.when(F.col("p_malignant") >= 0.5, MALIGNANT).otherwise(BENIGN))
 
 
-def _array(values: np.ndarray) -> str:
-    return f"array({', '.join(map(_array if values.ndim > 1 else double, values))})"
+def _log_odds(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by class, fold, column and grade: the prior log odds per fold, and what each grade adds.
+
+    A missing grade is counted as grade 0 and adds nothing.
+    """
+    class_sizes = counts[:, :, 0].sum(axis=-1) + 1
+    smoothed = counts[..., 1:] + 1
+    likelihoods = smoothed / smoothed.sum(axis=-1, keepdims=True)
+    evidence = np.pad(np.log(likelihoods[1] / likelihoods[0]), [(0, 0), (0, 0), (1, 0)])
+    return np.log(class_sizes[1] / class_sizes[0]), evidence
 
 
 def impute_cell_size(scores: DataFrame) -> DataFrame:
     """Fill each missing cell size grade (``s6``) with a regression on the sample's other grades."""
-    others = [grade for grade in CELL_GRADES if grade != "s6"]
-    samples = scores.selectExpr("*", f"{digits_as_key('s6')} AS size_number").selectExpr(
-        "row_index",
-        f"{_on_scale('size_number')} AS observed",
-        f"{HELD_OUT} AS held_out",
-        *(f"{_on_scale(grade)} AS {grade}" for grade in others),
+    others = [name for name in CELL_GRADES if name != "s6"]
+    # The grades of a sample rise and fall together, so their mean level stands in best for a missing one.
+    level = F.try_divide(sum(map(or_zero, others)), sum(F.isnotnull(name).cast("int") for name in others))
+    samples = (
+        scores.withColumn("observed", digits_as_key("s6"))
+        .withColumns({name: _on_scale(F.col(name)) for name in ("observed", *others)})
+        .withColumns({"level": level, "held_out": is_held_out(), "imputed": F.isnull("observed")})
     )
-    # The grades of a sample rise and fall together, so their mean stands in best for a missing one.
-    total = " + ".join(f"coalesce({grade}, 0)" for grade in others)
-    present = " + ".join(f"int({grade} IS NOT NULL)" for grade in others)
-    samples = samples.selectExpr("*", f"try_divide({total}, {present}) AS level")
-    features = [*(f"coalesce({grade}, level)" for grade in others), *(f"greatest(level, {knot})" for knot in (2, 4, 7))]
-    model = fit_least_squares(samples.where("observed IS NOT NULL AND NOT held_out"), features, "observed")
-    return samples.selectExpr(
-        "row_index",
-        "observed",
-        "held_out",
-        "observed IS NULL AS imputed",
-        f"int(least(greatest(rint({model.score()}), {LOWEST_GRADE}), {HIGHEST_GRADE})) AS estimate",
-    ).selectExpr("*", "coalesce(observed, estimate) AS cell_size")
+    features = {name: F.coalesce(name, "level") for name in others}
+    features |= {f"level above {knot}": F.greatest("level", F.lit(knot)) for knot in (2, 4, 7)}
+    model = fit_least_squares(samples.where(~F.col("imputed") & ~F.col("held_out")), features, F.col("observed"))
+
+    estimate = F.least(F.greatest(F.rint(model.score(features)), F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
+    estimated = samples.select("row_index", "observed", "held_out", "imputed", estimate.cast("int").alias("estimate"))
+    return estimated.withColumn("cell_size", F.coalesce("observed", "estimate"))
 
 
 def score_class_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated predictions of benign or malignant, from the nine cell grades."""
+    """Test by five-fold cross-validation how well the nine cell grades predict benign or malignant.
+
+    Every classed sample is scored by a model that never saw its patient.
+    """
     return cross_validate_class(Extracts(spark, data_dir).read("cell_scores"))
 
 
 def missing_score_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample's cell size grade, estimated where it was marked '?'."""
+    """Fill the cell size grades marked '?' from each sample's other grades, and mark which were filled.
+
+    Every sample gets an ``estimate``, so the ``held_out`` ones show how far off the filling is.
+    """
     return impute_cell_size(Extracts(spark, data_dir).read("cell_scores"))

@@ -1,56 +1,74 @@
 """The risk that an order ships after its due date, from what is known when it is placed."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import literal
-from starloom.functions.values import clock, code, finite
-from starloom.models.linear import LinearModel, fit_logistic
+from starloom.functions.values import clock_time, finite, normalized_code
+from starloom.models.linear import Features, LinearModel, fit_logistic
 from starloom.plans.facts import current_orders
+from starloom.plans.shipping_reports import shipped_late
+from starloom.schemas import DATE_KEYS
 from starloom.sources.extracts import Extracts
 from starloom.storage.folders import materialize
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 RISK_MODEL = TableSpec("late_shipment_model", "Log odds of an order shipping after its due date")
 
 # The most used shipping methods get a weight of their own; any others share the intercept.
 _WEIGHED_METHODS = 20
+_METHOD_FEATURE = "method "
+# Beyond this many days until it is due, an order is no safer.
+_AMPLE_DAYS = 30
 
 
 def placed_orders(lines: DataFrame) -> DataFrame:
     """Each current order with the inputs of the model and, once it has shipped, the outcome."""
-    sizes = lines.groupBy("sales_order_id").agg(F.expr("count(DISTINCT sales_order_detail_id) AS line_count"))
-    orders = current_orders(lines, "ship_method", "online_order_flag", "order_date", "due_date", "ship_date", "total_due")
-    return orders.join(sizes, "sales_order_id").selectExpr("*", "to_date(ship_date) > to_date(due_date) AS shipped_late")
+    sizes = lines.groupBy("sales_order_id").agg(F.count_distinct("sales_order_detail_id").alias("line_count"))
+    return (
+        current_orders(lines, "ship_method", "online_order_flag", *DATE_KEYS, "total_due")
+        .join(sizes, "sales_order_id")
+        .withColumns({"ship_method": normalized_code("ship_method"), "shipped_late": shipped_late()})
+    )
+
+
+def _features(methods: Iterable[str]) -> Features:
+    days = F.datediff(F.to_date("due_date"), F.to_date("order_date"))
+    return {
+        **{_METHOD_FEATURE + method: (F.col("ship_method") == method).cast("int") for method in methods},
+        **{f"weekday {day}": (F.weekday("order_date") == day).cast("int") for day in range(1, 7)},
+        "online": F.col("online_order_flag").cast("int"),
+        "log days until due": F.log1p(F.when(days < 0, 0).when(days > _AMPLE_DAYS, _AMPLE_DAYS).otherwise(days)),
+        "log lines": F.log1p("line_count"),
+        "log total": F.log1p(F.abs(finite("total_due"))),
+    }
 
 
 def train_risk(orders: DataFrame, before: datetime) -> LinearModel:
     """Learn from the ``placed_orders`` that were both placed and shipped ``before`` a moment."""
-    training = orders.where(f"order_date < {clock(before)} AND ship_date < {clock(before)} AND shipped_late IS NOT NULL")
-    usage = training.groupBy(F.expr(f"{code('ship_method')} AS method")).count().dropna()
-    methods = usage.orderBy(F.desc("count"), "method").limit(_WEIGHED_METHODS).collect()
-    features = [
-        *(f"{code('ship_method')} = {literal(row.method)}" for row in methods),
-        *(f"weekday(order_date) = {day}" for day in range(1, 7)),
-        "online_order_flag",
-        "ln(1 + least(greatest(datediff(to_date(due_date), to_date(order_date)), 0), 30))",
-        "ln(1 + line_count)",
-        f"ln(1 + abs({finite('total_due')}))",
-    ]
-    return fit_logistic(training, features, "shipped_late")
+    cutoff = clock_time(before)
+    training = orders.where((F.col("order_date") < cutoff) & (F.col("ship_date") < cutoff) & F.isnotnull("due_date"))
+    usage = training.groupBy("ship_method").count().dropna()
+    methods = [row.ship_method for row in usage.orderBy(F.desc("count"), "ship_method").take(_WEIGHED_METHODS)]
+    return fit_logistic(training, _features(methods), F.col("shipped_late"))
 
 
 def score_risk(orders: DataFrame, model: LinearModel) -> DataFrame:
     """The ``risk`` of each of the ``placed_orders``, beside its outcome so far."""
-    return orders.selectExpr("sales_order_id", "shipped_late", f"{model.probability()} AS risk")
+    methods = [name.removeprefix(_METHOD_FEATURE) for name in model.means if name.startswith(_METHOD_FEATURE)]
+    return orders.select("sales_order_id", "shipped_late", model.probability(_features(methods)).alias("risk"))
 
 
 def late_shipment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the model on the orders before 2024, and score those placed since."""
+    """Predict, from what is known when an order is placed, whether it will ship after its due date.
+
+    The model learns from the orders shipped before 2024, is stored, and scores those placed since.
+    """
     cutoff = datetime(2024, 1, 1)
     orders = materialize(placed_orders(Extracts(spark, data_dir).read("order_lines")), "placed_orders")
     model = train_risk(orders, cutoff)
     model.save(Warehouse.scratch(spark, "models").table(RISK_MODEL))
-    return score_risk(orders.where(f"order_date >= {clock(cutoff)}"), model)
+    return score_risk(orders.where(F.col("order_date") >= clock_time(cutoff)), model)

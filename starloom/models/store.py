@@ -4,13 +4,9 @@ import json
 from dataclasses import asdict
 from typing import Self
 
-from starloom.functions.sql import literal
-from starloom.storage.table import Table
+from pyspark.sql import functions as F
 
-# Whole patients are held out of training, so that none is on both sides of an evaluation.
-FOLDS = 5
-FOLD = f"int(pmod(sample_id, {FOLDS}))"
-HELD_OUT = f"({FOLD} <=> 0)"
+from starloom.storage.table import Table
 
 
 class Storable:
@@ -18,8 +14,8 @@ class Storable:
 
     def save(self, table: Table) -> None:
         """Replace ``table`` with this model."""
-        row = table.spark.range(1, numPartitions=1)
-        table.replace(row.selectExpr(f"{literal(json.dumps(asdict(self)))} AS parameters"))
+        one_row = table.spark.range(1, numPartitions=1)
+        table.replace(one_row.select(F.lit(json.dumps(asdict(self))).alias("parameters")))
 
     @classmethod
     def load(cls, table: Table) -> Self:

@@ -31,24 +31,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     very many of them is no burden.
     """
     passes: list[DataFrame] = []
-    remaining = materialize(_simplified(edges), "edges")
+    remaining = materialize(_simplified(edges, "a", "b"), "edges")
     while not passes or not remaining.isEmpty():
         merge = partial(_merge_edges, seed=len(passes), batches_per_merge=BATCHES_PER_MERGE)
         proposals = remaining.mapInArrow(merge, "node bigint, root bigint, rank bigint")
-        roots = materialize(proposals.groupBy("node").agg(F.expr("min_by(root, rank) AS component")), "roots")
+        roots = materialize(proposals.groupBy("node").agg(F.min_by("root", "rank").alias("component")), "roots")
         passes.append(roots)
         contracted = remaining.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-        remaining = materialize(_simplified(contracted.selectExpr("root_a AS a", "root_b AS b")), "edges")
+        remaining = materialize(_simplified(contracted, "root_a", "root_b"), "edges")
 
     components = passes.pop()
     for earlier in reversed(passes):
         followed = earlier.join(components.toDF("component", "later"), "component", "left")
-        components = followed.selectExpr("node", "coalesce(later, component) AS component")
+        components = followed.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simplified(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each edge once, as ``a < b``, without loops."""
+    ends = F.least(one_end, other_end).alias("a"), F.greatest(one_end, other_end).alias("b")
+    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
 
 
 def _merge_edges(batches: Iterator[pa.RecordBatch], seed: int, batches_per_merge: int) -> Iterator[pa.RecordBatch]:

@@ -6,27 +6,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, quote
+from starloom.functions.sql import quote, quoted
 from starloom.operators.ordering import number_rows
+from starloom.session import run_together
+from starloom.storage.folders import materialize
 
 
 def key_problems(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """One row per value of the ``key`` expression that is missing or repeated.
+    """One row per ``key_value`` that is missing or repeated, with its ``row_count`` and ``problem``.
 
     ``distinct_rows`` counts the different ``content`` under it, which tells harmless 'copies' from
     a 'conflict'. Rows are first grouped by key and content together, which spreads a hot key.
     """
-    variants = rows.groupBy(*exprs(f"{key} AS key_value", *map(quote, content))).agg(F.expr("count(*) AS _copies"))
+    variants = rows.groupBy(F.col(quote(key)).alias("key_value"), *quoted(content)).agg(F.count("*").alias("_copies"))
+    is_missing = F.isnull("key_value")
+    problem = F.when(is_missing, "missing").when(F.col("distinct_rows") == 1, "copies").otherwise("conflict")
     return (
         variants.groupBy("key_value")
-        .agg(*exprs("sum(_copies) AS row_count", "count(*) AS distinct_rows"))
-        .where("key_value IS NULL OR row_count > 1")
-        .selectExpr(
-            "*",
-            """CASE WHEN key_value IS NULL THEN 'missing'
-                    WHEN distinct_rows = 1 THEN 'copies'
-                    ELSE 'conflict' END AS problem""",
-        )
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where(is_missing | (F.col("row_count") > 1))
+        .withColumn("problem", problem)
     )
 
 
@@ -41,14 +40,23 @@ def enforce_key(rows: DataFrame, key: str, row_number: str) -> KeyedRows:
     """Treat ``key`` as an auto-numbered primary key of rows that enter in ``row_number`` order.
 
     The first row of each key is accepted. Rows without a key are all accepted, and numbered from
-    one above the greatest key. ``row_number`` must be unique; rows are matched on it rather than on
-    the key, so no join meets a hot key.
+    one above the greatest key. ``row_number`` must be unique. Whole rows meet only the keys that
+    repeat, so they aren't shuffled as long as those are few.
     """
-    keyed = rows.where(f"{quote(key)} IS NOT NULL")
-    firsts = keyed.groupBy(quote(key)).agg(F.expr(f"min({quote(row_number)}) AS _first")).select("_first")
-    is_first = F.expr(f"{quote(row_number)} = _first")
-    greatest = rows.selectExpr(f"coalesce(max({quote(key)}), 0)").first()[0]
-    numbered = number_rows(rows.where(f"{quote(key)} IS NULL").drop(key), [quote(row_number)], key, greatest + 1)
+    key_value, position = F.col(quote(key)), F.col(quote(row_number))
+    keyed = rows.where(key_value.isNotNull())
+
+    def find_repeated() -> DataFrame:
+        spans = keyed.groupBy(key_value.alias("_key")).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
+        return materialize(spans.where(F.col("_rows") > 1).drop("_rows"), "repeated_keys")
+
+    def number_unkeyed() -> DataFrame:
+        greatest = rows.agg(F.max(key_value)).first()[0] or 0
+        return number_rows(rows.where(key_value.isNull()).drop(key), [position], key, start=greatest + 1)
+
+    repeated, numbered = run_together(rows.sparkSession, find_repeated, number_unkeyed)
+    comes_later = (key_value == F.col("_key")) & (position > F.col("_first"))
     return KeyedRows(
-        keyed.join(firsts, is_first, "left_semi").unionByName(numbered), keyed.join(firsts, is_first, "left_anti")
+        accepted=keyed.join(repeated, comes_later, "left_anti").unionByName(numbered),
+        repeats=keyed.join(repeated, comes_later, "left_semi"),
     )

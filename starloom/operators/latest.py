@@ -4,26 +4,28 @@ This is an aggregate and not a window: each task first reduces its own rows, so
 rows shuffles only one of them per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import names, quote
+from starloom.functions.sql import quote, quoted
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest values in the ``order`` columns; nulls are lowest."""
-    return _extreme("max", rows, keys, order)
+    return _one_per_key(F.max, rows, keys, order)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row with the least values in the ``order`` columns; nulls are lowest."""
-    return _extreme("min", rows, keys, order)
+    return _one_per_key(F.min, rows, keys, order)
 
 
-def _extreme(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _one_per_key(
+    choose: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     # The other columns break any remaining tie, so a recomputed task picks the same row.
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    chosen = rows.groupBy(*map(quote, keys)).agg(F.expr(f"{function}(struct({names([*order, *others])})) AS _row"))
-    return chosen.selectExpr(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns))
+    chosen = rows.groupBy(*quoted(keys)).agg(choose(F.struct(*quoted([*order, *others]))).alias("_row"))
+    return chosen.select(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns))

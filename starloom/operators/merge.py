@@ -5,7 +5,7 @@ from math import ceil, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, names, quote
+from starloom.functions.sql import quote, quoted
 from starloom.operators import skew
 from starloom.operators.columns import rename_columns, select_columns
 
@@ -25,37 +25,44 @@ def merge_right(
     ``suffixes``. With ``nulls_match``, missing keys match each other as in an in-memory merge.
 
     Spark cannot split the left side of this join by itself, and doesn't notice keys whose few rows
-    make very many pairs. Such keys are therefore counted beforehand and spread over a grid of tasks.
+    make very many pairs. Such keys are therefore counted beforehand. Each gets a grid: its left rows
+    are cut into the grid's rows, its right rows into the columns, and every cell is joined apart.
     """
     clashing = set(left.columns) & set(right.columns) - {key}
     left = rename_columns(left, {key: "_left_key", **{name: name + suffixes[0] for name in clashing}})
     right = rename_columns(right, {name: name + suffixes[1] for name in clashing})
     columns = [key, *(name for name in left.columns + right.columns if name not in ("_left_key", key))]
-    if not nulls_match:
-        left = left.where("_left_key IS NOT NULL")
-    same_key = f"_left_key {'<=>' if nulls_match else '='} {quote(key)}"
+    left_key, right_key = F.col("_left_key"), F.col(quote(key))
+    if nulls_match:
+        same_key = left_key.eqNullSafe(right_key)
+    else:
+        left, same_key = left.where(left_key.isNotNull()), left_key == right_key
 
     grids = _grids(left, right, key)
     if grids is None:
-        return select_columns(left.join(right, F.expr(same_key), "right"), columns)
-    merged = _scatter(left, "_left_key", grids, "left", "right").join(
-        _scatter(right, key, grids, "right", "left"), F.expr(f"{same_key} AND _left_cell = _right_cell"), "right"
-    )
+        return select_columns(left.join(right, same_key, "right"), columns)
+    left, right = _scatter(left, "_left_key", grids, "left", "right"), _scatter(right, key, grids, "right", "left")
+    merged = left.join(right, same_key & (F.col("_left_cell") == F.col("_right_cell")), "right")
     # A key whose left rows were split has a match, even if one of its cells got no left row.
-    return select_columns(merged.where("_left_cell IS NOT NULL OR _right_copies = 1"), columns)
+    return select_columns(merged.where(F.isnotnull("_left_cell") | (F.col("_right_copies") == 1)), columns)
 
 
 def _grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
     """Into how many parts each side of each hot key is cut; None if no key is hot."""
-    sides = left.selectExpr("_left_key AS key", "1 AS on_left").union(right.selectExpr(quote(key), "0"))
-    sizes = sides.groupBy("key").agg(*exprs("sum(on_left) AS lefts", "count(*) - sum(on_left) AS rights"))
-    work = "double(lefts) * rights + lefts + rights"
-    hot = sizes.where(f"{work} > {skew.HOT_KEY_ROWS}").orderBy(F.expr(work).desc()).limit(skew.MAX_HOT_KEYS)
-    grids = [(value, _parts(lefts, rights), _parts(rights, lefts)) for value, lefts, rights in hot.collect()]
-    if not grids:
+    sides = left.select("_left_key", F.lit(True)).union(right.select(quote(key), F.lit(False))).toDF("key", "is_left")
+    sizes = sides.groupBy("key").agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+    )
+    rows_handled = (F.col("lefts") + 1.0) * (F.col("rights") + 1.0)
+    hot = skew.hottest(sizes, rows_handled)
+    if not hot:
         return None
-    key_type = sides.schema["key"].dataType.simpleString()
-    return left.sparkSession.createDataFrame(grids, f"_hot_key {key_type}, _left_parts int, _right_parts int")
+    key_type = sides.schema["key"].dataType
+    grids = [
+        F.struct(F.lit(value).cast(key_type), F.lit(_parts(lefts, rights)), F.lit(_parts(rights, lefts)))
+        for value, lefts, rights in hot
+    ]
+    return left.sparkSession.tvf.inline(F.array(*grids)).toDF("_hot_key", "_left_parts", "_right_parts")
 
 
 def _parts(own_rows: int, other_rows: int) -> int:
@@ -65,17 +72,18 @@ def _parts(own_rows: int, other_rows: int) -> int:
 
 
 def _scatter(rows: DataFrame, key: str, grids: DataFrame, side: str, other: str) -> DataFrame:
-    """Give each row one part of its own side and a copy for every part of the other."""
+    """Give each row one part of its own side, and a copy for every part of the other."""
+    own_parts, other_parts = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in (side, other))
     # The partition spreads identical rows too and, unlike a random number, survives a task's retry.
-    salt = f"hash({names(rows.columns)}, spark_partition_id())"
+    salted = rows.withColumn("_salt", F.hash(*quoted(rows.columns), F.spark_partition_id()))
+    # There are at most MAX_HOT_KEYS grids, whatever the size of the sources.
     return (
-        rows.selectExpr("*", f"{salt} AS _salt")
-        .join(F.broadcast(grids), F.expr(f"{quote(key)} <=> _hot_key"), "left")
-        .selectExpr(
-            *map(quote, rows.columns),
-            f"pmod(_salt, coalesce(_{side}_parts, 1)) AS _{side}_part",
-            f"coalesce(_{other}_parts, 1) AS _{side}_copies",
+        salted.join(F.broadcast(grids), F.col(quote(key)).eqNullSafe(F.col("_hot_key")), "left")
+        .withColumn(f"_{side}_part", F.pmod("_salt", own_parts))
+        .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        .select(
+            *quoted(rows.columns),
+            other_parts.alias(f"_{side}_copies"),
+            (F.col("_left_part") * _MAX_PARTS + F.col("_right_part")).alias(f"_{side}_cell"),
         )
-        .selectExpr("*", f"explode(sequence(0, _{side}_copies - 1)) AS _{other}_part")
-        .selectExpr("* EXCEPT (_left_part, _right_part)", f"_left_part * {_MAX_PARTS} + _right_part AS _{side}_cell")
     )

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, quote
+from starloom.functions.sql import quoted
 from starloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,30 +28,30 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``squares_a``, ``squares_b`` and ``products`` sum the deviations from ``mean_a`` and ``mean_b``
     over those rows. The squares are exactly 0 where a column is constant.
     """
-    values = rows.selectExpr(*(f"double({quote(column)}) AS {quote(column)}" for column in columns))
-    pair = "OVER (PARTITION BY a, b)"
-
-    def overall_mean(mean: str) -> str:
-        pooled = f"sum(n * {mean}) {pair} / sum(n) {pair}"
-        return f"if(min({mean}) {pair} = max({mean}) {pair}, {mean}, {pooled})"
-
+    values = rows.select(*(F.col(column).cast("double") for column in quoted(columns)))
+    summaries = values.mapInArrow(_summarize, _SUMMARY)
+    n, gap_a, gap_b = F.col("n"), F.col("mean_a") - F.col("centre_a"), F.col("mean_b") - F.col("centre_b")
     return (
-        values.mapInArrow(_summarize, _SUMMARY)
-        .selectExpr("*", f"{overall_mean('mean_a')} AS centre_a", f"{overall_mean('mean_b')} AS centre_b")
+        summaries.withColumns({"centre_a": _pooled("mean_a"), "centre_b": _pooled("mean_b")})
         .groupBy("a", "b")
         .agg(
-            *exprs(
-                "sum(n) AS n",
-                "max(centre_a) AS mean_a",
-                "max(centre_b) AS mean_b",
-                "sum(squares_a + n * pow(mean_a - centre_a, 2)) AS squares_a",
-                "sum(squares_b + n * pow(mean_b - centre_b, 2)) AS squares_b",
-                "sum(products + n * (mean_a - centre_a) * (mean_b - centre_b)) AS products",
-            )
+            F.sum(n).alias("n"),
+            F.max("centre_a").alias("mean_a"),
+            F.max("centre_b").alias("mean_b"),
+            F.sum(F.col("squares_a") + n * gap_a * gap_a).alias("squares_a"),
+            F.sum(F.col("squares_b") + n * gap_b * gap_b).alias("squares_b"),
+            F.sum(F.col("products") + n * gap_a * gap_b).alias("products"),
         )
     )
 
 
+def _pooled(mean: str) -> Column:
+    """A pair's mean over all tasks' summaries; exact if they all agree."""
+    pair = Window.partitionBy("a", "b")
+    weighted = F.sum(F.col("n") * F.col(mean)).over(pair) / F.sum("n").over(pair)
+    return F.when(F.min(mean).over(pair) == F.max(mean).over(pair), F.col(mean)).otherwise(weighted)
+
+
 class _Moments(NamedTuple):
     """Square matrices whose entry ``[a, b]`` describes column ``a`` over the rows that also have ``b``."""
 
@@ -61,6 +62,7 @@ class _Moments(NamedTuple):
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows as one ``_SUMMARY`` row per pair. Only one batch is held at a time."""
     parts = (_moments(np.asarray(batch.to_tensor(null_to_nan=True))) for batch in batches if batch.num_rows)
     if (first := next(parts, None)) is None:
         return

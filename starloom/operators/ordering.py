@@ -6,39 +6,41 @@ slices are written to the shared folder first, because range borders come from a
 otherwise differ each time they are read.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import is_in, names, quote
-from starloom.operators import skew
+from starloom.functions.sql import quoted
+from starloom.functions.values import or_zero
+from starloom.operators.skew import hottest
 from starloom.storage.folders import materialize
 
-# monotonically_increasing_id() is the partition times this, plus the row's place in the partition.
-_PLACES_PER_SLICE = 1 << 33
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# monotonically_increasing_id() holds a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a gapless bigint that counts all rows in ``order``, from ``start``."""
-    placed = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _place"), "sorted")
-    slice_no = f"CAST(_place DIV {_PLACES_PER_SLICE} AS int)"
-    sizes = dict(placed.groupBy(F.expr(slice_no)).count().collect())
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
+    sizes = dict(placed.groupBy(slice_no).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{slice_no}]"
-    return placed.selectExpr("* EXCEPT (_place)", f"{first} + _place % {_PLACES_PER_SLICE} AS {quote(name)}")
+    number = F.get(F.lit(list(firsts)), slice_no) + F.col("_place") % (1 << _PLACE_BITS)
+    return placed.withColumn(name, number).drop("_place")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and in ascending ``order``, to which window columns can be added.
 
-    Ordinary groups use a plain window; groups above ``HOT_KEY_ROWS`` are sliced. Build one with
-    ``of``, chain the methods, and finish with ``rows``.
+    Ordinary groups use a plain window; hot ones are sliced. For example::
+
+        OrderedGroups.of(payments, ["account"], ["paid_at"]).with_sum_before("balance", F.col("amount")).rows()
     """
 
     keys: Sequence[str]
@@ -49,31 +51,29 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
         """Group ``rows``. ``sized_by`` may offer cheaper rows whose groups are at least as large."""
-        group = f"xxhash64({names(keys)})"
-        sizes = (rows if sized_by is None else sized_by).groupBy(F.expr(group)).count()
-        largest = sizes.where(f"count > {skew.HOT_KEY_ROWS}").orderBy(F.desc("count")).limit(skew.MAX_HOT_KEYS)
-        hot = [row[0] for row in largest.collect()]
-        if not hot:
+        keys, order = quoted(keys), quoted(order)
+        group = F.xxhash64(*keys)
+        sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("group")).count()
+        hot_groups = [row.group for row in hottest(sizes, F.col("count"))]
+        if not hot_groups:
             return cls(keys, order, rows, None)
-        ranged = rows.where(is_in(group, hot)).repartitionByRange(*map(quote, [*keys, *order]))
-        sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "sliced")
-        return cls(keys, order, rows.where(f"NOT {is_in(group, hot)}"), sliced)
+        is_hot = group.isin(hot_groups)
+        ranged = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(keys, order, rows.where(~is_hot), materialize(ranged, "sliced"))
 
-    def with_sum_before(self, name: str, value: str) -> Self:
+    def with_sum_before(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the group's earlier rows, 0 for its first."""
-        return self._add(
-            name, value, f"coalesce(sum({{value}}) OVER ({{window}} {_EARLIER}), 0)", f"sum({value})", "{} + {}"
-        )
+        return self._add(name, value, _sum_over, F.sum(value), operator.add, F.asc)
 
-    def with_previous(self, name: str, value: str) -> Self:
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the last non-null ``value`` among the group's earlier rows."""
-        return self._nearest(name, value, "lag", "max_by")
+        return self._add(name, value, _last_over, F.max_by(value, self._place_of(value)), F.coalesce, F.asc)
 
-    def with_following(self, name: str, value: str) -> Self:
+    def with_following(self, name: str, value: Column) -> Self:
         """Add the first non-null ``value`` among the group's later rows."""
-        return self._nearest(name, value, "lead", "min_by")
+        return self._add(name, value, _last_over, F.min_by(value, self._place_of(value)), F.coalesce, F.desc)
 
-    def where(self, condition: str) -> Self:
+    def where(self, condition: Column) -> Self:
         """Keep the rows that meet ``condition``; later columns see only those."""
         sliced = None if self.sliced is None else self.sliced.where(condition)
         return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
@@ -82,31 +82,46 @@ class OrderedGroups:
         """All rows, with the added columns."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop("_slice"))
 
-    def _nearest(self, name: str, value: str, offset: str, outermost: str) -> Self:
-        summary = f"{outermost}({value}, struct({names(self.order)})) FILTER (WHERE {value} IS NOT NULL)"
-        return self._add(name, value, f"{offset}({{value}}) IGNORE NULLS OVER ({{window}})", summary, "coalesce({}, {})")
-
-    def _add(self, name: str, value: str, windowed: str, summary: str, combined: str) -> Self:
-        """Apply ``windowed`` inside each slice and across slice summaries, and combine the two."""
-
-        def over(argument: str, partition: str, order: str) -> str:
-            return windowed.format(value=argument, window=f"PARTITION BY {partition} ORDER BY {order}")
-
-        keys, order = names(self.keys), names(self.order)
-        ordinary = self.ordinary.selectExpr("*", f"{over(value, keys, order)} AS {quote(name)}")
+    def _place_of(self, value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*self.order))
+
+    def _add(
+        self,
+        name: str,
+        value: Column,
+        gather: Callable[[Column, WindowSpec], Column],
+        summary: Column,
+        combine: Callable[[Column, Column], Column],
+        direction: Callable[[str], Column],
+    ) -> Self:
+        """Add what ``gather`` makes of ``value`` over the rows that come before in ``direction``.
+
+        In a sliced group that is done twice and combined: over the rows before in the same slice,
+        and over the ``summary`` of each slice before.
+        """
+
+        def before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+        ordinary = self.ordinary.withColumn(name, gather(value, before(self.keys, self.order)))
         if self.sliced is None:
             return replace(self, ordinary=ordinary)
-        piece = f"struct({keys}, _slice) AS _piece"
-        carried = (
-            self.sliced.groupBy(*map(quote, self.keys), "_slice")
-            .agg(F.expr(f"{summary} AS _summary"))
-            .selectExpr(piece, f"{over('_summary', keys, '_slice')} AS _carried")
-        )
-        result = combined.format(over(value, "_piece", order), "_carried")
+        piece = F.struct(*self.keys, "_slice")
+        summaries = self.sliced.groupBy(*self.keys, "_slice").agg(summary.alias("_summary"))
+        from_other_slices = gather(F.col("_summary"), before(self.keys, ["_slice"]))
         sliced = (
-            self.sliced.selectExpr("*", piece)
-            .join(carried, "_piece")
-            .selectExpr("*", f"{result} AS {quote(name)}")
+            self.sliced.withColumn("_piece", piece)
+            .join(summaries.select(piece.alias("_piece"), from_other_slices.alias("_carried")), "_piece")
+            .withColumn(name, combine(gather(value, before(["_piece"], self.order)), F.col("_carried")))
             .drop("_piece", "_carried")
         )
         return replace(self, ordinary=ordinary, sliced=sliced)
+
+
+def _sum_over(value: Column, window: WindowSpec) -> Column:
+    return or_zero(F.sum(value).over(window))
+
+
+def _last_over(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, is_in
 from starloom.operators.skew import splittable
 from starloom.storage.folders import materialize
 
@@ -16,54 +15,61 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
 
     Both columns hold non-null integers. Three things keep the work in check, none of which changes
     a count. Items that are too rare to be in a frequent pair are removed first. The
-    ``min_baskets - 1`` largest baskets are never paired up: a frequent pair must also occur
-    elsewhere, and is then merely looked up in them. Other large baskets are tiled over many tasks.
+    ``min_baskets - 1`` largest baskets, the giants, are never paired up: a frequent pair must also
+    occur elsewhere, and is then merely looked up in them. Other large baskets are tiled over many
+    tasks.
     """
-    members = materialize(rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct(), "baskets")
-    sizes = members.groupBy("basket").count()
-    large = sizes.where(f"count > {BLOCK_ITEMS}")
-    largest = [row.basket for row in large.orderBy(F.desc("count")).limit(min_baskets).collect()]
-    looked_up = is_in("basket", largest[: min_baskets - 1])
+    members = materialize(rows.select(basket, item).toDF("basket", "item").distinct(), "baskets")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > BLOCK_ITEMS)
+    largest = [row.basket for row in large.orderBy(F.desc("size")).limit(min_baskets).collect()]
+    giants = largest[: min_baskets - 1]
+    in_giant = F.col("basket").isin(giants)
 
     support = members.groupBy("item").agg(
-        *exprs("count(*) AS support", f"collect_list(basket) FILTER (WHERE {looked_up}) AS giants")
+        F.count("*").alias("support"), F.collect_list(F.when(in_giant, F.col("basket"))).alias("giants")
     )
-    support = splittable(support.where(f"support >= {min_baskets}"), "item")
-    paired = members.where(f"NOT {looked_up}").join(support, "item", "left_semi")
-    tiles = _tiles(paired, large) if len(largest) == min_baskets else _whole_baskets(paired)
-    counts = (
-        tiles.selectExpr("explode(items) AS item_a", "others")
-        .selectExpr("item_a", "explode(others) AS item_b")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .count()
-        .where(f"count >= {min_baskets - len(largest)}")
+    frequent = splittable(support.where(F.col("support") >= min_baskets), "item")
+    paired = members.where(~in_giant).join(frequent, "item", "left_semi")
+    counts = _pair_counts(_tiles(paired, large) if len(largest) > len(giants) else _whole_baskets(paired))
+
+    all_baskets = sizes.agg(F.count("*")).scalar()
+    by_chance = F.col("support_a").cast("double") * F.col("support_b") / all_baskets
+    return (
+        counts.where(F.col("count") >= min_baskets - len(giants))
+        .join(frequent.toDF("item_a", "support_a", "giants_a"), "item_a")
+        .join(frequent.toDF("item_b", "support_b", "giants_b"), "item_b")
+        .withColumn("baskets", F.col("count") + F.size(F.array_intersect("giants_a", "giants_b")))
+        .where(F.col("baskets") >= min_baskets)
+        .select("item_a", "item_b", "baskets", (F.col("baskets") / by_chance).alias("lift"))
     )
+
+
+def _pair_counts(tiles: DataFrame) -> DataFrame:
+    """In how many tiles each of the ``items`` meets a greater one of the ``others``."""
     return (
-        counts.join(support.toDF("item_a", "support_a", "giants_a"), "item_a")
-        .join(support.toDF("item_b", "support_b", "giants_b"), "item_b")
-        .selectExpr("*", "count + size(array_intersect(giants_a, giants_b)) AS baskets")
-        .where(f"baskets >= {min_baskets}")
-        .withColumn("all_baskets", sizes.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "item_a", "item_b", "baskets", "double(baskets) * all_baskets / (double(support_a) * support_b) AS lift"
-        )
+        tiles.select(F.explode("items").alias("item_a"), "others")
+        .select("item_a", F.explode("others").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
+        .count()
     )
 
 
 def _whole_baskets(members: DataFrame) -> DataFrame:
     """Each basket as a single tile; for baskets known to fit one block."""
-    baskets = members.groupBy("basket").agg(F.expr("collect_list(item) AS items"))
-    return baskets.selectExpr("items", "items AS others")
+    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    return baskets.withColumn("others", F.col("items"))
 
 
 def _tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     """One row for every two blocks of a basket. An ordinary basket is one block and one tile."""
     blocks = (
         members.join(splittable(large, "basket"), "basket", "left")
-        .selectExpr("basket", "item", f"coalesce(ceil(count / {BLOCK_ITEMS}), 1) AS blocks")
-        .groupBy("basket", "blocks", F.expr("pmod(hash(item), blocks) AS block"))
-        .agg(F.expr("collect_list(item) AS items"))
+        .withColumn("blocks", F.coalesce(F.ceil(F.col("size") / BLOCK_ITEMS), F.lit(1)))
+        .groupBy("basket", "blocks", F.pmod(F.hash("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
     )
-    copies = blocks.selectExpr("basket", "block", "explode(sequence(0, blocks - 1)) AS partner", "items")
+    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = blocks.select("basket", "block", partner.alias("partner"), "items")
     return copies.join(copies.toDF("basket", "partner", "block", "others"), ["basket", "block", "partner"])

@@ -1,6 +1,6 @@
 """What the operators share for keeping a very frequent key out of a single task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote
@@ -12,6 +12,11 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
 
+def hottest(per_key: DataFrame, rows: Column) -> list[Row]:
+    """Of a summary with one row per key, the at most ``MAX_HOT_KEYS`` whose ``rows`` make them hot."""
+    return per_key.where(rows > HOT_KEY_ROWS).orderBy(rows.desc()).limit(MAX_HOT_KEYS).collect()
+
+
 def splittable(summary: DataFrame, key: str) -> DataFrame:
     """Prepare a per-key aggregate for being joined back to rows that may be skewed on that key.
 
@@ -19,4 +24,4 @@ def splittable(summary: DataFrame, key: str) -> DataFrame:
     An aggregate is already partitioned by its key and would get no shuffle of its own, so the key
     is passed through an expression that hides this. That moves one row per key a second time.
     """
-    return summary.withColumn(key, F.expr(f"element_at(array({quote(key)}), 1)"))
+    return summary.withColumn(key, F.element_at(F.array(quote(key)), 1))

@@ -1,29 +1,33 @@
 """Joining facts to dimensions that may each play several roles.
 
 No side is broadcast by hint, since dimensions grow with the facts. Spark broadcasts those that it
-finds below its size threshold and shuffles the rest, splitting the partitions of hot keys.
+finds below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles the rest. Both sides of such a join
+come straight from a shuffle, so adaptive execution can split the partitions of hot keys.
 """
 
+import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import quote
+from starloom.functions.sql import quote, quoted
+from starloom.functions.values import or_zero
 from starloom.operators.skew import splittable
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Role:
-    """One way in which facts refer to a dimension.
+    """One way in which facts refer to a dimension: ``fact_key`` equals its ``dimension_key`` column.
 
-    The keys are SQL expressions. ``attributes`` maps output names to columns of the dimension.
-    ``unique`` promises that no key repeats in the dimension, which saves counting them.
+    ``attributes`` maps output names to columns of the dimension. ``unique`` promises that no key
+    repeats in the dimension, which saves counting them.
     """
 
     name: str
-    fact_key: str
+    fact_key: Column
     dimension: DataFrame
     dimension_key: str
     attributes: Mapping[str, str]
@@ -41,9 +45,8 @@ def denormalize(facts: DataFrame, roles: Iterable[Role]) -> DataFrame:
     A fact without a match drops out, and a repeated dimension key multiplies it.
     """
     for role in roles:
-        attributes = (f"{quote(column)} AS {quote(name)}" for name, column in role.attributes.items())
-        members = role.dimension.selectExpr(f"{role.dimension_key} AS _key", *attributes)
-        facts = facts.join(members, F.expr(f"{role.fact_key} = _key")).drop("_key")
+        members = role.dimension.select(*quoted([role.dimension_key, *role.attributes.values()]))
+        facts = facts.join(members.toDF("_key", *role.attributes), role.fact_key == F.col("_key")).drop("_key")
     return facts
 
 
@@ -53,13 +56,12 @@ def count_matches(facts: DataFrame, roles: Iterable[Role], how: str = "left") ->
     The count is null where there is no match; with ``how='inner'`` such facts drop out.
     """
     for role in roles:
-        keys = role.dimension.selectExpr(f"{role.dimension_key} AS _key", f"1L AS {role.matches}")
-        if not role.unique:
-            keys = splittable(keys.groupBy("_key").agg(F.expr(f"count(*) AS {role.matches}")), "_key")
-        facts = facts.join(keys, F.expr(f"{role.fact_key} = _key"), how).drop("_key")
+        keys = role.dimension.select(quote(role.dimension_key)).toDF("_key").dropna()
+        counts = keys.select("_key", F.lit(1)) if role.unique else splittable(keys.groupBy("_key").count(), "_key")
+        facts = facts.join(counts.toDF("_key", role.matches), role.fact_key == F.col("_key"), how).drop("_key")
     return facts
 
 
-def fan_out(roles: Iterable[Role]) -> str:
+def fan_out(roles: Iterable[Role]) -> Column:
     """After ``count_matches``: the number of rows that ``denormalize`` would make of a fact."""
-    return f"coalesce({' * '.join(role.matches for role in roles)}, 0)"
+    return or_zero(reduce(operator.mul, (F.col(role.matches) for role in roles)))

@@ -1,53 +1,31 @@
 """The checks around a load: keys before it, order rules during it, and the catalog after it."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial, reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import literal, quote
-from starloom.functions.values import is_finite
+from starloom.functions.sql import quote, quoted
+from starloom.functions.values import AMOUNT_TOLERANCE, all_of, any_of, holds, is_finite
 from starloom.operators.keys import key_problems
-from starloom.plans.dimensions import ADDRESS_KEY, DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
-from starloom.plans.facts import AMOUNT_TOLERANCE
+from starloom.plans.dimensions import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, with_address_key
+from starloom.schemas import RECORD_KEY
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
 from starloom.storage.folders import materialize
 from starloom.storage.inventory import inventory
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 VALID_LINES = TableSpec("valid_order_lines", "Order records that break no rule")
 
-
-def _differs(amount: str, expected: str, *doubles: str) -> str:
-    return " AND ".join([f"abs({amount} - ({expected})) > {AMOUNT_TOLERANCE}", *map(is_finite, doubles)])
-
-
-# What breaks each rule. A condition that is null breaks nothing.
-ORDER_RULES = {
-    "missing_key": "sales_order_id IS NULL OR sales_order_detail_id IS NULL",
-    "quantity": "order_qty <= 0",
-    "line_total": _differs(
-        "line_total", "order_qty * unit_price * (1 - unit_price_discount)", "unit_price", "unit_price_discount"
-    ),
-    "total_due": _differs("total_due", "sub_total + tax_amt + freight", "total_due", "sub_total", "tax_amt", "freight"),
-    "ship_before_order": "ship_date < order_date",
-}
-
-# Per source: its key, and the columns that don't count as the content of a row.
-AUDITED_KEYS = {
-    "customer_docs": ("customer_id", {"customer_id", "doc_id"}),
-    "addresses": (ADDRESS_KEY, {"address_id"}),
-    "products": ("product_id", {"product_id"}),
-    "cell_scores": ("sample_id", {"sample_id", "row_index"}),
-    "cell_measures": ("sample_id", {"sample_id", "row_index"}),
-}
-
 # Per source: its unique column, and the column that a preview shows.
-PREVIEWED = {
+_PREVIEWED = {
     "products": ("product_id", "product_number"),
     "calendar_days": ("calendar_date", "week_day_name"),
     "customer_docs": ("doc_id", "last_name"),
@@ -56,19 +34,25 @@ PREVIEWED = {
 }
 
 
+class KeyedSource(NamedTuple):
+    """Rows that should be unique in ``key``. All their other columns count as content."""
+
+    rows: DataFrame
+    key: str
+
+
 class KeyAuditError(ValueError):
     """A dimension has missing or repeated keys, and the load was told to stop for that."""
 
 
-def audit_keys(sources: dict[str, DataFrame], on_findings: Literal["warn", "stop"] = "warn") -> DataFrame:
-    """The missing and repeated keys of ``sources``, which are named as in ``AUDITED_KEYS``."""
+def audit_keys(sources: Mapping[str, KeyedSource], on_findings: Literal["warn", "stop"] = "warn") -> DataFrame:
+    """The missing and repeated keys of ``sources``, by ``table_name``. Any finding warns or stops."""
     if on_findings not in ("warn", "stop"):
         raise ValueError(f"on_findings must be 'warn' or 'stop', not {on_findings!r}")
-    audits = []
-    for name, rows in sources.items():
-        key, ignored = AUDITED_KEYS[name]
-        problems = key_problems(rows, key, [column for column in rows.columns if column not in ignored])
-        audits.append(problems.selectExpr(f"{literal(name)} AS table_name", "*"))
+    audits = (
+        key_problems(rows, key, rows.drop(key).columns).select(F.lit(name).alias("table_name"), "*")
+        for name, (rows, key) in sources.items()
+    )
     findings = materialize(reduce(DataFrame.union, audits), "key_audit")
     if per_table := dict(findings.groupBy("table_name").count().collect()):
         if on_findings == "stop":
@@ -77,18 +61,35 @@ def audit_keys(sources: dict[str, DataFrame], on_findings: Literal["warn", "stop
     return findings
 
 
+def order_rules() -> dict[str, Column]:
+    """What breaks each rule. A condition with a null or non-finite input breaks nothing."""
+
+    def differs(amount: str, expected: Column, *doubles: str) -> Column:
+        return (F.abs(F.col(amount) - expected) > AMOUNT_TOLERANCE) & all_of(map(is_finite, doubles))
+
+    discounted = F.col("order_qty") * F.col("unit_price") * (1 - F.col("unit_price_discount"))
+    charged = F.col("sub_total") + F.col("tax_amt") + F.col("freight")
+    return {
+        "missing_key": F.isnull("sales_order_id") | F.isnull("sales_order_detail_id"),
+        "quantity": F.col("order_qty") <= 0,
+        "line_total": differs("line_total", discounted, "unit_price", "unit_price_discount"),
+        "total_due": differs("total_due", charged, "total_due", "sub_total", "tax_amt", "freight"),
+        "ship_before_order": F.col("ship_date") < F.col("order_date"),
+    }
+
+
 def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store each order record in ``VALID_LINES`` or, with its ``broken_rules``, in its quarantine.
 
     Returns the quarantined records.
     """
-    fails = " OR ".join(f"({condition})" for condition in ORDER_RULES.values())
-    broken = ", ".join(f"CASE WHEN {condition} THEN '{rule}' END" for rule, condition in ORDER_RULES.items())
-    failing = lines.where(fails).selectExpr("*", f"array_compact(array({broken})) AS broken_rules")
+    rules = order_rules()
+    fails = holds(any_of(rules.values()))
+    broken_rules = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
     _, quarantined = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(VALID_LINES, lines.where(f"({fails}) IS NOT TRUE")),
-        lambda: warehouse.replace(VALID_LINES.quarantine, failing),
+        lambda: warehouse.replace(VALID_LINES, lines.where(~fails)),
+        lambda: warehouse.replace(VALID_LINES.quarantine, lines.where(fails).withColumn("broken_rules", broken_rules)),
     )
     return quarantined
 
@@ -96,37 +97,56 @@ def validate_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
     """The ``count`` rows with the lowest ``key``, with their ``position``: a ``LIMIT`` that is repeatable."""
     lowest = rows.orderBy(quote(key)).limit(count)
-    listed = lowest.selectExpr(f"sort_array(collect_list(struct({quote(key)} AS key, struct(*) AS row))) AS shown")
-    return listed.selectExpr("posexplode(shown.row)").selectExpr("pos + 1 AS position", "col.*")
+    keyed_row = F.struct(F.col(quote(key)).alias("key"), F.struct(*quoted(rows.columns)).alias("row"))
+    listed = lowest.agg(F.sort_array(F.collect_list(keyed_row)).alias("shown"))
+    return listed.select(F.posexplode("shown.row")).select((F.col("pos") + 1).alias("position"), "col.*")
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that would drop or multiply facts, in every source that has an id."""
-    extracts = Extracts(spark, data_dir)
-    return audit_keys({name: extracts.read(name) for name in AUDITED_KEYS})
+    """Find the missing and repeated keys that would drop or multiply facts, in every source with an id.
+
+    A repeated key is reported as 'copies' if its rows are alike and as a 'conflict' if they aren't.
+    """
+    read = Extracts(spark, data_dir).read
+    sources = {
+        "customer_docs": KeyedSource(read("customer_docs").drop("doc_id"), "customer_id"),
+        "addresses": KeyedSource(with_address_key(read("addresses")).drop("address_id"), "address_key"),
+        "products": KeyedSource(read("products"), "product_id"),
+        "cell_scores": KeyedSource(read("cell_scores").drop("row_index"), "sample_id"),
+        "cell_measures": KeyedSource(read("cell_measures").drop("row_index"), "sample_id"),
+    }
+    return audit_keys(sources, on_findings="warn")
 
 
 def order_lines_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order record once for every rule that it breaks."""
+    """Check order records for missing keys, impossible values and amounts that don't add up.
+
+    Passing and failing records are stored apart. Returns each record once for every rule that it breaks.
+    """
     failing = validate_lines(Warehouse.scratch(spark, "validation"), Extracts(spark, data_dir).read("order_lines"))
-    findings = failing.selectExpr("source_file", "record_no", "explode(broken_rules) AS rule", "sales_order_detail_id")
-    return findings.distinct()
+    return failing.select(*RECORD_KEY, F.explode("broken_rules").alias("rule"), "sales_order_detail_id").distinct()
 
 
 def dimension_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of each keyed source."""
+    """Show the five rows with the lowest key of each keyed source, as a repeatable look after a load."""
     extracts = Extracts(spark, data_dir)
     previews = (
-        preview(extracts.read(name).select(key, shown), key).selectExpr(
-            f"'{name}' AS table_name", "position", f"string({key}) AS row_key", f"{shown} AS shown_value"
+        preview(extracts.read(name).select(key, shown), key).select(
+            F.lit(name).alias("table_name"),
+            "position",
+            F.col(key).cast("string").alias("row_key"),
+            F.col(shown).alias("shown_value"),
         )
-        for name, (key, shown) in PREVIEWED.items()
+        for name, (key, shown) in _PREVIEWED.items()
     )
     return reduce(DataFrame.union, previews)
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the order extracts into a fresh warehouse, and list its tables, columns and row counts."""
+    """Load the order extracts into a fresh warehouse, and verify it from the catalog.
+
+    Returns every table's columns with their positions and types, and its row count.
+    """
     extracts = Extracts(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "inventory")
     copies = {

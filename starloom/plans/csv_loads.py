@@ -1,18 +1,23 @@
-"""Loading CSV exports by position, since their headers cannot be trusted."""
+"""Loading CSV exports: by position where headers cannot be trusted, or with inferred names and types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions import csv_text
-from starloom.functions.sql import quote
 from starloom.functions.values import text_as
+from starloom.plans.file_inspection import MISSING_MARKER, csv_column_types
 from starloom.schemas import MEASURE_COLUMNS, SCORE_COLUMNS, Columns
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import csv_records, select_files
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.sources.files import csv_headers, csv_records, select_files
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 SCORE_SAMPLES = TableSpec("score_samples", "Graded cell samples from the CSV exports")
 MEASURE_SAMPLES = TableSpec("measure_samples", "Measured cell samples from the CSV exports")
+EXPORTED_ADDRESSES = TableSpec("exported_addresses", "The address exports, with inferred names and types")
 
 
 def load_csv(
@@ -20,62 +25,93 @@ def load_csv(
     target: TableSpec,
     files: DataFrame,
     columns: Columns,
-    leading: str = "file_path AS source_file",
-    quoted: bool = True,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+    quoting: bool = True,
 ) -> DataFrame:
-    """Replace ``target`` with the records of ``files``, typed as ``columns``. Returns the stored rows.
+    """Replace ``target`` with the records of ``files``. Returns the stored rows.
 
-    ``leading`` is an expression of those columns and ``file_path`` to store before them. A field
-    that doesn't fit its type is null; a record with another number of fields goes to quarantine.
+    A record becomes its ``source_file`` and ``columns``, which ``shape`` may rework before they are
+    stored. A field that doesn't fit its type is null; a record with another number of fields goes
+    to quarantine.
     """
-    records = csv_records(files, quoted)
-    fits = f"size(fields) = {len(columns)}"
-    rows = records.where(fits).selectExpr("file_path", *_typed(columns)).selectExpr(leading, *map(quote, columns))
-    misfits = records.where(f"NOT {fits}").selectExpr("file_path AS source_file", "position AS record_no", "record")
+    records = csv_records(files, quoting).withColumnsRenamed({"file_path": "source_file", "position": "record_no"})
+    fits = F.size("fields") == len(columns)
+    rows = records.where(fits).select("source_file", *_typed_fields(columns))
     stored, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(target, rows),
-        lambda: warehouse.replace(target.quarantine, misfits),
+        lambda: warehouse.replace(target, shape(rows) if shape else rows),
+        lambda: warehouse.replace(target.quarantine, records.where(~fits).select("source_file", "record_no", "record")),
     )
     return stored
 
 
+def infer_csv_columns(files: DataFrame, marker: str = MISSING_MARKER) -> Columns:
+    """The columns of one folder's files: named by their commonest header, and typed by all their fields.
+
+    An empty or repeated name gets its position appended. ``marker`` doesn't make a number column text.
+    """
+    headers = csv_headers(files).dropna(subset="fields").groupBy("fields").count()
+    commonest = headers.orderBy(F.desc("count"), "fields").first()
+    names = commonest.fields if commonest else []
+    inferred = csv_column_types(files, marker).where(F.col("position") <= len(names))
+    types = dict(inferred.select("position", "type_without_marker").collect())
+    uses = Counter(name.lower() for name in ["", "source_file", *names])
+    return {
+        name if uses[name.lower()] == 1 else f"{name}_{position}": types.get(position, "string")
+        for position, name in enumerate(names, start=1)
+    }
+
+
 def header_records(files: DataFrame, columns: Columns) -> DataFrame:
     """The record of whole numbers that each file lost by having it exported as its header.
 
     Such a header starts with 'index', and makes a repeated value unique with '.1', '.2' and so on.
     """
-    header = r"regexp_extract(body, r'\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)')"
-    unsuffixed = r"regexp_replace(header, r'\.[0-9]++(?=,|\z)', '')"
     return (
-        files.selectExpr("file_path AS source_file", f"{header} AS header")
-        .where("startswith(header, 'index,')")
-        .selectExpr("source_file", f"{csv_text.fields(unsuffixed, quoted=False)} AS fields")
-        .where(f"size(fields) = {len(columns)}")
-        .selectExpr("source_file", *_typed(columns)[1:])
+        csv_headers(files, quoting=False)
+        .where((F.get("fields", 0) == "index") & (F.size("fields") == len(columns)))
+        .withColumn("fields", F.transform("fields", lambda name: F.regexp_replace(name, r"\.[0-9]++\z", "")))
+        .select(F.col("file_path").alias("source_file"), *_typed_fields(columns)[1:])
     )
 
 
-def _typed(columns: Columns) -> list[str]:
+def _typed_fields(columns: Columns) -> list[Column]:
     return [
-        f"{text_as(f'fields[{index}]', sql_type)} AS {quote(name)}"
-        for index, (name, sql_type) in enumerate(columns.items())
+        text_as(F.get("fields", index), sql_type).alias(name) for index, (name, sql_type) in enumerate(columns.items())
     ]
 
 
+def _exports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return select_files(Extracts(spark, data_dir).read("batch_files"), ".csv", folder)
+
+
 def score_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score exports as a typed table, with null where a grade is '?' or no number."""
-    files = select_files(Extracts(spark, data_dir).read("batch_files"), ".csv", "scores")
-    return load_csv(Warehouse.scratch(spark, "scores"), SCORE_SAMPLES, files, SCORE_COLUMNS, quoted=False)
+    """Load the cell score exports into a typed table, by position, since each file has another header.
+
+    A grade that is '?' or no number becomes null. Lines that haven't twelve fields go to quarantine.
+    """
+    files = _exports(spark, data_dir, "scores")
+    return load_csv(Warehouse.scratch(spark, "scores"), SCORE_SAMPLES, files, SCORE_COLUMNS, quoting=False)
 
 
 def measure_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measure exports as a typed table, with null where a reading is no number."""
-    files = select_files(Extracts(spark, data_dir).read("batch_files"), ".csv", "measures")
-    return load_csv(Warehouse.scratch(spark, "measures"), MEASURE_SAMPLES, files, MEASURE_COLUMNS, quoted=False)
+    """Load the cell measure exports into a typed table, by position, since each file has another header.
+
+    A reading that is no number becomes null. Lines that haven't 33 fields go to quarantine.
+    """
+    files = _exports(spark, data_dir, "measures")
+    return load_csv(Warehouse.scratch(spark, "measures"), MEASURE_SAMPLES, files, MEASURE_COLUMNS, quoting=False)
+
+
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the address exports without a declared schema, as one takes in a source that is new.
+
+    Column names come from the headers and types from every field of every file.
+    """
+    files = _exports(spark, data_dir, "addresses")
+    return load_csv(Warehouse.scratch(spark, "addresses"), EXPORTED_ADDRESSES, files, infer_csv_columns(files))
 
 
 def score_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient record hidden in the header of each score export."""
-    files = select_files(Extracts(spark, data_dir).read("batch_files"), ".csv", "scores")
-    return header_records(files, SCORE_COLUMNS)
+    """Recover the patient record that each score export lost when its first line became the header."""
+    return header_records(_exports(spark, data_dir, "scores"), SCORE_COLUMNS)

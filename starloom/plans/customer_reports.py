@@ -2,10 +2,9 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, is_in
 from starloom.functions.values import money_sum
 from starloom.operators.components import connected_components
 from starloom.operators.ordering import number_rows
@@ -22,25 +21,23 @@ def customer_value(lines: DataFrame, bands: int = 5) -> DataFrame:
     The bands are equally large, except that equal revenues share one. Their borders are read off
     the customers numbered by revenue, so no window spans all customers.
     """
-    current = current_lines(lines, "status", "customer_id", "sales_order_id", "order_date", "line_total")
     customers = (
-        current.where(f"status = {SHIPPED} AND customer_id IS NOT NULL")
+        current_lines(lines, "status", "customer_id", "sales_order_id", "order_date", "line_total")
+        .where((F.col("status") == SHIPPED) & F.isnotnull("customer_id"))
         .groupBy("customer_id")
         .agg(
-            *exprs(
-                "count(DISTINCT sales_order_id) AS order_count",
-                "to_date(min(order_date)) AS first_order",
-                "to_date(max(order_date)) AS last_order",
-                f"{money_sum('line_total')} AS revenue",
-            )
+            F.count_distinct("sales_order_id").alias("order_count"),
+            F.to_date(F.min("order_date")).alias("first_order"),
+            F.to_date(F.max("order_date")).alias("last_order"),
+            money_sum("line_total").alias("revenue"),
         )
     )
     ranked = number_rows(customers, ["revenue", "customer_id"], "place")
     total = ranked.count()
     last_places = [ceil(band * total / bands) for band in range(1, bands)]
-    borders = dict(ranked.where(is_in("place", last_places)).select("place", "revenue").collect())
-    passed = [f"int(revenue > {borders[place]:f})" for place in last_places if place in borders]
-    return ranked.selectExpr(*customers.columns, f"{' + '.join(['1', *passed])} AS value_band")
+    borders = dict(ranked.where(F.col("place").isin(last_places)).select("place", "revenue").collect())
+    passed = ((F.col("revenue") > borders[place]).cast("int") for place in last_places if place in borders)
+    return ranked.select(*customers.columns, sum(passed, F.lit(1)).alias("value_band"))
 
 
 def customer_cohorts(lines: DataFrame) -> DataFrame:
@@ -48,16 +45,18 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
 
     Orders are summed per customer and month first, so no window sees more rows than there are months.
     """
-    months_since = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)"
+    months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    # All of a cohort is active in its first month.
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
         current_orders(lines, "customer_id", "order_date")
-        .where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy(*exprs("customer_id", "trunc(to_date(order_date), 'month') AS month"))
+        .dropna()
+        .groupBy("customer_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
         .count()
-        .selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy(*exprs("cohort_month", f"{months_since} AS months_since"))
-        .agg(*exprs("count(*) AS active_customers", "sum(count) AS order_count"))
-        .selectExpr("*", "active_customers / max(active_customers) OVER (PARTITION BY cohort_month) AS retention")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("count").alias("order_count"))
+        .withColumn("retention", F.col("active_customers") / cohort_size)
     )
 
 
@@ -67,32 +66,49 @@ def customer_groups(lines: DataFrame) -> DataFrame:
     The users of an address are linked to just one of them, so a widely shared address makes as many
     links as it has users, and not the square of that.
     """
-    used = lines.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id", "explode(array(ship_to_address_id, bill_to_address_id)) AS address_id"
+    address = F.explode(F.array("ship_to_address_id", "bill_to_address_id")).alias("address_id")
+    uses = materialize(lines.where(F.isnotnull("customer_id")).select("customer_id", address).distinct(), "uses")
+    shared = (
+        uses.groupBy("address_id")
+        .agg(F.min("customer_id").alias("anchor"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
     )
-    uses = materialize(used.distinct(), "address_uses")
-    shared = uses.groupBy("address_id").agg(*exprs("min(customer_id) AS anchor", "count(*) AS users")).where("users > 1")
-    links = uses.join(splittable(shared, "address_id"), "address_id").selectExpr("customer_id AS a", "anchor AS b")
+    links = uses.join(splittable(shared, "address_id"), "address_id").select("customer_id", "anchor").toDF("a", "b")
     members = connected_components(links).withColumnRenamed("node", "customer_id")
-    groups = members.groupBy("component").agg(*exprs("min(customer_id) AS group_id", "count(*) AS group_size"))
+    groups = members.groupBy("component").agg(F.min("customer_id").alias("least"), F.count("*").alias("size"))
+    linked = members.join(splittable(groups, "component"), "component")
     return (
         uses.select("customer_id")
         .distinct()
-        .join(members.join(splittable(groups, "component"), "component"), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .join(linked, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("least", "customer_id").alias("group_id"),
+            F.coalesce("size", F.lit(1)).alias("group_size"),
+        )
     )
 
 
 def gold_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers with shipped orders, in five value bands."""
+    """Summarise each customer's shipped orders and revenue, and place all customers in five value bands.
+
+    Band 5 holds the fifth of the customers with the highest revenue.
+    """
     return customer_value(Extracts(spark, data_dir).read("order_lines"))
 
 
 def gold_customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly retention by the month of the first order."""
+    """Follow customers from the month of their first order: how many order again in each later month.
+
+    ``retention`` is their share of the cohort, and so 1 in the first month.
+    """
     return customer_cohorts(Extracts(spark, data_dir).read("order_lines"))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households and account networks, found through shared addresses."""
+    """Group customers into households and account networks through the addresses that they share.
+
+    Chains of any length count. A group is named after its least customer id, and a customer who
+    shares no address is a group of one.
+    """
     return customer_groups(Extracts(spark, data_dir).read("order_lines"))

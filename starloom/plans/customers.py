@@ -1,22 +1,26 @@
-"""Keeping the customer dimension up to date: appends, upserts, history, keys and export previews."""
+"""Keeping the customer dimension up to date: appends, upserts, history, keys and export previews.
+
+A customer is first described by documents and later by updates. Each of these is a *version*, which
+holds all of the customer's details as they were at its ``modified_date``.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions import json_text
-from starloom.functions.sql import exprs, names
 from starloom.operators.latest import latest
 from starloom.operators.ordering import OrderedGroups, number_rows
-from starloom.plans.documents import export_documents
 from starloom.plans.facts import current_orders
 from starloom.schemas import CUSTOMER_DETAILS, CUSTOMER_FIELDS
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts, split_by_arrival
-from starloom.sources.files import select_files
-from starloom.storage.loads import BUCKET, Load, append_once, id_bucket, is_applied, merge_once
-from starloom.storage.table import Table
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.sources.files import array_documents, select_files
+from starloom.storage.buckets import BUCKET, IdBuckets
+from starloom.storage.loads import LOAD_ID, Load, append_once, is_applied, merge_once
+from starloom.storage.table import Table, TableSpec
+from starloom.storage.warehouse import Warehouse
 
 CUSTOMER_ROWS = TableSpec("customer_rows", "Every customer row as it was sent")
 CURRENT_CUSTOMERS = TableSpec("dim_customer_current", "The latest state of each customer", BUCKET)
@@ -24,15 +28,15 @@ CUSTOMER_HISTORY = TableSpec("dim_customer_history", "Every state of each custom
 CUSTOMER_KEYS = TableSpec("customer_keys", "The warehouse key of each customer id")
 
 CUSTOMER_COLUMNS = ("customer_id", *CUSTOMER_DETAILS, "modified_date")
-# The greatest version in these columns wins. Documents have no update id, so updates beat them.
-PRECEDENCE = ("modified_date", "update_id", "doc_id")
+# Among versions of one moment, the greatest in these columns wins. Documents have no update id, so
+# updates beat them.
+_ORIGIN = {"update_id": "bigint", "doc_id": "string"}
 
 
 def as_versions(rows: DataFrame) -> DataFrame:
     """Customer documents or customer updates, in the one shape that both are compared in."""
-    origin = {"update_id": "bigint", "doc_id": "string"}
-    ids = (name if name in rows.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in origin.items())
-    return rows.selectExpr(*CUSTOMER_COLUMNS, *ids)
+    lacking = {name: F.lit(None).cast(sql_type) for name, sql_type in _ORIGIN.items() if name not in rows.columns}
+    return rows.withColumns(lacking).select(*CUSTOMER_COLUMNS, *_ORIGIN)
 
 
 def upsert_customers(warehouse: Warehouse, rows: DataFrame, load: Load) -> None:
@@ -42,40 +46,39 @@ def upsert_customers(warehouse: Warehouse, rows: DataFrame, load: Load) -> None:
     """
 
     def newest(versions: DataFrame) -> DataFrame:
-        return latest(versions, ["customer_id"], PRECEDENCE)
+        return latest(versions, ["customer_id"], ["modified_date", *_ORIGIN])
 
     versions = as_versions(rows)
-    keyed, unkeyed = versions.where("customer_id IS NOT NULL"), versions.where("customer_id IS NULL")
+    keyed, unkeyed = versions.where(F.isnotnull("customer_id")), versions.where(F.isnull("customer_id"))
     run_together(
         warehouse.spark,
-        lambda: merge_once(warehouse.table(CURRENT_CUSTOMERS), keyed, load, id_bucket("customer_id"), newest),
+        lambda: merge_once(warehouse.table(CURRENT_CUSTOMERS), keyed, load, IdBuckets("customer_id"), newest),
         lambda: append_once(warehouse.table(CURRENT_CUSTOMERS.quarantine), unkeyed, load),
     )
 
 
 def _dated(versions: DataFrame) -> DataFrame:
     """The one version that counts for each customer and moment."""
-    usable = versions.where("customer_id IS NOT NULL AND modified_date IS NOT NULL")
-    return latest(usable, ["customer_id", "modified_date"], PRECEDENCE[1:])
+    moment = ["customer_id", "modified_date"]
+    return latest(versions.dropna(subset=moment), moment, list(_ORIGIN))
 
 
 def validity_periods(versions: DataFrame) -> DataFrame:
     """Each customer's successive states, numbered, with periods that neither overlap nor leave gaps."""
-    details = f"struct({names(CUSTOMER_DETAILS)})"
-    return (
+    details = F.struct(*CUSTOMER_DETAILS)
+    states = (
         OrderedGroups.of(_dated(versions), ["customer_id"], ["modified_date"], sized_by=versions)
         .with_previous("details_before", details)
-        .where(f"details_before IS DISTINCT FROM {details}")
-        .with_sum_before("earlier_states", "1")
-        .with_following("valid_to", "modified_date")
-        .rows()
-        .selectExpr(
-            "customer_id",
-            "int(earlier_states + 1) AS version_no",
-            *CUSTOMER_DETAILS,
-            "modified_date AS valid_from",
-            "valid_to",
-        )
+        .where(~details.eqNullSafe(F.col("details_before")))
+        .with_sum_before("earlier_states", F.lit(1))
+        .with_following("valid_to", F.col("modified_date"))
+    )
+    return states.rows().select(
+        "customer_id",
+        (F.col("earlier_states") + 1).cast("int").alias("version_no"),
+        *CUSTOMER_DETAILS,
+        F.col("modified_date").alias("valid_from"),
+        "valid_to",
     )
 
 
@@ -86,24 +89,17 @@ def orders_with_customer_as_of(lines: DataFrame, versions: DataFrame) -> DataFra
     before it. No order is ever paired with all of its customer's versions.
     """
     orders = current_orders(lines, "customer_id", "order_date")
-    changes = _dated(versions).selectExpr(
-        "customer_id",
-        "modified_date AS order_date",
-        "struct(first_name, last_name, company_name, modified_date AS version_date) AS version",
-    )
+    version = F.struct("first_name", "last_name", "company_name", F.col("modified_date").alias("version_date"))
+    changes = _dated(versions).select("customer_id", "modified_date", version.alias("version"))
     # Nulls sort first: an undated order precedes every version, and a version precedes the orders of its moment.
     timeline = OrderedGroups.of(
-        orders.unionByName(changes, allowMissingColumns=True),
-        ["customer_id"],
-        ["order_date", "sales_order_id"],
+        orders.unionByName(changes.withColumnRenamed("modified_date", "order_date"), allowMissingColumns=True),
+        keys=["customer_id"],
+        order=["order_date", "sales_order_id"],
         sized_by=lines.select("customer_id").union(versions.select("customer_id")),
     )
-    return (
-        timeline.with_previous("known", "version")
-        .where("sales_order_id IS NOT NULL")
-        .rows()
-        .select(*orders.columns, "known.*")
-    )
+    informed = timeline.with_previous("known", F.col("version")).where(F.isnotnull("sales_order_id"))
+    return informed.rows().select(*orders.columns, "known.*")
 
 
 def assign_customer_keys(key_map: Table, customers: DataFrame, load_no: int) -> None:
@@ -111,37 +107,35 @@ def assign_customer_keys(key_map: Table, customers: DataFrame, load_no: int) ->
     load = Load("customers", load_no)
     if is_applied(key_map, load):
         return
-    new = customers.where("customer_id IS NOT NULL").select("customer_id").distinct()
+    new = customers.select("customer_id").dropna().distinct()
     last_key = 0
     if key_map.exists():
         known = key_map.read()
         new = new.join(known, "customer_id", "left_anti")
-        last_key = known.selectExpr("coalesce(max(customer_key), 0)").first()[0]
+        last_key = known.agg(F.max("customer_key")).first()[0] or 0
     numbered = number_rows(new, ["customer_id"], "customer_key", start=last_key + 1)
-    append_once(key_map, numbered.selectExpr("*", f"{load_no} AS load_no"), load)
+    append_once(key_map, numbered.withColumn("load_no", F.lit(load_no)), load)
 
 
 def export_changes(documents: DataFrame, exports: DataFrame) -> DataFrame:
     """The customers that a full JSON export would add to ``documents``, remove from them or change."""
     compared = ["customer_id", *CUSTOMER_DETAILS]
     fields = [field for field in CUSTOMER_FIELDS if field.column in compared]
-    exported = export_documents(exports, json_text.object_type(fields))
-    return (
-        exported.selectExpr(*json_text.typed_columns("document", fields), "true AS is_new")
-        .union(documents.selectExpr(*compared, "false"))
-        .where("customer_id IS NOT NULL")
+    parsed = array_documents(exports, json_text.object_type(fields))
+    exported = parsed.select(*json_text.typed_columns(F.col("document"), fields), F.lit(True).alias("is_new"))
+    variants = (
+        exported.unionByName(documents.select(*compared, F.lit(False).alias("is_new")))
+        .dropna(subset="customer_id")
         .groupBy(*compared)
-        .agg(*exprs("count_if(NOT is_new) AS old", "count_if(is_new) AS new"))
-        .groupBy("customer_id")
-        .agg(*exprs("sum(old) AS old_documents", "sum(new) AS new_documents", "any(old = 0 OR new = 0) AS differs"))
-        .where("differs")
-        .selectExpr(
-            "customer_id",
-            "CASE 0 WHEN old_documents THEN 'added' WHEN new_documents THEN 'removed' ELSE 'changed' END AS change",
-            "old_documents",
-            "new_documents",
-        )
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    customers = variants.groupBy("customer_id").agg(
+        F.when(F.sum("old") == 0, "added").when(F.sum("new") == 0, "removed").otherwise("changed").alias("change"),
+        F.sum("old").alias("old_documents"),
+        F.sum("new").alias("new_documents"),
+        F.some(F.least("old", "new") == 0).alias("differs"),
     )
+    return customers.where("differs").drop("differs")
 
 
 def _all_versions(extracts: Extracts) -> DataFrame:
@@ -149,49 +143,67 @@ def _all_versions(extracts: Extracts) -> DataFrame:
 
 
 def customer_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table loaded and reloaded with the documents in mode 'insert', then extended in mode 'update'."""
+    """Write a customer table in the loader's two modes: 'insert' replaces it and 'update' appends to it.
+
+    The documents are loaded and reloaded, and then the updates are appended by column name. No keys
+    are matched, so every row of both sources is there once.
+    """
     extracts = Extracts(spark, data_dir)
-    documents = extracts.read("customer_docs").selectExpr(*CUSTOMER_COLUMNS)
     table = Warehouse.scratch(spark, "customers").table(CUSTOMER_ROWS)
-    table.write(documents, "insert")
-    table.write(documents, "insert")
+    for _ in range(2):
+        table.write(extracts.read("customer_docs").select(*CUSTOMER_COLUMNS), "insert")
     table.write(extracts.read("customer_updates").drop("update_id", "arrived_at"), "update")
     return table.read()
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current customers after the documents and two loads of updates, split in mid-2023."""
+    """Merge customer updates into the dimension: insert new customers, overwrite known ones, skip stale rows.
+
+    The dimension starts from the documents, and the updates come in two loads, split in mid-2023.
+    ``update_id`` names the update that a customer now stands on; it is null for a document.
+    """
     extracts = Extracts(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "customers")
     upsert_customers(warehouse, extracts.read("customer_docs"), Load("documents"))
     for number, updates in enumerate(split_by_arrival(extracts.read("customer_updates"), datetime(2023, 7, 1))):
         upsert_customers(warehouse, updates, Load("updates", number))
-    return warehouse.read(CURRENT_CUSTOMERS).selectExpr(*CUSTOMER_COLUMNS, "update_id")
+    return warehouse.read(CURRENT_CUSTOMERS).select(*CUSTOMER_COLUMNS, "update_id")
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of every customer, so that old orders keep their old names."""
+    """Store every state of each customer with its validity period, so that old orders keep their old names.
+
+    A version that changes nothing starts no new state. ``valid_to`` is exclusive, and null for the
+    current state.
+    """
     history = validity_periods(_all_versions(Extracts(spark, data_dir)))
     return Warehouse.scratch(spark, "customers").replace(CUSTOMER_HISTORY, history)
 
 
 def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with its customer's details at the time of ordering."""
+    """Give each order its customer's name and company as they were when the order was placed.
+
+    They are null if nothing was known of the customer by then.
+    """
     extracts = Extracts(spark, data_dir)
     return orders_with_customer_as_of(extracts.read("order_lines"), _all_versions(extracts))
 
 
 def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gapless key map after numbering first the documents' customers and then the updates'."""
+    """Give customers gapless warehouse keys that stay the same from load to load.
+
+    Load 1 numbers the customers of the documents. Load 2 continues from the stored map with those
+    whom only the updates know.
+    """
     extracts = Extracts(spark, data_dir)
     key_map = Warehouse.scratch(spark, "customers").table(CUSTOMER_KEYS)
-    assign_customer_keys(key_map, extracts.read("customer_docs"), 1)
-    assign_customer_keys(key_map, extracts.read("customer_updates"), 2)
-    return key_map.read().select("customer_id", "customer_key", "load_no")
+    assign_customer_keys(key_map, extracts.read("customer_docs"), load_no=1)
+    assign_customer_keys(key_map, extracts.read("customer_updates"), load_no=2)
+    return key_map.read().drop(LOAD_ID)
 
 
 def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the new customer export would do to the collection."""
+    """Show which customers a new full export would add, remove or change, before it overwrites the collection."""
     extracts = Extracts(spark, data_dir)
     exports = select_files(extracts.read("batch_files"), ".json", "customers")
     return export_changes(extracts.read("customer_docs"), exports)

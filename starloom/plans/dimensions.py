@@ -1,23 +1,27 @@
-"""The four dimensions of the order warehouse, each loaded from another kind of source."""
+"""The four dimensions of the order warehouse, each loaded from another kind of source.
+
+Customers come from JSON exports by way of a document collection, addresses from CSV exports, and
+products and dates from a relational database.
+"""
 
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
 from starloom.functions.values import digits_as_key, squeezed
+from starloom.operators.latest import earliest
 from starloom.operators.skew import splittable
 from starloom.plans.csv_loads import load_csv
 from starloom.plans.documents import read_collection, replace_collections
-from starloom.schemas import ADDRESS_TEXTS, CUSTOMER_DETAILS, CUSTOMER_FIELDS, EXTRACTS
+from starloom.schemas import ADDRESS_TEXTS, CUSTOMER_DETAILS, CUSTOMER_FIELDS, DATE_KEYS, EXTRACTS
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import select_files
-from starloom.sources.relational import Database, ExtractDatabase
+from starloom.sources.relational import Database, source_database
 from starloom.storage.folders import materialize, unique_name
-from starloom.storage.table import Table
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import Table, TableSpec
+from starloom.storage.warehouse import Warehouse
 
 DIM_CUSTOMER = TableSpec("dim_customer", "Customer dimension")
 DIM_ADDRESS = TableSpec("dim_address", "Address dimension, in the ship-to and bill-to roles")
@@ -25,8 +29,6 @@ DIM_PRODUCT = TableSpec("dim_product", "Product dimension")
 DIM_DATE = TableSpec("dim_date", "Date dimension, in the order, due and ship roles")
 DIMENSION_TABLES = (DIM_CUSTOMER, DIM_ADDRESS, DIM_PRODUCT, DIM_DATE)
 
-ADDRESS_KEY = digits_as_key("address_id")
-
 
 class Dimensions(NamedTuple):
     """What order lines are joined to. Product ids and calendar dates are unique; other keys needn't be."""
@@ -53,8 +55,8 @@ class Dimensions(NamedTuple):
 
 
 def with_address_key(addresses: DataFrame) -> DataFrame:
-    """Add the number that orders know an address by; null if its id is no such number."""
-    return addresses.selectExpr(f"{ADDRESS_KEY} AS address_key", "*")
+    """The address columns, led by the number that orders know an address by; null if its id is none."""
+    return addresses.select(digits_as_key("address_id").alias("address_key"), *EXTRACTS["addresses"])
 
 
 def load_dimensions(
@@ -78,13 +80,13 @@ def load_dimensions(
 def load_customers(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     """Replace the customer collection from its JSON exports, and the dimension from the collection."""
     replace_collections(warehouse, select_files(exports, ".json", "customers"))
-    customers = read_collection(warehouse, "customers", CUSTOMER_FIELDS).selectExpr(
+    customers = read_collection(warehouse, "customers", CUSTOMER_FIELDS).select(
         "customer_id",
         *CUSTOMER_DETAILS,
         "phones",
-        "address.City AS city",
-        "address.StateProvince AS state_province",
-        "address.PostalCode AS postal_code",
+        F.col("address.City").alias("city"),
+        F.col("address.StateProvince").alias("state_province"),
+        F.col("address.PostalCode").alias("postal_code"),
         "modified_date",
     )
     return warehouse.replace(DIM_CUSTOMER, customers)
@@ -93,7 +95,7 @@ def load_customers(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
 def load_addresses(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
     """Replace the address dimension from its CSV exports. The key is cast here, once for all joins."""
     files = select_files(exports, ".csv", "addresses")
-    return load_csv(warehouse, DIM_ADDRESS, files, EXTRACTS["addresses"], leading=f"{ADDRESS_KEY} AS address_key")
+    return load_csv(warehouse, DIM_ADDRESS, files, EXTRACTS["addresses"], shape=with_address_key)
 
 
 def copy_dimension(table: Table, database: Database, source: str) -> None:
@@ -108,71 +110,133 @@ def copy_dimension(table: Table, database: Database, source: str) -> None:
 
 def extend_calendar(calendar: Table, lines: DataFrame) -> DataFrame:
     """Append the missing days of every year that ``lines`` have a date in. Returns those days."""
-    years = lines.selectExpr("explode(array(year(order_date), year(due_date), year(ship_date))) AS year").distinct()
-    days = years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS calendar_date")
-    missing = days.join(calendar.read(), "calendar_date", "left_anti").selectExpr(
+    years = lines.select(F.explode(F.array(*map(F.year, DATE_KEYS))).alias("year")).distinct()
+    whole_year = F.sequence(F.make_date("year", F.lit(1), F.lit(1)), F.make_date("year", F.lit(12), F.lit(31)))
+    days = years.select(F.explode(whole_year).alias("calendar_date"))
+    missing = days.join(calendar.read(), "calendar_date", "left_anti").select(
         "calendar_date",
-        "date_format(calendar_date, 'MMMM') AS month_name",
-        "date_format(calendar_date, 'EEEE') AS week_day_name",
-        "day(calendar_date) AS day_of_month",
-        "year(calendar_date) AS calendar_year",
+        F.date_format("calendar_date", "MMMM").alias("month_name"),
+        F.date_format("calendar_date", "EEEE").alias("week_day_name"),
+        F.day("calendar_date").alias("day_of_month"),
+        F.year("calendar_date").alias("calendar_year"),
     )
     added = materialize(missing, "added_days")
     calendar.append(added)
     return added
 
 
+def add_late_customers(customers: Table, updates: DataFrame) -> DataFrame:
+    """Append each customer that only ``updates`` know, as their first update describes them."""
+    return _admit(customers, earliest(updates.dropna(subset="customer_id"), ["customer_id"], ["update_id"]))
+
+
+def add_inferred_customers(customers: Table, lines: DataFrame) -> DataFrame:
+    """Append a nameless placeholder for each customer that only order ``lines`` know.
+
+    Returns these customers with what the lines tell of them.
+    """
+    ordering = (
+        lines.dropna(subset="customer_id")
+        .groupBy("customer_id")
+        .agg(
+            F.min("account_number").alias("account_number"),
+            F.min("arrived_at").alias("first_seen"),
+            F.count("*").alias("record_count"),
+        )
+    )
+    return _admit(customers, ordering)
+
+
+def _admit(customers: Table, candidates: DataFrame) -> DataFrame:
+    """Append, and return, the candidates whose id is new. The dimension's other columns stay null."""
+    known = customers.read()
+    new = materialize(candidates.join(known.select("customer_id").distinct(), "customer_id", "left_anti"), "admitted")
+    customers.append(new.to(known.schema))
+    return new
+
+
 def canonical_address_keys(addresses: DataFrame) -> DataFrame:
     """Map each ``address_key`` to the least key that shares a place with it, whatever case and spacing."""
     # Squeezed texts hold no line break, so one can separate them.
-    place = f"concat_ws('\\n', {', '.join(map(squeezed, ADDRESS_TEXTS))})"
-    keyed = addresses.where("address_key IS NOT NULL").selectExpr("address_key", f"{place} AS place")
+    place = F.concat_ws("\n", *map(squeezed, ADDRESS_TEXTS))
+    keyed = materialize(addresses.dropna(subset="address_key").select("address_key", place.alias("place")), "places")
     shared = (
-        keyed.groupBy("place")
-        .agg(*exprs("min(address_key) AS least_key", "max(address_key) AS greatest_key"))
-        .where(r"if(startswith(place, '\n'), false, least_key < greatest_key)")
+        keyed.where(~F.col("place").startswith("\n"))
+        .groupBy("place")
+        .agg(F.min("address_key").alias("least_key"), F.max("address_key").alias("greatest_key"))
+        .where(F.col("least_key") < F.col("greatest_key"))
     )
     return (
         keyed.join(splittable(shared, "place"), "place", "left")
         .groupBy("address_key")
-        .agg(F.expr("min(least(address_key, least_key)) AS canonical_key"))
+        .agg(F.min(F.least("address_key", "least_key")).alias("canonical_key"))
     )
 
 
 def customer_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension, loaded from the JSON exports by way of the customer collection."""
+    """Load the JSON customer exports into their collection, and the customer dimension from that.
+
+    Every document becomes one row, with its address flattened and null for what is missing or unfit.
+    A file that isn't one complete array of objects gives no document and is recorded as unusable.
+    """
     return load_customers(Warehouse.scratch(spark, "customers"), Extracts(spark, data_dir).read("batch_files"))
 
 
 def address_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address dimension, loaded from the quoted CSV exports."""
+    """Load the quoted CSV address exports into the address dimension, with the key that orders use.
+
+    Text stays as it was exported. Records that haven't six fields go to quarantine with their file.
+    """
     return load_addresses(Warehouse.scratch(spark, "addresses"), Extracts(spark, data_dir).read("batch_files"))
 
 
 def product_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product dimension after its first load and a later one, which leaves it alone."""
-    return _copy_twice(ExtractDatabase(spark, data_dir), "products", DIM_PRODUCT)
+    """Create the product dimension from a view over its relational source.
+
+    The table is returned after its first load and a later one, which finds it and leaves it alone.
+    """
+    return _load_and_reload(source_database(spark, data_dir), "products", DIM_PRODUCT)
 
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date dimension after its first load and a later one, which leaves it alone."""
-    return _copy_twice(ExtractDatabase(spark, data_dir), "calendar_days", DIM_DATE)
+    """Create the date dimension, which serves the order, due and ship roles, from its relational source.
+
+    The table is returned after its first load and a later one, which finds it and leaves it alone.
+    """
+    return _load_and_reload(source_database(spark, data_dir), "calendar_days", DIM_DATE)
 
 
-def _copy_twice(database: Database, source: str, target: TableSpec) -> DataFrame:
+def _load_and_reload(database: Database, source: str, target: TableSpec) -> DataFrame:
     table = Warehouse.scratch(database.spark, source).table(target)
-    copy_dimension(table, database, source)
-    copy_dimension(table, database, source)
+    for _ in range(2):
+        copy_dimension(table, database, source)
     return table.read()
 
 
 def date_dimension_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that the date dimension gains so that it covers every year that orders use."""
+    """Add the years that orders use but the date dimension lacks, so that silver keeps those lines.
+
+    Returns the added days. Years in between that no order uses aren't filled.
+    """
     calendar = Warehouse.scratch(spark, "calendar").table(DIM_DATE)
-    copy_dimension(calendar, ExtractDatabase(spark, data_dir), "calendar_days")
+    copy_dimension(calendar, source_database(spark, data_dir), "calendar_days")
     return extend_calendar(calendar, Extracts(spark, data_dir).read("order_lines"))
 
 
+def customer_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every unknown customer who orders a placeholder in the dimension, so that silver keeps their lines.
+
+    Returns one row per placeholder, with the account number and the records that point to it.
+    """
+    extracts = Extracts(spark, data_dir)
+    customers = Warehouse.scratch(spark, "customers").table(DIM_CUSTOMER)
+    customers.replace(extracts.read("customer_docs"))
+    return add_inferred_customers(customers, extracts.read("order_lines"))
+
+
 def address_canonical_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One id for all address ids that name the same place."""
+    """Map the address ids that name the same place, in whatever case and spacing, to the least of them.
+
+    An address without a first line names no place and maps to itself.
+    """
     return canonical_address_keys(with_address_key(Extracts(spark, data_dir).read("addresses")))

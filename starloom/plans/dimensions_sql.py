@@ -47,3 +47,10 @@ SELECT own.address_key, min(coalesce(other.address_key, own.address_key)) AS can
 FROM places own LEFT JOIN places other ON own.place = other.place AND other.place[1] != ''
 GROUP BY ALL
 """
+
+INFERRED_CUSTOMERS = """
+SELECT customer_id, min(account_number) AS account_number, min(arrived_at) AS first_seen, count(*) AS record_count
+FROM order_lines ANTI JOIN customer_docs USING (customer_id)
+WHERE customer_id IS NOT NULL
+GROUP BY ALL
+"""

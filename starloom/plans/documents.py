@@ -1,83 +1,100 @@
-"""Document collections: replacing them from JSON exports, reading them back, and querying them."""
+"""Document collections: replacing them from JSON exports, reading them back, and querying them.
+
+A collection is a folder of files with one JSON document per line, which any number of tasks can
+write and read at once.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions import json_text
-from starloom.functions.sql import exprs, literal
+from starloom.operators.columns import flatten_columns
 from starloom.schemas import Field
 from starloom.session import run_together
 from starloom.sources.documents import ASCENDING, DESCENDING, find
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import explode_parsed, select_files
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.sources.files import array_documents, select_files
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 COLLECTIONS = TableSpec("collections", "One folder of JSON documents per collection", "collection", "text")
 COLLECTION_FILES = TableSpec("collection_files", "The exports that each collection was loaded from", "collection")
 
 
-def export_documents(files: DataFrame, element: str, *keep: str) -> DataFrame:
-    """One row per ``document``, read as ``element``, of the files that are wholly an array of objects."""
-    parsed = files.selectExpr(*keep, f"{json_text.array_objects('body', element)} AS documents")
-    return explode_parsed(parsed, "documents", "document", *keep).drop("position")
-
-
-def replace_collections(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
+def replace_collections(warehouse: Warehouse, exports: DataFrame) -> None:
     """Replace each collection that a ``folder`` of ``exports`` names; other collections stay.
 
-    A file is taken whole or not at all, and ``COLLECTION_FILES`` records which. Returns, per
-    replaced collection, its numbers of ``files``, ``unusable_files`` and stored ``documents``.
+    A file is taken whole or not at all, and ``COLLECTION_FILES`` records which.
     """
     exports = exports.withColumnRenamed("folder", "collection")
-    replaced = [row.collection for row in exports.select("collection").distinct().collect()]
-    documents = export_documents(exports, json_text.ANY_OBJECT, "collection").selectExpr(
-        "to_json(document) AS value", "collection"
-    )
-    usable = f"{json_text.array_objects('body', json_text.UNREAD_OBJECT)} IS NOT NULL"
-    files = exports.selectExpr("file_path", f"{usable} AS usable", "collection")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(COLLECTIONS).rewrite(documents, clear=replaced),
-        lambda: warehouse.table(COLLECTION_FILES).rewrite(files),
-    )
+
+    def store_documents() -> None:
+        replaced = [row.collection for row in exports.select("collection").distinct().collect()]
+        documents = array_documents(exports, json_text.ANY_OBJECT, "collection")
+        lines = documents.select(F.to_json("document").alias("value"), "collection")
+        warehouse.table(COLLECTIONS).rewrite(lines, clear=replaced)
+
+    def record_files() -> None:
+        is_usable = F.isnotnull(json_text.array_objects(F.col("body"), json_text.UNREAD_OBJECT))
+        warehouse.table(COLLECTION_FILES).rewrite(exports.select("file_path", is_usable.alias("usable"), "collection"))
+
+    run_together(warehouse.spark, store_documents, record_files)
+
+
+def collection_sizes(warehouse: Warehouse) -> DataFrame:
+    """Per collection: the ``files`` and ``unusable_files`` of its last load, and its stored ``documents``."""
+    files = warehouse.read(COLLECTION_FILES).groupBy("collection")
+    documents = warehouse.read(COLLECTIONS).groupBy("collection")
     return (
-        warehouse.read(COLLECTION_FILES)
-        .select("collection", "usable")
-        .union(warehouse.read(COLLECTIONS).selectExpr("collection", "NULL"))
-        .where(f"collection IN ({', '.join(['NULL', *map(literal, replaced)])})")
-        .groupBy("collection")
-        .agg(
-            *exprs(
-                "count(usable) AS files",
-                "count_if(NOT usable) AS unusable_files",
-                "count_if(usable IS NULL) AS documents",
-            )
-        )
+        files.agg(F.count("*").alias("files"), F.count_if(~F.col("usable")).alias("unusable_files"))
+        .join(documents.agg(F.count("*").alias("documents")), "collection", "left")
+        .fillna({"documents": 0})
     )
 
 
 def read_collection(warehouse: Warehouse, name: str, fields: Sequence[Field] | None = None) -> DataFrame:
-    """A stored collection as ``fields``; without them, under the schema that all its documents imply."""
+    """A stored collection as ``fields``; without them, under the schema that all its documents imply.
+
+    No documents imply no columns.
+    """
     table = warehouse.table(COLLECTIONS)
+    lines = table.read().where(F.col("collection") == name)
     if not fields:
-        return warehouse.spark.read.json(table.location(name))
-    document = json_text.parse_object("value", json_text.object_type(fields))
-    parsed = table.read().where(f"collection = {literal(name)}").selectExpr(f"{document} AS document")
-    return parsed.selectExpr(*json_text.typed_columns("document", fields))
+        return lines.select() if lines.isEmpty() else warehouse.spark.read.json(table.location(name))
+    parsed = lines.select(json_text.parse_object(F.col("value"), json_text.object_type(fields)).alias("document"))
+    return parsed.select(*json_text.typed_columns(F.col("document"), fields))
 
 
 def collections_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every collection from its exports, reload it, and report what each then holds."""
+    """Replace every document collection from its JSON exports, and report what each then holds.
+
+    The report is taken after a load and a reload, so it also shows that reloading doubles nothing.
+    """
     exports = select_files(Extracts(spark, data_dir).read("batch_files"), ".json")
     warehouse = Warehouse.scratch(spark, "collections")
-    replace_collections(warehouse, exports)
-    return replace_collections(warehouse, exports)
+    for _ in range(2):
+        replace_collections(warehouse, exports)
+    return collection_sizes(warehouse)
+
+
+def collection_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the loosely shaped prospect documents, and read them as flat rows without declaring a schema.
+
+    Every field that any document has becomes a column; one of mixed kinds becomes text.
+    """
+    warehouse = Warehouse.scratch(spark, "collections")
+    replace_collections(warehouse, select_files(Extracts(spark, data_dir).read("batch_files"), ".json", "prospects"))
+    return flatten_columns(read_collection(warehouse, "prospects"))
 
 
 def documents_find(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers of two states changed since 2020, numbered by last name and then newest first."""
+    """Query the customer documents with a filter, a projection and a sort, nested fields included.
+
+    It finds the customers of two states changed since 2020, numbered by last name and then newest first.
+    """
     return find(
         Extracts(spark, data_dir).read("customer_docs"),
         conditions={
@@ -91,7 +108,10 @@ def documents_find(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_filter_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole documents of the customers outside Velmark who have a second phone or no email address."""
+    """Fetch whole customer documents by a filter on lists, missing fields and inequality.
+
+    It finds the customers not known to live in Velmark who have a second phone or no email address.
+    """
     return find(
         Extracts(spark, data_dir).read("customer_docs"),
         conditions={

@@ -4,16 +4,18 @@ The feed holds every revision and every delivery of a line, and repeats the orde
 each. Reports therefore start by choosing one row per line or per order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
-from starloom.functions.values import date_key, money
+from starloom.functions.values import MONEY, amounts_agree, date_key, or_zero
 from starloom.operators.latest import latest
 from starloom.operators.star import Role, count_matches
 from starloom.plans.dimensions import Dimensions
-from starloom.plans.silver import FOREIGN_KEYS, order_roles
+from starloom.plans.silver import order_roles
+from starloom.schemas import FOREIGN_KEYS
 from starloom.sources.extracts import Extracts
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 FACT_ORDER_LINES = TableSpec("fact_order_lines", "One row per order line, with dimension keys")
 FACT_ORDERS = TableSpec("fact_orders", "One row per order, checked against its lines")
@@ -21,7 +23,6 @@ FACT_ORDERS = TableSpec("fact_orders", "One row per order, checked against its l
 # Of several rows for a line or an order, the greatest in these columns is the current one.
 RECENCY = ("revision_number", "modified_date", "source_file", "record_no")
 UNKNOWN_MEMBER = -1
-AMOUNT_TOLERANCE = 0.01
 
 
 def current_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -35,13 +36,8 @@ def current_orders(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def _current(lines: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    narrow = lines.where(f"{key} IS NOT NULL").selectExpr(*dict.fromkeys([key, *RECENCY, *columns]))
-    return latest(narrow, [key], RECENCY).selectExpr(key, *columns)
-
-
-def amounts_agree(total: str, expected: str) -> str:
-    """Whether two amounts are within a cent of each other; false if either is missing."""
-    return f"coalesce(abs({total} - {expected}) <= {AMOUNT_TOLERANCE}, false)"
+    narrow = lines.where(F.isnotnull(key)).select(*dict.fromkeys([key, *RECENCY, *columns]))
+    return latest(narrow, [key], RECENCY).select(key, *columns)
 
 
 def line_facts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -51,11 +47,11 @@ def line_facts(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     by_date = (roles.order_date, roles.due_date, roles.ship_date)
     measures = ("order_qty", "line_total")
 
-    def key(role: Role, value: str) -> str:
-        return f"if({role.matches} IS NULL, {UNKNOWN_MEMBER}, {value}) AS {role.name}_key"
+    def key(role: Role, value: Column) -> Column:
+        return F.when(F.isnull(role.matches), UNKNOWN_MEMBER).otherwise(value).alias(f"{role.name}_key")
 
     current = current_lines(lines, "sales_order_id", *FOREIGN_KEYS, *measures)
-    return count_matches(current, roles).selectExpr(
+    return count_matches(current, roles).select(
         "sales_order_detail_id",
         "sales_order_id",
         *(key(role, role.fact_key) for role in by_id),
@@ -70,29 +66,30 @@ def order_facts(lines: DataFrame) -> DataFrame:
     totals = (
         current_lines(lines, "sales_order_id", "line_total")
         .groupBy("sales_order_id")
-        .agg(*exprs("count(*) AS line_count", "sum(line_total) AS lines_total"))
+        .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
     )
     return (
         current_orders(lines, *header)
         .join(totals, "sales_order_id", "left")
-        .selectExpr(
-            "sales_order_id",
-            *header,
-            "coalesce(line_count, 0) AS line_count",
-            f"{money('coalesce(lines_total, 0)')} AS lines_total",
-        )
-        .selectExpr("*", f"{amounts_agree('lines_total', 'sub_total')} AS balanced")
+        .withColumns({"line_count": or_zero("line_count"), "lines_total": or_zero("lines_total").cast(MONEY)})
+        .withColumn("balanced", amounts_agree("lines_total", "sub_total"))
     )
 
 
 def order_facts_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored line-level star table, which neither drops nor multiplies a line."""
+    """Store a line-level star fact table that, unlike silver, neither drops nor multiplies a line.
+
+    It holds each line's latest revision with seven dimension keys, -1 where one is null or unknown.
+    """
     extracts = Extracts(spark, data_dir)
     facts = line_facts(extracts.read("order_lines"), Dimensions.from_extracts(extracts))
     return Warehouse.scratch(spark, "line_facts").replace(FACT_ORDER_LINES, facts)
 
 
 def order_header_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored order-level fact table."""
+    """Store an order-level fact table, so that the amounts that repeat on every line count once.
+
+    An order is ``balanced`` if its current lines add up to its ``sub_total``, to the cent.
+    """
     facts = order_facts(Extracts(spark, data_dir).read("order_lines"))
     return Warehouse.scratch(spark, "order_facts").replace(FACT_ORDERS, facts)

@@ -2,32 +2,32 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import json_text
-from starloom.functions.sql import exprs, literal
 from starloom.functions.values import DECIMAL_NUMBER, matches
 from starloom.operators.skew import splittable
-from starloom.plans.documents import export_documents
 from starloom.schemas import ORDER_FIELDS
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import csv_records, explode_parsed, select_files, with_json_records
+from starloom.sources.files import array_documents, csv_records, explode_parsed, select_files, with_json_records
 from starloom.storage.folders import materialize
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 FILE_LOG = TableSpec("order_file_log", "The layout, record count and digest of every landed order file")
 
+# What the laboratory exports hold in place of a missing value.
+MISSING_MARKER = "?"
+# The types of CSV fields in widening order, so that a column's type is the greatest of its fields'.
+_CSV_TYPES = ["bigint", "double", "string"]
+
 
 def file_manifest(files: DataFrame) -> DataFrame:
-    """Every file with its name, its size in bytes and its time of arrival."""
-    return files.selectExpr(
-        "file_path",
-        "folder",
-        "substring_index(file_path, '/', -1) AS file_name",
-        "bigint(octet_length(body)) AS size_bytes",
-        "arrived_at",
-    )
+    """Each file's name, size and time of arrival; from a listing, or from files with their bodies."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body").cast("bigint")
+    name = F.substring_index("file_path", "/", -1)
+    return files.select("file_path", "folder", name.alias("file_name"), size.alias("size_bytes"), "arrived_at")
 
 
 def triage_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -35,43 +35,39 @@ def triage_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     Bodies are read once and compared by SHA-256, so none is shuffled. Broken files go to quarantine.
     """
-    inspected = with_json_records(files, json_text.UNREAD_OBJECT).selectExpr(
+    is_broken, records = F.col("layout") == "broken", F.coalesce(F.array_size("records"), F.lit(0))
+    inspected = with_json_records(files, json_text.UNREAD_OBJECT).select(
         "file_path",
         "arrived_at",
         "layout",
-        "bigint(coalesce(array_size(records), 0)) AS records",
-        "CASE WHEN array_size(records) > 0 THEN sha2(body, 256) END AS digest",
-        "CASE WHEN layout = 'broken' THEN body END AS body",
+        records.cast("bigint").alias("records"),
+        F.when(records > 0, F.sha2("body", 256)).alias("digest"),
+        F.when(is_broken, F.col("body")).alias("body"),
     )
     log = warehouse.replace(FILE_LOG, inspected)
-    warehouse.replace(FILE_LOG.quarantine, log.where("layout = 'broken'").select("file_path", "arrived_at", "body"))
-    originals = (
-        log.groupBy("digest")
-        .agg(*exprs("min_by(file_path, struct(arrived_at, file_path)) AS original", "count(*) AS uploads"))
-        .where("uploads > 1")
-    )
-    return log.join(splittable(originals, "digest"), "digest", "left").selectExpr(
-        "file_path", "layout", "records", "nullif(original, file_path) AS copy_of"
+    warehouse.replace(FILE_LOG.quarantine, log.where(is_broken).select("file_path", "arrived_at", "body"))
+
+    first_upload = F.min_by("file_path", F.struct("arrived_at", "file_path"))
+    bodies = log.groupBy("digest").agg(first_upload.alias("original"), F.count("*").alias("uploads"))
+    repeated = splittable(bodies.where(F.col("uploads") > 1), "digest")
+    return log.join(repeated, "digest", "left").select(
+        "file_path", "layout", "records", F.nullif("original", "file_path").alias("copy_of")
     )
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Each top-level field and JSON kind in the order files: how often, since when, and if declared."""
-    declared = ", ".join(literal(field.json_name) for field in ORDER_FIELDS)
     parsed = with_json_records(files, json_text.ANY_OBJECT)
     return (
         explode_parsed(parsed, "records", "record", "file_path", "arrived_at")
-        .selectExpr("file_path", "arrived_at", "explode(record) AS (field_name, value)")
-        .selectExpr("*", f"{json_text.kind('value', integer='number', fraction='number')} AS json_kind")
-        .groupBy("field_name", "json_kind")
+        .select("file_path", "arrived_at", F.explode("record").alias("field_name", "value"))
+        .groupBy("field_name", json_text.kind(F.col("value")).alias("json_kind"))
         .agg(
-            *exprs(
-                f"field_name IN ({declared}) AS declared",
-                "count(*) AS records",
-                "count(DISTINCT file_path) AS files",
-                "min(arrived_at) AS first_seen",
-                "max(arrived_at) AS last_seen",
-            )
+            F.col("field_name").isin([field.json_name for field in ORDER_FIELDS]).alias("declared"),
+            F.count("*").alias("records"),
+            F.count_distinct("file_path").alias("files"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
         )
     )
 
@@ -81,85 +77,123 @@ def document_fields(exports: DataFrame) -> DataFrame:
 
     Each pass opens one level of nesting and keeps only the objects below it, so any depth works.
     """
-    objects = export_documents(exports, json_text.ANY_OBJECT, "folder").selectExpr(
-        "folder AS collection", "'' AS prefix", "document AS members"
-    )
-    levels = []
+    documents = array_documents(exports, json_text.ANY_OBJECT, "folder")
+    objects = documents.toDF("collection", "members").withColumn("parent", F.lit(None).cast("string"))
+    levels: list[DataFrame] = []
     while not levels or not objects.isEmpty():
-        fields = objects.selectExpr("collection", "prefix", "explode(members)").selectExpr(
-            "collection", "concat(prefix, key) AS field_path", f"{json_text.kind('value')} AS kind", "value"
+        level = materialize(_members(objects), "fields")
+        levels.append(level.drop("nested"))
+        objects = level.where(F.col("kind") == "object").select(
+            "collection",
+            F.col("nested").cast(json_text.ANY_OBJECT).alias("members"),
+            F.col("field_path").alias("parent"),
         )
-        level = materialize(fields.withColumn("value", F.expr("CASE WHEN kind = 'object' THEN value END")), "fields")
-        levels.append(level.drop("value"))
-        objects = level.where("kind = 'object'").selectExpr(
-            "collection", "concat(field_path, '.') AS prefix", f"CAST(value AS {json_text.ANY_OBJECT}) AS members"
+    return (
+        reduce(DataFrame.union, levels)
+        .groupBy("collection", "field_path")
+        .agg(
+            _type_of_kinds().alias("inferred_type"),
+            F.count("*").alias("present"),
+            F.count_if(F.col("kind") == "null").alias("null_values"),
         )
+    )
 
-    def only(*kinds: str) -> str:
-        return f"every(nullif(kind, 'null') IN ({', '.join(map(literal, kinds))}))"
 
-    inferred = f"""CASE WHEN {only("boolean")} THEN 'boolean'
-                        WHEN {only("array")} THEN 'array'
-                        WHEN {only("object")} THEN 'struct'
-                        WHEN {only("integer")} THEN 'bigint'
-                        WHEN {only("integer", "fraction")} THEN 'double'
-                        ELSE 'string' END"""
+def _members(objects: DataFrame) -> DataFrame:
+    """One row per field of each object, with its ``kind`` and, if it is an object too, its ``nested`` value."""
+    value, kind = F.col("value"), F.col("kind")
     return (
-        reduce(DataFrame.union, levels)
-        .groupBy("collection", "field_path")
-        .agg(*exprs(f"{inferred} AS inferred_type", "count(*) AS present", "count_if(kind = 'null') AS null_values"))
+        objects.select("collection", "parent", F.explode("members"))
+        .withColumn("kind", json_text.kind(value))
+        .select(
+            "collection",
+            F.concat_ws(".", "parent", "key").alias("field_path"),
+            F.when((kind == "number") & json_text.is_integer(value), "integer").otherwise(kind).alias("kind"),
+            F.when(kind == "object", value).alias("nested"),
+        )
+    )
+
+
+def _type_of_kinds() -> Column:
+    """The aggregate that names the narrowest type for all kinds of a field."""
+
+    def only(*kinds: str) -> Column:
+        return F.every(F.nullif("kind", F.lit("null")).isin(*kinds))
+
+    return (
+        F.when(only("boolean"), "boolean")
+        .when(only("array"), "array")
+        .when(only("object"), "struct")
+        .when(only("integer"), "bigint")
+        .when(only("integer", "number"), "double")
+        .otherwise("string")
     )
 
 
-def csv_column_types(files: DataFrame, marker: str = "?") -> DataFrame:
+def csv_column_types(files: DataFrame, marker: str = MISSING_MARKER) -> DataFrame:
     """Per folder and column position: the type its fields imply, with and without the missing-value marker."""
-    is_marker = f"field = {literal(marker)}"
-    # The types in widening order, so that a column's type is the greatest of its fields'.
-    width = f"""CASE WHEN field = '' THEN NULL
-                     WHEN {matches("field", "[+-]?[0-9]{1,18}")} THEN 1
-                     WHEN {matches("field", DECIMAL_NUMBER)} THEN 2
-                     ELSE 3 END"""
+    field = F.col("field")
+    width = (
+        F.when(field == "", None)
+        .when(matches(field, "[+-]?[0-9]{1,18}"), _CSV_TYPES.index("bigint"))
+        .when(matches(field, DECIMAL_NUMBER), _CSV_TYPES.index("double"))
+        .otherwise(_CSV_TYPES.index("string"))
+    )
 
-    def type_name(widest: str) -> str:
-        return f"CASE {widest} WHEN 1 THEN 'bigint' WHEN 2 THEN 'double' ELSE 'string' END"
+    def widest_type(widths: Column) -> Column:
+        return F.coalesce(F.get(F.lit(_CSV_TYPES), F.max(widths)), F.lit("string"))
 
-    counted = csv_records(files).selectExpr("folder", "CASE WHEN size(fields) = header_width THEN fields END AS fields")
+    counted_fields = F.when(F.size("fields") == F.col("header_width"), F.col("fields"))
     return (
-        explode_parsed(counted, "fields", "field", "folder")
-        .selectExpr("folder", "position + 1 AS position", "field", f"{width} AS width")
+        explode_parsed(csv_records(files), counted_fields, "field", "folder")
+        .withColumns({"position": F.col("position") + 1, "width": width})
         .groupBy("folder", "position")
         .agg(
-            *exprs(
-                "count(*) AS field_count",
-                "count_if(field = '') AS empty_fields",
-                f"count_if({is_marker}) AS marker_fields",
-                f"{type_name('max(width)')} AS inferred_type",
-                f"{type_name(f'max(width) FILTER (WHERE NOT {is_marker})')} AS type_without_marker",
-            )
+            F.count("*").alias("field_count"),
+            F.count_if(field == "").alias("empty_fields"),
+            F.count_if(field == marker).alias("marker_fields"),
+            widest_type(F.col("width")).alias("inferred_type"),
+            widest_type(F.when(field != marker, F.col("width"))).alias("type_without_marker"),
         )
     )
 
 
 def batch_folder_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing of the batch folder, with its empty, broken and stray files."""
+    """List the batch folder before a load: every file with its name, size in bytes and time of arrival.
+
+    Empty, broken and stray files are listed like any other.
+    """
     return file_manifest(Extracts(spark, data_dir).read("batch_files"))
 
 
 def order_files_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every landed order file."""
+    """Account for every landed order file: its layout, its record count, and whether it is a second upload.
+
+    The layout is 'array', 'object', 'lines', 'blank' or 'broken'. Broken files are kept, with their
+    bodies, in a quarantine table.
+    """
     return triage_files(Warehouse.scratch(spark, "triage"), Extracts(spark, data_dir).read("order_files"))
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the order files really hold, against the declared ones."""
+    """Show which fields and JSON kinds the order files really hold, and since when.
+
+    A field that isn't ``declared``, or a declared one of a new kind, means that a sender has changed.
+    """
     return schema_drift(Extracts(spark, data_dir).read("order_files"))
 
 
 def collection_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema of each document collection, from all of its exported documents."""
+    """Infer each document collection's schema from all of its exported documents, not from a sample.
+
+    Paths lead through nested objects at any depth, but not into arrays.
+    """
     return document_fields(select_files(Extracts(spark, data_dir).read("batch_files"), ".json"))
 
 
 def csv_type_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of each CSV source, from all of its files."""
+    """Infer the column types of each CSV source from all of its files.
+
+    Where the two types of a column differ, the '?' marker alone would turn its numbers into text.
+    """
     return csv_column_types(select_files(Extracts(spark, data_dir).read("batch_files"), ".csv"))

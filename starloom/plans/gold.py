@@ -1,4 +1,8 @@
-"""The gold product count: how many products each customer ordered in each month."""
+"""The gold product count: how many products each customer ordered in each month.
+
+The count is that of silver rows, so every revision and repeat of a line counts, and a customer whom
+the dimension spells in two ways gets two rows.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,9 +14,10 @@ from starloom.operators.star import count_matches, denormalize, fan_out
 from starloom.plans.dimensions import Dimensions
 from starloom.plans.silver import order_roles
 from starloom.sources.extracts import Extracts, split_by_arrival
-from starloom.storage.loads import BUCKET, Load, hash_bucket, merge_once
-from starloom.storage.table import Table
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.buckets import BUCKET, PeriodBuckets
+from starloom.storage.loads import Load, is_applied, merge
+from starloom.storage.table import Table, TableSpec
+from starloom.storage.warehouse import Warehouse
 
 GOLD_BY_MONTH = TableSpec("gold_product_count", "Products ordered per customer and month name", BUCKET)
 GOLD_BY_YEAR_AND_MONTH = TableSpec("gold_monthly_product_count", "Products ordered per customer and month", BUCKET)
@@ -24,7 +29,7 @@ BY_YEAR_AND_MONTH = ("order_year", "order_month")
 
 def count_silver(silver: DataFrame, period: Sequence[str] = BY_MONTH) -> DataFrame:
     """The ``product_count`` per customer and ``period`` in silver rows."""
-    return silver.groupBy(*CUSTOMER, *period).agg(F.expr("count(product_id) AS product_count"))
+    return silver.groupBy(*CUSTOMER, *period).agg(F.count("product_id").alias("product_count"))
 
 
 def count_lines(lines: DataFrame, dimensions: Dimensions, period: Sequence[str] = BY_MONTH) -> DataFrame:
@@ -40,12 +45,11 @@ def count_lines(lines: DataFrame, dimensions: Dimensions, period: Sequence[str]
     per_customer = (
         count_matches(per_route, addresses, "inner")
         .groupBy("customer_id", *period)
-        .agg(F.expr(f"sum(count * {fan_out(addresses)}) AS lines"))
-    )
-    spellings = dimensions.customers.groupBy(*CUSTOMER).agg(F.expr("count(*) AS documents"))
-    return per_customer.join(spellings, "customer_id").selectExpr(
-        *CUSTOMER, *period, "lines * documents AS product_count"
+        .agg(F.sum(F.col("count") * fan_out(addresses)).alias("lines"))
     )
+    spellings = dimensions.customers.groupBy(*CUSTOMER).agg(F.count("*").alias("documents"))
+    product_count = F.col("lines") * F.col("documents")
+    return per_customer.join(spellings, "customer_id").select(*CUSTOMER, *period, product_count.alias("product_count"))
 
 
 def highest_first(counts: DataFrame) -> DataFrame:
@@ -57,23 +61,31 @@ def refresh_counts(gold: Table, lines: DataFrame, dimensions: Dimensions, load:
     """Add one load of new lines to the stored counts, exactly once, rewriting only its periods."""
 
     def total(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*CUSTOMER, *period).agg(F.expr("sum(product_count) AS product_count"))
+        return counts.groupBy(*CUSTOMER, *period).agg(F.sum("product_count").alias("product_count"))
 
-    merge_once(gold, count_lines(lines, dimensions, period), load, hash_bucket(*period), total)
+    if not is_applied(gold, load):
+        merge(gold, count_lines(lines, dimensions, period), PeriodBuckets(period), total, load.as_note())
 
 
 def gold_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ordered per customer and month name, highest count first."""
+    """Count the products ordered per customer and month name, highest count first.
+
+    This is the order warehouse's closing report. The same month of different years merges.
+    """
     extracts = Extracts(spark, data_dir)
     return highest_first(count_lines(extracts.read("order_lines"), Dimensions.from_extracts(extracts)))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly counts after one load per year of arrival, the last being offered twice."""
+    """Keep a stored product count per customer, year and month up to date from new lines alone.
+
+    The feed comes in one load per year of arrival, and the last load is offered twice. Late lines
+    raise the counts of earlier months; the repeated load is recognised and changes nothing.
+    """
     extracts = Extracts(spark, data_dir)
     dimensions = Dimensions.from_extracts(extracts)
     gold = Warehouse.scratch(spark, "gold").table(GOLD_BY_YEAR_AND_MONTH)
-    loads = split_by_arrival(extracts.read("order_lines"), datetime(2023, 1, 1), datetime(2024, 1, 1))
+    deliveries = split_by_arrival(extracts.read("order_lines"), datetime(2023, 1, 1), datetime(2024, 1, 1))
     for number in (0, 1, 2, 2):
-        refresh_counts(gold, loads[number], dimensions, Load("order_lines", number), BY_YEAR_AND_MONTH)
+        refresh_counts(gold, deliveries[number], dimensions, Load("order_lines", number), BY_YEAR_AND_MONTH)
     return gold.read().drop(BUCKET)

@@ -2,111 +2,127 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, literal, quote
-from starloom.functions.values import finite
+from starloom.functions.sql import quoted
+from starloom.functions.values import finite, or_zero
 from starloom.operators.moments import pairwise_moments
 from starloom.operators.ordering import OrderedGroups
-from starloom.plans.laboratory import DIAGNOSIS, typed_scores
+from starloom.plans.samples import diagnosis_label, typed_scores
 from starloom.schemas import GRADES, READINGS
 from starloom.sources.extracts import Extracts
 from starloom.storage.folders import materialize
 
-# Aggregates over the rows of ``_value_counts``. Clamping makes the mean of equal values exact.
-_VALUE_COUNT = "coalesce(sum(count) FILTER (WHERE value IS NOT NULL), 0)"
-_MEAN = f"least(greatest(try_divide(sum(value * count), {_VALUE_COUNT}), min(value)), max(value))"
+# Estimates of these two quantiles always enclose the median: each is off by at most a thousandth.
+_AROUND_MEDIAN, _QUANTILE_ACCURACY = [0.495, 0.505], 1000
 
 
-def _value_counts(rows: DataFrame, columns: Sequence[str], *groups: str) -> DataFrame:
-    """The ``count`` of each ``value`` at each ``place`` in ``columns``; what isn't finite counts as null."""
-    values = ", ".join(f"double({quote(column)})" for column in columns)
-    melted = rows.selectExpr(*groups, f"posexplode(array({values})) AS (place, reading)")
-    return melted.groupBy(*exprs(*groups, "place", f"{finite('reading')} AS value")).count()
+def _melted(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row per ``place`` in ``columns``, with its ``value``; what isn't finite counts as null."""
+    values = F.array(*quoted(columns)).cast("array<double>")
+    return rows.select(*keep, F.posexplode(values).alias("place", "value")).withColumn("value", finite("value"))
 
 
-def _name_at(columns: Sequence[str], place: str) -> str:
-    return f"array({', '.join(map(literal, columns))})[{place}]"
+def _name_at(columns: Sequence[str], place: str) -> Column:
+    return F.get(F.lit(list(columns)), place)
+
+
+def _places(spark: SparkSession, count: int, name: str) -> DataFrame:
+    return spark.range(count, numPartitions=1).select(F.col("id").cast("int").alias(name))
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The gaps, distinct values, range and mean of each numeric column, from one scan."""
-    no_values = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
+    counts = _melted(rows, columns).groupBy("place", "value").count()
+    every_column = _places(rows.sparkSession, len(columns), "place")
+    row_count = or_zero(F.sum("count"))
+    missing = or_zero(F.sum(F.when(F.isnull("value"), F.col("count"))))
+    mean = F.try_divide(F.sum(F.col("value") * F.col("count")), row_count - missing)
     return (
-        _value_counts(rows, columns)
-        .union(no_values)
-        .groupBy("place")
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(_name_at(columns, "place").alias("column_name"))
         .agg(
-            *exprs(
-                f"{_name_at(columns, 'place')} AS column_name",
-                "sum(count) AS row_count",
-                f"sum(count) - {_VALUE_COUNT} AS missing",
-                "count(value) AS distinct_values",
-                "min(value) AS min_value",
-                "max(value) AS max_value",
-                f"{_MEAN} AS mean_value",
-            )
+            row_count.alias("row_count"),
+            missing.alias("missing"),
+            F.count("value").alias("distinct_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            mean.alias("mean_value"),
         )
-        .drop("place")
     )
 
 
 def readings_by_diagnosis(measures: DataFrame) -> DataFrame:
     """Count, mean, standard deviation and exact median of every reading, per diagnosis.
 
-    Spark's own median gathers a group's values in one task. Here the middle ranks are found in a
-    running total of value counts, which is sliced when a reading has many different values.
+    Spark's own median gathers a group's values in one task. Here a first pass estimates a narrow
+    range around it. Clamping values to that range moves no middle value, and leaves a hundredth of
+    them to be counted and ranked.
     """
     group = ["diagnosis", "place"]
-    labelled = measures.selectExpr(f"coalesce({DIAGNOSIS}, 'unknown') AS diagnosis", *READINGS)
-    counts = materialize(_value_counts(labelled, READINGS, "diagnosis"), "value_counts")
+    labelled = measures.withColumn("diagnosis", F.coalesce(diagnosis_label(), F.lit("unknown")))
+    readings = _melted(labelled, READINGS, "diagnosis")
+    first_pass = readings.groupBy(*group).agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("stddev_value"),
+        F.percentile_approx("value", _AROUND_MEDIAN, _QUANTILE_ACCURACY).alias("range"),
+    )
     # Three diagnoses times thirty readings: small enough to broadcast at any scale.
-    totals = F.broadcast(counts.groupBy(*group).agg(*exprs(f"{_VALUE_COUNT} AS value_count", f"{_MEAN} AS mean_value")))
-    ranked = OrderedGroups.of(counts, group, ["value"]).with_sum_before("below", "if(value IS NULL, 0, count)").rows()
+    totals = F.broadcast(materialize(first_pass, "reading_totals"))
+
+    clamped = F.least(F.greatest("value", F.get("range", 0)), F.get("range", 1))
+    counts = readings.join(totals, group).groupBy(*group, clamped.alias("clamped")).agg(F.count("value").alias("count"))
+    ranked = OrderedGroups.of(materialize(counts, "middle_readings"), group, ["clamped"])
 
-    def at_rank(rank: str) -> str:
-        return f"max(value) FILTER (WHERE below <= {rank})"
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("below") <= rank, F.col("clamped")))
 
+    half = F.col("value_count") / 2
     return (
-        ranked.join(totals, group)
-        .groupBy(*exprs("diagnosis", f"{_name_at(READINGS, 'place')} AS measure", "value_count", "mean_value"))
-        .agg(
-            *exprs(
-                "sqrt(try_divide(sum(count * pow(value - mean_value, 2)), value_count - 1)) AS stddev_value",
-                f"({at_rank('(value_count - 1) DIV 2')} + {at_rank('value_count DIV 2')}) / 2 AS median_value",
-            )
-        )
+        ranked.with_sum_before("below", F.col("count"))
+        .rows()
+        .join(totals, group)
+        .groupBy("diagnosis", _name_at(READINGS, "place").alias("measure"), "value_count", "mean_value", "stddev_value")
+        .agg(((value_at(half - 0.5) + value_at(half)) / 2).alias("median_value"))
     )
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two ``columns``, each over the rows where both are finite."""
     last = len(columns) - 1
-    pairs = rows.sparkSession.range(last, numPartitions=1).selectExpr(
-        "int(id) AS a", f"explode(sequence(int(id) + 1, {last})) AS b"
-    )
-    return pairs.join(pairwise_moments(rows, columns), ["a", "b"], "left").selectExpr(
-        f"{_name_at(columns, 'a')} AS measure_a",
-        f"{_name_at(columns, 'b')} AS measure_b",
-        "coalesce(n, 0) AS pair_count",
-        "try_divide(products, sqrt(squares_a) * sqrt(squares_b)) AS correlation",
+    pairs = _places(rows.sparkSession, last, "a").withColumn("b", F.explode(F.sequence(F.col("a") + 1, F.lit(last))))
+    return pairs.join(pairwise_moments(rows, columns), ["a", "b"], "left").select(
+        _name_at(columns, "a").alias("measure_a"),
+        _name_at(columns, "b").alias("measure_b"),
+        or_zero("n").alias("pair_count"),
+        F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b")).alias("correlation"),
     )
 
 
 def laboratory_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of the ten grades and the thirty readings."""
+    """Profile the ten grades and the thirty readings before loading: gaps, distinct values, range and mean."""
     extracts = Extracts(spark, data_dir)
-    scores = profile_columns(typed_scores(extracts.read("cell_scores")), GRADES)
-    measures = profile_columns(extracts.read("cell_measures"), READINGS)
-    return scores.selectExpr("'cell_scores' AS table_name", "*").union(measures.selectExpr("'cell_measures'", "*"))
+
+    def profile(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return profile_columns(rows, columns).select(F.lit(name).alias("table_name"), "*")
+
+    grades = profile("cell_scores", typed_scores(extracts.read("cell_scores")), GRADES)
+    return grades.union(profile("cell_measures", extracts.read("cell_measures"), READINGS))
 
 
 def diagnosis_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading compared between malignant, benign and unlabelled samples."""
+    """Compare each of the thirty readings between malignant, benign and unlabelled samples.
+
+    Each group has its count, mean, sample standard deviation and exact median.
+    """
     return readings_by_diagnosis(Extracts(spark, data_dir).read("cell_measures"))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlations among the thirty readings, which show the redundant ones."""
+    """Correlate all pairs of readings, to see which columns are redundant and can be dropped.
+
+    A gap in one reading doesn't remove a sample from the other pairs.
+    """
     return correlations(Extracts(spark, data_dir).read("cell_measures"), READINGS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.values import code
+from starloom.functions.values import normalized_code
 from starloom.operators.skew import splittable
 
 UNKNOWN = "unknown"
@@ -17,13 +17,13 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_state(rows: DataFrame, addresses: DataFrame, address_id: str, name: str) -> DataFrame:
     """Add, as ``name``, the state of an address id: the least, if its rows disagree."""
-    state = f"min(nullif({code('state_province')}, ''))"
-    states = splittable(addresses.groupBy("address_key").agg(F.expr(f"{state} AS {name}")), "address_key")
-    joined = rows.join(states, F.expr(f"{address_id} = address_key"), "left")
+    state = F.min(F.nullif(normalized_code("state_province"), F.lit("")))
+    states = splittable(addresses.groupBy("address_key").agg(state.alias(name)), "address_key")
+    joined = rows.join(states, F.col(address_id) == F.col("address_key"), "left")
     return joined.drop("address_key").fillna({name: UNKNOWN})
 
 
 def with_calendar_span(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the calendar's ``span``: its ``first`` and ``last`` dates."""
-    span = calendar.selectExpr("named_struct('first', min(calendar_date), 'last', max(calendar_date))")
+    span = calendar.agg(F.struct(F.min("calendar_date").alias("first"), F.max("calendar_date").alias("last")))
     return rows.withColumn("span", span.scalar())

@@ -1,6 +1,6 @@
 """The patient fact tables and their reports, in DuckDB SQL."""
 
-from starloom.plans.shared_sql import CELL_SIZE
+from starloom.plans.shared_sql import CELL_SIZE, DIAGNOSIS
 
 PATIENT_FACTS = f"""
 SELECT measure.sample_id AS patient_id, s3 AS cell_size_uniformity, s4 AS cell_shape_uniformity,
@@ -54,3 +54,17 @@ SELECT sample_id AS patient_id, measure.row_index AS measure_row, diag AS diagno
        score.row_index AS score_row, s3 AS cell_size_uniformity, s4 AS cell_shape_uniformity, {CELL_SIZE} AS cell_size
 FROM (FROM cell_measures {_LAST}) measure LEFT JOIN (FROM cell_scores {_LAST}) score USING (sample_id)
 """
+
+LABEL_AGREEMENT = f"""
+WITH labels AS (
+    SELECT sample_id, 'score' AS source, CASE s10 WHEN 2 THEN 'B' WHEN 4 THEN 'M' END AS label FROM cell_scores
+    UNION ALL
+    SELECT sample_id, 'measure', {DIAGNOSIS} FROM cell_measures),
+verdicts AS (
+    SELECT sample_id, source, if(min(label) = max(label), min(label), 'mixed') AS verdict
+    FROM labels WHERE label IS NOT NULL GROUP BY ALL)
+SELECT sample_id AS patient_id, graded.verdict AS score_label, measured.verdict AS measure_label,
+       score_label = measure_label AND score_label != 'mixed' AS agree
+FROM verdicts graded JOIN verdicts measured USING (sample_id)
+WHERE graded.source = 'score' AND measured.source = 'measure'
+"""

@@ -1,10 +1,9 @@
 """Gold reports on what was sold: by category, by state, by day, and together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
-from starloom.functions.values import money, money_sum
+from starloom.functions.values import MONEY, money_sum
 from starloom.operators.pairs import frequent_pairs
 from starloom.plans.dimensions import with_address_key
 from starloom.plans.facts import current_lines
@@ -16,101 +15,113 @@ from starloom.sources.extracts import Extracts
 def shipped_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """The current lines that have shipped, with their product, order date, total and ``columns``."""
     current = current_lines(lines, "status", "order_date", "product_id", "line_total", *columns)
-    return current.where(f"status = {SHIPPED} AND order_date IS NOT NULL")
+    return current.where((F.col("status") == SHIPPED) & F.isnotnull("order_date"))
 
 
 def sales_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Shipped sales per category, year and month (level 3), with subtotals down to the total (level 0)."""
     levels = ("category", "order_year", "order_month")
-    sales = with_category(shipped_lines(lines, "sales_order_id", "order_qty"), products)
     return (
-        sales.selectExpr("*", "year(order_date) AS order_year", "month(order_date) AS order_month")
+        with_category(shipped_lines(lines, "sales_order_id", "order_qty"), products)
+        .withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
         .rollup(*levels)
         .agg(
-            *exprs(
-                f"{len(levels)} - bit_count(grouping_id()) AS detail_level",
-                "count(*) AS line_count",
-                "count(DISTINCT sales_order_id) AS order_count",
-                "coalesce(sum(order_qty), 0) AS units",
-                f"{money_sum('line_total')} AS revenue",
-            )
+            (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
+            F.count("*").alias("line_count"),
+            F.count_distinct("sales_order_id").alias("order_count"),
+            F.coalesce(F.sum("order_qty"), F.lit(0)).alias("units"),
+            money_sum("line_total").alias("revenue"),
         )
-        .selectExpr("detail_level", "* EXCEPT (detail_level)")
+        .select("detail_level", *levels, "line_count", "order_count", "units", "revenue")
     )
 
 
 def top_products_by_state(lines: DataFrame, addresses: DataFrame, products: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` products by shipped revenue, for each ship-to state and order year."""
     sales = with_state(shipped_lines(lines, "ship_to_address_id"), addresses, "ship_to_address_id", "ship_state")
-    position = "row_number() OVER (PARTITION BY ship_state, order_year ORDER BY revenue DESC, product_id)"
+    best_first = Window.partitionBy("ship_state", "order_year").orderBy(F.desc("revenue"), "product_id")
     return (
-        sales.groupBy(*exprs("ship_state", "year(order_date) AS order_year", "product_id"))
-        .agg(F.expr(f"{money_sum('line_total')} AS revenue"))
+        sales.groupBy("ship_state", F.year("order_date").alias("order_year"), "product_id")
+        .agg(money_sum("line_total").alias("revenue"))
         .join(products, "product_id")
-        .selectExpr("ship_state", "order_year", f"{position} AS position", "product_id", "product_number", "revenue")
-        .where(f"position <= {top}")
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= top)
+        .select("ship_state", "order_year", "position", "product_id", "product_number", "revenue")
     )
 
 
 def daily_sales_trend(lines: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
     """Shipped revenue per category and calendar day, with its 28-day and year-to-date totals.
 
-    Each day with sales stands in for the empty days after it, which fills the series without
-    crossing categories with the calendar. No window sees more rows than the calendar has days.
+    Sales are summed per day first, so no window sees more rows than the calendar has days.
     """
+    listed = calendar.select(F.col("calendar_date").alias("listed"))
     daily = (
         with_category(shipped_lines(lines), products)
-        .groupBy(*exprs("category", "to_date(order_date) AS sales_date"))
-        .agg(F.expr(f"{money_sum('line_total')} AS sold"))
-        .join(calendar, F.expr("sales_date = calendar_date"), "left_semi")
+        .groupBy("category", F.to_date("order_date").alias("sales_date"))
+        .agg(money_sum("line_total").alias("sold"))
+        .join(listed, F.col("sales_date") == F.col("listed"), "left_semi")
     )
-    by_day = "OVER (PARTITION BY category ORDER BY sales_date)"
-    last_28_days = "PARTITION BY category ORDER BY calendar_date RANGE BETWEEN 27 PRECEDING AND CURRENT ROW"
-    year_to_date = "PARTITION BY category, year(calendar_date) ORDER BY calendar_date"
+    last_28_days = Window.partitionBy("category").orderBy(F.unix_date("calendar_date")).rangeBetween(-27, 0)
+    year_to_date = Window.partitionBy("category", F.year("calendar_date")).orderBy("calendar_date")
+    return (
+        _with_empty_days(daily, calendar)
+        .withColumn("revenue_28_days", F.sum("revenue").over(last_28_days).cast(MONEY))
+        .withColumn("revenue_year_to_date", F.sum("revenue").over(year_to_date).cast(MONEY))
+        .join(listed, F.col("calendar_date") == F.col("listed"), "left_semi")
+    )
+
+
+def _with_empty_days(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each category's ``revenue`` for every date in the calendar's span.
+
+    A day with sales also brings the empty days after it, and the first one those before it. That
+    fills the series without crossing the categories with the calendar.
+    """
+    by_day = Window.partitionBy("category").orderBy("sales_date")
+    start = F.when(F.row_number().over(by_day) == 1, F.col("span.first")).otherwise(F.col("sales_date"))
+    end = F.coalesce(F.date_sub(F.lead("sales_date").over(by_day), 1), "span.last")
+    revenue = F.when(F.col("calendar_date") == F.col("sales_date"), F.col("sold")).otherwise(0)
     return (
         with_calendar_span(daily, calendar)
-        .selectExpr(
-            "*",
-            f"if(row_number() {by_day} = 1, span.first, sales_date) AS from_date",
-            f"coalesce(lead(sales_date) {by_day} - 1, span.last) AS to_date",
-        )
-        .selectExpr("*", "explode(sequence(from_date, to_date)) AS calendar_date")
-        .selectExpr("category", "calendar_date", f"{money('if(calendar_date = sales_date, sold, 0)')} AS revenue")
-        .selectExpr(
-            "*",
-            f"{money(f'sum(revenue) OVER ({last_28_days})')} AS revenue_28_days",
-            f"{money(f'sum(revenue) OVER ({year_to_date})')} AS revenue_year_to_date",
-        )
-        .join(calendar.selectExpr("calendar_date AS listed"), F.expr("calendar_date = listed"), "left_semi")
+        .withColumns({"start": start, "end": end})
+        .withColumn("calendar_date", F.explode(F.sequence("start", "end")))
+        .select("category", "calendar_date", revenue.cast(MONEY).alias("revenue"))
     )
 
 
 def product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` orders, and their lift over chance."""
-    known = lines.where("sales_order_id IS NOT NULL AND product_id IS NOT NULL")
+    known = lines.select("sales_order_id", "product_id").dropna()
     pairs = frequent_pairs(known, "sales_order_id", "product_id", min_orders)
     return pairs.toDF("product_a", "product_b", "order_count", "lift")
 
 
 def gold_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shipped sales by category, year and month, with subtotals and a grand total."""
+    """Report shipped sales by category, year and month, with subtotals and a grand total.
+
+    ``detail_level`` says how many of the three a row is broken down by; the others are null.
+    """
     extracts = Extracts(spark, data_dir)
     return sales_rollup(extracts.read("order_lines"), extracts.read("products"))
 
 
 def gold_top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each ship-to state and year."""
+    """Rank the five products with the highest shipped revenue in each ship-to state and year."""
     extracts = Extracts(spark, data_dir)
     addresses = with_address_key(extracts.read("addresses"))
     return top_products_by_state(extracts.read("order_lines"), addresses, extracts.read("products"))
 
 
 def gold_daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily revenue series for each category."""
+    """Give each category a gapless daily revenue series, with a 28-day and a year-to-date total."""
     extracts = Extracts(spark, data_dir)
     return daily_sales_trend(extracts.read("order_lines"), extracts.read("products"), extracts.read("calendar_days"))
 
 
 def gold_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that were ordered together at least three times."""
+    """Find the products that were ordered together at least three times.
+
+    ``lift`` is how many times more often that happened than it would by chance.
+    """
     return product_pairs(Extracts(spark, data_dir).read("order_lines"))

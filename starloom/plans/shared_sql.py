@@ -24,7 +24,8 @@ STATES = f"""(
 
 _BLANK = r"regexp_full_match({}, '[ \t\r\n]*')"
 _ARRAY_OF_OBJECTS = (
-    "json_type(whole) = 'ARRAY' AND len([item FOR item IN json_extract(whole, '$[*]') IF json_type(item) != 'OBJECT']) = 0"
+    "json_type(whole) = 'ARRAY' "
+    "AND len([item FOR item IN json_extract(whole, '$[*]') IF json_type(item) != 'OBJECT']) = 0"
 )
 
 # Each order file with its layout and its list of records.
@@ -35,7 +36,9 @@ PARSED_ORDER_FILES = f"""(
                 WHEN json_type(whole) = 'OBJECT' THEN 'object'
                 WHEN list_bool_and([json_type(line) IS NOT DISTINCT FROM 'OBJECT' FOR line IN lines]) THEN 'lines'
                 ELSE 'broken' END AS layout,
-           CASE layout WHEN 'array' THEN json_extract(whole, '$[*]') WHEN 'object' THEN [whole] WHEN 'lines' THEN lines END AS items
+           CASE layout WHEN 'array' THEN json_extract(whole, '$[*]')
+                       WHEN 'object' THEN [whole]
+                       WHEN 'lines' THEN lines END AS items
     FROM (SELECT *, try_cast(body AS JSON) AS whole,
                  [try_cast(line AS JSON) FOR line IN split(body, chr(10)) IF NOT {_BLANK.format("line")}] AS lines
           FROM order_files))"""

@@ -1,33 +1,35 @@
 """Gold reports that compare the roles of an order: its two addresses and its three dates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
-from starloom.functions.values import code
+from starloom.functions.values import holds, normalized_code, or_zero
 from starloom.operators.star import denormalize
 from starloom.plans.dimensions import with_address_key
 from starloom.plans.facts import current_orders
 from starloom.plans.lookups import with_calendar_span, with_state
 from starloom.plans.silver import date_roles
-from starloom.schemas import CANCELLED, REJECTED, SHIPPED
+from starloom.schemas import CANCELLED, DATE_KEYS, REJECTED, SHIPPED
 from starloom.sources.extracts import Extracts
 
 
+def shipped_late() -> Column:
+    """Whether an order shipped on a later day than it was due; null if either date is missing."""
+    return F.to_date("ship_date") > F.to_date("due_date")
+
+
 def bill_to_ship_flows(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """Shipped orders, their value and their freight, from each billing state to each shipping state."""
     orders = current_orders(lines, "status", "bill_to_address_id", "ship_to_address_id", "total_due", "freight")
-    billed = with_state(orders.where(f"status = {SHIPPED}"), addresses, "bill_to_address_id", "bill_state")
+    billed = with_state(orders.where(F.col("status") == SHIPPED), addresses, "bill_to_address_id", "bill_state")
     return (
         with_state(billed, addresses, "ship_to_address_id", "ship_state")
         .groupBy("bill_state", "ship_state")
         .agg(
-            *exprs(
-                "count(*) AS order_count",
-                "count_if(bill_to_address_id != ship_to_address_id) AS other_address_orders",
-                "coalesce(sum(total_due), 0) AS total_due",
-                "coalesce(sum(freight), 0) AS freight",
-            )
+            F.count("*").alias("order_count"),
+            F.count_if(F.col("bill_to_address_id") != F.col("ship_to_address_id")).alias("other_address_orders"),
+            or_zero(F.sum("total_due")).alias("total_due"),
+            or_zero(F.sum("freight")).alias("freight"),
         )
     )
 
@@ -38,24 +40,20 @@ def shipping_timeliness(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     The exact 90th percentile comes from a count per number of days, of which there are few.
     """
     group = ("ship_method", "order_year", "order_day_name")
-    in_group = f"PARTITION BY {', '.join(group)}"
-    orders = current_orders(lines, "ship_method", "order_date", "due_date", "ship_date")
+    whole_group = Window.partitionBy(*group)
+    orders_so_far, all_orders = (F.sum("orders").over(rows) for rows in (whole_group.orderBy("days"), whole_group))
     return (
-        denormalize(orders, date_roles(calendar))
-        .withColumn("ship_method", F.expr(code("ship_method")))
-        .groupBy(*group, F.expr("datediff(to_date(ship_date), to_date(order_date)) AS days"))
-        .agg(*exprs("count(*) AS orders", "count_if(to_date(ship_date) > to_date(due_date)) AS late"))
-        .selectExpr(
-            "*", f"10 * sum(orders) OVER ({in_group} ORDER BY days) >= 9 * sum(orders) OVER ({in_group}) AS covers"
-        )
+        denormalize(current_orders(lines, "ship_method", *DATE_KEYS), date_roles(calendar))
+        .withColumn("ship_method", normalized_code("ship_method"))
+        .groupBy(*group, F.datediff(F.to_date("ship_date"), F.to_date("order_date")).alias("days"))
+        .agg(F.count("*").alias("orders"), F.count_if(shipped_late()).alias("late"))
+        .withColumn("covers_nine_tenths", 10 * orders_so_far >= 9 * all_orders)
         .groupBy(*group)
         .agg(
-            *exprs(
-                "sum(orders) AS order_count",
-                "sum(late) AS late_orders",
-                "sum(days * orders) / sum(orders) AS mean_days",
-                "min(days) FILTER (WHERE covers) AS p90_days",
-            )
+            F.sum("orders").alias("order_count"),
+            F.sum("late").alias("late_orders"),
+            (F.sum(F.col("days") * F.col("orders")) / F.sum("orders")).alias("mean_days"),
+            F.min(F.when(F.col("covers_nine_tenths"), F.col("days"))).alias("p90_days"),
         )
     )
 
@@ -63,53 +61,66 @@ def shipping_timeliness(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 def open_order_backlog(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each calendar day, the orders that are still waiting to ship and those that are overdue.
 
-    An order is at most three changes to these two counts, however long it waits. The daily changes
-    are carried into 1 January of each later year, so that every year is summed by itself.
+    The daily changes to these two counts are carried into 1 January of each later year, so that
+    every year is summed by itself.
     """
-    waits = (
-        current_orders(lines, "status", "order_date", "due_date", "ship_date")
-        .where(f"order_date IS NOT NULL AND (status IN ({REJECTED}, {CANCELLED})) IS NOT TRUE")
-        .selectExpr(
-            "to_date(order_date) AS opened",
-            "if(due_date IS NULL, NULL, greatest(to_date(order_date), to_date(due_date) + 1)) AS late_from",
-            "to_date(ship_date) AS closed",
-        )
-        .where("(closed <= opened) IS NOT TRUE")
-        .selectExpr("*", "int(late_from IS NOT NULL AND (closed <= late_from) IS NOT TRUE) AS late")
-    )
-    changes = (
-        waits.selectExpr("stack(3, opened, 1, 0, late_from, 0, late, closed, -1, -late) AS (day, open, overdue)")
-        .groupBy("day")
-        .agg(*exprs("sum(open) AS open", "sum(overdue) AS overdue"))
-    )
+    affected_years = F.sequence(F.year(F.greatest("day", "span.first")), F.year("span.last"))
     carried = (
-        with_calendar_span(changes, calendar)
-        .where("day <= span.last")
-        .selectExpr("*", "explode(sequence(year(greatest(day, span.first)), year(span.last))) AS year")
-        .selectExpr("greatest(day, make_date(year, 1, 1)) AS calendar_date", "open", "overdue", "false AS listed")
+        with_calendar_span(_backlog_changes(lines), calendar)
+        .where(F.col("day") <= F.col("span.last"))
+        .withColumn("year", F.explode(affected_years))
+        .select(F.greatest("day", F.make_date("year", F.lit(1), F.lit(1))).alias("calendar_date"), "open", "overdue")
     )
-    year_so_far = "OVER (PARTITION BY year(calendar_date) ORDER BY calendar_date)"
+    year_so_far = Window.partitionBy(F.year("calendar_date")).orderBy("calendar_date")
     return (
-        carried.union(calendar.selectExpr("calendar_date", "0", "0", "true"))
-        .selectExpr("*", f"sum(open) {year_so_far} AS open_orders", f"sum(overdue) {year_so_far} AS overdue_orders")
+        carried.unionByName(calendar.select("calendar_date", F.lit(True).alias("listed")), allowMissingColumns=True)
+        .withColumns({f"{state}_orders": or_zero(F.sum(state).over(year_so_far)) for state in ("open", "overdue")})
         .where("listed")
         .select("calendar_date", "open_orders", "overdue_orders")
     )
 
 
+def _backlog_changes(lines: DataFrame) -> DataFrame:
+    """By how much the ``open`` and ``overdue`` orders change on each ``day``.
+
+    An order makes at most three changes, however long it waits: it opens, turns overdue and ships.
+    """
+    opens, due, ships = map(F.to_date, DATE_KEYS)
+    turns_overdue = F.greatest(opens, F.date_add(due, 1))
+    ever_overdue = (due.isNotNull() & ~holds(ships <= turns_overdue)).cast("int")
+
+    def change(day: Column, to_open: int, to_overdue: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(to_open).alias("open"), (ever_overdue * to_overdue).alias("overdue"))
+
+    return (
+        current_orders(lines, "status", *DATE_KEYS)
+        .where(opens.isNotNull() & ~holds(F.col("status").isin(REJECTED, CANCELLED)) & ~holds(ships <= opens))
+        .select(F.inline(F.array(change(opens, 1, 0), change(turns_overdue, 0, 1), change(ships, -1, -1))))
+        .groupBy("day")
+        .agg(F.sum("open").alias("open"), F.sum("overdue").alias("overdue"))
+    )
+
+
 def gold_bill_to_ship_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, value and freight between billing and shipping states."""
+    """Compare the two address roles: orders, value and freight from each billing state to each shipping state."""
     extracts = Extracts(spark, data_dir)
     return bill_to_ship_flows(extracts.read("order_lines"), with_address_key(extracts.read("addresses")))
 
 
 def gold_shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly and how punctually each shipping method ships."""
+    """Compare the three date roles: days to ship and late orders by shipping method, year and weekday.
+
+    Days are given as their mean and their exact 90th percentile.
+    """
     extracts = Extracts(spark, data_dir)
     return shipping_timeliness(extracts.read("order_lines"), extracts.read("calendar_days"))
 
 
 def gold_open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily backlog of unshipped orders, which silver's inner joins hide."""
+    """Count, for every calendar day, the orders still waiting to ship and those already overdue.
+
+    Silver cannot show this, as its join on the ship date drops unshipped lines. Rejected and
+    cancelled orders don't count.
+    """
     extracts = Extracts(spark, data_dir)
     return open_order_backlog(extracts.read("order_lines"), extracts.read("calendar_days"))

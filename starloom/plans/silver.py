@@ -1,30 +1,28 @@
-"""The silver fact table: order lines joined to seven dimension roles, and what those joins lose."""
+"""The silver fact table: order lines joined to seven dimension roles, as fifty columns.
+
+The joins are inner. A line whose customer, product, address or date is unknown, as the ship date of
+every unshipped line is, gives no silver row; a key that repeats in a dimension multiplies the line.
+``silver_repair`` accounts for both and brings lost lines back.
+"""
 
 from collections.abc import Sequence
-from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs
-from starloom.functions.values import clock, money_sum, year_month
-from starloom.operators.latest import earliest
+from starloom.functions.values import year_month
 from starloom.operators.star import Role, count_matches, denormalize, fan_out
-from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions
+from starloom.plans.dimensions import Dimensions
 from starloom.schemas import ADDRESS_TEXTS
 from starloom.session import run_together
-from starloom.sources.extracts import Extracts
-from starloom.storage.loads import LOAD_ID, Load, append_once, rows_of, settle
-from starloom.storage.table import Table
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.loads import Load, append_once
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 SILVER = TableSpec("fact_orders_silver", "Order lines with their dimensions, by order month", "order_period")
 REJECTS = TableSpec("silver_rejects", "Whole order lines that found no match in some dimension")
 
-RECORD_KEY = ["source_file", "record_no"]
-ID_KEYS = ("customer_id", "product_id", "ship_to_address_id", "bill_to_address_id")
-FOREIGN_KEYS = (*ID_KEYS, "order_date", "due_date", "ship_date")
-
 
 def _date_attributes(role: str) -> dict[str, str]:
     return {
@@ -69,164 +67,75 @@ class OrderRoles(NamedTuple):
 
 def order_roles(dimensions: Dimensions) -> OrderRoles:
     """How an order line refers to the four dimensions."""
-    customers, addresses, products, calendar = dimensions
 
     def address(role: str) -> Role:
-        return Role(role, f"{role}_address_id", addresses, "address_key", _address_attributes(role))
+        return Role(role, F.col(f"{role}_address_id"), dimensions.addresses, "address_key", _address_attributes(role))
 
+    names = {"first_name": "first_name", "last_name": "last_name"}
+    number = {"product_number": "product_number"}
     return OrderRoles(
-        Role("customer", "customer_id", customers, "customer_id", {name: name for name in ("first_name", "last_name")}),
+        Role("customer", F.col("customer_id"), dimensions.customers, "customer_id", names),
         address("ship_to"),
         address("bill_to"),
-        Role("product", "product_id", products, "product_id", {"product_number": "product_number"}, unique=True),
-        *date_roles(calendar),
+        Role("product", F.col("product_id"), dimensions.products, "product_id", number, unique=True),
+        *date_roles(dimensions.calendar),
     )
 
 
 def date_roles(calendar: DataFrame) -> list[Role]:
     """The order, due and ship roles of the date dimension."""
     return [
-        Role(f"{role}_date", f"to_date({role}_date)", calendar, "calendar_date", _date_attributes(role), unique=True)
+        Role(f"{role}_date", F.to_date(f"{role}_date"), calendar, "calendar_date", _date_attributes(role), unique=True)
         for role in ("order", "due", "ship")
     ]
 
 
 def as_bronze(lines: DataFrame) -> DataFrame:
     """Decoded order lines as bronze rows: stamped with the time at which they are taken in."""
-    return lines.selectExpr("*", "current_timestamp() AS receipt_time")
+    return lines.withColumn("receipt_time", F.current_timestamp())
 
 
 def to_silver(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The ``SILVER_COLUMNS``, plus the record's number in its file and the table's partition column."""
     joined = denormalize(bronze, order_roles(dimensions))
-    return joined.selectExpr(*SILVER_COLUMNS, "record_no", f"{year_month('order_date')} AS {SILVER.partition}")
+    return joined.select(*SILVER_COLUMNS, "record_no", year_month("order_date").alias(SILVER.partition))
+
+
+def by_order_month(silver: DataFrame) -> DataFrame:
+    """Gather silver rows for writing: a month gets few files, yet a large one is split over many tasks."""
+    return silver.hint("rebalance", SILVER.partition)
 
 
 def rejected_lines(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The lines that give no silver row, whole, with the ``failures`` of their roles."""
-    return _with_failures(bronze, order_roles(dimensions)).where("size(failures) > 0")
+    roles = order_roles(dimensions)
+    return count_matches(bronze, roles).where(fan_out(roles) == 0).select(*bronze.columns, failures(roles))
 
 
-def _with_failures(lines: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    failures = ", ".join(
-        f"""CASE WHEN {role.matches} IS NULL THEN named_struct(
-                'dimension_role', '{role.name}',
-                'reason', if({role.fact_key} IS NULL, 'null_key', 'no_match'),
-                'key_value', string({role.fact_key})) END"""
-        for role in roles
-    )
-    listed = f"if({fan_out(roles)} > 0, array(), array_compact(array({failures})))"
-    return count_matches(lines, roles).selectExpr(*lines.columns, f"{listed} AS failures")
+def failures(roles: Sequence[Role]) -> Column:
+    """After ``count_matches``: the ``dimension_role``, ``reason`` and ``key_value`` of each unmatched role."""
+
+    def failure(role: Role) -> Column:
+        described = F.struct(
+            F.lit(role.name).alias("dimension_role"),
+            F.when(role.fact_key.isNull(), "null_key").otherwise("no_match").alias("reason"),
+            role.fact_key.cast("string").alias("key_value"),
+        )
+        return F.when(F.isnull(role.matches), described)
+
+    return F.filter(F.array(*map(failure, roles)), F.isnotnull).alias("failures")
 
 
 def load_silver(
     warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensions, load: Load, keep_rejects: bool = False
 ) -> None:
     """Append one load of bronze rows to silver, exactly once, and optionally its rejects beside it."""
-    jobs = [lambda: append_once(warehouse.table(SILVER), to_silver(bronze, dimensions), load)]
+    jobs = [lambda: append_once(warehouse.table(SILVER), by_order_month(to_silver(bronze, dimensions)), load)]
     if keep_rejects:
         jobs.append(lambda: append_once(warehouse.table(REJECTS), rejected_lines(bronze, dimensions), load))
     run_together(warehouse.spark, *jobs)
 
 
-def backfill_silver(warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensions, first: date, last: date) -> None:
-    """Rebuild the order months from that of ``first`` through that of ``last``, and no others.
-
-    Stored rejects of those months are renewed as well, so that a later replay adds no line twice.
-    """
-    start, end = first.year * 12 + first.month - 1, last.year * 12 + last.month
-    if start >= end:
-        raise ValueError(f"the range from {first} to {last} holds no month")
-    months = [datetime(index // 12, index % 12 + 1, 1) for index in range(start, end + 1)]
-    in_range = f"order_date >= {clock(months[0])} AND order_date < {clock(months[-1])}"
-    lines, marked = bronze.where(in_range), ("*", f"'backfill' AS {LOAD_ID}")
-    silver, rejects = warehouse.table(SILVER), warehouse.table(REJECTS)
-    if rejects.exists():
-        settle(rejects)
-        kept = rejects.read().where(f"({in_range}) IS NOT TRUE")
-        rejects.rewrite(kept.unionByName(rejected_lines(lines, dimensions).selectExpr(*marked)))
-    settle(silver)
-    periods = [month.year * 100 + month.month for month in months[:-1]]
-    silver.rewrite(to_silver(lines, dimensions).selectExpr(*marked), clear=periods)
-
-
-def add_late_customers(customers: Table, updates: DataFrame) -> None:
-    """Append each customer that only ``updates`` know, as their first update describes them."""
-    known = customers.read()
-    shared = [column for column in known.columns if column in updates.columns]
-    firsts = earliest(updates.where("customer_id IS NOT NULL"), ["customer_id"], ["update_id"])
-    late = firsts.join(known.select("customer_id").distinct(), "customer_id", "left_anti").select(*shared)
-    customers.append(known.limit(0).unionByName(late, allowMissingColumns=True))
-
-
-def replay_rejects(warehouse: Warehouse, dimensions: Dimensions) -> DataFrame:
-    """Move the rejected lines that now match every role into silver. Returns the rows it gained.
-
-    A line leaves the rejects only because it is found in silver, and the replay counts as done only
-    once it has left. So a replay that stops at any point can simply be run again.
-    """
-    silver, rejects = warehouse.table(SILVER), warehouse.table(REJECTS)
-    replay = Load("replay", settle(rejects).get("replay", 0) + 1)
-    waiting = rejects.read()
-    lines = waiting.drop("failures")
-    append_once(silver, to_silver(lines, dimensions), replay)
-    recovered = rows_of(silver, replay)
-    still_waiting = lines.join(recovered.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    rejects.rewrite(
-        _with_failures(still_waiting, order_roles(dimensions)).select(*waiting.columns), notes=replay.as_note()
-    )
-    return recovered
-
-
-def reconcile(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Per source file, the rows and amounts that silver loses or multiplies; without building silver."""
-    roles = order_roles(dimensions)
-    return (
-        count_matches(bronze, roles)
-        .selectExpr("source_file", "line_total", f"{fan_out(roles)} AS copies")
-        .groupBy("source_file")
-        .agg(
-            *exprs(
-                "count(*) AS bronze_rows",
-                "count_if(copies = 0) AS rejected_rows",
-                "sum(greatest(copies - 1, 0)) AS extra_rows",
-                "sum(copies) AS silver_rows",
-                f"{money_sum('line_total')} AS bronze_total",
-                f"{money_sum('line_total * copies')} AS silver_total",
-            )
-        )
-    )
-
-
-def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record that silver drops, once for every role that failed; read from the stored rejects."""
-    extracts = Extracts(spark, data_dir)
-    rejected = rejected_lines(as_bronze(extracts.read("order_lines")), Dimensions.from_extracts(extracts))
-    stored = Warehouse.scratch(spark, "rejects").replace(REJECTS, rejected)
-    return stored.selectExpr(*RECORD_KEY, "inline(failures)").distinct()
-
-
-def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze against silver, per source file."""
-    extracts = Extracts(spark, data_dir)
-    return reconcile(extracts.read("order_lines"), Dimensions.from_extracts(extracts))
-
-
-def silver_late_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver, admit the customers who arrived later, and return the lines that this recovers."""
-    extracts = Extracts(spark, data_dir)
-    dimensions = Dimensions.from_extracts(extracts)
-    bronze = as_bronze(extracts.read("order_lines"))
-    warehouse = Warehouse.scratch(spark, "replay")
-    customers = warehouse.table(DIM_CUSTOMER)
-
-    def complete_customers() -> None:
-        customers.replace(dimensions.customers)
-        add_late_customers(customers, extracts.read("customer_updates"))
-
-    run_together(
-        spark, lambda: load_silver(warehouse, bronze, dimensions, Load("bronze"), keep_rejects=True), complete_customers
-    )
-    return replay_rejects(warehouse, dimensions._replace(customers=customers.read())).selectExpr(
-        *RECORD_KEY, "sales_order_detail_id", "customer_id", "first_name", "last_name", "product_number", "line_total"
-    )
+def silver_totals(silver: DataFrame, *groups: Column | str) -> DataFrame:
+    """The control totals of silver rows: their number and the sum of their ``line_total`` per group."""
+    return silver.groupBy(*groups).agg(F.count("*").alias("silver_rows"), F.sum("line_total").alias("line_total"))

@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, is_in, literal, quote
 from starloom.functions.values import is_finite
 from starloom.plans.facts import current_orders
 from starloom.plans.lookups import with_category
-from starloom.plans.silver import ID_KEYS
+from starloom.schemas import ID_KEYS
 from starloom.sources.extracts import Extracts
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 CUSTOMER_SKETCHES = TableSpec("customer_sketches", "A HyperLogLog of the customers per category and month")
 
@@ -24,72 +24,73 @@ QUANTILE_ACCURACY = 2000
 def monthly_customer_sketches(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and order month, the number of records and a mergeable sketch of their customers."""
     return (
-        with_category(lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL"), products)
-        .groupBy(*exprs("category", "year(order_date) AS order_year", "month(order_date) AS order_month"))
-        .agg(*exprs("count(*) AS record_count", f"hll_sketch_agg(customer_id, {HLL_BITS}) AS sketch"))
+        with_category(lines.dropna(subset=["customer_id", "order_date"]), products)
+        .groupBy("category", F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+        .agg(F.count("*").alias("record_count"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
     )
 
 
 def distinct_customers(sketches: DataFrame) -> DataFrame:
     """Estimated ``customers`` per category for each month, each year and all time, from sketches alone."""
-    periods = "format_string('%04d-%02d', order_year, order_month), format_string('%04d', order_year), 'all'"
+    month, year = F.format_string("%04d-%02d", "order_year", "order_month"), F.format_string("%04d", "order_year")
     return (
-        sketches.selectExpr("*", f"explode(array({periods})) AS period")
+        sketches.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("category", "period")
-        .agg(*exprs("sum(record_count) AS record_count", "hll_sketch_estimate(hll_union_agg(sketch)) AS customers"))
+        .agg(
+            F.sum("record_count").alias("record_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
+        )
     )
 
 
 def order_value_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the current orders' ``total_due``, per order year and sales channel."""
-    fractions = ", ".join(f"{percent / 100}" for percent in percents)
+    quantiles = F.percentile_approx("total_due", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         current_orders(lines, "order_date", "online_order_flag", "total_due")
-        .where(f"order_date IS NOT NULL AND {is_finite('total_due')}")
-        .groupBy(*exprs("year(order_date) AS order_year", "online_order_flag"))
-        .agg(
-            *exprs(
-                "count(*) AS order_count",
-                f"percentile_approx(total_due, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles",
-            )
-        )
-        .selectExpr("*", f"explode(map_from_arrays(array({', '.join(map(str, percents))}), quantiles))")
-        .selectExpr("order_year", "online_order_flag", "key AS percent", "order_count", "value AS total_due")
+        .where(F.isnotnull("order_date") & is_finite("total_due"))
+        .groupBy(F.year("order_date").alias("order_year"), "online_order_flag")
+        .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles"))
+        .select("*", F.explode("quantiles").alias("percent", "total_due"))
+        .select("order_year", "online_order_flag", "percent", "order_count", "total_due")
     )
 
 
 def dominant_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values of integer ``columns`` that hold at least ``share`` of all rows, with their counts.
+    """The values of ``columns`` that hold at least ``share`` of all rows, with their counts.
 
     A frequent-items summary names a bounded list of candidates that cannot miss such a value. A
-    second pass counts only those, so neither pass shuffles more than a few rows per task.
+    second pass counts those and lumps all others together as null, so neither pass shuffles more
+    than a few rows per task.
     """
     candidates = rows.freqItems(list(columns), share / 2).first()
-    watched = ", ".join(
-        f"{literal(column)}, CASE WHEN {is_in(quote(column), set(values) - {None})} THEN bigint({quote(column)}) END"
-        for column, values in zip(columns, candidates)
-    )
+    watched = (F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates))
     return (
-        rows.selectExpr(f"stack({len(columns)}, {watched}) AS (key_column, key_value)")
+        rows.select(*watched)
+        .unpivot([], list(columns), "key_column", "key_value")
         .groupBy("key_column", "key_value")
-        .agg(F.expr("count(*) AS estimated_rows"))
-        .selectExpr("*", "sum(estimated_rows) OVER (PARTITION BY key_column) AS total_rows")
-        .where(f"key_value IS NOT NULL AND estimated_rows >= {share} * total_rows")
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column")))
+        .where(F.isnotnull("key_value") & (F.col("estimated_rows") / F.col("total_rows") >= share))
     )
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ordering customers per category and period, from stored monthly sketches."""
+    """Estimate the distinct ordering customers per category for months, years and all time.
+
+    One small sketch is stored per category and month. Longer periods merge those, and never reread
+    the orders.
+    """
     extracts = Extracts(spark, data_dir)
     sketches = monthly_customer_sketches(extracts.read("order_lines"), extracts.read("products"))
     return distinct_customers(Warehouse.scratch(spark, "sketches").replace(CUSTOMER_SKETCHES, sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value."""
+    """Estimate the median, 90th and 99th percentile of order value per year and sales channel."""
     return order_value_quantiles(Extracts(spark, data_dir).read("order_lines"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and addresses that hold 1% or more of the feed and would skew its joins."""
+    """Find the customers, products and addresses that hold 1% or more of the feed and would skew its joins."""
     return dominant_keys(Extracts(spark, data_dir).read("order_lines"), ID_KEYS)

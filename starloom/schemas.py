@@ -1,4 +1,4 @@
-"""The declared columns of every source. Nothing in a load depends on schema inference."""
+"""The declared columns of every source, so that no regular load depends on schema inference."""
 
 from typing import NamedTuple
 
@@ -12,6 +12,11 @@ class Field(NamedTuple):
     column: str
     sql_type: str
 
+    @property
+    def base_type(self) -> str:
+        """The SQL type without its precision and scale."""
+        return self.sql_type.partition("(")[0]
+
 
 # The fields of an order record, as senders name and order them.
 ORDER_FIELDS = (
@@ -44,6 +49,12 @@ ORDER_FIELDS = (
 )
 ORDER_COLUMNS = tuple(field.column for field in ORDER_FIELDS)
 
+# What identifies a delivered record, and the columns by which it refers to the dimensions.
+RECORD_KEY = ("source_file", "record_no")
+ID_KEYS = ("customer_id", "product_id", "ship_to_address_id", "bill_to_address_id")
+DATE_KEYS = ("order_date", "due_date", "ship_date")
+FOREIGN_KEYS = (*ID_KEYS, *DATE_KEYS)
+
 # The values of an order's status.
 OPEN_STATUSES = (1, 2, 3)
 REJECTED, SHIPPED, CANCELLED = 4, 5, 6
@@ -64,6 +75,10 @@ ADDRESS_TEXTS = ("address_line1", "address_line2", "city", "state_province", "po
 # The laboratory sources have no usable column names, so their readings are named by position.
 GRADES = tuple(f"s{number}" for number in range(1, 11))
 READINGS = tuple(f"m{number}" for number in range(1, 31))
+
+# The last score of a sample is its class, and has one of these values.
+BENIGN, MALIGNANT = 2, 4
+
 SCORE_COLUMNS: Columns = {"row_index": "bigint", "sample_id": "bigint", **dict.fromkeys(GRADES, "int")}
 MEASURE_COLUMNS: Columns = {
     "row_index": "bigint",

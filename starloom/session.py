@@ -1,12 +1,13 @@
 """Starting a Spark session for the library, and running independent jobs side by side in it."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; speed does. Joins between tables that grow carry no
 # broadcast hint: adaptive execution broadcasts a side that it has measured to be small, and
@@ -15,11 +16,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+MAX_JOBS_AT_ONCE = 16
+
 
 def session_builder(app_name: str = "starloom") -> SparkSession.Builder:
     """A builder with the recommended settings. The master and the sizes are the caller's choice."""
@@ -31,11 +35,20 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order once all have ended, or raises the first failure.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(MAX_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. They keep their lineage, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

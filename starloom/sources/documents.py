@@ -7,7 +7,6 @@ dotted; a number in a path is a position in a list. A null field counts as missi
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, TimestampNTZType
 
 from starloom.functions.sql import quote
+from starloom.functions.values import all_of, any_of, clock_time, holds
 from starloom.operators.ordering import number_rows
 
 ASCENDING, DESCENDING = 1, -1
@@ -89,31 +89,37 @@ def _field(schema: StructType, path: str) -> _Field:
 
 
 def _condition(schema: StructType, conditions: Mapping[str, Any]) -> Column:
-    tests = []
-    for key, wanted in conditions.items():
-        if key in ("$and", "$or", "$nor"):
-            parts = [_condition(schema, part) for part in wanted]
-            tests.append(_all(parts) if key == "$and" else _any(parts) if key == "$or" else _not(_any(parts)))
-        elif key.startswith("$"):
-            raise ValueError(f"unknown filter operator {key}")
-        else:
-            tests.append(_tests(_field(schema, key), wanted))
-    return _all(tests)
+    """The predicate of a filter map: all of its entries must hold."""
+    return all_of(_entry(schema, key, wanted) for key, wanted in conditions.items())
+
+
+def _entry(schema: StructType, key: str, wanted: Any) -> Column:
+    if not key.startswith("$"):
+        return _tests(_field(schema, key), wanted)
+    match key:
+        case "$and":
+            return all_of(_condition(schema, part) for part in wanted)
+        case "$or":
+            return any_of(_condition(schema, part) for part in wanted)
+        case "$nor":
+            return _not(_entry(schema, "$or", wanted))
+    raise ValueError(f"unknown filter operator {key}")
 
 
 def _tests(field: _Field, wanted: Any) -> Column:
     operators = wanted if isinstance(wanted, Mapping) else {"$eq": wanted}
-    return _all([_test(field, name, operand) for name, operand in operators.items()])
+    return all_of(_test(field, name, operand) for name, operand in operators.items())
 
 
 def _test(field: _Field, name: str, operand: Any) -> Column:
+    """One operator on one field. A list passes a test of single values if any of its items does."""
     value, data_type, present = field
     is_list = isinstance(data_type, ArrayType)
     item_type = data_type.elementType if is_list else data_type
 
     def constant(given: Any) -> Column:
         if isinstance(given, datetime) and isinstance(item_type, TimestampNTZType):
-            return F.lit(given.isoformat()).cast(item_type)
+            return clock_time(given)
         return F.lit(given)
 
     def some_item(test: Callable[[Column], Column]) -> Column:
@@ -144,20 +150,12 @@ def _test(field: _Field, name: str, operand: Any) -> Column:
         case "$size":
             return F.array_size(value) == operand if is_list else F.lit(False)
         case "$all":
-            return _all([equals(given) for given in operand]) if operand else F.lit(False)
+            return all_of(map(equals, operand)) if operand else F.lit(False)
         case "$not":
             return _not(_tests(field, operand))
     raise ValueError(f"unknown filter operator {name}")
 
 
-def _all(tests: Sequence[Column]) -> Column:
-    return reduce(operator.and_, tests) if tests else F.lit(True)
-
-
-def _any(tests: Sequence[Column]) -> Column:
-    return reduce(operator.or_, tests) if tests else F.lit(False)
-
-
 def _not(test: Column) -> Column:
     """A test on a missing field fails, so its negation holds; SQL would leave both unknown."""
-    return ~test.eqNullSafe(True)
+    return ~holds(test)

@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.sql import ddl
-from starloom.functions.values import clock
+from starloom.functions.values import clock_time
 from starloom.schemas import EXTRACTS
-from starloom.sources.files import BYTES_PER_BATCH
+from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader
 from starloom.storage import folders
 
 
@@ -29,12 +30,12 @@ class Extracts:
         if folders.is_file(self.spark, path):
             # A file stream reads a folder or a pattern, never a plain file name.
             path = f"{self.folder}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(ddl(EXTRACTS[name]))
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+        return file_stream_reader(self.spark, bytes_per_batch).schema(ddl(EXTRACTS[name])).parquet(path)
 
 
 def split_by_arrival(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
     """The rows that arrived before the first cut, between each two cuts, and from the last one on."""
-    starts = ["true", *(f"arrived_at >= {clock(cut)}" for cut in cuts)]
-    ends = [*(f"arrived_at < {clock(cut)}" for cut in cuts), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    arrival = F.col("arrived_at")
+    starts = [F.lit(True), *(arrival >= clock_time(cut) for cut in cuts)]
+    ends = [*(arrival < clock_time(cut) for cut in cuts), F.lit(True)]
+    return [rows.where(start & end) for start, end in zip(starts, ends)]

@@ -4,46 +4,56 @@ Whether a file counts is decided on its whole text, so the file is the unit of p
 record readers work alike on batches and streams, and shuffle nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions import csv_text, json_text
-from starloom.functions.sql import literal
+from starloom.functions.values import ColumnOrName, clock_time
 
+# A stream works off a backlog in batches of at most this size, each with a commit of its own.
 BYTES_PER_BATCH = 256 * 1024**3
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-_FILE_COLUMNS = (
-    "_metadata.file_path AS file_path",
-    "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')) AS folder",
-    "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
-    " TIMESTAMP_NTZ '1970-01-01') AS arrived_at",
-    "value AS body",
-)
+
+
+def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes in files of any age. Spark's default skips those a week behind the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder``. Spark passes over files of zero bytes."""
-    return spark.read.format("text").options(**_WHOLE_FILES).load(folder).selectExpr(*_FILE_COLUMNS)
+    texts = spark.read.format("text").options(**_WHOLE_FILES).load(folder)
+    return texts.select(*_provenance(), F.col("value").alias("body"))
 
 
 def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The files under ``folder`` as they land. Senders must move them in whole."""
-    reader = spark.readStream.format("text").options(**_WHOLE_FILES, maxBytesPerTrigger=bytes_per_batch)
-    return reader.load(folder).selectExpr(*_FILE_COLUMNS)
+    reader = file_stream_reader(spark, bytes_per_batch).format("text").options(**_WHOLE_FILES)
+    return reader.load(folder).select(*_provenance(), F.col("value").alias("body"))
 
 
-def select_files(files: DataFrame, suffix: str, folder: str | None = None) -> DataFrame:
-    """The files whose path ends in ``suffix``, from one folder or from all."""
-    chosen = files.where(f"endswith(file_path, {literal(suffix)})")
-    return chosen if folder is None else chosen.where(f"folder = {literal(folder)}")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_files``, with ``size_bytes`` in place of the body; no file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return listing.select(*_provenance(), F.col("length").alias("size_bytes"))
 
 
-def json_objects(body: str, element: str) -> str:
-    """The objects of a body that is an array of them, one of them, or one on each line; else null."""
-    return f"""CASE {json_text.first_character(body)}
-        WHEN '[' THEN {json_text.array_objects(body, element)}
-        WHEN '{{' THEN coalesce({json_text.single_object(body, element)},
-                                {json_text.line_objects(body, element)}) END"""
+def _provenance() -> list[Column]:
+    path = F.col("_metadata.file_path")
+    parent = F.url_decode(F.replace(F.split_part(path, F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B")))
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    utc_time = F.timestamp_add("MICROSECOND", since_epoch, clock_time(datetime(1970, 1, 1)))
+    return [path.alias("file_path"), parent.alias("folder"), utc_time.alias("arrived_at")]
+
+
+def select_files(files: DataFrame, suffix: str, folder: str | None = None) -> DataFrame:
+    """The files whose path ends in ``suffix``, from one folder or from all."""
+    chosen = files.where(F.col("file_path").endswith(suffix))
+    return chosen if folder is None else chosen.where(F.col("folder") == folder)
 
 
 def with_json_records(files: DataFrame, element: str) -> DataFrame:
@@ -51,35 +61,48 @@ def with_json_records(files: DataFrame, element: str) -> DataFrame:
 
     The layout is 'array', 'object' or 'lines'; or 'blank' or 'broken', and then ``records`` is null.
     """
-    opening = json_text.first_character("body")
-    return files.selectExpr("*", f"{json_objects('body', element)} AS records").selectExpr(
-        "*",
-        f"""CASE WHEN records IS NULL THEN if({opening} = '', 'blank', 'broken')
-                 WHEN {opening} = '[' THEN 'array'
-                 WHEN size(records) = 1 THEN 'object'
-                 ELSE 'lines' END AS layout""",
+    opening = json_text.first_character(F.col("body"))
+    layout = (
+        F.when(opening == "", "blank")
+        .when(F.isnull("records"), "broken")
+        .when(opening == "[", "array")
+        .when(F.size("records") == 1, "object")
+        .otherwise("lines")
     )
+    parsed = files.withColumn("records", json_text.objects_in_any_layout(F.col("body"), element))
+    return parsed.withColumn("layout", layout)
 
 
-def explode_parsed(rows: DataFrame, array: str, item: str, *keep: str) -> DataFrame:
+def explode_parsed(rows: DataFrame, array: ColumnOrName, item: str, *keep: str) -> DataFrame:
     """One row per element of ``array``, as ``item`` with its ``position`` from 0, beside ``keep``.
 
     Before a plain ``explode``, Spark filters out empty arrays, which repeats the whole parse that
     produced them. The outer form doesn't.
     """
-    exploded = rows.selectExpr(*keep, f"posexplode_outer({array}) AS (position, {item})")
-    return exploded.where("position IS NOT NULL")
+    return rows.select(*keep, F.posexplode_outer(array).alias("position", item)).where(F.isnotnull("position"))
+
 
+def array_documents(files: DataFrame, element: str, *keep: str) -> DataFrame:
+    """One row per ``document``, read as ``element``, of the files that are wholly an array of objects."""
+    parsed = files.withColumn("documents", json_text.array_objects(F.col("body"), element))
+    return explode_parsed(parsed, "documents", "document", *keep).drop("position")
 
-def csv_records(files: DataFrame, quoted: bool = True) -> DataFrame:
+
+def csv_records(files: DataFrame, quoting: bool = True) -> DataFrame:
     """The records after each file's header, as text (``record``) and as an array (``fields``).
 
     ``position`` counts them from 1 and ``header_width`` is the number of fields in the header.
     """
-    split = files.selectExpr("file_path", "folder", f"{csv_text.records('body', quoted)} AS records")
-    headed = split.selectExpr("*", f"size({csv_text.fields('get(records, 0)', quoted)}) AS header_width")
+    split = files.select("file_path", "folder", csv_text.records(F.col("body"), quoting).alias("records"))
+    headed = split.withColumn("header_width", F.size(csv_text.fields(F.get("records", 0), quoting)))
     return (
         explode_parsed(headed, "records", "record", "file_path", "folder", "header_width")
-        .where("position > 0")
-        .selectExpr("*", f"{csv_text.fields('record', quoted)} AS fields")
+        .where(F.col("position") > 0)
+        .withColumn("fields", csv_text.fields(F.col("record"), quoting))
     )
+
+
+def csv_headers(files: DataFrame, quoting: bool = True) -> DataFrame:
+    """The ``fields`` of each file's header, its first non-empty record; null for an empty file."""
+    headed = files.withColumn("header", F.get(csv_text.records(F.col("body"), quoting), 0))
+    return headed.select("file_path", "folder", csv_text.fields(F.col("header"), quoting).alias("fields"))

@@ -1,12 +1,12 @@
 """Rewriting the many small files that frequent appends leave in a partitioned table."""
 
-from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import exprs, is_in, quote
+from starloom.functions.sql import quote
+from starloom.storage.folders import materialize
 from starloom.storage.loads import settle
 from starloom.storage.table import Table
 
@@ -15,29 +15,30 @@ TARGET_FILE_BYTES = 256 * 1024**2
 
 def file_counts(table: Table) -> DataFrame:
     """Per partition, the number of data ``files`` and their ``bytes``. No column data is read."""
-    firsts = table.read().where("_metadata.row_index = 0").select(quote(table.partition), "_metadata.file_size")
-    return firsts.groupBy(quote(table.partition)).agg(*exprs("count(*) AS files", "sum(file_size) AS bytes"))
+    partition = quote(table.partition)
+    files = table.read().where(F.col("_metadata.row_index") == 0).select(partition, "_metadata.file_size")
+    return files.groupBy(partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> dict[int, int]:
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition that would fit fewer files of ``target_bytes``; leave the others alone.
 
-    The partition column must be an integer. Every new file is written by a task of its own, and a
-    partition switches to its new files in one step, so a stop loses and doubles nothing. Returns
-    how many files each partition had before.
+    Nothing is shuffled: each task reads some small files and writes them as one. A partition
+    switches to its new files in one step, so a stop loses and doubles nothing. Returns each
+    partition's ``files_before`` and ``files_after``.
     """
     settle(table)
-    counts = file_counts(table).collect()
-    wanted = {value: ceil(size / target_bytes) for value, files, size in counts if ceil(size / target_bytes) < files}
-    if wanted:
-        partition = quote(table.partition)
-
-        def per_partition(numbers) -> str:
-            return f"map({', '.join(f'{value}, {number}' for value, number in zip(wanted, numbers))})[{partition}]"
-
-        # A row's place in its old file spreads even identical rows, and is the same on a retry.
-        within = f"pmod(hash(_metadata.file_name, _metadata.row_index), {per_partition(wanted.values())})"
-        first = per_partition(accumulate(wanted.values(), initial=0))
-        rows = table.read().where(is_in(partition, wanted)).selectExpr("*", f"{first} + {within} AS _file")
-        table.rewrite(rows.repartitionById(sum(wanted.values()), F.col("_file")).drop("_file"), rebalance=False)
-    return {value: files for value, files, _ in counts}
+    stored = table.read()
+    before = materialize(file_counts(table), "file_counts")
+    packed = {
+        value: stored.where(F.col(quote(table.partition)) == value).coalesce(wanted)
+        for value, files, size in before.collect()
+        if (wanted := ceil(size / target_bytes)) < files
+    }
+    if packed:
+        table.rewrite_partitions(packed)
+
+    def files_as(counts: DataFrame, name: str) -> DataFrame:
+        return counts.drop("bytes").withColumnRenamed("files", name)
+
+    return files_as(before, "files_before").join(files_as(file_counts(table), "files_after"), table.partition)

@@ -1,10 +1,19 @@
-"""Folders on the cluster's shared storage, and intermediate results kept in them."""
+"""Folders on the cluster's shared storage, and intermediate results kept in them.
+
+Paths go through Hadoop's file system API, so HDFS and object stores work like local folders.
+"""
 
 import tempfile
+import time
+from collections import deque
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# How long superseded files stay for queries that are still reading them.
+READER_GRACE_SECONDS = 6 * 3600
+
 
 def unique_name(label: str) -> str:
     """``label`` with a suffix that no other run uses; fit for a folder, a view or a database."""
@@ -34,19 +43,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
-    Unlike a cache, the copy outlives any executor, cuts the lineage and can be read by column.
+    Unlike a cache, the copy outlives any executor, cuts the lineage and can be read by column. Spark
+    also knows its size, and so broadcasts it in later joins exactly if it is small.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -74,13 +79,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class OwnFolders:
-    """Hands out new folders, and can remove those but no others."""
+    """Hands out new folders, and tidies up those, but no others, once they are out of use.
+
+    This keeps a long-running stream from piling up old versions of the tables that it rewrites.
+    """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
         self._parent = parent
         self._made: set[str] = set()
+        self._in_use: dict[str | None, str] = {}
+        self._superseded: deque[tuple[float, str]] = deque()
 
     def new(self) -> str:
         """The path of a folder that doesn't exist yet."""
@@ -88,8 +103,12 @@ class OwnFolders:
         self._made.add(folder)
         return folder
 
-    def remove_if_own(self, folder: str) -> None:
-        """Remove ``folder`` if it was handed out here or lies directly in one that was."""
-        if folder in self._made or folder.rpartition("/")[0] in self._made:
-            file_system, location = _locate(self._spark, folder)
+    def now_serves(self, folder: str, partition: str | None = None) -> None:
+        """Note that ``folder`` has taken over for a partition, or for the whole table."""
+        now, earlier = time.monotonic(), self._in_use.get(partition, folder)
+        self._in_use[partition] = folder
+        if earlier != folder and self._made & {earlier, earlier.rpartition("/")[0]}:
+            self._superseded.append((now, earlier))
+        while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:
+            file_system, location = _locate(self._spark, self._superseded.popleft()[1])
             file_system.delete(location, True)

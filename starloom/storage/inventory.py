@@ -3,9 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import literal
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 
 _INVENTORY = (
     "table_name string, column_name string, position int, data_type string, "
@@ -22,14 +23,14 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.table(TableSpec(name))
     rows, details = table.read(), table.details()
-    columns = ", ".join(
-        f"struct({literal(column)}, {position}, {literal(data_type.lower())})"
-        for position, (column, data_type) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.selectExpr("count(*) AS row_count").selectExpr(
-        f"{literal(name)} AS table_name",
-        f"inline(array({columns})) AS (column_name, position, data_type)",
+    types = F.lit([data_type.lower() for _, data_type in rows.dtypes])
+    counted = rows.agg(F.count("*").alias("row_count"))
+    return counted.select("row_count", F.posexplode(F.lit(rows.columns)).alias("index", "column_name")).select(
+        F.lit(name).alias("table_name"),
+        "column_name",
+        (F.col("index") + 1).alias("position"),
+        F.get(types, "index").alias("data_type"),
         "row_count",
-        f"nullif({literal(details.get('Comment', ''))}, '') AS comment",
-        f"nullif({literal(details.get('Location', ''))}, '') AS location",
+        F.lit(details.get("Comment")).cast("string").alias("comment"),
+        F.lit(details.get("Location")).cast("string").alias("location"),
     )

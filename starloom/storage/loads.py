@@ -4,21 +4,24 @@ A table's properties record the last load applied from each source, so a repeate
 without reading anything.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.functions.sql import is_in, literal
+from starloom.session import persisted
+from starloom.storage.buckets import Buckets
 from starloom.storage.table import Table
 
 LOAD_ID = "load_id"
-BUCKET = "bucket"
-MAX_BUCKETS = 4096
-IDS_PER_BUCKET = 4_000_000
 
+_APPLIED = "applied "
 _APPENDING = "appending"
 
+# Reduces stored and newly loaded rows together to one row per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class Load(NamedTuple):
     """One delivery of rows. A source numbers its loads upward, as a stream numbers its batches."""
@@ -31,19 +34,18 @@ class Load(NamedTuple):
         """What the rows that this load appended hold in their ``load_id`` column."""
         return f"{self.source}#{self.number}"
 
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with this load's id."""
+        return rows.withColumn(LOAD_ID, F.lit(self.id))
+
     def as_note(self) -> dict[str, int]:
         """The table note that marks this load as applied."""
-        return {f"applied {self.source}": self.number}
-
-
-def id_bucket(column: str) -> str:
-    """The bucket of an id: neighbouring ids share one, so a load of recent ids touches few."""
-    return f"CAST(pmod(coalesce({column}, 0) DIV {IDS_PER_BUCKET}, {MAX_BUCKETS}) AS int)"
+        return {_APPLIED + self.source: self.number}
 
 
-def hash_bucket(*columns: str) -> str:
-    """The bucket of a few coarse values, such as a year and a month."""
-    return f"pmod(hash({', '.join(columns)}), {MAX_BUCKETS})"
+def load_number() -> Column:
+    """The number of the load that appended a stored row."""
+    return F.substring_index(LOAD_ID, "#", -1).cast("bigint")
 
 
 def settle(table: Table) -> dict[str, int]:
@@ -53,7 +55,7 @@ def settle(table: Table) -> dict[str, int]:
     notes = table.finish_rewrite()
     if notes.get(_APPENDING):
         _take_back(table, notes[_APPENDING])
-    return {key.removeprefix("applied "): last for key, last in notes.items() if key.startswith("applied ")}
+    return {key.removeprefix(_APPLIED): last for key, last in notes.items() if key.startswith(_APPLIED)}
 
 
 def is_applied(table: Table, load: Load) -> bool:
@@ -65,7 +67,7 @@ def append_once(table: Table, rows: DataFrame, load: Load) -> None:
     """Append ``rows``, marked with their load's id, unless the load has been applied."""
     if is_applied(table, load):
         return
-    marked = rows.selectExpr("*", f"{literal(load.id)} AS {LOAD_ID}")
+    marked = load.mark(rows)
     table.create(marked.schema)
     table.set_notes({_APPENDING: load.id})
     table.append(marked)
@@ -74,45 +76,40 @@ def append_once(table: Table, rows: DataFrame, load: Load) -> None:
 
 def rows_of(table: Table, load: Load) -> DataFrame:
     """The rows that ``append_once`` added for ``load``. File statistics skip all other files."""
-    return table.read().where(f"{LOAD_ID} = {literal(load.id)}")
+    return table.read().where(F.col(LOAD_ID) == load.id)
 
 
-def merge_once(
-    table: Table, changes: DataFrame, load: Load, bucket: str, combine: Callable[[DataFrame], DataFrame]
+def merge(
+    table: Table, changes: DataFrame, buckets: Buckets, combine: Combine, notes: Mapping[str, int] | None = None
 ) -> None:
-    """Merge ``changes`` into a table partitioned by ``BUCKET``, unless the load has been applied.
-
-    ``combine`` reduces stored and changed rows together to one row per key, and ``bucket`` is an
-    expression of that key. Only the buckets that the changes fall in are read and rewritten.
-    """
-    if is_applied(table, load):
-        return
-
-    def store(rows: DataFrame) -> None:
-        table.rewrite(combine(rows).selectExpr("*", f"{bucket} AS {BUCKET}"), notes=load.as_note())
-
+    """Merge ``changes`` into a bucketed table, reading and rewriting only the buckets they fall in."""
     if not table.exists():
-        store(changes)
+        table.rewrite(buckets.assign(combine(changes)), notes=notes)
         return
-    changes.persist()
-    try:
-        store(rows_near(table, changes, bucket).drop(BUCKET).unionByName(changes))
-    finally:
-        changes.unpersist()
+    with persisted(changes):
+        together = buckets.stored_beside(table, changes).unionByName(changes)
+        table.rewrite(buckets.assign(combine(together)), notes=notes)
 
 
-def rows_near(table: Table, rows: DataFrame, bucket: str) -> DataFrame:
-    """The stored rows of the buckets, at most ``MAX_BUCKETS``, that ``rows`` fall in."""
-    touched = [row[0] for row in rows.selectExpr(bucket).distinct().collect()]
-    return table.read().where(is_in(BUCKET, touched))
+def merge_once(table: Table, changes: DataFrame, load: Load, buckets: Buckets, combine: Combine) -> None:
+    """``merge``, unless the load has been applied. The load is recorded together with its effect."""
+    if not is_applied(table, load):
+        merge(table, changes, buckets, combine, load.as_note())
 
 
 def _take_back(table: Table, load_id: str) -> None:
-    """Remove the rows of an append that never finished, rewriting only the partitions it reached."""
+    """Remove the rows of an append that never finished, rewriting only the partitions it reached.
+
+    Spark moves a job's files into the table at its very end, so usually there are none.
+    """
     stored = table.read()
-    unfinished = f"{LOAD_ID} <=> {literal(load_id)}"
+    is_unfinished = F.col(LOAD_ID).eqNullSafe(load_id)
+    unfinished = stored.where(is_unfinished)
+    if unfinished.isEmpty():
+        table.set_notes({_APPENDING: None})
+        return
     reached = []
     if table.partition:
-        reached = [row[0] for row in stored.where(unfinished).select(table.partition).distinct().collect()]
-        stored = stored.where(stored[table.partition].isin(reached))
-    table.rewrite(stored.where(f"NOT {unfinished}"), clear=reached, notes={_APPENDING: None})
+        reached = [row[0] for row in unfinished.select(table.partition).distinct().collect()]
+        stored = stored.where(F.col(table.partition).isin(reached))
+    table.rewrite(stored.where(~is_unfinished), clear=reached, notes={_APPENDING: None})

@@ -1,52 +1,56 @@
-"""One table of a warehouse: an external catalog table that is never overwritten in place.
+"""One table of a warehouse: an ordinary external catalog table that is never overwritten in place.
 
-New contents are written to a new folder, and the catalog is pointed there only when they are
-complete. A job that stops halfway thus leaves the earlier rows readable, and a table can be
-rewritten from itself. A table has one writer at a time.
+New contents are written to a new folder, and ``ALTER TABLE ... SET LOCATION`` points the catalog
+there once they are complete. A job that stops halfway thus leaves the earlier rows readable, and a
+table can be rewritten from itself. A table has one writer at a time; any Spark session can read it.
 """
 
 import json
-import time
-from collections import deque
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from itertools import dropwhile
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, NamedTuple
+from urllib.parse import quote as percent_encode
+from urllib.parse import unquote as percent_decode
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.functions.sql import literal, names, quote
+from starloom.functions.sql import literal, quote, quoted, without_fields
+from starloom.session import run_together
 from starloom.storage import folders
 
-# How long superseded files stay for queries that are still reading them.
-READER_GRACE_SECONDS = 6 * 3600
-
 _NOTE_PREFIX = "starloom.note."
-_SWAP = "swap"
+_PENDING_SWITCH = "switching"
+
+
+class TableSpec(NamedTuple):
+    """What a table is called and how it is laid out, whichever warehouse holds it."""
+
+    name: str
+    comment: str = ""
+    partition: str | None = None
+    file_format: str = "parquet"
+
+    @property
+    def quarantine(self) -> "TableSpec":
+        """The table beside this one for the rows that may not enter it."""
+        return TableSpec(f"{self.name}_quarantine", f"Rows kept out of {self.name}")
 
 
 class Table:
-    """A handle on a table that may not exist yet. ``Warehouse.table`` makes these."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        folder: str,
-        comment: str = "",
-        partition: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    """A handle on a table that may not exist yet. ``Warehouse.table`` makes these.
+
+    No method shuffles: rows are written by the tasks that hold them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, spec: TableSpec) -> None:
         self.spark = spark
         self.name = name
-        self.folder = folder
-        self.comment = comment
-        self.partition = partition
-        self.file_format = file_format
-        self._own = folders.OwnFolders(spark, folder)
-        self._locations: dict[str | None, str] = {}
-        self._superseded: deque[tuple[float, str]] = deque()
+        self.partition = spec.partition
+        self._spec = spec
+        self._folders = folders.OwnFolders(spark, folder)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -62,11 +66,13 @@ class Table:
         rows = self.read()
         files = rows.inputFiles()
         stored = rows.drop(self.partition) if self.partition else rows
-        return self.spark.read.schema(stored.schema).format(self.file_format).load(files) if files else stored.limit(0)
+        return self.spark.read.load(files, self._spec.file_format, stored.schema) if files else stored.limit(0)
 
     def partitions(self) -> set[str]:
         """The values of the partition column that the catalog holds, as text."""
-        return {_partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        if not self.partition:
+            return set()
+        return {_partition_value(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def details(self, partition: object = None) -> dict[str, str]:
         """What ``DESCRIBE EXTENDED`` says of the table, or of one partition, after the columns."""
@@ -82,14 +88,12 @@ class Table:
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._register(schema, self._own.new())
+            self._register(schema, self._folders.new())
 
     def create_from_view(self, view: str) -> None:
         """Create the table as a copy of ``view``. A table that exists is left untouched."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} {self._storage(self._own.new())} "
-            f"AS SELECT * FROM {quote(view)}"
-        )
+        storage = self._storage_clause(self._folders.new())
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {storage} AS SELECT * FROM {quote(view)}")
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in one of the loader's modes: 'insert' replaces the table, 'update' appends."""
@@ -103,63 +107,65 @@ class Table:
         if not self.exists():
             self._register(rows.schema, self._write_aside(rows))
         elif self.read().dtypes == rows.dtypes:
-            self.rewrite(rows, clear=self.partitions() if self.partition else ())
-        else:
-            if self.details()["Type"] != "EXTERNAL":
-                raise ValueError(f"{self.name} owns its files; drop it yourself to change its columns")
+            self.finish_rewrite()
+            self.rewrite(rows, clear=self.partitions())
+        elif self.details()["Type"] == "EXTERNAL":
             folder = self._write_aside(rows)
             self.spark.sql(f"DROP TABLE {self.name}")
             self._register(rows.schema, folder)
+        else:
+            raise ValueError(f"{self.name} owns its files; drop it yourself to change its columns")
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name. Creates the table if need be."""
         self.create(rows.schema)
-        # A streaming batch has a session of its own, with its own idea of where the files are.
-        rows.sparkSession.catalog.refreshTable(self.name)
-        self._writer(rows).mode("append").saveAsTable(self.name)
+        if lacking := [column for column in self.read().columns if column not in rows.columns]:
+            raise ValueError(f"cannot append to {self.name}: the rows lack {lacking}")
+        self._insert(rows.columns, rows)
 
     def check_insert(self, columns: Sequence[str], rows: DataFrame) -> None:
         """Fail if the table is missing, or if ``rows`` hasn't one column for each of ``columns``."""
         if not self.exists():
             raise ValueError(f"cannot insert into {self.name}: no such table")
         if len(columns) != len(rows.columns):
-            raise ValueError(
-                f"cannot insert into {self.name}: {len(columns)} columns named, {len(rows.columns)} selected"
-            )
+            counts = f"{len(columns)} columns named, {len(rows.columns)} selected"
+            raise ValueError(f"cannot insert into {self.name}: {counts}")
 
     def insert(self, columns: Sequence[str], rows: DataFrame) -> None:
         """``INSERT INTO table (columns) SELECT ...``: by position, and checked before any write."""
         self.check_insert(columns, rows)
-        target = f"{self.name} ({names(columns)})".replace("{", "{{").replace("}", "}}")
-        rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
-
-    def rewrite(
-        self,
-        rows: DataFrame,
-        clear: Iterable[object] = (),
-        notes: Mapping[str, Any] | None = None,
-        rebalance: bool = True,
-    ) -> None:
+        self._insert(columns, rows)
+
+    def rewrite(self, rows: DataFrame, clear: Iterable[object] = (), notes: Mapping[str, Any] | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, and no others; all of an unpartitioned table.
 
         Partitions in ``clear`` end up empty if they get no rows. ``notes`` are recorded together
-        with the change. The catalog moves one partition at a time, so the intent is noted first,
-        and ``finish_rewrite`` completes it after a stop.
+        with the change.
         """
-        self.create(rows.schema)
+        if self.exists():
+            self.finish_rewrite()
+        else:
+            self._register(rows.schema, self._folders.new())
+        self._begin_switch(self._write_aside(rows), [str(value) for value in clear], dict(notes or {}))
+
+    def rewrite_partitions(self, contents: Mapping[object, DataFrame]) -> None:
+        """Replace each of several partitions by its own rows, in jobs that run side by side."""
         self.finish_rewrite()
-        folder = self._write_aside(rows, rebalance)
-        swap = {"folder": folder, "clear": list(map(str, clear)), "notes": dict(notes or {})}
-        self.set_notes({_SWAP: swap})
-        self._swap(**swap)
+        folder = self._folders.new()
+
+        def write(value: object, rows: DataFrame) -> None:
+            rows.drop(self.partition).write.save(self._partition_folder(folder, str(value)), self._spec.file_format)
+
+        run_together(self.spark, *(partial(write, value, rows) for value, rows in contents.items()))
+        self._begin_switch(folder, [], {})
 
     def finish_rewrite(self) -> dict[str, Any]:
         """Complete a rewrite that was stopped after its files were written. Returns the notes."""
         notes = self.notes()
-        if not notes.get(_SWAP):
+        if not notes.get(_PENDING_SWITCH):
             return notes
-        self._swap(**notes[_SWAP])
+        self._switch(*notes[_PENDING_SWITCH])
         return self.notes()
 
     def notes(self) -> dict[str, Any]:
@@ -180,71 +186,74 @@ class Table:
         """Run ``ALTER TABLE`` with ``clause``."""
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
+    def _storage_clause(self, folder: str) -> str:
+        partitioning = f"PARTITIONED BY ({quote(self.partition)})" if self.partition else ""
+        comment = f"COMMENT {literal(self._spec.comment)}"
+        return f"USING {self._spec.file_format} {partitioning} {comment} LOCATION {literal(folder)}"
+
     def _partition_clause(self, value: str) -> str:
         return f"PARTITION ({quote(self.partition)} = {literal(value)})"
 
-    def _storage(self, folder: str) -> str:
-        partitioning = f"PARTITIONED BY ({quote(self.partition)})" if self.partition else ""
-        return (
-            f"USING {self.file_format} {partitioning} "
-            f"COMMENT {literal(self.comment)} LOCATION {literal(folder)}"
-        )
+    def _partition_folder(self, folder: str, value: str) -> str:
+        return f"{folder}/{self.partition}={percent_encode(value, safe='')}"
 
     def _register(self, schema: StructType | str, folder: str) -> None:
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         folders.make(self.spark, folder)
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) {self._storage(folder)}")
+        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) {self._storage_clause(folder)}")
         if self.partition:
             self._point_partitions(folder, existing=set(), clear=())
         else:
-            self._moved(None, folder)
+            self._folders.now_serves(folder)
 
-    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        if not self.partition:
-            return rows.write.format(self.file_format)
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition) if rebalance else rows
-        return balanced.write.format(self.file_format).partitionBy(self.partition)
-
-    def _write_aside(self, rows: DataFrame, rebalance: bool = True) -> str:
-        folder = self._own.new()
-        self._writer(rows, rebalance).save(folder)
+    def _insert(self, columns: Sequence[str], rows: DataFrame) -> None:
+        # Under Hadoop's default attempt number, this job would also commit what a killed one left behind.
+        own_attempt = f"'mapreduce.job.application.attempt.id' = {1 + secrets.randbelow(2**30)}"
+        target = f"{self.name} WITH ({own_attempt}) ({', '.join(quoted(columns))})"
+        # A streaming batch has a session of its own, with its own idea of where the files are.
+        rows.sparkSession.catalog.refreshTable(self.name)
+        rows.sparkSession.sql(f"INSERT INTO {without_fields(target)} SELECT * FROM {{rows}}", rows=rows)
+
+    def _write_aside(self, rows: DataFrame) -> str:
+        folder = self._folders.new()
+        rows.write.save(folder, self._spec.file_format, partitionBy=self.partition)
         return folder
 
-    def _swap(self, folder: str, clear: Sequence[str], notes: Mapping[str, Any]) -> None:
+    def _begin_switch(self, folder: str, clear: Sequence[str], notes: Mapping[str, Any]) -> None:
+        """The catalog moves one partition at a time, so the intent is noted for ``finish_rewrite``."""
+        self.set_notes({_PENDING_SWITCH: [folder, clear, notes]})
+        self._switch(folder, clear, notes)
+
+    def _switch(self, folder: str, clear: Sequence[str], notes: Mapping[str, Any]) -> None:
         if self.partition:
             self._point_partitions(folder, self.partitions(), clear)
         else:
             self.alter(f"SET LOCATION {literal(folder)}")
-            self._moved(None, folder)
-        self.set_notes({**notes, _SWAP: None})
-        while self._superseded and time.monotonic() - self._superseded[0][0] >= READER_GRACE_SECONDS:
-            self._own.remove_if_own(self._superseded.popleft()[1])
+            self._folders.now_serves(folder)
+        self.set_notes({**notes, _PENDING_SWITCH: None})
 
     def _point_partitions(self, folder: str, existing: set[str], clear: Sequence[str]) -> None:
-        spec = self._partition_clause
-        written = {
+        locations = {
             _partition_value(child): f"{folder}/{child}"
             for child in folders.children(self.spark, folder)
             if child.startswith(f"{self.partition}=")
         }
-        if added := written.keys() - existing:
-            self.alter("ADD " + " ".join(f"{spec(new)} LOCATION {literal(written[new])}" for new in added))
-        for value in written.keys() & existing:
-            self.alter(f"{spec(value)} SET LOCATION {literal(written[value])}")
-        if emptied := existing.intersection(clear) - written.keys():
-            self.alter("DROP " + ", ".join(map(spec, emptied)))
-        for value, location in written.items():
-            self._moved(value, location)
-
-    def _moved(self, partition: str | None, location: str) -> None:
-        if self._locations.get(partition, location) != location:
-            self._superseded.append((time.monotonic(), self._locations[partition]))
-        self._locations[partition] = location
+        # An emptied partition gets an empty folder. Were it dropped, the next append would bring it
+        # back at its default location, old files and all.
+        for value in existing.intersection(clear) - locations.keys():
+            locations[value] = self._partition_folder(folder, value)
+            folders.make(self.spark, locations[value])
+        if added := locations.keys() - existing:
+            clauses = (f"{self._partition_clause(value)} LOCATION {literal(locations[value])}" for value in added)
+            self.alter(f"ADD {' '.join(clauses)}")
+        for value, location in locations.items():
+            if value in existing:
+                self.alter(f"{self._partition_clause(value)} SET LOCATION {literal(location)}")
+            self._folders.now_serves(location, value)
 
 
 def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+    return percent_decode(folder_name.partition("=")[2])
 
 
 def _encode(value: Any) -> str:

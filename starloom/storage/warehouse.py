@@ -11,31 +11,17 @@ checkpoints of its predecessor.
 """
 
 from collections.abc import Mapping
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.sql import literal, quote
 from starloom.storage import folders
-from starloom.storage.table import Table
+from starloom.storage.table import Table, TableSpec
 
 _CATALOG_FOLDER = "catalog"
 
 
-class TableSpec(NamedTuple):
-    """What a table is called and how it is laid out, whichever warehouse holds it."""
-
-    name: str
-    comment: str = ""
-    partition: str | None = None
-    file_format: str = "parquet"
-
-    @property
-    def quarantine(self) -> "TableSpec":
-        """The table beside this one for the rows that may not enter it."""
-        return TableSpec(f"{self.name}_quarantine", f"Rows kept out of {self.name}")
-
-
 class Warehouse:
     """A database in the session's catalog. Use ``create``, ``open`` or ``scratch`` to get one."""
 
@@ -85,8 +71,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The handle of a table, which needn't exist yet."""
-        folder = f"{self.folder}/tables/{spec.name}"
-        handle = Table(self.spark, self.qualify(spec.name), folder, *spec[1:])
+        handle = Table(self.spark, self.qualify(spec.name), f"{self.folder}/tables/{spec.name}", spec)
         return self._tables.setdefault(spec, handle)
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -1,21 +1,22 @@
 """Bronze: JSON order files become typed rows with their provenance.
 
-Each file is parsed once and gives one commit to the ``order_intake`` table, which three views divide
-into the records (``orders_bronze``), the files that gave none (``unusable_order_files``) and the
-values that didn't fit their type (``rescued_values``).
+Each batch of files gives one commit to the ``order_intake`` table, which three views divide into the
+records (``orders_bronze``), the files that gave none (``unusable_order_files``) and the values that
+didn't fit their type (``rescued_values``). So the three can never disagree.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import json_text
-from starloom.functions.sql import quote
 from starloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, Field
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import BYTES_PER_BATCH, json_objects, with_json_records
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader, with_json_records
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import finish, start_appending
 
 INTAKE = TableSpec("order_intake", "Every order record taken in, and one row per unusable file")
@@ -23,56 +24,62 @@ BRONZE = TableSpec("orders_bronze")
 UNUSABLE_FILES = TableSpec("unusable_order_files")
 RESCUED_VALUES = TableSpec("rescued_values")
 
-IS_RECORD = "record_no IS NOT NULL"
 BRONZE_COLUMNS = (*ORDER_COLUMNS, "receipt_time", "source_file", "record_no")
 
+_VIEWS = {
+    BRONZE: f"SELECT {', '.join(BRONZE_COLUMNS)} FROM {{intake}} WHERE problem IS NULL",
+    UNUSABLE_FILES: "SELECT source_file, problem, receipt_time FROM {intake} WHERE problem IS NOT NULL",
+    RESCUED_VALUES: "SELECT source_file, record_no, explode(rescued) AS (field_name, raw_value) FROM {intake}",
+}
+
 # Any value fits a text field, so only the other fields can need rescuing.
-_RESCUED = [field._replace(sql_type="string") for field in ORDER_FIELDS if field.sql_type != "string"]
-_RESCUED_TYPE = json_text.object_type(_RESCUED)
+_RESCUABLE = [field._replace(sql_type="string") for field in ORDER_FIELDS if field.sql_type != "string"]
+_TAKE_NO_FRACTION = [f.json_name for f in ORDER_FIELDS if f.base_type not in ("string", "double", "decimal")]
+_MISPLACED_FRACTION = rf'("(?:{"|".join(_TAKE_NO_FRACTION)})"\s*+:\s*+)(-?\d++[.eE][\deE+-]++)'
 
 
 def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ()) -> DataFrame:
     """One row per record of ``files``, and one with a ``problem`` for each file that is unusable.
 
-    With ``rescue``, which takes a second parse, ``rescued`` holds the text of each value that became
-    null. ``added`` are fields to read beyond the declared ones.
+    With ``rescue``, which takes a second parse, ``rescued`` maps each field whose value became null
+    to its text. ``added`` are fields to read beyond the declared ones.
     """
     fields = [*ORDER_FIELDS, *added]
     parsed = with_json_records(files, json_text.object_type(fields))
-    # JSON names may differ only in case, which column names can't; so fields are renamed by position.
-    renamed = [field._replace(json_name=field.column) for field in fields]
-    records = f"CAST(records AS array<{json_text.object_type(renamed)}>) AS records"
-    parsed = parsed.selectExpr("file_path", "layout", records, f"{_numbers_as_written('body')} AS body")
+    # JSON names may differ only in case, which column names can't; so the cast renames them by position.
+    fields = [field._replace(json_name=field.column) for field in fields]
+    readings = [F.col("records").cast(f"array<{json_text.object_type(fields)}>").alias("record")]
     if rescue:
-        parsed = parsed.selectExpr("*", f"{json_objects('body', _RESCUED_TYPE)} AS texts")
-        items, record, texts = "arrays_zip(records, texts)", "item.records", "item.texts"
-    else:
-        items, record, texts = "records", "item", f"CAST(NULL AS {_RESCUED_TYPE})"
-    unfit = ", ".join(f"if({f.column} IS NULL, texts.{f.json_name}, NULL) AS {f.json_name}" for f in _RESCUED)
-    return (
-        parsed.selectExpr(
-            "file_path",
-            "CASE WHEN layout IN ('blank', 'broken') THEN layout END AS problem",
-            f"posexplode_outer({items}) AS (position, item)",
-        )
-        .where("position IS NOT NULL OR problem IS NOT NULL")
-        .selectExpr(*json_text.typed_columns(record, renamed), "file_path", "problem", "position", f"{texts} AS texts")
-        .selectExpr(
-            *ORDER_COLUMNS,
-            "current_timestamp() AS receipt_time",
-            "file_path AS source_file",
-            "position + 1 AS record_no",
-            "problem",
-            f"struct({unfit}) AS rescued",
-            *(quote(field.column) for field in added),
-        )
+        readings.append(_records_as_text(F.col("body")).alias("texts"))
+
+    records = parsed.select(
+        F.col("file_path").alias("source_file"),
+        F.when(F.isnull("records"), F.col("layout")).alias("problem"),
+        F.posexplode_outer(F.arrays_zip(*readings)).alias("position", "item"),
+    )
+    typed = records.where(F.isnotnull("position") | F.isnotnull("problem")).select(
+        *json_text.typed_columns(F.col("item.record"), fields),
+        F.current_timestamp().alias("receipt_time"),
+        (F.col("position") + 1).alias("record_no"),
+        *("source_file", "problem", "item"),
+    )
+    rescued = _unfit_values(F.col("item.texts")) if rescue else F.lit(None).cast("map<string,string>")
+    return typed.select(*BRONZE_COLUMNS, "problem", rescued.alias("rescued"), *(field.column for field in added))
+
+
+def _records_as_text(body: Column) -> Column:
+    """A file's records with every value as text. Fractions are quoted first, or 2.50 would read as 2.5."""
+    as_written = F.regexp_replace(body, _MISPLACED_FRACTION, '$1"$2"')
+    return json_text.using(
+        as_written, lambda text: json_text.objects_in_any_layout(text, json_text.object_type(_RESCUABLE))
     )
 
 
-def _numbers_as_written(body: str) -> str:
-    """Quote fractions in the fields that take none, so that 2.50 isn't rescued as 2.5."""
-    fields = "|".join(f.json_name for f in ORDER_FIELDS if not f.sql_type.startswith(("string", "double", "decimal")))
-    return rf"""regexp_replace({body}, r'("(?:{fields})"\s*+:\s*+)(-?\d++[.eE][\deE+-]++)', '$1"$2"')"""
+def _unfit_values(texts: Column) -> Column:
+    """By JSON name, those of a record's ``texts`` whose typed column is null; null if there are none."""
+    lost = [F.when(F.isnull(field.column), texts[field.json_name]) for field in _RESCUABLE]
+    by_name = F.map_from_arrays(F.lit([field.json_name for field in _RESCUABLE]), F.array(*lost))
+    return F.when(F.isnotnull(F.coalesce(*lost)), F.map_filter(by_name, lambda _, text: text.isNotNull()))
 
 
 def start_bronze(
@@ -82,35 +89,33 @@ def start_bronze(
     rows = intake(files, rescue)
     table = warehouse.table(INTAKE)
     table.create(rows.schema)
-    rescued = ", ".join(f"'{field.json_name}', rescued.{field.json_name}" for field in _RESCUED)
-    views = {
-        BRONZE: f"SELECT {', '.join(BRONZE_COLUMNS)} FROM {table.name} WHERE {IS_RECORD}",
-        UNUSABLE_FILES: f"SELECT source_file, problem, receipt_time FROM {table.name} WHERE problem IS NOT NULL",
-        RESCUED_VALUES: f"""
-            SELECT source_file, record_no, field_name, raw_value
-            FROM {table.name} LATERAL VIEW stack({len(_RESCUED)}, {rescued}) AS field_name, raw_value
-            WHERE raw_value IS NOT NULL""",
-    }
-    for view, query in views.items():
-        warehouse.create_view(view.name, query)
+    for view, query in _VIEWS.items():
+        warehouse.create_view(view.name, query.format(intake=table.name))
     return start_appending(warehouse, INTAKE, rows, every)
 
 
 def stream_bronze(warehouse: Warehouse, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The stored bronze records as a stream, of committed batches only."""
-    reader = warehouse.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.table(warehouse.table(INTAKE).name).where(IS_RECORD).selectExpr(*BRONZE_COLUMNS)
+    taken_in = file_stream_reader(warehouse.spark, bytes_per_batch).table(warehouse.table(INTAKE).name)
+    return taken_in.where(F.isnull("problem")).select(*BRONZE_COLUMNS)
 
 
 def orders_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table once every landed order file has been taken in."""
+    """Stream the landed JSON order files into bronze: 26 typed fields, with receipt time and source file.
+
+    A file may be an array of objects, one object, or one object per line; any other gives no record
+    and is reported. A value that doesn't fit its field becomes null, and its record stays.
+    """
     warehouse = Warehouse.scratch(spark, "bronze")
     finish(start_bronze(warehouse, Extracts(spark, data_dir).stream("order_files")))
     return warehouse.read(BRONZE).drop("record_no")
 
 
 def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that bronze holds as null because they don't fit their declared type."""
+    """Keep the raw values that bronze holds as null because they don't fit their declared type.
+
+    Each is listed with its file, record and field, so that the sender can be asked to correct it.
+    """
     warehouse = Warehouse.scratch(spark, "bronze")
     finish(start_bronze(warehouse, Extracts(spark, data_dir).stream("order_files"), rescue=True))
     return warehouse.read(RESCUED_VALUES)

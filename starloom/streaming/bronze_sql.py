@@ -1,6 +1,6 @@
 """The bronze table and its rescued values, in DuckDB SQL."""
 
-from starloom.plans.shared_sql import ORDER_RECORDS, json_value
+from starloom.plans.shared_sql import ORDER_RECORDS, PARSED_ORDER_FILES, json_value
 from starloom.schemas import ORDER_FIELDS
 
 # Everything but the time of receipt, which differs from run to run.
@@ -9,6 +9,10 @@ SELECT {", ".join(f"{json_value(field)} AS {field.column}" for field in ORDER_FI
 FROM {ORDER_RECORDS}
 """
 
+UNUSABLE_FILES = f"""
+SELECT file_path AS source_file, layout AS problem FROM {PARSED_ORDER_FILES} WHERE layout IN ('blank', 'broken')
+"""
+
 RESCUED_VALUES = f"WITH records AS MATERIALIZED {ORDER_RECORDS}" + " UNION ALL ".join(
     f"""
     SELECT file_path AS source_file, record_no, '{field.json_name}' AS field_name,

@@ -8,7 +8,8 @@ its JSON field.
 import re
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.sql import literal
@@ -16,9 +17,9 @@ from starloom.schemas import ORDER_FIELDS, Field
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import explode_parsed, with_json_records
 from starloom.storage.loads import LOAD_ID, Load, append_once
-from starloom.storage.table import Table
-from starloom.storage.warehouse import TableSpec, Warehouse
-from starloom.streaming.bronze import IS_RECORD, intake
+from starloom.storage.table import Table, TableSpec
+from starloom.storage.warehouse import Warehouse
+from starloom.streaming.bronze import intake
 from starloom.streaming.runner import finish, start_loads
 
 EVOLVING_INTAKE = TableSpec("order_intake_evolving", "Order records with every field that senders have used")
@@ -37,10 +38,10 @@ def added_fields(table: Table) -> list[Field]:
 def evolve_schema(table: Table, files: DataFrame) -> list[Field]:
     """Add a column for each field of ``files`` that has none yet. Returns all added fields."""
     fields = added_fields(table)
-    known = ", ".join(literal(field.json_name) for field in (*ORDER_FIELDS, *fields))
+    known = F.lit([field.json_name for field in (*ORDER_FIELDS, *fields)])
     records = explode_parsed(with_json_records(files, "map<string,string>"), "records", "record")
-    unknown = records.selectExpr("explode(map_keys(record)) AS name").where(f"name NOT IN ({known})").distinct()
-    names = sorted(row.name for row in unknown.limit(MAX_ADDED_FIELDS + 1).collect())
+    unknown = explode_parsed(records, F.array_except(F.map_keys("record"), known), "name").select("name").distinct()
+    names = sorted(row.name for row in unknown.take(MAX_ADDED_FIELDS + 1))
     if len(fields) + len(names) > MAX_ADDED_FIELDS:
         raise ValueError(f"the order files hold more than {MAX_ADDED_FIELDS} undeclared fields")
     for name in names:
@@ -70,25 +71,26 @@ def start_evolving_bronze(warehouse: Warehouse, files: DataFrame, every: str | N
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bronze record's currency, gift wrap, comment and promotion, none of which was declared."""
+    """Let bronze gain columns as senders add fields, without losing or repeating a record.
+
+    The stream starts with the declared fields and discovers the others. Returns each record's
+    currency, gift wrap, comment and promotion, none of which was declared; null where it has none.
+    """
     warehouse = Warehouse.scratch(spark, "bronze")
     finish(start_evolving_bronze(warehouse, Extracts(spark, data_dir).stream("order_files")))
     table = warehouse.table(EVOLVING_INTAKE)
     columns = {field.json_name: field.column for field in added_fields(table)}
 
-    def added(name: str, path: str = "$", sql_type: str = "string") -> str:
-        return f"try_variant_get({columns.get(name, 'CAST(NULL AS variant)')}, '{path}', '{sql_type}')"
-
-    return (
-        table.read()
-        .where(IS_RECORD)
-        .selectExpr(
-            "source_file",
-            "sales_order_detail_id",
-            f"{added('CurrencyCode')} AS currency_code",
-            f"{added('GiftWrap')} AS gift_wrap",
-            f"{added('Comment')} AS comment",
-            f"{added('Promotion', '$.Code')} AS promotion_code",
-            f"{added('Promotion', '$.Percent', 'double')} AS promotion_percent",
-        )
+    def added(name: str, path: str = "$", sql_type: str = "string") -> Column:
+        return F.try_variant_get(columns[name], path, sql_type) if name in columns else F.lit(None).cast(sql_type)
+
+    records = table.read().where(F.isnull("problem"))
+    return records.select(
+        "source_file",
+        "sales_order_detail_id",
+        added("CurrencyCode").alias("currency_code"),
+        added("GiftWrap").alias("gift_wrap"),
+        added("Comment").alias("comment"),
+        added("Promotion", "$.Code").alias("promotion_code"),
+        added("Promotion", "$.Percent", "double").alias("promotion_percent"),
     )

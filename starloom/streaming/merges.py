@@ -1,65 +1,68 @@
 """Streams that keep a table current: distinct records, latest lines, and the gold product count.
 
-No row is ever too late for these, so a watermark could never shrink their state. The stored table
-is therefore the only state. Each batch is reduced on its own and then meets just the buckets of the
-table that it touches.
+No row is ever too late for these, so a watermark could never shrink their state, and a state store
+would be a second copy of the whole table. The stored table is therefore the only state. Each batch
+is reduced on its own and then meets just the buckets of the table that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.values import all_of
 from starloom.operators.latest import latest
 from starloom.plans.dimensions import Dimensions
 from starloom.plans.facts import RECENCY
 from starloom.plans.gold import BY_MONTH, GOLD_BY_MONTH, refresh_counts
-from starloom.plans.silver import FOREIGN_KEYS, RECORD_KEY
-from starloom.schemas import ORDER_COLUMNS
+from starloom.schemas import FOREIGN_KEYS, ORDER_COLUMNS, RECORD_KEY
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
-from starloom.storage.loads import BUCKET, LOAD_ID, Load, append_once, id_bucket, is_applied, merge_once, rows_near
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.buckets import BUCKET, IdBuckets
+from starloom.storage.loads import LOAD_ID, Load, append_once, is_applied, merge_once
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import finish, start_loads
 
 DISTINCT_RECORDS = TableSpec("order_records", "Each distinct order record, once", BUCKET)
 CURRENT_LINES = TableSpec("current_order_lines", "The latest state of each order line", BUCKET)
 
-_LINE_BUCKET = id_bucket("sales_order_detail_id")
+_LINE_ID = "sales_order_detail_id"
+_BY_LINE = IdBuckets(_LINE_ID)
 
 
 def start_deduplication(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each record the first time its order fields are seen, however late its copies come."""
     table = warehouse.table(DISTINCT_RECORDS)
-    same_record = " AND ".join(f"sent.{column} <=> stored.{column}" for column in ORDER_COLUMNS)
 
     def append_unseen(batch: DataFrame, load: Load) -> None:
         if is_applied(table, load):
             return
         unseen = batch.dropDuplicates(ORDER_COLUMNS)
         if table.exists():
-            stored = rows_near(table, batch, _LINE_BUCKET)
-            unseen = unseen.alias("sent").join(stored.alias("stored"), F.expr(same_record), "left_anti")
-        append_once(table, unseen.selectExpr("*", f"{_LINE_BUCKET} AS {BUCKET}"), load)
+            stored = _BY_LINE.stored_beside(table, batch)
+            same_record = all_of(F.equal_null(f"sent.{name}", f"stored.{name}") for name in ORDER_COLUMNS)
+            unseen = unseen.alias("sent").join(stored.alias("stored"), same_record, "left_anti")
+        append_once(table, _BY_LINE.assign(unseen), load)
 
-    records = lines.selectExpr(*ORDER_COLUMNS, "source_file")
+    records = lines.select(*ORDER_COLUMNS, "source_file")
     return start_loads(warehouse, DISTINCT_RECORDS.name, records, append_unseen, every)
 
 
 def start_line_upserts(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the most recent row of each line, in whatever order they come. Rows without a line id go to quarantine."""
+    """Keep the most recent row of each line, in whatever order they come. Rows without an id go to quarantine."""
 
     def most_recent(rows: DataFrame) -> DataFrame:
-        return latest(rows, ["sales_order_detail_id"], RECENCY)
+        return latest(rows, [_LINE_ID], RECENCY)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        keyed, unkeyed = batch.where("sales_order_detail_id IS NOT NULL"), batch.where("sales_order_detail_id IS NULL")
+        keyed, unkeyed = batch.where(F.isnotnull(_LINE_ID)), batch.where(F.isnull(_LINE_ID))
         run_together(
             warehouse.spark,
-            lambda: merge_once(warehouse.table(CURRENT_LINES), keyed, load, _LINE_BUCKET, most_recent),
+            lambda: merge_once(warehouse.table(CURRENT_LINES), keyed, load, _BY_LINE, most_recent),
             lambda: append_once(warehouse.table(CURRENT_LINES.quarantine), unkeyed, load),
         )
 
-    return start_loads(warehouse, CURRENT_LINES.name, lines.selectExpr(*ORDER_COLUMNS, *RECORD_KEY), upsert, every)
+    return start_loads(warehouse, CURRENT_LINES.name, lines.select(*ORDER_COLUMNS, *RECORD_KEY), upsert, every)
 
 
 def start_product_count(
@@ -70,25 +73,31 @@ def start_product_count(
     def refresh(batch: DataFrame, load: Load) -> None:
         refresh_counts(warehouse.table(GOLD_BY_MONTH), batch, dimensions, load, BY_MONTH)
 
-    return start_loads(warehouse, GOLD_BY_MONTH.name, lines.selectExpr(*FOREIGN_KEYS), refresh, every)
+    return start_loads(warehouse, GOLD_BY_MONTH.name, lines.select(*FOREIGN_KEYS), refresh, every)
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order record of the feed exactly once."""
+    """Pass each order record on exactly once, although senders resend records and files come in twice.
+
+    Records are the same if all 26 order fields are; two revisions of a line are two records.
+    """
     warehouse = Warehouse.scratch(spark, "records")
     finish(start_deduplication(warehouse, Extracts(spark, data_dir).stream("order_lines")))
     return warehouse.read(DISTINCT_RECORDS).drop(BUCKET, LOAD_ID)
 
 
 def stream_upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest state of each order line of the feed."""
+    """Merge the stream of order revisions into a table that holds only the latest state of each line.
+
+    An older revision that arrives later never overwrites a newer one.
+    """
     warehouse = Warehouse.scratch(spark, "lines")
     finish(start_line_upserts(warehouse, Extracts(spark, data_dir).stream("order_lines")))
     return warehouse.read(CURRENT_LINES).drop(BUCKET)
 
 
 def stream_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored gold product count after the last batch of the feed."""
+    """Keep the stored gold product count current while orders stream in, instead of recounting silver."""
     extracts = Extracts(spark, data_dir)
     warehouse = Warehouse.scratch(spark, "gold")
     finish(start_product_count(warehouse, extracts.stream("order_lines"), Dimensions.from_extracts(extracts)))

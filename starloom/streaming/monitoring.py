@@ -1,20 +1,27 @@
-"""Streams that watch the order feed: its hourly volume, its incomplete orders and its overdue lines."""
+"""Streams that watch the order feed: its hourly volume, its incomplete orders and its overdue lines.
+
+Records can come weeks late and still count, so none of these uses a watermark: that would drop them,
+and make results depend on where batches happen to end.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.sql import exprs, is_in
-from starloom.functions.values import money_sum
+from starloom.functions.values import amounts_agree, money_sum
 from starloom.operators.latest import earliest, latest
 from starloom.operators.ordering import OrderedGroups
-from starloom.plans.facts import amounts_agree
-from starloom.schemas import OPEN_STATUSES, SHIPPED
+from starloom.schemas import OPEN_STATUSES, RECORD_KEY, SHIPPED
 from starloom.sources.extracts import Extracts
-from starloom.storage.loads import BUCKET, Load, hash_bucket, id_bucket, merge_once, rows_near
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.buckets import BUCKET, IdBuckets, PeriodBuckets
+from starloom.storage.loads import Combine, Load, merge, merge_once, settle
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import finish, start_appending, start_loads
 
 HOURLY_ACTIVITY = TableSpec("hourly_activity", "Order records per hour of event time", BUCKET)
@@ -24,8 +31,15 @@ ORDER_REVISIONS = TableSpec("order_revisions", "How complete each order revision
 LINE_EVENTS = TableSpec("line_events", "The distinct openings and shipping notices of each line", BUCKET)
 SHIPMENT_MATCHES = TableSpec("shipment_matches", "Each opening of a line with the notice that answers it", BUCKET)
 
-IS_LATE = "arrived_at > modified_date + INTERVAL 24 HOURS"
-SHIPPING_DAYS = 14
+ALLOWED_DELAY = timedelta(hours=24)
+SHIPPING_DEADLINE = timedelta(days=14)
+
+_REVISION = ("sales_order_id", "revision_number")
+
+
+def is_late() -> Column:
+    """Whether a record arrived over ``ALLOWED_DELAY`` after its event time; null if it has none."""
+    return F.col("arrived_at") > F.col("modified_date") + ALLOWED_DELAY
 
 
 def start_hourly_activity(
@@ -33,116 +47,126 @@ def start_hourly_activity(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Count records per hour of ``modified_date``, and copy the late ones to a side table.
 
-    Lateness is read from the row and not from a watermark, which would make it depend on batch
-    borders. The state is one small row per hour.
+    Spark's state store holds one small row per hour, and each batch passes on the hours it changed.
     """
     hours = (
         lines.groupBy(F.window("modified_date", "1 hour"))
         .agg(
-            *exprs(
-                f"count_if(NOT {IS_LATE}) AS on_time_records",
-                f"count_if({IS_LATE}) AS late_records",
-                f"{money_sum(f'if({IS_LATE}, NULL, line_total)')} AS on_time_total",
-            )
+            F.col("window.start").alias("window_start"),
+            F.count_if(~is_late()).alias("on_time_records"),
+            F.count_if(is_late()).alias("late_records"),
+            money_sum(F.when(~is_late(), F.col("line_total"))).alias("on_time_total"),
+            F.year("window.start").alias("year"),
         )
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+        .drop("window")
     )
+    fullest = partial(latest, keys=["window_start"], order=["on_time_records", "late_records"])
 
-    def fullest(totals: DataFrame) -> DataFrame:
-        return latest(totals, ["window_start"], ["on_time_records", "late_records"])
-
-    def store(changed: DataFrame, load: Load) -> None:
-        merge_once(warehouse.table(HOURLY_ACTIVITY), changed, load, hash_bucket("year(window_start)"), fullest)
+    def store(changed: DataFrame, _: Load) -> None:
+        # Spark saves its state only if the batch is read, so a redone one isn't skipped. Its rows are
+        # running totals, which change nothing when merged again.
+        table = warehouse.table(HOURLY_ACTIVITY)
+        settle(table)
+        merge(table, changed, PeriodBuckets(["year"]), fullest)
 
     return (
         start_loads(warehouse, HOURLY_ACTIVITY.name, hours, store, every),
-        start_appending(warehouse, LATE_LINES, lines.where(IS_LATE), every),
+        start_appending(warehouse, LATE_LINES, lines.where(is_late()), every),
     )
 
 
+@dataclass(frozen=True)
+class _Tracker:
+    """A stream that merges its rows into a ``state`` table, from which a ``result`` table follows.
+
+    Both have the same ``buckets``, so a batch derives anew only those that it touched.
+    """
+
+    buckets: IdBuckets
+    state: TableSpec
+    combine: Combine
+    result: TableSpec
+    derive: Callable[[DataFrame], DataFrame]
+
+    def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None) -> StreamingQuery:
+        state, result = warehouse.table(self.state), warehouse.table(self.result)
+
+        def track(batch: DataFrame, load: Load) -> None:
+            merge_once(state, batch, load, self.buckets, self.combine)
+            result.rewrite(self.buckets.assign(self.derive(self.buckets.stored_beside(state, batch))))
+
+        return start_loads(warehouse, self.result.name, stream, track, every)
+
+
 def start_order_assembly(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Gather the lines of each order revision, and tell whether they add up to its ``sub_total`` yet."""
-    revision = ["sales_order_id", "revision_number"]
-    line = [*revision, "sales_order_detail_id"]
-    delivery = ["arrived_at", "source_file", "record_no"]
-
-    def summarize(gathered: DataFrame) -> DataFrame:
-        return gathered.groupBy(*revision).agg(
-            *exprs(
-                "count(*) AS line_count",
-                f"{money_sum('line_total')} AS lines_total",
-                "min(arrived_at) AS first_arrival",
-                "max(arrived_at) AS last_arrival",
-                f"{amounts_agree(money_sum('line_total'), 'max(sub_total)')} AS complete",
-            )
-        )
-
-    identified = lines.selectExpr(*line, *delivery, "line_total", "sub_total").dropna(subset=line)
-    track = _tracker(
-        warehouse, "sales_order_id", GATHERED_LINES, lambda rows: earliest(rows, line, delivery), ORDER_REVISIONS, summarize
+    line, delivery = [*_REVISION, "sales_order_detail_id"], ["arrived_at", *RECORD_KEY]
+    identified = lines.select(*line, *delivery, "line_total", "sub_total").dropna(subset=line)
+    first_deliveries = partial(earliest, keys=line, order=delivery)
+    tracker = _Tracker(IdBuckets("sales_order_id"), GATHERED_LINES, first_deliveries, ORDER_REVISIONS, _completeness)
+    return tracker.start(warehouse, identified, every)
+
+
+def _completeness(gathered: DataFrame) -> DataFrame:
+    return gathered.groupBy(*_REVISION).agg(
+        F.count("*").alias("line_count"),
+        money_sum("line_total").alias("lines_total"),
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        amounts_agree(money_sum("line_total"), F.max("sub_total")).alias("complete"),
     )
-    return start_loads(warehouse, ORDER_REVISIONS.name, identified, track, every)
 
 
 def start_shipment_match(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Match each opening of a line with its first shipping notice, whichever of the two arrives first."""
     events = (
-        lines.dropna(subset=["sales_order_detail_id", "modified_date"])
-        .where(is_in("status", (*OPEN_STATUSES, SHIPPED)))
-        .selectExpr("sales_order_detail_id", "modified_date", f"status = {SHIPPED} AS is_notice")
+        lines.where(F.col("status").isin(*OPEN_STATUSES, SHIPPED))
+        .select("sales_order_detail_id", "modified_date", (F.col("status") == SHIPPED).alias("is_notice"))
+        .dropna()
     )
-    track = _tracker(warehouse, "sales_order_detail_id", LINE_EVENTS, lambda rows: rows.distinct(), SHIPMENT_MATCHES, _matches)
-    return start_loads(warehouse, SHIPMENT_MATCHES.name, events, track, every)
+    tracker = _Tracker(IdBuckets("sales_order_detail_id"), LINE_EVENTS, DataFrame.distinct, SHIPMENT_MATCHES, _matches)
+    return tracker.start(warehouse, events, every)
 
 
 def _matches(events: DataFrame) -> DataFrame:
     """Each opening takes the next notice on its line's timeline, so the two are never paired up."""
-    in_time = f"next_notice <= modified_date + INTERVAL {SHIPPING_DAYS} DAYS"
-    return (
-        OrderedGroups.of(events, ["sales_order_detail_id"], ["modified_date", "is_notice"])
-        .with_following("next_notice", "if(is_notice, modified_date, NULL)")
-        .where("NOT is_notice")
-        .rows()
-        .selectExpr("sales_order_detail_id", "modified_date AS opened_at", f"if({in_time}, next_notice, NULL) AS shipped_at")
-        .selectExpr("*", "shipped_at IS NULL AS overdue")
+    time, is_notice, next_notice = F.col("modified_date"), F.col("is_notice"), F.col("next_notice")
+    timeline = OrderedGroups.of(events, ["sales_order_detail_id"], ["modified_date", "is_notice"])
+    openings = timeline.with_following("next_notice", F.when(is_notice, time)).where(~is_notice).rows()
+    shipped_at = F.when(next_notice <= time + SHIPPING_DEADLINE, next_notice)
+    return openings.select(
+        "sales_order_detail_id",
+        time.alias("opened_at"),
+        shipped_at.alias("shipped_at"),
+        shipped_at.isNull().alias("overdue"),
     )
 
 
-def _tracker(
-    warehouse: Warehouse,
-    id_column: str,
-    state: TableSpec,
-    combine: Callable[[DataFrame], DataFrame],
-    result: TableSpec,
-    derive: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame, Load], None]:
-    """A batch handler that merges into ``state``, and derives the touched buckets of ``result`` anew."""
-    bucket = id_bucket(id_column)
-
-    def track(batch: DataFrame, load: Load) -> None:
-        merge_once(warehouse.table(state), batch, load, bucket, combine)
-        derived = derive(rows_near(warehouse.table(state), batch, bucket))
-        warehouse.table(result).rewrite(derived.selectExpr("*", f"{bucket} AS {BUCKET}"))
-
-    return track
-
-
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time and late order records for each hour of event time."""
+    """Monitor the order feed by hour of event time, counting records that came over a day late apart.
+
+    The late records are also kept whole in a side table.
+    """
     warehouse = Warehouse.scratch(spark, "activity")
     finish(*start_hourly_activity(warehouse, Extracts(spark, data_dir).stream("order_lines")))
-    return warehouse.read(HOURLY_ACTIVITY).drop(BUCKET)
+    return warehouse.read(HOURLY_ACTIVITY).drop("year", BUCKET)
 
 
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order revision of the feed, complete or still missing lines."""
+    """Gather each order revision's lines as they arrive in different files, and tell which are complete.
+
+    A revision is ``complete`` once its lines add up to its ``sub_total``. Resent lines count once.
+    """
     warehouse = Warehouse.scratch(spark, "assembly")
     finish(start_order_assembly(warehouse, Extracts(spark, data_dir).stream("order_lines")))
     return warehouse.read(ORDER_REVISIONS).drop(BUCKET)
 
 
 def stream_shipment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every opening of an order line, shipped within fourteen days or overdue."""
+    """Match open order lines with their shipping notices, and flag those not shipped within fourteen days.
+
+    A notice counts by its event time, even if it arrives late or before its opening.
+    """
     warehouse = Warehouse.scratch(spark, "shipments")
     finish(start_shipment_match(warehouse, Extracts(spark, data_dir).stream("order_lines")))
     return warehouse.read(SHIPMENT_MATCHES).drop(BUCKET)

@@ -1,19 +1,22 @@
 """The order warehouse from end to end: exports and landing files in, gold product count out."""
 
+from datetime import date
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.dimensions import Dimensions, load_dimensions
 from starloom.plans.gold import count_silver, highest_first
+from starloom.plans.silver import REJECTS, silver_totals
+from starloom.plans.silver_repair import backfill_silver
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import read_files, stream_files
-from starloom.sources.relational import Database, ExtractDatabase
+from starloom.sources.relational import Database, source_database
 from starloom.storage.folders import shared_folder, unique_name
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.bronze import start_bronze, stream_bronze
+from starloom.streaming.bronze import BRONZE, start_bronze, stream_bronze
 from starloom.streaming.runner import finish, running
-from starloom.streaming.silver import read_silver, start_silver
+from starloom.streaming.silver import catch_up_silver, read_silver
 
 _PROPERTIES = {"contains_pii": "true", "purpose": "Sales order reporting"}
 
@@ -40,7 +43,7 @@ class OrderSources(NamedTuple):
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Self:
         """Parquet extracts, in which each raw file is a row."""
         extracts = Extracts(spark, data_dir)
-        return cls(extracts.stream("order_files"), extracts.read("batch_files"), ExtractDatabase(spark, data_dir))
+        return cls(extracts.stream("order_files"), extracts.read("batch_files"), source_database(spark, data_dir))
 
 
 def run_order_warehouse(
@@ -63,12 +66,25 @@ def run_order_warehouse(
         load_dimensions(warehouse, sources.exports, sources.database, sources.product_source, sources.calendar_source)
         finish(intake)
 
-    bronze, dimensions = stream_bronze(warehouse), Dimensions.from_warehouse(warehouse)
-    finish(start_silver(warehouse, bronze, lambda: dimensions, keep_rejects=keep_losses))
-    return highest_first(count_silver(read_silver(warehouse, bronze, dimensions)))
+    catch_up_silver(warehouse, stream_bronze(warehouse), Dimensions.from_warehouse(warehouse), keep_losses)
+    return highest_first(count_silver(read_silver(warehouse)))
+
+
+def backfill_order_warehouse(warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """Rebuild a range of silver's months from bronze and today's dimensions. Returns its monthly totals.
+
+    The silver stream catches up first; otherwise it would later add lines that the backfill has stored.
+    """
+    dimensions = Dimensions.from_warehouse(warehouse)
+    catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=warehouse.table(REJECTS).exists())
+    backfill_silver(warehouse, warehouse.read(BRONZE), dimensions, first, last)
+    return silver_totals(read_silver(warehouse), "order_year", "order_month")
 
 
 def order_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold product count of an order warehouse that is built from nothing."""
+    """Build the order warehouse from raw exports and landing files: dimensions, bronze, silver and gold.
+
+    Returns the gold report, the products ordered per customer and month name, highest count first.
+    """
     sources = OrderSources.from_extracts(spark, data_dir)
     return run_order_warehouse(sources, unique_name("orders"), shared_folder(spark), fresh=True)

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.storage.loads import Load
-from starloom.storage.warehouse import TableSpec, Warehouse
+from starloom.storage.table import TableSpec
+from starloom.storage.warehouse import Warehouse
+
+BatchHandler = Callable[[DataFrame, Load], None]
 
 
 def start_loads(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, Load], None], every: str | None
+    warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch to ``apply`` as a load. A batch that is redone comes as the same load."""
+    """Hand each batch to ``handle`` as a load. A batch that is redone comes as the same load."""
     writer = _writer(warehouse, name, stream, every).outputMode("update")
-    return writer.foreachBatch(lambda batch, number: apply(batch, Load(name, number))).start()
+    return writer.foreachBatch(lambda batch, number: handle(batch, Load(name, number))).start()
 
 
 def start_appending(warehouse: Warehouse, target: TableSpec, stream: DataFrame, every: str | None) -> StreamingQuery:

@@ -1,15 +1,21 @@
-"""The stream from bronze into the silver fact table."""
+"""The stream from bronze into the silver fact table.
 
-from collections.abc import Callable
+Batches are appended to an ordinary partitioned table rather than through Spark's file sink, so
+backfill, replay and compaction can work on it while the stream is stopped.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.customers import CURRENT_CUSTOMERS, upsert_customers
 from starloom.plans.dimensions import Dimensions
-from starloom.plans.silver import SILVER, SILVER_COLUMNS, as_bronze, load_silver, to_silver
+from starloom.plans.silver import SILVER, SILVER_COLUMNS, as_bronze, load_silver, silver_totals, to_silver
 from starloom.sources.extracts import Extracts
-from starloom.storage.loads import LOAD_ID, Load
+from starloom.storage.loads import LOAD_ID, Load, load_number, settle
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import finish, start_loads
 
@@ -24,9 +30,8 @@ def start_silver(
 ) -> StreamingQuery:
     """Join each batch of ``bronze`` to what ``dimensions`` then returns, and append it exactly once.
 
-    The result is an ordinary partitioned table, which backfill, replay and compaction can work on
-    while the stream is stopped. ``after_batch`` is called when a batch's rows are stored, before its
-    progress is recorded; it is the place to notify whatever depends on silver.
+    ``after_batch`` is called when a batch's rows are stored, before its progress is recorded; it is
+    the place to notify whatever depends on silver.
     """
 
     def append(batch: DataFrame, load: Load) -> None:
@@ -37,12 +42,33 @@ def start_silver(
     return start_loads(warehouse, SILVER.name, bronze, append, every)
 
 
-def read_silver(warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The silver table's fifty columns; without rows if the stream of ``bronze`` has had no batch yet."""
+def catch_up_silver(
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    dimensions: Dimensions,
+    keep_rejects: bool = False,
+    after_batch: Callable[[Load], None] | None = None,
+) -> int:
+    """One run of the silver stream: resume from its checkpoint, and stop when ``bronze`` is used up.
+
+    The table exists afterwards even if no row ever came. Returns the number of its last batch, or -1.
+    """
+    finish(start_silver(warehouse, bronze, lambda: dimensions, keep_rejects, after_batch))
     silver = warehouse.table(SILVER)
     if not silver.exists():
         silver.create(to_silver(bronze, dimensions).schema.add(LOAD_ID, "string"))
-    return silver.read().selectExpr(*SILVER_COLUMNS)
+    return settle(silver).get(SILVER.name, -1)
+
+
+def read_silver(warehouse: Warehouse) -> DataFrame:
+    """The silver table's fifty columns, without its bookkeeping."""
+    return warehouse.read(SILVER).select(*SILVER_COLUMNS)
+
+
+def totals_per_run(warehouse: Warehouse, last_batches: Sequence[int]) -> DataFrame:
+    """What each run, numbered from 1, added to silver per source file; given each run's last batch."""
+    runs_before = ((load_number() > last).cast("int") for last in last_batches)
+    return silver_totals(warehouse.read(SILVER), "source_file", sum(runs_before, F.lit(1)).alias("run_no"))
 
 
 def start_live_silver(
@@ -54,24 +80,22 @@ def start_live_silver(
     of it, and keeps the lines of customers who aren't there yet for a later replay.
     """
     upsert_customers(warehouse, dimensions.customers, Load("documents"))
-    customers = warehouse.table(CURRENT_CUSTOMERS)
-
-    def merge_updates(batch: DataFrame, load: Load) -> None:
-        upsert_customers(warehouse, batch, load)
 
     def as_they_stand() -> Dimensions:
-        return dimensions._replace(customers=customers.snapshot())
+        return dimensions._replace(customers=warehouse.table(CURRENT_CUSTOMERS).snapshot())
 
     return (
-        start_loads(warehouse, "customer_updates", updates, merge_updates, every),
+        start_loads(warehouse, "customer_updates", updates, partial(upsert_customers, warehouse), every),
         start_silver(warehouse, bronze, as_they_stand, keep_rejects=True, every=every),
     )
 
 
 def orders_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table once the stream has caught up with the order feed."""
+    """Stream the order lines into silver, joined to customer, product, two addresses and three dates.
+
+    Returns the fifty columns of the stored table once the stream has caught up.
+    """
     extracts = Extracts(spark, data_dir)
-    bronze, dimensions = as_bronze(extracts.stream("order_lines")), Dimensions.from_extracts(extracts)
     warehouse = Warehouse.scratch(spark, "silver")
-    finish(start_silver(warehouse, bronze, lambda: dimensions))
-    return read_silver(warehouse, bronze, dimensions)
+    catch_up_silver(warehouse, as_bronze(extracts.stream("order_lines")), Dimensions.from_extracts(extracts))
+    return read_silver(warehouse)

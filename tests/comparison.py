@@ -1,14 +1,18 @@
-"""Comparing Spark results with DuckDB's over the same extracts."""
+"""Building small inputs, and comparing Spark results with DuckDB's over the same extracts."""
 
 import math
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starloom.functions.sql import ddl
 from starloom.schemas import EXTRACTS
 
 
@@ -32,9 +36,27 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert found_row == wanted_row or all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
+def frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A DataFrame of hand-written rows. They travel as Arrow, so no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def files_of(spark: SparkSession, bodies: Mapping[str, str]) -> DataFrame:
+    """Raw files as rows, from their bodies by path."""
+    rows = [(path, path.split("/")[0], datetime(2024, 1, 1), body) for path, body in bodies.items()]
+    return frame(spark, rows, ddl(EXTRACTS["batch_files"]))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The rows sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """All rows as plain tuples, sorted with nulls first."""
-    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return in_order(map(tuple, rows.collect()))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

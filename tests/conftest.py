@@ -12,6 +12,9 @@ from starloom.session import session_builder
 from starloom.storage.warehouse import Warehouse
 from tests.rough_data import write_empty_extracts, write_rough_extracts
 
+# The tests run many small plans, for which the JVM's optimizing compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def scale_dir(scale: str) -> str:
     """The folder of extracts at one scale."""
@@ -25,6 +28,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("starloom-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", f"{_QUICK_START} -Dderby.stream.error.file={folder / 'derby.log'}")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -52,7 +57,7 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(key, str(value))
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.models import forecast, measures, recommendations, scores, shipping_risk
 from starloom.models.linear import LinearModel, fit_logistic
@@ -62,9 +63,9 @@ def test_diagnosis_ignores_held_out_labels_and_survives_storage(spark, rough_dir
 
 
 def test_a_single_class_gives_its_smoothed_share(spark):
-    rows = spark.range(8)
-    model = fit_logistic(rows, ["id"], "id >= 0")
-    assert rows.selectExpr(model.probability()).first()[0] == pytest.approx(0.9)
+    rows, features = spark.range(8), {"id": F.col("id")}
+    model = fit_logistic(rows, features, F.col("id") >= 0)
+    assert rows.select(model.probability(features)).first()[0] == pytest.approx(0.9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -84,7 +85,8 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, rough_
     directions = np.linalg.svd(points, full_matrices=False).Vh[:3]
     found = frame(measures.measure_principal_components(spark, rough_dir)).set_index("row_index").sort_index()
     assert found.index.equals(readings.index)
-    np.testing.assert_allclose(found[["pc1", "pc2", "pc3"]], points @ (directions.T * np.sign(directions[:, 0])), atol=1e-8)
+    expected = points @ (directions.T * np.sign(directions[:, 0]))
+    np.testing.assert_allclose(found[["pc1", "pc2", "pc3"]], expected, atol=1e-8)
 
 
 def test_cross_validation_beats_the_commonest_class(spark):

@@ -25,14 +25,16 @@ from starloom.plans import (
     laboratory_sql,
     laboratory_statistics,
     laboratory_statistics_sql,
+    order_history,
+    order_history_sql,
     patients,
     patients_sql,
     sales_reports,
     sales_reports_sql,
     shipping_reports,
     shipping_reports_sql,
-    silver,
-    silver_sql,
+    silver_repair,
+    silver_repair_sql,
 )
 from starloom.streaming import (
     bronze,
@@ -45,10 +47,11 @@ from starloom.streaming import (
     monitoring_sql,
     order_warehouse,
     order_warehouse_sql,
+    silver,
+    silver_sql,
 )
-from starloom.streaming.silver import orders_silver_stream
-from starloom.streaming.silver_sql import SILVER_ROWS
 from tests.comparison import assert_matches_sql
+from tests.conftest import scale_dir
 
 EXPECTED = {
     order_warehouse.order_warehouse_run: order_warehouse_sql.PRODUCT_COUNT_FROM_FILES,
@@ -65,6 +68,7 @@ EXPECTED = {
     patients.patient_merge_null_matching: patients_sql.NULL_MATCHING_MERGE,
     patients.patient_merge_coverage: patients_sql.MERGE_COVERAGE,
     patients.patient_latest_facts: patients_sql.LATEST_FACTS,
+    patients.patient_label_agreement: patients_sql.LABEL_AGREEMENT,
     laboratory.score_dimension_insert: laboratory_sql.KEYED_SCORES,
     laboratory.score_repeats_remove: laboratory_sql.SCORES_WITHOUT_REPEATS,
     laboratory.sql_source_extract: laboratory_sql.LARGE_MALIGNANT_SAMPLES,
@@ -80,6 +84,7 @@ EXPECTED = {
     dimensions.product_dimension_load: dimensions_sql.PRODUCT_DIMENSION,
     dimensions.date_dimension_load: dimensions_sql.DATE_DIMENSION,
     dimensions.date_dimension_extend: dimensions_sql.ADDED_DAYS,
+    dimensions.customer_inferred_members: dimensions_sql.INFERRED_CUSTOMERS,
     dimensions.address_canonical_ids: dimensions_sql.CANONICAL_ADDRESS_KEYS,
     documents.collections_replace: documents_sql.COLLECTION_SIZES,
     documents.documents_find: documents_sql.RECENT_CUSTOMERS_OF_TWO_STATES,
@@ -99,11 +104,13 @@ EXPECTED = {
     audits.order_lines_validate: audits_sql.BROKEN_RULES,
     audits.dimension_preview: audits_sql.FIRST_ROWS,
     audits.catalog_inventory: audits_sql.CATALOG_COLUMNS,
-    silver.silver_rejects: silver_sql.FAILED_ROLES,
-    silver.silver_reconciliation: silver_sql.RECONCILIATION,
-    silver.silver_late_customer_replay: silver_sql.REPLAYED_LINES,
+    silver_repair.silver_rejects: silver_repair_sql.FAILED_ROLES,
+    silver_repair.silver_reconciliation: silver_repair_sql.RECONCILIATION,
+    silver_repair.silver_late_customer_replay: silver_repair_sql.REPLAYED_LINES,
     facts.order_facts_lossless: facts_sql.LINE_FACTS,
     facts.order_header_facts: facts_sql.ORDER_FACTS,
+    order_history.order_milestone_facts: order_history_sql.ORDER_MILESTONES,
+    order_history.order_revision_changes: order_history_sql.REVISION_CHANGES,
     gold.gold_product_count: gold_sql.PRODUCT_COUNT,
     gold.gold_incremental_refresh: gold_sql.MONTHLY_PRODUCT_COUNT,
     sales_reports.gold_sales_rollup: sales_reports_sql.SALES_ROLLUP,
@@ -117,22 +124,45 @@ EXPECTED = {
     customer_reports.gold_customer_cohorts: customer_reports_sql.CUSTOMER_COHORTS,
     customer_reports.linked_customer_groups: customer_reports_sql.CUSTOMER_GROUPS,
     bronze.orders_bronze_stream: bronze_sql.BRONZE_RECORDS,
-    orders_silver_stream: SILVER_ROWS,
+    silver.orders_silver_stream: silver_sql.SILVER_ROWS,
     merges.stream_dedup_records: merges_sql.DISTINCT_RECORDS,
 }
 
 # Columns that are never null, but whose values SQL cannot state.
 UNSTATED = {
     bronze.orders_bronze_stream: "receipt_time",
-    orders_silver_stream: "receipt_time",
+    silver.orders_silver_stream: "receipt_time",
     merges.stream_dedup_records: "source_file",
 }
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_on_rough_data(spark, rough_dir, tiny_tasks, query):
-    result = query(spark, rough_dir)
+def assert_expected_result(spark, query, data_dir):
+    result = query(spark, data_dir)
     if column := UNSTATED.get(query):
         assert result.where(f"{column} IS NULL").isEmpty()
         result = result.drop(column)
-    assert_matches_sql(result, EXPECTED[query], rough_dir)
+    assert_matches_sql(result, EXPECTED[query], data_dir)
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_result_on_rough_data(spark, rough_dir, tiny_tasks, query):
+    assert_expected_result(spark, query, rough_dir)
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_result_without_any_rows(spark, empty_dir, query):
+    assert_expected_result(spark, query, empty_dir)
+
+
+@pytest.mark.parametrize(
+    "query, column",
+    [
+        (gold.gold_product_count, "product_count"),
+        (order_warehouse.order_warehouse_run, "product_count"),
+        (patients.patient_facts_summary, "total_cancerous_area"),
+        (patients.patient_facts_self_join, "total_cancerous_area"),
+    ],
+)
+def test_closing_reports_come_largest_first(spark, query, column):
+    values = [row[column] for row in query(spark, scale_dir("sf0.01")).collect()]
+    assert values == sorted(values, key=lambda value: (value is not None, value), reverse=True) != []

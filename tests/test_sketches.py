@@ -21,7 +21,8 @@ def test_distinct_customers_are_within_five_percent(spark, data_dir):
               FROM order_lines LEFT JOIN products USING (product_id)
               WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
         GROUP BY ALL ORDER BY ALL""")
-    for found, wanted in zip(tuples(sketches.approx_distinct_customers(spark, data_dir)), exact.fetchall(), strict=True):
+    estimates = tuples(sketches.approx_distinct_customers(spark, data_dir))
+    for found, wanted in zip(estimates, exact.fetchall(), strict=True):
         assert found[:3] == wanted[:3]
         assert abs(found[3] - wanted[3]) <= max(2, 0.05 * wanted[3])
 
