@@ -7,18 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.values import or_zero
 from starloom.storage.table import Table
 
 BUCKET = "bucket"
-MAX_BUCKETS = 4096
-# About four million neighbouring ids share a bucket.
-ID_BITS_PER_BUCKET = 22
-# A bucket of ids is written by at least this many tasks, unless it is tiny.
-_WRITERS_PER_BUCKET = 8
+
+# Stored tables depend on these three; a table must be rebuilt if they change.
+FIRST_BUCKET_IDS = 4_000_000
+BUCKET_GROWTH = 1 / 32
+PERIOD_BUCKETS = 4096
+
+# Ids that differ only in these low bits are written by the same task.
+_BLOCK_BITS = 15
 
 
 class Buckets(ABC):
-    """A rule that gives each row one of ``MAX_BUCKETS`` numbers, from columns of its key."""
+    """A rule that gives each row one of at most a few thousand numbers, from columns of its key."""
 
     @abstractmethod
     def number(self) -> Column:
@@ -36,18 +40,21 @@ class Buckets(ABC):
 
 @dataclass(frozen=True)
 class IdBuckets(Buckets):
-    """By ranges of an integer id. Ids rise over time, so a load of recent rows touches few buckets."""
+    """By ranges of an integer id. Ids rise over time, so a load of recent rows touches few buckets.
+
+    Each range is 3% wider than the one before. The newest thus holds about 3% of a table of any
+    size, and all 64-bit ids need only 1,600 buckets.
+    """
 
     column: str
 
     def number(self) -> Column:
-        id_range = F.shiftright(F.coalesce(self.column, F.lit(0)), ID_BITS_PER_BUCKET)
-        return F.pmod(id_range, F.lit(MAX_BUCKETS)).cast("int")
+        scaled = or_zero(self.column) * (BUCKET_GROWTH / FIRST_BUCKET_IDS)
+        return F.floor(F.signum(scaled) * F.log1p(F.abs(scaled)) / BUCKET_GROWTH).cast("int")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        writer = F.pmod(F.xxhash64(self.column), F.lit(_WRITERS_PER_BUCKET))
-        placed = rows.withColumns({BUCKET: self.number(), "_writer": writer})
-        return placed.hint("rebalance", BUCKET, "_writer").drop("_writer")
+        placed = rows.withColumns({BUCKET: self.number(), "_block": F.shiftright(self.column, _BLOCK_BITS)})
+        return placed.hint("rebalance", "_block").drop("_block")
 
 
 @dataclass(frozen=True)
@@ -57,4 +64,4 @@ class PeriodBuckets(Buckets):
     columns: Sequence[str]
 
     def number(self) -> Column:
-        return F.pmod(F.hash(*self.columns), F.lit(MAX_BUCKETS))
+        return F.pmod(F.hash(*self.columns), F.lit(PERIOD_BUCKETS))

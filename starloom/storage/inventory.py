@@ -1,5 +1,6 @@
 """What the catalog reports about a warehouse."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _INVENTORY = (
     "table_name string, column_name string, position int, data_type string, "
     "row_count bigint, comment string, location string"
@@ -23,6 +26,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.table(TableSpec(name))
     rows, details = table.read(), table.details()
+    comment, location = details.get("Comment"), details.get("Location")
+    logger.info("%s (%s) is at %s", table.name, comment, location)
     types = F.lit([data_type.lower() for _, data_type in rows.dtypes])
     counted = rows.agg(F.count("*").alias("row_count"))
     return counted.select("row_count", F.posexplode(F.lit(rows.columns)).alias("index", "column_name")).select(
@@ -31,6 +36,6 @@ def _describe(warehouse: Warehouse, name: str) -> DataFrame:
         (F.col("index") + 1).alias("position"),
         F.get(types, "index").alias("data_type"),
         "row_count",
-        F.lit(details.get("Comment")).cast("string").alias("comment"),
-        F.lit(details.get("Location")).cast("string").alias("location"),
+        F.lit(comment).cast("string").alias("comment"),
+        F.lit(location).cast("string").alias("location"),
     )

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from starloom.storage import folders
-from starloom.storage.buckets import BUCKET, ID_BITS_PER_BUCKET, IdBuckets
+from starloom.storage.buckets import BUCKET, FIRST_BUCKET_IDS, IdBuckets
 from starloom.storage.compaction import compact
 from starloom.storage.inventory import inventory
 from starloom.storage.loads import LOAD_ID, Load, append_once, merge_once
@@ -21,7 +21,7 @@ from tests.comparison import frame, tuples
 PLAIN = TableSpec("plain", "It's a test table")
 BY_PART = TableSpec("by_part", partition="part")
 BUCKETED = TableSpec("bucketed", partition=BUCKET)
-FAR_ID = 1 << ID_BITS_PER_BUCKET
+FAR_ID = 2 * FIRST_BUCKET_IDS
 
 
 class Stopped(Exception):
@@ -155,6 +155,14 @@ def summed(counts):
     return counts.groupBy("id").agg(F.sum("count").alias("count"))
 
 
+def test_recent_ids_share_few_buckets_at_any_size(spark):
+    ids = [-(2**63), -1, None, 0, 97 * 10**7, 10**9, 97 * 10**10, 10**12, 2**63 - 1]
+    numbered = frame(spark, [(key,) for key in ids], "id bigint").select(IdBuckets("id").number())
+    buckets = [row[0] for row in numbered.collect()]
+    assert buckets == sorted(buckets) and buckets[-1] - buckets[0] <= 1601
+    assert buckets[5] - buckets[4] <= 1 and buckets[7] - buckets[6] <= 1 and buckets[6] - buckets[5] > 200
+
+
 def test_a_merge_rewrites_only_the_buckets_it_touches(warehouse):
     table = warehouse.table(BUCKETED)
     add_counts(table, 0, 1, FAR_ID, -1, None)
