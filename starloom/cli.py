@@ -22,6 +22,7 @@ from starloom.sources.files import list_files
 from starloom.sources.relational import Database, ExtractDatabase, JdbcDatabase
 from starloom.storage.compaction import TARGET_FILE_BYTES, compact
 from starloom.storage.inventory import inventory
+from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.order_warehouse import OrderSources, backfill_order_warehouse, run_order_warehouse
 
@@ -48,13 +49,21 @@ def ready_made_queries() -> dict[str, Query]:
 
 def _orders(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring the order warehouse up to date, and report its gold product count."""
-    sources = OrderSources.from_folders(options.landing, options.exports, _source(spark, options))
-    return run_order_warehouse(sources, options.database, options.location, options.fresh, options.keep_losses)
+    tables = {"product_source": options.products, "calendar_source": options.calendar}
+    return run_order_warehouse(
+        OrderSources.from_folders(options.landing, options.exports, _source(spark, options), **tables),
+        options.database,
+        options.location,
+        fresh=options.fresh,
+        keep_losses=options.keep_losses,
+        on_key_findings=options.audit_keys,
+    )
 
 
 def _patients(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the patient warehouse, and report each patient's totals."""
-    warehouse = build_patient_warehouse(_source(spark, options), options.database, options.location)
+    source = _source(spark, options)
+    warehouse = build_patient_warehouse(source, options.database, options.location, options.scores, options.measures)
     return facts_summary(warehouse.read(DIM_SCORES), warehouse.read(DIM_MEASURES))
 
 
@@ -79,6 +88,14 @@ def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
     return inventory(Warehouse.open(spark, options.database))
 
 
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy a warehouse table to the relational warehouse, and read it back from there."""
+    target = _configured(spark, "warehouse")
+    rows = Warehouse.open(spark, options.database).read(TableSpec(options.table))
+    target.publish(rows, options.table, options.mode)
+    return target.read(options.table)
+
+
 def _manifest(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the files under a folder, with their sizes and times."""
     return file_manifest(list_files(spark, options.folder))
@@ -90,11 +107,13 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _source(spark: SparkSession, options: Namespace) -> Database:
-    if options.extracts:
-        return ExtractDatabase(spark, options.extracts)
-    if database := JdbcDatabase.from_settings(spark, "source"):
+    return ExtractDatabase(spark, options.extracts) if options.extracts else _configured(spark, "source")
+
+
+def _configured(spark: SparkSession, name: str) -> JdbcDatabase:
+    if database := JdbcDatabase.from_settings(spark, name):
         return database
-    raise SystemExit("no relational source: set spark.starloom.jdbc.source.url, or pass --extracts")
+    raise SystemExit(f"no relational {name}: set spark.starloom.jdbc.{name}.url")
 
 
 def _month(text: str) -> date:
@@ -125,12 +144,24 @@ def _parser() -> ArgumentParser:
     orders = command(_orders, loaded)
     orders.add_argument("--landing", required=True, help="the folder in which JSON order files land")
     orders.add_argument("--exports", required=True, help="the folder that holds customers/ and addresses/")
+    orders.add_argument("--products", default="products", help="the source's table or query for products")
+    orders.add_argument("--calendar", default="calendar_days", help="the source's table or query for dates")
+    orders.add_argument("--audit-keys", choices=["warn", "stop"], help="what missing or repeated dimension keys do")
     orders.add_argument("--fresh", action="store_true", help="drop the database and start again")
     orders.add_argument("--keep-losses", action="store_true", help="also store unfit values and rejected lines")
-    command(_patients, loaded)
+
+    patients = command(_patients, loaded)
+    patients.add_argument("--scores", default="cell_scores", help="the source's table or query for graded samples")
+    patients.add_argument("--measures", default="cell_measures", help="the same for measured samples")
+
     backfill = command(_backfill, stored)
     backfill.add_argument("--first", required=True, type=_month, help="the first month, as 2024-01")
     backfill.add_argument("--last", required=True, type=_month, help="the last month, as 2024-12")
+
+    publish = command(_publish, stored)
+    publish.add_argument("--table", required=True, help="the table's name on both sides")
+    publish.add_argument("--mode", choices=["insert", "update"], default="insert", help="replace, or append")
+
     command(_replay, stored)
     command(_compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
     command(_inventory, stored)

@@ -1,6 +1,5 @@
 """Primary keys for tables that don't enforce them: auditing, enforcing and auto-numbering."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,19 +11,25 @@ from starloom.session import run_together
 from starloom.storage.folders import materialize
 
 
-def key_problems(rows: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
-    """One row per ``key_value`` that is missing or repeated, with its ``row_count`` and ``problem``.
+def unfit_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key_value`` that is missing or repeated. Only the key column is read."""
+    counts = rows.groupBy(F.col(quote(key)).alias("key_value")).count()
+    return counts.where(F.isnull("key_value") | (F.col("count") > 1)).drop("count")
 
-    ``distinct_rows`` counts the different ``content`` under it, which tells harmless 'copies' from
-    a 'conflict'. Rows are first grouped by key and content together, which spreads a hot key.
+
+def key_problems(rows: DataFrame, key: str, unfit: DataFrame) -> DataFrame:
+    """For each of the ``unfit_keys`` of ``rows``: its ``row_count``, ``distinct_rows`` and ``problem``.
+
+    The number of distinct rows tells harmless 'copies' from a 'conflict'. Only the rows of these
+    keys are compared, grouped by all of their columns, which spreads a hot key.
     """
-    variants = rows.groupBy(F.col(quote(key)).alias("key_value"), *quoted(content)).agg(F.count("*").alias("_copies"))
-    is_missing = F.isnull("key_value")
-    problem = F.when(is_missing, "missing").when(F.col("distinct_rows") == 1, "copies").otherwise("conflict")
+    affected = rows.join(unfit, F.equal_null(quote(key), "key_value"), "left_semi")
+    problem = F.when(F.isnull("key_value"), "missing").when(F.col("distinct_rows") == 1, "copies").otherwise("conflict")
     return (
-        variants.groupBy("key_value")
+        affected.groupBy(*quoted(rows.columns))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(F.col(quote(key)).alias("key_value"))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(is_missing | (F.col("row_count") > 1))
         .withColumn("problem", problem)
     )
 

@@ -3,15 +3,15 @@
 import logging
 from collections.abc import Mapping
 from functools import partial, reduce
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote, quoted
 from starloom.functions.values import AMOUNT_TOLERANCE, all_of, any_of, holds, is_finite
-from starloom.operators.keys import key_problems
-from starloom.plans.dimensions import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, with_address_key
+from starloom.operators.keys import key_problems, unfit_keys
+from starloom.plans.dimensions import DIM_ADDRESS, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, Dimensions, with_address_key
 from starloom.schemas import RECORD_KEY
 from starloom.session import run_together
 from starloom.sources.extracts import Extracts
@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 VALID_LINES = TableSpec("valid_order_lines", "Order records that break no rule")
 
+OnFindings = Literal["warn", "stop"]
+
 # Per source: its unique column, and the column that a preview shows.
 _PREVIEWED = {
     "products": ("product_id", "product_number"),
@@ -45,20 +47,33 @@ class KeyAuditError(ValueError):
     """A dimension has missing or repeated keys, and the load was told to stop for that."""
 
 
-def audit_keys(sources: Mapping[str, KeyedSource], on_findings: Literal["warn", "stop"] = "warn") -> DataFrame:
+def audit_keys(sources: Mapping[str, KeyedSource], on_findings: OnFindings = "warn") -> DataFrame:
     """The missing and repeated keys of ``sources``, by ``table_name``. Any finding warns or stops."""
-    if on_findings not in ("warn", "stop"):
+    if on_findings not in get_args(OnFindings):
         raise ValueError(f"on_findings must be 'warn' or 'stop', not {on_findings!r}")
-    audits = (
-        key_problems(rows, key, rows.drop(key).columns).select(F.lit(name).alias("table_name"), "*")
-        for name, (rows, key) in sources.items()
-    )
-    findings = materialize(reduce(DataFrame.union, audits), "key_audit")
-    if per_table := dict(findings.groupBy("table_name").count().collect()):
-        if on_findings == "stop":
-            raise KeyAuditError(f"missing or repeated keys per table: {per_table}")
-        logger.warning("missing or repeated keys per table: %s", per_table)
-    return findings
+
+    def audit(name: str, rows: DataFrame, key: str) -> DataFrame:
+        suspects = materialize(unfit_keys(rows, key), "unfit_keys")
+        if count := suspects.count():
+            finding = f"{name} has {count} missing or repeated values of {key}"
+            if on_findings == "stop":
+                raise KeyAuditError(finding)
+            logger.warning(finding)
+        return key_problems(rows, key, suspects).select(F.lit(name).alias("table_name"), "*")
+
+    spark = next(iter(sources.values())).rows.sparkSession
+    audits = run_together(spark, *(partial(audit, name, *source) for name, source in sources.items()))
+    return reduce(DataFrame.union, audits)
+
+
+def audit_dimensions(dimensions: Dimensions, on_findings: OnFindings) -> DataFrame:
+    """``audit_keys`` for the keys that silver joins on."""
+    sources = {
+        DIM_CUSTOMER.name: KeyedSource(dimensions.customers, "customer_id"),
+        DIM_ADDRESS.name: KeyedSource(dimensions.addresses.drop("address_id"), "address_key"),
+        DIM_PRODUCT.name: KeyedSource(dimensions.products, "product_id"),
+    }
+    return audit_keys(sources, on_findings)
 
 
 def order_rules() -> dict[str, Column]:

@@ -5,6 +5,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.audits import OnFindings, audit_dimensions
 from starloom.plans.dimensions import Dimensions, load_dimensions
 from starloom.plans.gold import count_silver, highest_first
 from starloom.plans.silver import REJECTS, silver_totals
@@ -35,9 +36,10 @@ class OrderSources(NamedTuple):
     calendar_source: str = "calendar_days"
 
     @classmethod
-    def from_folders(cls, landing_folder: str, export_folder: str, database: Database) -> Self:
+    def from_folders(cls, landing_folder: str, export_folder: str, database: Database, **table_names: str) -> Self:
         """Raw files in two folders."""
-        return cls(stream_files(database.spark, landing_folder), read_files(database.spark, export_folder), database)
+        spark = database.spark
+        return cls(stream_files(spark, landing_folder), read_files(spark, export_folder), database, **table_names)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -47,26 +49,40 @@ class OrderSources(NamedTuple):
 
 
 def run_order_warehouse(
-    sources: OrderSources, name: str, location: str, fresh: bool = False, keep_losses: bool = False
+    sources: OrderSources,
+    name: str,
+    location: str,
+    *,
+    fresh: bool = False,
+    keep_losses: bool = False,
+    on_key_findings: OnFindings | None = None,
 ) -> DataFrame:
     """Bring the warehouse ``name`` up to date, and return the gold product count of its silver table.
 
     A ``fresh`` run, like the first, starts from an empty database. Any other reloads the customers
-    and addresses and takes in only the order files that are new. With ``keep_losses``, the values
-    that bronze can't type and the lines that silver can't match are stored too.
+    and addresses and takes in only the order files that are new.
+
+    From the first run with ``keep_losses`` on, the values that bronze can't type and the lines that
+    silver can't match are stored too. With ``on_key_findings``, the dimensions' keys are audited
+    before any line is joined to them.
     """
     spark = sources.database.spark
     if fresh or not Warehouse.exists(spark, name):
         warehouse = Warehouse.create(spark, name, location, "Order warehouse", _PROPERTIES)
     else:
         warehouse = Warehouse.open(spark, name)
+        keep_losses = keep_losses or _keeps_losses(warehouse)
 
+    # Bronze needs no dimension, so the two load side by side.
     intake = start_bronze(warehouse, sources.landing, rescue=keep_losses)
     with running(intake):
         load_dimensions(warehouse, sources.exports, sources.database, sources.product_source, sources.calendar_source)
         finish(intake)
 
-    catch_up_silver(warehouse, stream_bronze(warehouse), Dimensions.from_warehouse(warehouse), keep_losses)
+    dimensions = Dimensions.from_warehouse(warehouse)
+    if on_key_findings:
+        audit_dimensions(dimensions, on_key_findings)
+    catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=keep_losses)
     return highest_first(count_silver(read_silver(warehouse)))
 
 
@@ -76,11 +92,15 @@ def backfill_order_warehouse(warehouse: Warehouse, first: date, last: date) -> D
     The silver stream catches up first; otherwise it would later add lines that the backfill has stored.
     """
     dimensions = Dimensions.from_warehouse(warehouse)
-    catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=warehouse.table(REJECTS).exists())
+    catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=_keeps_losses(warehouse))
     backfill_silver(warehouse, warehouse.read(BRONZE), dimensions, first, last)
     return silver_totals(read_silver(warehouse), "order_year", "order_month")
 
 
+def _keeps_losses(warehouse: Warehouse) -> bool:
+    return warehouse.table(REJECTS).exists()
+
+
 def order_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order warehouse from raw exports and landing files: dimensions, bronze, silver and gold.
 

@@ -23,11 +23,11 @@ def scale_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone with daylight saving, which no result may depend on."""
+    """A local session that retries failed tasks, in a time zone that no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         session_builder("starloom-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{_QUICK_START} -Dderby.stream.error.file={folder / 'derby.log'}")
         .config("spark.sql.shuffle.partitions", "8")

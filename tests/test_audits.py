@@ -17,7 +17,7 @@ def test_key_findings_warn_or_stop(spark, caplog):
     repeated = {"repeated": audits.KeyedSource(frame(spark, [(1,), (1,)], "id bigint"), "id")}
     assert audits.audit_keys(clean, "stop").isEmpty()
     assert tuples(audits.audit_keys(clean | repeated, "warn")) == [("repeated", 1, 2, 1, "copies")]
-    assert "'repeated': 1" in caplog.text
+    assert "repeated has 1 missing or repeated values of id" in caplog.text
     with pytest.raises(audits.KeyAuditError):
         audits.audit_keys(clean | repeated, "stop")
 

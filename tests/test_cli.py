@@ -6,7 +6,8 @@ import pytest
 
 from starloom import cli
 from starloom.plans import gold_sql, patients_sql
-from tests.comparison import assert_matches_sql
+from starloom.storage.table import TableSpec
+from tests.comparison import assert_matches_sql, tuples
 
 README = Path(__file__).parents[1] / "README.md"
 
@@ -24,6 +25,13 @@ def test_rebuilding_the_patient_warehouse_leaves_the_same_tables(spark, rough_di
     assert_matches_sql(spark.read.parquet(str(tmp_path / "second")), patients_sql.FACTS_SUMMARY, rough_dir)
 
 
+def test_a_table_is_published_to_the_configured_database(spark, warehouse, settings, tmp_path):
+    settings({"spark.starloom.jdbc.warehouse.url": f"jdbc:derby:{tmp_path}/target;create=true"})
+    warehouse.replace(TableSpec("numbers"), spark.range(3))
+    cli.main(["--output", str(tmp_path / "read"), "publish", "--database", warehouse.name, "--table", "numbers"])
+    assert tuples(spark.read.parquet(str(tmp_path / "read"))) == [(0,), (1,), (2,)]
+
+
 def test_a_load_needs_a_relational_source(spark, tmp_path):
     with pytest.raises(SystemExit, match="no relational source"):
         cli.main(["patients", "--database", "clinic", "--location", str(tmp_path)])

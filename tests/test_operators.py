@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import components
 from starloom.operators.columns import drop_columns, flatten_columns, rename_columns, select_columns
-from starloom.operators.keys import enforce_key, key_problems
+from starloom.operators.keys import enforce_key, key_problems, unfit_keys
 from starloom.operators.latest import earliest, latest
 from starloom.operators.merge import merge_right
 from starloom.operators.moments import pairwise_moments
@@ -57,7 +57,7 @@ def test_one_whole_row_per_key_with_nulls_lowest(spark):
 
 def test_key_problems_tell_copies_from_conflicts(spark):
     rows = frame(spark, [(1, "a"), (2, None), (2, None), (3, "a"), (3, "A"), (None, "a")], "id int, name string")
-    assert tuples(key_problems(rows, "id", ["name"])) == [
+    assert tuples(key_problems(rows, "id", unfit_keys(rows, "id"))) == [
         (None, 1, 1, "missing"),
         (2, 2, 1, "copies"),
         (3, 2, 2, "conflict"),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from starloom import cli
+from starloom.plans.audits import KeyAuditError
 from starloom.plans.silver import REJECTS, SILVER
 from starloom.storage.folders import unique_name
 from starloom.storage.table import Table
@@ -99,6 +100,15 @@ def test_losses_are_kept_and_replayed_once(site, monkeypatch):
     assert tuples(waiting) == [("customer", "no_match", "3")]
 
 
+def test_repeated_keys_can_stop_a_load_before_they_multiply_lines(site):
+    site.land("monday", (1, 1))
+    site.write("exports/customers/again.json", '[{"CustomerID": 1}]')
+    with pytest.raises(KeyAuditError, match="dim_customer"):
+        site.load("--audit-keys", "stop")
+    site.write("exports/customers/again.json", "[]")
+    assert site.load("--audit-keys", "stop") == [("Ann", "January", 1)]
+
+
 def test_a_backfill_renews_only_its_months(site):
     site.land("monday", (1, 1), (1, 2), (2, 2))
     site.load("--keep-losses")

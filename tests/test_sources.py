@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import csv_loads, dimensions, documents
+from starloom.plans import csv_loads, dimensions, documents, patients
 from starloom.plans.file_inspection import FILE_LOG, file_manifest, triage_files
 from starloom.plans.laboratory import large_samples
+from starloom.plans.samples import Cleaning
 from starloom.plans.shared_sql import DOCUMENTS
 from starloom.sources.documents import ASCENDING, DESCENDING, find
 from starloom.sources.files import list_files, read_files
@@ -58,6 +59,25 @@ def test_dimensions_come_from_the_configured_database(spark, settings, database_
     assert tuples(dimensions.date_dimension_load(spark, empty_dir)) == tuples(extracts.read("calendar_days"))
 
 
+def test_a_warehouse_is_built_from_tables_whose_column_names_are_values(spark, database_url, tmp_path):
+    database = JdbcDatabase(spark, database_url)
+    scores = [(0, 7, "3", 1), (1, 7, "?", 2), (2, 8, "1", 1)]
+    database.publish(frame(spark, scores, "index int, `501` bigint, `2.1` string, `2` int"), "graded")
+    database.publish(frame(spark, [(7, 0.5, 1.0), (9, 1.5, 1.0)], "`77` bigint, `8.25` double, `8` double"), "measured")
+    warehouse = patients.build_patient_warehouse(
+        database,
+        "named_by_values",
+        str(tmp_path),
+        score_source="graded",
+        measure_source="SELECT * FROM measured;",
+        score_cleaning=Cleaning(["index"], {"501": "patient_id", "2.1": "cell_size", "2": "Normal Nucleoli"}),
+        measure_cleaning=Cleaning(["8"], {"77": "patient_id", "8.25": "Area"}),
+    )
+    facts = warehouse.read(patients.PATIENT_FACTS)
+    assert facts.columns == ["patient_id", "cell_size", "normal_nucleoli", "area"]
+    assert tuples(facts) == [(7, None, 2, 0.5), (7, 3, 1, 0.5), (9, None, None, 1.5)]
+
+
 def test_parameters_cannot_change_a_query(spark, rough_dir):
     database = ExtractDatabase(spark, rough_dir)
     # This attempt at SQL injection is made up for the test.
