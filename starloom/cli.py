@@ -18,16 +18,22 @@ from starloom.plans.samples import DIM_MEASURES, DIM_SCORES
 from starloom.plans.silver import SILVER, silver_totals
 from starloom.plans.silver_repair import replay_rejects
 from starloom.session import session_builder
-from starloom.sources.files import list_files
+from starloom.sources.files import list_files, stream_files
 from starloom.sources.relational import Database, ExtractDatabase, JdbcDatabase
 from starloom.storage.compaction import TARGET_FILE_BYTES, compact
 from starloom.storage.inventory import inventory
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.order_warehouse import OrderSources, backfill_order_warehouse, run_order_warehouse
+from starloom.streaming.order_warehouse import (
+    OrderSources,
+    backfill_order_warehouse,
+    run_order_warehouse,
+    start_order_streams,
+)
+from starloom.streaming.runner import finish
 
 Query = Callable[[SparkSession, str], DataFrame]
-Command = Callable[[SparkSession, Namespace], DataFrame]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -60,6 +66,12 @@ def _orders(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Keep a loaded order warehouse's bronze and silver streams running until interrupted."""
+    warehouse = Warehouse.open(spark, options.database)
+    finish(*start_order_streams(warehouse, stream_files(spark, options.landing), options.every))
+
+
 def _patients(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the patient warehouse, and report each patient's totals."""
     source = _source(spark, options)
@@ -88,6 +100,12 @@ def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
     return inventory(Warehouse.open(spark, options.database))
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run one Spark SQL statement in a warehouse."""
+    Warehouse.open(spark, options.database).use()
+    return spark.sql(options.statement)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy a warehouse table to the relational warehouse, and read it back from there."""
     target = _configured(spark, "warehouse")
@@ -150,6 +168,10 @@ def _parser() -> ArgumentParser:
     orders.add_argument("--fresh", action="store_true", help="drop the database and start again")
     orders.add_argument("--keep-losses", action="store_true", help="also store unfit values and rejected lines")
 
+    follow = command(_follow, stored)
+    follow.add_argument("--landing", required=True, help="the folder in which JSON order files land")
+    follow.add_argument("--every", default="1 minute", help="how often to look for new files")
+
     patients = command(_patients, loaded)
     patients.add_argument("--scores", default="cell_scores", help="the source's table or query for graded samples")
     patients.add_argument("--measures", default="cell_measures", help="the same for measured samples")
@@ -165,6 +187,7 @@ def _parser() -> ArgumentParser:
     command(_replay, stored)
     command(_compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
     command(_inventory, stored)
+    command(_sql, stored).add_argument("statement")
     command(_manifest).add_argument("folder")
     queries = command(_query).add_subparsers(required=True, metavar="QUERY")
     for name, query in sorted(ready_made_queries().items()):
@@ -183,6 +206,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         builder = session_builder()
         spark = (builder.enableHiveSupport() if "database" in options else builder).getOrCreate()
     result = options.run(spark, options)
+    if result is None:
+        return
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.values import MONEY, money_sum
+from starloom.functions.values import MONEY, money_sum, or_zero
 from starloom.operators.pairs import frequent_pairs
 from starloom.plans.dimensions import with_address_key
 from starloom.plans.facts import current_lines
@@ -19,19 +19,37 @@ def shipped_lines(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def sales_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Shipped sales per category, year and month (level 3), with subtotals down to the total (level 0)."""
+    """Shipped sales per category, year and month (level 3), with subtotals down to the total (level 0).
+
+    An order can span categories, so its count doesn't add up the levels. Orders are instead kept as
+    bits, 64 neighbouring ids to a word. Words merge exactly, so the lines are summed once and not
+    once per level.
+    """
     levels = ("category", "order_year", "order_month")
-    return (
-        with_category(shipped_lines(lines, "sales_order_id", "order_qty"), products)
-        .withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
-        .rollup(*levels)
+    word = F.shiftright("sales_order_id", 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("sales_order_id", F.lit(64)).cast("int"))
+    totals = (
+        F.sum("line_count").alias("line_count"),
+        or_zero(F.sum("units")).alias("units"),
+        money_sum("revenue").alias("revenue"),
+    )
+    sales = with_category(shipped_lines(lines, "sales_order_id", "order_qty"), products)
+    monthly = (
+        sales.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+        .groupBy(*levels, word.alias("word"))
         .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("detail_level"),
             F.count("*").alias("line_count"),
-            F.count_distinct("sales_order_id").alias("order_count"),
-            F.coalesce(F.sum("order_qty"), F.lit(0)).alias("units"),
-            money_sum("line_total").alias("revenue"),
+            F.sum("order_qty").alias("units"),
+            F.sum("line_total").alias("revenue"),
+            F.bit_or(bit).alias("orders"),
         )
+    )
+    detail_level = len(levels) - F.bit_count(F.grouping_id())
+    return (
+        monthly.groupingSets([[*levels[:depth], "word"] for depth in range(len(levels) + 1)], *levels, "word")
+        .agg(detail_level.alias("detail_level"), *totals, F.bit_or("orders").alias("orders"))
+        .groupBy("detail_level", *levels)
+        .agg(*totals, or_zero(F.sum(F.bit_count("orders"))).alias("order_count"))
         .select("detail_level", *levels, "line_count", "order_count", "units", "revenue")
     )
 

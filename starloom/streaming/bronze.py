@@ -52,11 +52,13 @@ def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ())
     if rescue:
         readings.append(_records_as_text(F.col("body")).alias("texts"))
 
-    records = parsed.select(
+    # Whatever is needed after the explode is copied to each record, so the file is boiled down first.
+    per_file = parsed.select(
         F.col("file_path").alias("source_file"),
         F.when(F.isnull("records"), F.col("layout")).alias("problem"),
-        F.posexplode_outer(F.arrays_zip(*readings)).alias("position", "item"),
+        F.arrays_zip(*readings).alias("items"),
     )
+    records = per_file.select("source_file", "problem", F.posexplode_outer("items").alias("position", "item"))
     typed = records.where(F.isnotnull("position") | F.isnotnull("problem")).select(
         *json_text.typed_columns(F.col("item.record"), fields),
         F.current_timestamp().alias("receipt_time"),

@@ -1,9 +1,11 @@
 """The order warehouse from end to end: exports and landing files in, gold product count out."""
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.audits import OnFindings, audit_dimensions
 from starloom.plans.dimensions import Dimensions, load_dimensions
@@ -17,7 +19,7 @@ from starloom.storage.folders import shared_folder, unique_name
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.bronze import BRONZE, start_bronze, stream_bronze
 from starloom.streaming.runner import finish, running
-from starloom.streaming.silver import catch_up_silver, read_silver
+from starloom.streaming.silver import catch_up_silver, read_silver, start_silver
 
 _PROPERTIES = {"contains_pii": "true", "purpose": "Sales order reporting"}
 
@@ -86,6 +88,19 @@ def run_order_warehouse(
     return highest_first(count_silver(read_silver(warehouse)))
 
 
+def start_order_streams(warehouse: Warehouse, landing: DataFrame, every: str) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep a loaded warehouse's bronze and silver running without end, from the same checkpoints.
+
+    Each silver batch joins the stored dimensions as they then stand.
+    """
+    keep_losses = _keeps_losses(warehouse)
+    dimensions = partial(Dimensions.from_warehouse, warehouse)
+    return (
+        start_bronze(warehouse, landing, rescue=keep_losses, every=every),
+        start_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=keep_losses, every=every),
+    )
+
+
 def backfill_order_warehouse(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Rebuild a range of silver's months from bronze and today's dimensions. Returns its monthly totals.
 

@@ -64,11 +64,15 @@ def settings(spark: SparkSession) -> Iterator:
             spark.conf.set(key, value)
 
 
+def shrink_tasks(patch: pytest.MonkeyPatch) -> None:
+    """Make a few dozen rows count as a hot key, so that small data takes the paths meant for large."""
+    patch.setattr(skew, "HOT_KEY_ROWS", 16)
+    patch.setattr(pairs, "BLOCK_ITEMS", 4)
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few dozen rows count as a hot key, so that small data takes the paths meant for large."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 16)
-    monkeypatch.setattr(pairs, "BLOCK_ITEMS", 4)
+    shrink_tasks(monkeypatch)
 
 
 @pytest.fixture(scope="session")

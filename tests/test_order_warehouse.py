@@ -9,10 +9,13 @@ import pytest
 from starloom import cli
 from starloom.plans.audits import KeyAuditError
 from starloom.plans.silver import REJECTS, SILVER
+from starloom.sources.files import stream_files
 from starloom.storage.folders import unique_name
 from starloom.storage.table import Table
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.bronze import BRONZE, RESCUED_VALUES, UNUSABLE_FILES
+from starloom.streaming.order_warehouse import start_order_streams
+from starloom.streaming.runner import running
 from tests.comparison import connect, tuples
 from tests.conftest import scale_dir
 
@@ -28,10 +31,12 @@ class Site:
         (folder / "landing").mkdir()
 
     def write(self, name: str, text: str) -> Path:
+        """Deliver a file as senders must: whole, so that no running stream sees a part of it."""
         path = self.folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text(text)
-        return path
+        unfinished = self.folder / "unfinished"
+        unfinished.write_text(text)
+        return unfinished.replace(path)
 
     def export_customers(self, names: dict[int, str]) -> None:
         customers = [{"CustomerID": key, "FirstName": name, "LastName": "Lee"} for key, name in names.items()]
@@ -81,6 +86,19 @@ def test_each_run_takes_in_only_new_files(site):
     assert site.load("--fresh") == [("Ann", "February", 1), ("Ann", "January", 3)]
 
 
+def test_endless_streams_and_single_runs_share_their_progress(site):
+    site.land("monday", (1, 1))
+    site.load()
+    landing = stream_files(site.spark, str(site.folder / "landing"))
+    streams = start_order_streams(Warehouse.open(site.spark, site.database), landing, "100 milliseconds")
+    with running(*streams):
+        site.land("tuesday", (1, 1))
+        for stream in streams:
+            stream.processAllAvailable()
+    assert site.run("sql", "SELECT count(*) AS rows FROM fact_orders_silver") == [(2,)]
+    assert site.load() == [("Ann", "January", 2)]
+
+
 def test_losses_are_kept_and_replayed_once(site, monkeypatch):
     site.land("monday", (1, 1), (2, 1), (3, 1), OrderQty="two")
     site.write("landing/cut short.json", '[{"CustomerID": 1}, {"Cust')

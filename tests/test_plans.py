@@ -61,6 +61,12 @@ def test_bronze_parses_in_the_jvm_without_a_shuffle(extracts, plan_of):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_file_is_not_copied_to_each_of_its_records(extracts, plan_of):
+    plan = plan_of(intake(extracts.read("order_files"), rescue=True))
+    carried = re.search(r"Arguments: posexplode\(.*\), \[(.*?)\], true", plan)[1]
+    assert re.findall(r"(\w+)#", carried) == ["source_file", "problem"]
+
+
 def test_current_rows_are_reduced_before_their_one_shuffle(extracts, plan_of):
     plan = plan_of(current_orders(extracts.read("order_lines"), "status"))
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1

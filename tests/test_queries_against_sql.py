@@ -1,4 +1,6 @@
-"""Every query with a fixed result, against its DuckDB SQL."""
+"""Every query with a fixed result, against its DuckDB SQL, on rough data and without any rows."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -51,7 +53,7 @@ from starloom.streaming import (
     silver_sql,
 )
 from tests.comparison import assert_matches_sql
-from tests.conftest import scale_dir
+from tests.conftest import scale_dir, shrink_tasks
 
 EXPECTED = {
     order_warehouse.order_warehouse_run: order_warehouse_sql.PRODUCT_COUNT_FROM_FILES,
@@ -144,14 +146,25 @@ def assert_expected_result(spark, query, data_dir):
     assert_matches_sql(result, EXPECTED[query], data_dir)
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_on_rough_data(spark, rough_dir, tiny_tasks, query):
-    assert_expected_result(spark, query, rough_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_dir, empty_dir) -> dict[tuple, Future]:
+    """The selected comparisons. One query on small data leaves most cores idle, so several run at once."""
+    folders = {"rough": rough_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        shrink_tasks(patch)
+        return {
+            (case["query"], case["data"]): pool.submit(
+                assert_expected_result, spark, case["query"], folders[case["data"]]
+            )
+            for case in selected
+        }
 
 
+@pytest.mark.parametrize("data", ["rough", "empty"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_result_without_any_rows(spark, empty_dir, query):
-    assert_expected_result(spark, query, empty_dir)
+def test_result(comparisons, query, data):
+    comparisons[query, data].result()
 
 
 @pytest.mark.parametrize(
