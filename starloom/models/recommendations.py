@@ -32,12 +32,15 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
     catalogue = products.select("product_id", "category").fillna({"category": UNKNOWN})
     ordered = lines.select("customer_id", "product_id").dropna().distinct()
     history = materialize(ordered.join(catalogue, "product_id"), "history")
+    # A customer has at most three rows per product of the catalogue, however much they order. So one
+    # shuffle by customer, before the candidates multiply the rows, serves all that follows.
+    by_customer = history.repartition("customer_id")
 
     # Looking this far down a shelf passes all that the customer has from it, and finds enough others.
     depth = F.col("owned") + count
     taste = F.when(F.isnull("slot.shelf"), 0).otherwise(F.col("owned"))
     candidates = (
-        history.select("customer_id", _shelves())
+        by_customer.select("customer_id", _shelves())
         .groupBy("customer_id", "shelf")
         .agg(F.count("*").alias("owned"))
         .withColumn("rank", F.explode(F.sequence(F.lit(0), depth - 1)))
@@ -45,12 +48,10 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
         .join(_shelved(history, catalogue), "slot")
         .withColumn("score", taste * F.col("shelf_share") + POPULARITY_WEIGHT * F.col("overall_share"))
     )
-    # A customer has at most three rows per product of the catalogue, however much they order.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.select("customer_id", "product_id", "score")
-        .unionByName(history.drop("category"), allowMissingColumns=True)
-        .repartition("customer_id")
+        .unionByName(by_customer.drop("category"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
         .where("is_new")

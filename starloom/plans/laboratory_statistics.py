@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quoted
 from starloom.functions.values import finite, or_zero
+from starloom.operators.medians import exact_medians
 from starloom.operators.moments import pairwise_moments
-from starloom.operators.ordering import OrderedGroups
 from starloom.plans.samples import diagnosis_label, typed_scores
 from starloom.schemas import GRADES, READINGS
 from starloom.sources.extracts import Extracts
-from starloom.storage.folders import materialize
 
-# Estimates of these two quantiles always enclose the median: each is off by at most a thousandth.
-_AROUND_MEDIAN, _QUANTILE_ACCURACY = [0.495, 0.505], 1000
+_DIAGNOSES = ["unknown", "M", "B"]
 
 
 def _melted(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -24,8 +22,8 @@ def _melted(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return rows.select(*keep, F.posexplode(values).alias("place", "value")).withColumn("value", finite("value"))
 
 
-def _name_at(columns: Sequence[str], place: str) -> Column:
-    return F.get(F.lit(list(columns)), place)
+def _name_at(names: Sequence[str], place: str) -> Column:
+    return F.get(F.lit(list(names)), place)
 
 
 def _places(spark: SparkSession, count: int, name: str) -> DataFrame:
@@ -54,38 +52,21 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def readings_by_diagnosis(measures: DataFrame) -> DataFrame:
-    """Count, mean, standard deviation and exact median of every reading, per diagnosis.
-
-    Spark's own median gathers a group's values in one task. Here a first pass estimates a narrow
-    range around it. Clamping values to that range moves no middle value, and leaves a hundredth of
-    them to be counted and ranked.
-    """
-    group = ["diagnosis", "place"]
-    labelled = measures.withColumn("diagnosis", F.coalesce(diagnosis_label(), F.lit("unknown")))
-    readings = _melted(labelled, READINGS, "diagnosis")
-    first_pass = readings.groupBy(*group).agg(
+    """Count, mean, standard deviation and exact median of every reading, per diagnosis."""
+    # Thirty rows are grouped per sample, which is quicker by a number than by a text.
+    label_no = or_zero(F.array_position(F.lit(_DIAGNOSES), diagnosis_label()) - 1).cast("int")
+    readings = _melted(measures.withColumn("label_no", label_no), READINGS, "label_no")
+    group = ["label_no", "place"]
+    totals = readings.groupBy(*group).agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
-        F.percentile_approx("value", _AROUND_MEDIAN, _QUANTILE_ACCURACY).alias("range"),
     )
-    # Three diagnoses times thirty readings: small enough to broadcast at any scale.
-    totals = F.broadcast(materialize(first_pass, "reading_totals"))
-
-    clamped = F.least(F.greatest("value", F.get("range", 0)), F.get("range", 1))
-    counts = readings.join(totals, group).groupBy(*group, clamped.alias("clamped")).agg(F.count("value").alias("count"))
-    ranked = OrderedGroups.of(materialize(counts, "middle_readings"), group, ["clamped"])
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("below") <= rank, F.col("clamped")))
-
-    half = F.col("value_count") / 2
-    return (
-        ranked.with_sum_before("below", F.col("count"))
-        .rows()
-        .join(totals, group)
-        .groupBy("diagnosis", _name_at(READINGS, "place").alias("measure"), "value_count", "mean_value", "stddev_value")
-        .agg(((value_at(half - 0.5) + value_at(half)) / 2).alias("median_value"))
+    return totals.join(exact_medians(readings, group, "value"), group, "left").select(
+        _name_at(_DIAGNOSES, "label_no").alias("diagnosis"),
+        _name_at(READINGS, "place").alias("measure"),
+        *("value_count", "mean_value", "stddev_value"),
+        F.col("median").alias("median_value"),
     )
 
 

@@ -1,6 +1,7 @@
 """The operators against brute force, with hot keys, nulls and repeats, on both their code paths."""
 
 import random
+import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -12,6 +13,7 @@ from starloom.operators import components
 from starloom.operators.columns import drop_columns, flatten_columns, rename_columns, select_columns
 from starloom.operators.keys import enforce_key, key_problems, unfit_keys
 from starloom.operators.latest import earliest, latest
+from starloom.operators.medians import exact_medians
 from starloom.operators.merge import merge_right
 from starloom.operators.moments import pairwise_moments
 from starloom.operators.ordering import OrderedGroups, number_rows
@@ -101,6 +103,15 @@ def test_ordered_groups_look_across_slices(spark, either_path):
     assert tuples(looked.rows()) == in_order(expected)
 
 
+def test_medians_are_exact(spark, either_path):
+    chance = random.Random(6)
+    groups = [[1.0], [-1e300, 1e-320], [0.0, -0.0, 5.0], [2.0] * 40 + [9.0] * 40, [1 + no / 1e6 for no in range(100)]]
+    groups += [[round(chance.gauss(0, 3), 1) for _ in range(size)] for size in range(1, 40)]
+    rows = [(no, value) for no, values in enumerate(groups) for value in [*values, None, float("nan"), float("inf")]]
+    medians = exact_medians(frame(spark, [*rows, (-1, None)], "no int, value double"), ["no"], "value")
+    assert tuples(medians) == list(enumerate(map(statistics.median, groups)))
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_merge_equals_an_in_memory_merge(spark, either_path, nulls_match):
     left = [(key, no % 3) for key, count in {1: 60, 2: 40, 3: 1, 4: 30, None: 20}.items() for no in range(count)]
