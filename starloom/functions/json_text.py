@@ -42,18 +42,21 @@ def array_objects(text: Column, element: str) -> Column:
     """The objects of ``text`` if it is one complete array that holds nothing else; otherwise null.
 
     The text is read inside an envelope whose last field is reached only if nothing trails the
-    array. Where the reader skipped a value, a strict parse tells bad syntax from a wrong type.
+    array. The reader skips bad syntax and wrong types alike; where it skipped anything, a second
+    reading that asks for no field tells the two apart.
     """
+    enveloped = F.concat(F.lit('{"_arrays":['), text, F.lit('],"_closed":true}'))
+
+    def read_as(sql_type: str) -> Column:
+        return parse_object(enveloped, f"_arrays array<array<{sql_type}>>, _closed boolean, _skipped string")
 
     def checked(envelope: Column) -> Column:
         objects = F.get(envelope["_arrays"], 0)
         is_one_array = envelope["_closed"] & (F.size(envelope["_arrays"]) == 1)
-        is_well_formed = F.isnull(envelope["_skipped"]) | F.isnotnull(F.try_parse_json(text))
+        is_well_formed = F.isnull(envelope["_skipped"]) | F.isnull(read_as(UNREAD_OBJECT)["_skipped"])
         return F.when(is_one_array & F.forall(objects, F.isnotnull) & is_well_formed, objects)
 
-    enveloped = F.concat(F.lit('{"_arrays":['), text, F.lit('],"_closed":true}'))
-    envelope_type = f"_arrays array<array<{element}>>, _closed boolean, _skipped string"
-    return using(parse_object(enveloped, envelope_type), checked)
+    return using(read_as(element), checked)
 
 
 def single_object(text: Column, element: str) -> Column:

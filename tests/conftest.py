@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from starloom.operators import pairs, skew
 from starloom.session import session_builder
 from starloom.storage.warehouse import Warehouse
-from tests.rough_data import write_empty_extracts, write_rough_extracts
+from tests.rough_data import write_empty_extracts, write_extreme_extracts, write_rough_extracts
 
 # The tests run many small plans, for which the JVM's optimizing compiler costs more than it saves.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -83,6 +83,14 @@ def rough_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest extracts, with values from the ends of each type's range."""
+    folder = tmp_path_factory.mktemp("extreme")
+    write_extreme_extracts(Path(scale_dir("sf0.001")), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Extracts without any rows."""

@@ -1,6 +1,8 @@
 """Roughened copies of the extracts: only what the sources guarantee still holds in them."""
 
 import random
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -80,6 +82,17 @@ _EXPORTS = [
     ("scores/a.csv", "\nindex,7,1,1.1,?,10.2,x,3,4,5,6,2\n0,7,-1, 2 ,+3,4.0,99999999999,?,,1,1,2\n \n"),
     ("scores/b.csv", "index,8,1,2,3,4,5,6,7,8.1,9,4.1"),
 ]
+# The ends of each type's range, and values that code tends to mistake for something else.
+_EXTREMES = {
+    "bigint": [0, -1, 2**31, 2**62, -(2**62)],
+    "int": [0, -1, 2**31 - 1, -(2**31)],
+    "smallint": [32767, -32768],
+    "tinyint": [0, 127, -128],
+    "double": [0.0, -0.0, 1e-300, -1e6, float("nan"), float("inf")],
+    "decimal(19,4)": [Decimal("999999999999999.9999"), Decimal("-999999999999999.9999")],
+    "timestamp_ntz": [datetime(1500, 3, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(9999, 12, 1)],
+    "string": ["", " ", "unknown", "NULL", "0", "\t5", "m ", "\u00e9", "e\u0301", "𠮷", "\uffff", "'\"\\", "${a}"],
+}
 
 
 def write_rough_extracts(source: Path, target: Path) -> None:
@@ -94,12 +107,31 @@ def write_rough_extracts(source: Path, target: Path) -> None:
             pq.write_table(share, target / f"{name}.parquet" / f"part-{part}.parquet")
 
 
+def write_extreme_extracts(source: Path, target: Path) -> None:
+    """Write each extract of ``source`` with about one extreme value in every second row."""
+    chance = random.Random(11)
+    for name, columns in EXTRACTS.items():
+        table = pq.read_table(source / f"{name}.parquet")
+        rows = _without_copies(name, table.to_pylist())
+        free = [column for column in columns if column not in _NEVER_NULL[name] and columns[column] in _EXTREMES]
+        for row in rows[::2] if free else ():
+            column = chance.choice(free)
+            row[column] = chance.choice(_EXTREMES[columns[column]])
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
+
+
 def write_empty_extracts(source: Path, target: Path) -> None:
     """Write each extract of ``source`` without its rows."""
     for name in EXTRACTS:
         pq.write_table(pq.read_schema(source / f"{name}.parquet").empty_table(), target / f"{name}.parquet")
 
 
+def _without_copies(name: str, rows: list[dict]) -> list[dict]:
+    if name not in _COPIES_BY:
+        return rows
+    return list({tuple(row[column] for column in _COPIES_BY[name]): row for row in rows}.values())
+
+
 def _roughened(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
     if name == "order_files":
         bodies = [*_ORDER_BODIES, *(row["body"] for row in rows[:2] * 2)]
@@ -108,8 +140,7 @@ def _roughened(name: str, rows: list[dict], chance: random.Random) -> list[dict]
         return rows + [{**rows[0], "file_path": p, "folder": p.split("/")[0], "body": body} for p, body in _EXPORTS]
     if name == "calendar_days":
         rows = [row for row in rows if chance.random() > 0.02]
-    if name in _COPIES_BY:
-        rows = list({tuple(row[column] for column in _COPIES_BY[name]): row for row in rows}.values())
+    rows = _without_copies(name, rows)
     for row in rows:
         for share, values in _HOT_VALUES.get(name, ()):
             if chance.random() < share:

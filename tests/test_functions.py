@@ -91,9 +91,9 @@ def objects_by_python(body: str) -> int | None:
 )
 def test_damaged_json_is_taken_whole_or_not_at_all(spark, element):
     # These files are made up, and then damaged at random on purpose.
-    records = [{"Status": 5, "OrderQty": "two", "LineTotal": 1.5}, {"ShipMethod": "a}\"]", "x": {"y": [1, None]}}, {}]
+    records = [{"Status": 5, "OrderQty": "two", "LineTotal": 1.5}, {"ShipMethod": 'a}"]', "x": {"y": [1, None]}}, {}]
     sound = [json.dumps(records), json.dumps(records, indent=1), json.dumps(records[1], indent=1)]
-    sound.append("\r\n".join(map(json.dumps, records)))
+    sound += ["\r\n".join(map(json.dumps, records)), '[{"Status": "twice", "Status": 1}]']
     chance = random.Random(2)
     bodies = list(sound)
     for _ in range(3000):

@@ -1,4 +1,4 @@
-"""Every query with a fixed result, against its DuckDB SQL, on rough data and without any rows."""
+"""Every query with a fixed result, against its DuckDB SQL, on rough, extreme and empty data."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -147,9 +147,9 @@ def assert_expected_result(spark, query, data_dir):
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, rough_dir, empty_dir) -> dict[tuple, Future]:
+def comparisons(request, spark, rough_dir, extreme_dir, empty_dir) -> dict[tuple, Future]:
     """The selected comparisons. One query on small data leaves most cores idle, so several run at once."""
-    folders = {"rough": rough_dir, "empty": empty_dir}
+    folders = {"rough": rough_dir, "extreme": extreme_dir, "empty": empty_dir}
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         shrink_tasks(patch)
@@ -161,7 +161,7 @@ def comparisons(request, spark, rough_dir, empty_dir) -> dict[tuple, Future]:
         }
 
 
-@pytest.mark.parametrize("data", ["rough", "empty"])
+@pytest.mark.parametrize("data", ["rough", "extreme", "empty"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_result(comparisons, query, data):
     comparisons[query, data].result()
