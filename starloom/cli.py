@@ -21,7 +21,7 @@ from starloom.session import session_builder
 from starloom.sources.files import list_files, stream_files
 from starloom.sources.relational import Database, ExtractDatabase, JdbcDatabase
 from starloom.storage.compaction import TARGET_FILE_BYTES, compact
-from starloom.storage.inventory import inventory
+from starloom.storage.inventory import inventory, leftovers
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.order_warehouse import (
@@ -100,6 +100,12 @@ def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
     return inventory(Warehouse.open(spark, options.database))
 
 
+def _leftovers(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of old table versions and unfinished writes. Nothing is deleted."""
+    for folder in leftovers(Warehouse.open(spark, options.database)):
+        print(folder)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one Spark SQL statement in a warehouse."""
     Warehouse.open(spark, options.database).use()
@@ -187,6 +193,7 @@ def _parser() -> ArgumentParser:
     command(_replay, stored)
     command(_compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
     command(_inventory, stored)
+    command(_leftovers, stored)
     command(_sql, stored).add_argument("statement")
     command(_manifest).add_argument("folder")
     queries = command(_query).add_subparsers(required=True, metavar="QUERY")

@@ -71,12 +71,20 @@ def make(spark: SparkSession, folder: str) -> None:
         file_system.mkdirs(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it doesn't exist."""
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds nothing, or doesn't exist."""
+    return not _listing(spark, folder)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly inside ``folder``, without those that Spark treats as hidden."""
+    names = (status.getPath().getName() for status in _listing(spark, folder) if status.isDirectory())
+    return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+
+def _listing(spark: SparkSession, folder: str) -> list[JavaObject]:
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -23,6 +23,17 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, tables) if tables else warehouse.spark.createDataFrame([], _INVENTORY)
 
 
+def leftovers(warehouse: Warehouse) -> list[str]:
+    """The folders that no table uses any more, for an operator to clear while no job is running."""
+    tables = (warehouse.table(_stored_spec(warehouse, name)) for name in warehouse.table_names())
+    return [folder for table in tables if "Location" in table.details() for folder in table.unused_folders()]
+
+
+def _stored_spec(warehouse: Warehouse, name: str) -> TableSpec:
+    columns = warehouse.spark.catalog.listColumns(warehouse.qualify(name))
+    return TableSpec(name, partition=next((column.name for column in columns if column.isPartition), None))
+
+
 def _describe(warehouse: Warehouse, name: str) -> DataFrame:
     table = warehouse.table(TableSpec(name))
     rows, details = table.read(), table.details()

@@ -4,6 +4,7 @@ A table's properties record the last load applied from each source, so a repeate
 without reading anything.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from starloom.session import persisted
 from starloom.storage.buckets import Buckets
 from starloom.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 
 _APPLIED = "applied "
@@ -60,7 +63,10 @@ def settle(table: Table) -> dict[str, int]:
 
 def is_applied(table: Table, load: Load) -> bool:
     """Whether ``load`` has taken effect. Afterwards the table holds whole loads only."""
-    return settle(table).get(load.source, -1) >= load.number
+    applied = settle(table).get(load.source, -1) >= load.number
+    if applied:
+        logger.info("%s already holds load %s", table.name, load.id)
+    return applied
 
 
 def append_once(table: Table, rows: DataFrame, load: Load) -> None:
@@ -108,6 +114,7 @@ def _take_back(table: Table, load_id: str) -> None:
     if unfinished.isEmpty():
         table.set_notes({_APPENDING: None})
         return
+    logger.warning("taking back the unfinished load %s from %s", load_id, table.name)
     reached = []
     if table.partition:
         reached = [row[0] for row in unfinished.select(table.partition).distinct().collect()]

@@ -50,6 +50,7 @@ class Table:
         self.name = name
         self.partition = spec.partition
         self._spec = spec
+        self._folder = folder
         self._folders = folders.OwnFolders(spark, folder)
 
     def exists(self) -> bool:
@@ -64,7 +65,7 @@ class Table:
     def snapshot(self) -> DataFrame:
         """The table's present files, without the partition column, whatever is written afterwards."""
         rows = self.read()
-        files = rows.inputFiles()
+        files = [percent_decode(uri) for uri in rows.inputFiles()]
         stored = rows.drop(self.partition) if self.partition else rows
         return self.spark.read.load(files, self._spec.file_format, stored.schema) if files else stored.limit(0)
 
@@ -85,6 +86,17 @@ class Table:
         """The folder that the catalog points to for the table, or for one partition."""
         return self.details(partition)["Location"]
 
+    def unused_folders(self) -> list[str]:
+        """Old versions and unfinished writes, which the catalog doesn't point to. Nothing is deleted."""
+        self.finish_rewrite()
+        used = {self.location(), *map(self.location, self.partitions())}
+        partly_used = {location.rpartition("/")[0] for location in used}
+        unused = []
+        for version in folders.subfolders(self.spark, self._folder):
+            candidates = folders.subfolders(self.spark, version) if version in partly_used else [version]
+            unused += [folder for folder in candidates if folder not in used]
+        return sorted(unused)
+
     def create(self, schema: StructType | str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -233,11 +245,7 @@ class Table:
         self.set_notes({**notes, _PENDING_SWITCH: None})
 
     def _point_partitions(self, folder: str, existing: set[str], clear: Sequence[str]) -> None:
-        locations = {
-            _partition_value(child): f"{folder}/{child}"
-            for child in folders.children(self.spark, folder)
-            if child.startswith(f"{self.partition}=")
-        }
+        locations = {_partition_value(child): child for child in folders.subfolders(self.spark, folder)}
         # An emptied partition gets an empty folder. Were it dropped, the next append would bring it
         # back at its default location, old files and all.
         for value in existing.intersection(clear) - locations.keys():
@@ -252,8 +260,8 @@ class Table:
             self._folders.now_serves(location, value)
 
 
-def _partition_value(folder_name: str) -> str:
-    return percent_decode(folder_name.partition("=")[2])
+def _partition_value(folder: str) -> str:
+    return percent_decode(folder.rpartition("=")[2])
 
 
 def _encode(value: Any) -> str:

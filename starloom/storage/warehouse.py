@@ -12,6 +12,7 @@ checkpoints of its predecessor.
 
 from collections.abc import Mapping
 from typing import Self
+from urllib.parse import unquote as percent_decode
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +60,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> Self:
         """The warehouse that an earlier run created, with its tables and checkpoints."""
-        folder, _, last = spark.catalog.getDatabase(quote(name)).locationUri.rpartition("/")
+        folder, _, last = _database_location(spark, name).rpartition("/")
         if last != _CATALOG_FOLDER:
             raise ValueError(f"database {name} wasn't created as a warehouse")
         return cls(spark, name, folder)
@@ -117,7 +118,11 @@ def drop_database(spark: SparkSession, name: str) -> None:
     """
     if not Warehouse.exists(spark, name):
         return
-    location = spark.catalog.getDatabase(quote(name)).locationUri
-    if folders.children(spark, location):
+    location = _database_location(spark, name)
+    if not folders.is_empty(spark, location):
         raise ValueError(f"dropping database {name} would delete the files in {location}; drop it yourself")
     spark.sql(f"DROP DATABASE {quote(name)} CASCADE")
+
+
+def _database_location(spark: SparkSession, name: str) -> str:
+    return percent_decode(spark.catalog.getDatabase(quote(name)).locationUri)

@@ -22,7 +22,7 @@ from starloom.storage.buckets import BUCKET, IdBuckets, PeriodBuckets
 from starloom.storage.loads import Combine, Load, merge, merge_once, settle
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.runner import finish, start_appending, start_loads
+from starloom.streaming.runner import finish, start_appending, start_loads, state_partitions
 
 HOURLY_ACTIVITY = TableSpec("hourly_activity", "Order records per hour of event time", BUCKET)
 LATE_LINES = TableSpec("late_order_lines", "Order records that arrived over a day after their event time")
@@ -69,10 +69,9 @@ def start_hourly_activity(
         settle(table)
         merge(table, changed, PeriodBuckets(["year"]), fullest)
 
-    return (
-        start_loads(warehouse, HOURLY_ACTIVITY.name, hours, store, every),
-        start_appending(warehouse, LATE_LINES, lines.where(is_late()), every),
-    )
+    with state_partitions(lines.sparkSession, 4):
+        counting = start_loads(warehouse, HOURLY_ACTIVITY.name, hours, store, every)
+    return counting, start_appending(warehouse, LATE_LINES, lines.where(is_late()), every)
 
 
 @dataclass(frozen=True)

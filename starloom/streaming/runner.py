@@ -6,8 +6,9 @@ without end, and None makes it stop once it has taken in what is there.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starloom.storage.loads import Load
@@ -16,6 +17,9 @@ from starloom.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = Lock()
+
 
 def start_loads(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None
@@ -32,6 +36,22 @@ def start_appending(warehouse: Warehouse, target: TableSpec, stream: DataFrame,
     return _writer(warehouse, target.name, stream, every).format(target.file_format).toTable(table.name)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that are started in this block ``count`` state stores.
+
+    A stream has one per shuffle partition of the moment at which it starts, and each writes files for
+    every batch. That is wasted on a small state.
+    """
+    with _changing_partitions:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 @contextmanager
 def running(*queries: StreamingQuery) -> Iterator[None]:
     """Stop ``queries`` when the block ends, so that a failure leaves none of them behind."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.storage import folders
 from starloom.storage.buckets import BUCKET, FIRST_BUCKET_IDS, IdBuckets
 from starloom.storage.compaction import compact
-from starloom.storage.inventory import inventory
+from starloom.storage.inventory import inventory, leftovers
 from starloom.storage.loads import LOAD_ID, Load, append_once, merge_once
 from starloom.storage.table import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
@@ -208,6 +208,23 @@ def test_only_folders_made_in_the_same_run_are_tidied_up(spark, warehouse, monke
     assert [version.exists() for version in versions] == [True, False, True]
 
 
+def test_leftovers_are_exactly_the_folders_out_of_use(spark, tmp_path):
+    warehouse = Warehouse.create(spark, "with_leftovers", str(tmp_path / "odd name é"))
+    plain, by_part = warehouse.table(PLAIN), warehouse.table(BY_PART)
+    for table in (plain, by_part):
+        table.append(parts(spark, (1, 1), (2, 2)))
+    warehouse.create_view("a_view", f"SELECT * FROM {plain.name}")
+    before, old_folders = by_part.snapshot(), [by_part.location(2), plain.location()]
+    assert leftovers(warehouse) == []
+
+    for table in (plain, by_part):
+        table.rewrite(parts(spark, (3, 2)))
+        table.append(parts(spark, (4, 2)))
+    assert leftovers(Warehouse.open(spark, warehouse.name)) == old_folders
+    assert tuples(before) == [(1,), (2,)]
+    assert tuples(by_part.read()) == [(1, 1), (3, 2), (4, 2)]
+
+
 def test_recreating_a_warehouse_forgets_its_tables_but_deletes_no_data(spark, tmp_path):
     old = Warehouse.create(spark, "recreated", str(tmp_path), "First", {"purpose": "test"})
     files = old.replace(PLAIN, parts(spark, (1, 1))).inputFiles()

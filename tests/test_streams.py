@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.plans import gold, gold_sql
 from starloom.plans.dimensions import Dimensions
-from starloom.plans.silver import SILVER, as_bronze
+from starloom.plans.silver import SILVER, as_bronze, to_silver
 from starloom.sources.extracts import Extracts
+from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming import (
     bronze,
@@ -24,7 +25,7 @@ from starloom.streaming import (
     silver,
     silver_sql,
 )
-from starloom.streaming.runner import finish
+from starloom.streaming.runner import finish, start_appending
 from tests.comparison import assert_matches_sql, connect, files_of, tuples
 
 LATE_RECORDS = "FROM order_lines WHERE arrived_at > modified_date + INTERVAL 24 HOURS"
@@ -85,6 +86,16 @@ def test_silver(run_in_stages, assert_stored, dimensions):
     assert_stored(SILVER, silver_sql.SILVER_ROWS)
 
 
+def test_silver_as_a_stream_static_join(run_in_stages, assert_stored, dimensions):
+    target = TableSpec("streamed_silver")
+
+    def start(warehouse, lines):
+        return start_appending(warehouse, target, to_silver(as_bronze(lines), dimensions), every=None)
+
+    run_in_stages("order_lines", start)
+    assert_stored(target, silver_sql.SILVER_ROWS)
+
+
 def test_deduplication(run_in_stages, assert_stored):
     run_in_stages("order_lines", merges.start_deduplication)
     assert_stored(merges.DISTINCT_RECORDS, merges_sql.DISTINCT_RECORDS)
