@@ -63,14 +63,18 @@ def infer_csv_columns(files: DataFrame, marker: str = MISSING_MARKER) -> Columns
 
 
 def header_records(files: DataFrame, columns: Columns) -> DataFrame:
-    """The record of whole numbers that each file lost by having it exported as its header.
+    """The record that each file lost by having it exported as its header.
 
     Such a header starts with 'index', and makes a repeated value unique with '.1', '.2' and so on.
+    Readings are always exported with a decimal point, so in their columns only a second one marks
+    a repeat.
     """
+    suffixes = [r"(\.[0-9]*+)\.[0-9]++\z" if kind == "double" else r"()\.[0-9]++\z" for kind in columns.values()]
+    values = F.zip_with("fields", F.lit(suffixes), lambda name, suffix: F.regexp_replace(name, suffix, "$1"))
     return (
         csv_headers(files, quoting=False)
         .where((F.get("fields", 0) == "index") & (F.size("fields") == len(columns)))
-        .withColumn("fields", F.transform("fields", lambda name: F.regexp_replace(name, r"\.[0-9]++\z", "")))
+        .withColumn("fields", values)
         .select(F.col("file_path").alias("source_file"), *_typed_fields(columns)[1:])
     )
 
@@ -115,3 +119,8 @@ def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the patient record that each score export lost when its first line became the header."""
     return header_records(_exports(spark, data_dir, "scores"), SCORE_COLUMNS)
+
+
+def measure_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the measured sample that each measure export lost when its first line became the header."""
+    return header_records(_exports(spark, data_dir, "measures"), MEASURE_COLUMNS)

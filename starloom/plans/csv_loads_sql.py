@@ -21,12 +21,20 @@ def _samples(folder: str, columns: Columns) -> str:
         WHERE folder = '{folder}' AND record_no > 1 AND len(fields) = {len(columns)}"""
 
 
+def _header_records(folder: str, columns: Columns, value: str) -> str:
+    return f"""
+        SELECT file_path AS source_file, {", ".join(_typed(columns, value)[1:])}
+        FROM {CSV_RECORDS}
+        WHERE folder = '{folder}' AND record_no = 1 AND len(fields) = {len(columns)} AND fields[1] = 'index'"""
+
+
 SCORE_SAMPLES = _samples("scores", SCORE_COLUMNS)
 
 MEASURE_SAMPLES = _samples("measures", MEASURE_COLUMNS)
 
-HEADER_RECORDS = f"""
-SELECT file_path AS source_file, {", ".join(_typed(SCORE_COLUMNS, "regexp_replace(fields[{}], '[.][0-9]+$', '')")[1:])}
-FROM {CSV_RECORDS}
-WHERE folder = 'scores' AND record_no = 1 AND len(fields) = 12 AND fields[1] = 'index'
-"""
+SCORE_HEADERS = _header_records("scores", SCORE_COLUMNS, "regexp_replace(fields[{}], '[.][0-9]+$', '')")
+
+# The readings start in the fourth field, and keep one dot.
+MEASURE_HEADERS = _header_records(
+    "measures", MEASURE_COLUMNS, "array_to_string(split(fields[{0}], '.')[:if({0} > 3, 2, 1)], '.')"
+)

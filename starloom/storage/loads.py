@@ -108,6 +108,7 @@ def _take_back(table: Table, load_id: str) -> None:
 
     Spark moves a job's files into the table at its very end, so usually there are none.
     """
+    table.adopt_partitions()
     stored = table.read()
     is_unfinished = F.col(LOAD_ID).eqNullSafe(load_id)
     unfinished = stored.where(is_unfinished)

@@ -87,14 +87,20 @@ class Table:
         return self.details(partition)["Location"]
 
     def unused_folders(self) -> list[str]:
-        """Old versions and unfinished writes, which the catalog doesn't point to. Nothing is deleted."""
-        self.finish_rewrite()
-        used = {self.location(), *map(self.location, self.partitions())}
-        partly_used = {location.rpartition("/")[0] for location in used}
+        """Old versions and unfinished writes, which the catalog doesn't point to; none in mid-rewrite."""
+
+        def inner(location: str) -> str:
+            # The catalog may spell the file system in another way, so only the rest is compared.
+            return location.rpartition(f"/{self._spec.name}/")[2]
+
+        if self.notes().get(_PENDING_SWITCH):
+            return []
+        used = {inner(self.location(partition)) for partition in (None, *self.partitions())}
+        partly_used = {location.partition("/")[0] for location in used if "/" in location}
         unused = []
         for version in folders.subfolders(self.spark, self._folder):
-            candidates = folders.subfolders(self.spark, version) if version in partly_used else [version]
-            unused += [folder for folder in candidates if folder not in used]
+            candidates = folders.subfolders(self.spark, version) if inner(version) in partly_used else [version]
+            unused += [folder for folder in candidates if inner(folder) not in used]
         return sorted(unused)
 
     def create(self, schema: StructType | str) -> None:
@@ -180,6 +186,14 @@ class Table:
         self._switch(*notes[_PENDING_SWITCH])
         return self.notes()
 
+    def adopt_partitions(self) -> None:
+        """Register the partitions whose files a stopped append moved in without telling the catalog.
+
+        ``RECOVER PARTITIONS`` won't do: it can point rewritten partitions back at their old files.
+        """
+        on_disk = {_partition_value(child): child for child in folders.subfolders(self.spark, self.location())}
+        self._add_partitions({value: on_disk[value] for value in on_disk.keys() - self.partitions()})
+
     def notes(self) -> dict[str, Any]:
         """The bookkeeping values that are kept in the table's properties."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
@@ -251,14 +265,17 @@ class Table:
         for value in existing.intersection(clear) - locations.keys():
             locations[value] = self._partition_folder(folder, value)
             folders.make(self.spark, locations[value])
-        if added := locations.keys() - existing:
-            clauses = (f"{self._partition_clause(value)} LOCATION {literal(locations[value])}" for value in added)
-            self.alter(f"ADD {' '.join(clauses)}")
+        self._add_partitions({value: locations[value] for value in locations.keys() - existing})
         for value, location in locations.items():
             if value in existing:
                 self.alter(f"{self._partition_clause(value)} SET LOCATION {literal(location)}")
             self._folders.now_serves(location, value)
 
+    def _add_partitions(self, locations: Mapping[str, str]) -> None:
+        clauses = [f"{self._partition_clause(value)} LOCATION {literal(folder)}" for value, folder in locations.items()]
+        if clauses:
+            self.alter(f"ADD {' '.join(clauses)}")
+
 
 def _partition_value(folder: str) -> str:
     return percent_decode(folder.rpartition("=")[2])

@@ -81,6 +81,7 @@ _EXPORTS = [
     ("addresses/a.csv", '\r\nh,h,h,h,h,h\r\n 7 ,"a ""b"", c","",NULL,"x\r\ny",\r\n\r\n"8",,,,,\n1,2\n,,,,,'),
     ("scores/a.csv", "\nindex,7,1,1.1,?,10.2,x,3,4,5,6,2\n0,7,-1, 2 ,+3,4.0,99999999999,?,,1,1,2\n \n"),
     ("scores/b.csv", "index,8,1,2,3,4,5,6,7,8.1,9,4.1"),
+    ("measures/a.csv", "index,9,M,?,1.5," + ",".join(f"1.5.{repeat}" for repeat in range(1, 29))),
 ]
 # The ends of each type's range, and values that code tends to mistake for something else.
 _EXTREMES = {

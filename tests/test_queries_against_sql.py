@@ -23,6 +23,8 @@ from starloom.plans import (
     file_inspection_sql,
     gold,
     gold_sql,
+    incremental,
+    incremental_sql,
     laboratory,
     laboratory_sql,
     laboratory_statistics,
@@ -74,13 +76,15 @@ EXPECTED = {
     laboratory.score_dimension_insert: laboratory_sql.KEYED_SCORES,
     laboratory.score_repeats_remove: laboratory_sql.SCORES_WITHOUT_REPEATS,
     laboratory.sql_source_extract: laboratory_sql.LARGE_MALIGNANT_SAMPLES,
+    incremental.sql_source_incremental_extract: incremental_sql.UPDATES_BY_LOAD,
     laboratory.sql_table_publish: laboratory_sql.PUBLISHED_SCORES,
     laboratory_statistics.laboratory_column_profile: laboratory_statistics_sql.COLUMN_PROFILE,
     laboratory_statistics.diagnosis_measure_summary: laboratory_statistics_sql.READINGS_BY_DIAGNOSIS,
     laboratory_statistics.measure_correlations: laboratory_statistics_sql.READING_CORRELATIONS,
     csv_loads.score_csv_load: csv_loads_sql.SCORE_SAMPLES,
     csv_loads.measure_csv_load: csv_loads_sql.MEASURE_SAMPLES,
-    csv_loads.score_header_recovery: csv_loads_sql.HEADER_RECORDS,
+    csv_loads.score_header_recovery: csv_loads_sql.SCORE_HEADERS,
+    csv_loads.measure_header_recovery: csv_loads_sql.MEASURE_HEADERS,
     dimensions.customer_dimension_load: dimensions_sql.CUSTOMER_DIMENSION,
     dimensions.address_dimension_load: dimensions_sql.ADDRESS_DIMENSION,
     dimensions.product_dimension_load: dimensions_sql.PRODUCT_DIMENSION,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import csv_loads, dimensions, documents, patients
 from starloom.plans.file_inspection import FILE_LOG, file_manifest, triage_files
+from starloom.plans.incremental import extract_new_rows
 from starloom.plans.laboratory import large_samples
 from starloom.plans.samples import Cleaning
 from starloom.plans.shared_sql import DOCUMENTS
@@ -49,6 +50,14 @@ def test_a_divided_read_gives_each_row_once(spark, database_url, source):
     assert read.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_a_growing_source_is_extracted_without_repeats(spark, warehouse, database_url):
+    database, table = JdbcDatabase(spark, database_url), warehouse.table(TableSpec("extracted"))
+    for first, end in [(0, 0), (0, 2), (2, 2), (2, 3)]:
+        database.publish(spark.range(first, end), "growing", "update")
+        extract_new_rows(table, database, "growing", "id")
+    assert tuples(table.read()) == [(0, "extracts#2"), (1, "extracts#2"), (2, "extracts#4")]
+
+
 def test_dimensions_come_from_the_configured_database(spark, settings, database_url, empty_dir):
     extracts = ExtractDatabase(spark, scale_dir("sf0.001"))
     for name in ("products", "calendar_days"):

@@ -146,6 +146,17 @@ def test_an_append_takes_effect_once_wherever_it_stops(spark, warehouse, spec, m
     assert tuples(table.read().drop(LOAD_ID)) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_an_append_that_stops_before_its_new_partition_is_registered_counts_once(spark, warehouse):
+    table = warehouse.table(BY_PART)
+    append_once(table, parts(spark, (0, 1)), Load("feed", 0))
+    table.rewrite(Load("repair").mark(parts(spark, (1, 1))))
+    with stopping("set_notes", lambda notes: "applied feed" in notes):
+        append_once(table, parts(spark, (2, 2)), Load("feed", 1))
+    table.alter("DROP PARTITION (part = 2)")
+    append_once(table, parts(spark, (2, 2)), Load("feed", 1))
+    assert tuples(table.read().drop(LOAD_ID)) == [(1, 1), (2, 2)]
+
+
 def add_counts(table, number, *ids):
     counts = frame(table.spark, [(key, 1) for key in ids], "id bigint, count bigint")
     merge_once(table, counts, Load("counts", number), IdBuckets("id"), summed)
