@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import models, plans, streaming
-from starloom.plans.dimensions import Dimensions
+from starloom.plans.dimensions import DIM_DATE, Dimensions, extend_calendar
 from starloom.plans.file_inspection import file_manifest
 from starloom.plans.patients import build_patient_warehouse, facts_summary
 from starloom.plans.samples import DIM_MEASURES, DIM_SCORES
@@ -24,6 +24,7 @@ from starloom.storage.compaction import TARGET_FILE_BYTES, compact
 from starloom.storage.inventory import inventory, leftovers
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
+from starloom.streaming.bronze import BRONZE
 from starloom.streaming.order_warehouse import (
     OrderSources,
     backfill_order_warehouse,
@@ -84,6 +85,12 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     return backfill_order_warehouse(Warehouse.open(spark, options.database), options.first, options.last)
 
 
+def _calendar(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Extend the date dimension to every year that bronze has a date in."""
+    warehouse = Warehouse.open(spark, options.database)
+    return extend_calendar(warehouse.table(DIM_DATE), warehouse.read(BRONZE))
+
+
 def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
     """Move the rejected order lines whose dimensions have arrived into silver."""
     warehouse = Warehouse.open(spark, options.database)
@@ -190,6 +197,7 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--table", required=True, help="the table's name on both sides")
     publish.add_argument("--mode", choices=["insert", "update"], default="insert", help="replace, or append")
 
+    command(_calendar, stored)
     command(_replay, stored)
     command(_compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
     command(_inventory, stored)

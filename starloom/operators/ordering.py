@@ -25,7 +25,11 @@ _PLACE_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add a gapless bigint that counts all rows in ``order``, from ``start``."""
+    """Add a gapless bigint that counts all rows in ``order``, from ``start``.
+
+    ``order`` should end in a unique column: rows that tie cannot be parted, and so share a task. Only
+    the size of each slice leaves the cluster.
+    """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "sorted")
     slice_no = F.shiftright("_place", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(slice_no).count().collect())

@@ -32,6 +32,7 @@ def replace_collections(warehouse: Warehouse, exports: DataFrame) -> None:
     exports = exports.withColumnRenamed("folder", "collection")
 
     def store_documents() -> None:
+        # One name per collection, so that one whose files are all unusable is emptied too.
         replaced = [row.collection for row in exports.select("collection").distinct().collect()]
         documents = array_documents(exports, json_text.ANY_OBJECT, "collection")
         lines = documents.select(F.to_json("document").alias("value"), "collection")

@@ -118,6 +118,13 @@ def test_losses_are_kept_and_replayed_once(site, monkeypatch):
     assert tuples(waiting) == [("customer", "no_match", "3")]
 
 
+def test_extending_the_calendar_recovers_lines_that_ship_after_its_end(site):
+    site.land("new year", (1, 12), ShipDate="2025-01-02T08:00:00")
+    assert site.load("--keep-losses") == []
+    assert [len(site.run("calendar")) for _ in range(2)] == [365, 0]
+    assert site.run("replay") == [(2024, "December", 1, None)]
+
+
 def test_repeated_keys_can_stop_a_load_before_they_multiply_lines(site):
     site.land("monday", (1, 1))
     site.write("exports/customers/again.json", '[{"CustomerID": 1}]')
