@@ -1,8 +1,10 @@
 """Building small inputs, and comparing Spark results with DuckDB's over the same extracts."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
@@ -49,6 +51,23 @@ def files_of(spark: SparkSession, bodies: Mapping[str, str]) -> DataFrame:
     return frame(spark, rows, ddl(EXTRACTS["batch_files"]))
 
 
+def objects_by_python(body: str) -> list[dict] | None:
+    """The records that Python's JSON reader finds in an order file; None if the file is unusable."""
+
+    def parsed(text: str) -> Any:
+        try:
+            return json.loads(text, parse_float=Decimal)
+        except ValueError:
+            return None
+
+    whole = parsed(body)
+    lines = [parsed(line) for line in body.split("\n") if line.strip()] if whole is None else None
+    for candidates in (whole, [whole], lines or None):
+        if isinstance(candidates, list) and all(isinstance(item, dict) for item in candidates):
+            return candidates
+    return None
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """The rows sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

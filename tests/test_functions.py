@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions import csv_text, json_text, values
 from starloom.functions.sql import literal, quote
 from starloom.schemas import ORDER_FIELDS
-from tests.comparison import frame
+from tests.comparison import frame, objects_by_python
 
 
 def applied(spark, expression, texts) -> list:
@@ -71,21 +71,6 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert applied(spark, lambda body: csv_text.fields(csv_text.records(body)[0]), [record]) == [["1", field, "2"]]
 
 
-def objects_by_python(body: str) -> int | None:
-    def parsed(text):
-        try:
-            return json.loads(text)
-        except ValueError:
-            return None
-
-    whole = parsed(body)
-    lines = [parsed(line) for line in body.split("\n") if line.strip()]
-    for candidates in (whole, [whole], lines or None):
-        if isinstance(candidates, list) and all(isinstance(item, dict) for item in candidates):
-            return len(candidates)
-    return None
-
-
 @pytest.mark.parametrize(
     "element", [json_text.ANY_OBJECT, json_text.UNREAD_OBJECT, json_text.object_type(ORDER_FIELDS)], ids=len
 )
@@ -102,7 +87,8 @@ def test_damaged_json_is_taken_whole_or_not_at_all(spark, element):
         inserted = chance.choice(["", *'[]{},:"\n 1x', "{}", "[]", "null"])
         bodies.append(body[:at] + inserted + body[at + chance.choice([0, 1, 2, len(body)]) :])
     counts = applied(spark, lambda body: F.array_size(json_text.objects_in_any_layout(body, element)), bodies)
-    assert [body for body, count in zip(bodies, counts) if count != objects_by_python(body)] == []
+    expected = [None if objects is None else len(objects) for objects in map(objects_by_python, bodies)]
+    assert [body for body, count, wanted in zip(bodies, counts, expected) if count != wanted] == []
 
 
 def test_fields_are_typed_strictly(spark):
