@@ -86,7 +86,7 @@ def _typed_fields(columns: Columns) -> list[Column]:
 
 
 def _exports(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return select_files(Extracts(spark, data_dir).read("batch_files"), ".csv", folder)
+    return select_files(Extracts(spark, data_dir).read_files("batch_files"), ".csv", folder)
 
 
 def score_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -205,5 +205,5 @@ def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which customers a new full export would add, remove or change, before it overwrites the collection."""
     extracts = Extracts(spark, data_dir)
-    exports = select_files(extracts.read("batch_files"), ".json", "customers")
+    exports = select_files(extracts.read_files("batch_files"), ".json", "customers")
     return export_changes(extracts.read("customer_docs"), exports)

@@ -179,7 +179,7 @@ def customer_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Every document becomes one row, with its address flattened and null for what is missing or unfit.
     A file that isn't one complete array of objects gives no document and is recorded as unusable.
     """
-    return load_customers(Warehouse.scratch(spark, "customers"), Extracts(spark, data_dir).read("batch_files"))
+    return load_customers(Warehouse.scratch(spark, "customers"), Extracts(spark, data_dir).read_files("batch_files"))
 
 
 def address_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def address_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Text stays as it was exported. Records that haven't six fields go to quarantine with their file.
     """
-    return load_addresses(Warehouse.scratch(spark, "addresses"), Extracts(spark, data_dir).read("batch_files"))
+    return load_addresses(Warehouse.scratch(spark, "addresses"), Extracts(spark, data_dir).read_files("batch_files"))
 
 
 def product_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

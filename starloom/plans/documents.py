@@ -74,7 +74,7 @@ def collections_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The report is taken after a load and a reload, so it also shows that reloading doubles nothing.
     """
-    exports = select_files(Extracts(spark, data_dir).read("batch_files"), ".json")
+    exports = select_files(Extracts(spark, data_dir).read_files("batch_files"), ".json")
     warehouse = Warehouse.scratch(spark, "collections")
     for _ in range(2):
         replace_collections(warehouse, exports)
@@ -87,7 +87,8 @@ def collection_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
     Every field that any document has becomes a column; one of mixed kinds becomes text.
     """
     warehouse = Warehouse.scratch(spark, "collections")
-    replace_collections(warehouse, select_files(Extracts(spark, data_dir).read("batch_files"), ".json", "prospects"))
+    exports = Extracts(spark, data_dir).read_files("batch_files")
+    replace_collections(warehouse, select_files(exports, ".json", "prospects"))
     return flatten_columns(read_collection(warehouse, "prospects"))
 
 

@@ -172,7 +172,7 @@ def order_files_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     The layout is 'array', 'object', 'lines', 'blank' or 'broken'. Broken files are kept, with their
     bodies, in a quarantine table.
     """
-    return triage_files(Warehouse.scratch(spark, "triage"), Extracts(spark, data_dir).read("order_files"))
+    return triage_files(Warehouse.scratch(spark, "triage"), Extracts(spark, data_dir).read_files("order_files"))
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field that isn't ``declared``, or a declared one of a new kind, means that a sender has changed.
     """
-    return schema_drift(Extracts(spark, data_dir).read("order_files"))
+    return schema_drift(Extracts(spark, data_dir).read_files("order_files"))
 
 
 def collection_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def collection_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Paths lead through nested objects at any depth, but not into arrays.
     """
-    return document_fields(select_files(Extracts(spark, data_dir).read("batch_files"), ".json"))
+    return document_fields(select_files(Extracts(spark, data_dir).read_files("batch_files"), ".json"))
 
 
 def csv_type_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,4 +196,4 @@ def csv_type_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where the two types of a column differ, the '?' marker alone would turn its numbers into text.
     """
-    return csv_column_types(select_files(Extracts(spark, data_dir).read("batch_files"), ".csv"))
+    return csv_column_types(select_files(Extracts(spark, data_dir).read_files("batch_files"), ".csv"))

@@ -12,6 +12,11 @@ from starloom.schemas import EXTRACTS
 from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader
 from starloom.storage import folders
 
+# Raw files compress tenfold and are costly to parse, so even this little of their extract keeps a
+# task busy. Spark on its own would give a task up to the second size, and never less than a row group.
+_LEAST_BYTES_PER_TASK = 256 * 1024
+_USUAL_BYTES_PER_TASK = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -22,16 +27,34 @@ class Extracts:
 
     def read(self, name: str) -> DataFrame:
         """The whole extract."""
-        return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(ddl(EXTRACTS[name])).parquet(self._path(name))
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """The extract as a stream that takes each of its Parquet files in once, oldest first."""
-        path = f"{self.folder}/{name}.parquet"
+        path = self._path(name)
         if folders.is_file(self.spark, path):
             # A file stream reads a folder or a pattern, never a plain file name.
             path = f"{self.folder}/{{{name}.parquet}}"
         return file_stream_reader(self.spark, bytes_per_batch).schema(ddl(EXTRACTS[name])).parquet(path)
 
+    def read_files(self, name: str) -> DataFrame:
+        """``read``, for an extract of raw files that are about to be parsed."""
+        return self._spread(name, self.read(name))
+
+    def stream_files(self, name: str) -> DataFrame:
+        """``stream``, for an extract of raw files that are about to be parsed."""
+        return self._spread(name, self.stream(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _spread(self, name: str, files: DataFrame) -> DataFrame:
+        """Deal out an extract that is too small to occupy every core by itself. A larger one isn't shuffled."""
+        parts, size = folders.extent(self.spark, self._path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
+        return files.repartition(tasks, "file_path") if tasks > max(parts, size // _USUAL_BYTES_PER_TASK) else files
+
 
 def split_by_arrival(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
     """The rows that arrived before the first cut, between each two cuts, and from the last one on."""

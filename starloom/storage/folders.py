@@ -64,6 +64,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files ``path`` is or holds, and their bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)

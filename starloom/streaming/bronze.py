@@ -109,7 +109,7 @@ def orders_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     and is reported. A value that doesn't fit its field becomes null, and its record stays.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream("order_files")))
+    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files")))
     return warehouse.read(BRONZE).drop("record_no")
 
 
@@ -119,5 +119,5 @@ def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is listed with its file, record and field, so that the sender can be asked to correct it.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream("order_files"), rescue=True))
+    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files"), rescue=True))
     return warehouse.read(RESCUED_VALUES)

@@ -77,7 +77,7 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     currency, gift wrap, comment and promotion, none of which was declared; null where it has none.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_evolving_bronze(warehouse, Extracts(spark, data_dir).stream("order_files")))
+    finish(start_evolving_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files")))
     table = warehouse.table(EVOLVING_INTAKE)
     columns = {field.json_name: field.column for field in added_fields(table)}
 

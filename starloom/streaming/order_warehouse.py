@@ -47,7 +47,8 @@ class OrderSources(NamedTuple):
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Self:
         """Parquet extracts, in which each raw file is a row."""
         extracts = Extracts(spark, data_dir)
-        return cls(extracts.stream("order_files"), extracts.read("batch_files"), source_database(spark, data_dir))
+        landing, exports = extracts.stream_files("order_files"), extracts.read_files("batch_files")
+        return cls(landing, exports, source_database(spark, data_dir))
 
 
 def run_order_warehouse(

@@ -14,6 +14,7 @@ from starloom.plans.dimensions import Dimensions
 from starloom.plans.facts import current_orders
 from starloom.sources.extracts import Extracts
 from starloom.streaming.bronze import intake
+from tests.conftest import scale_dir
 
 
 @pytest.fixture
@@ -61,6 +62,14 @@ def test_bronze_parses_in_the_jvm_without_a_shuffle(extracts, plan_of):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_raw_files_are_dealt_out_only_if_they_would_leave_cores_idle(spark, plan_of, monkeypatch):
+    extracts = Extracts(spark, scale_dir("sf0.1"))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    assert largest_task_share(extracts.read_files("order_files")) < 0.3
+    monkeypatch.setattr("starloom.sources.extracts._USUAL_BYTES_PER_TASK", 1024)
+    assert "Exchange" not in plan_of(extracts.read_files("order_files"))
+
+
 def test_a_file_is_not_copied_to_each_of_its_records(extracts, plan_of):
     plan = plan_of(intake(extracts.read("order_files"), rescue=True))
     carried = re.search(r"Arguments: posexplode\(.*\), \[(.*?)\], true", plan)[1]
