@@ -12,5 +12,5 @@ def fold() -> Column:
 
 
 def is_held_out() -> Column:
-    """Whether a sample is kept out of training, to judge the model on."""
+    """Whether a sample is kept out of training, to test the model on."""
     return fold().eqNullSafe(0)

@@ -114,7 +114,7 @@ def with_principal_scores(samples: DataFrame, columns: Sequence[str], count: int
 def diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the diagnosis from the thirty readings and score every sample, unlabelled ones included.
 
-    A fifth of the patients are ``held_out`` of training, to judge the model on. The model is
+    A fifth of the patients are ``held_out`` of training, to test the model on. The model is
     stored, so that later samples can be scored without training.
     """
     measures = Extracts(spark, data_dir).read("cell_measures")

@@ -42,8 +42,8 @@ class Buckets(ABC):
 class IdBuckets(Buckets):
     """By ranges of an integer id. Ids rise over time, so a load of recent rows touches few buckets.
 
-    Each range is 3% wider than the one before. The newest thus holds about 3% of a table of any
-    size, and all 64-bit ids need only 1,600 buckets.
+    Each range is 3% wider than the one before. If ids count up from near zero, the newest thus
+    holds about 3% of a table however large it grows. All 64-bit ids need only 1,600 buckets.
     """
 
     column: str
