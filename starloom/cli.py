@@ -127,6 +127,22 @@ def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     return target.read(options.table)
 
 
+# A command is named after its function, whose docstring is its help.
+_WAREHOUSE_COMMANDS = (
+    _orders,
+    _follow,
+    _patients,
+    _backfill,
+    _calendar,
+    _replay,
+    _compact,
+    _inventory,
+    _leftovers,
+    _sql,
+    _publish,
+)
+
+
 def _manifest(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the files under a folder, with their sizes and times."""
     return file_manifest(list_files(spark, options.folder))
@@ -159,21 +175,29 @@ def _described(function: Callable) -> dict[str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = {}
+    for run in (*_WAREHOUSE_COMMANDS, _manifest, _query):
+        commands[run] = subparsers.add_parser(run.__name__.lstrip("_"), **_described(run))
+        commands[run].set_defaults(run=run)
+    _add_shared_options(commands)
+    _add_own_options(commands)
+    _add_queries(commands[_query])
+    return parser
+
 
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--database", required=True, help="the warehouse's name in the catalog")
-    loaded = ArgumentParser(add_help=False, parents=[stored])
-    loaded.add_argument("--location", required=True, help="the folder under which a new warehouse keeps its files")
-    loaded.add_argument("--extracts", help="a folder of Parquet extracts to read in place of the JDBC source")
+def _add_shared_options(commands: Mapping[Command, ArgumentParser]) -> None:
+    for run in _WAREHOUSE_COMMANDS:
+        commands[run].add_argument("--database", required=True, help="the warehouse's name in the catalog")
+    for run in (_orders, _patients):
+        commands[run].add_argument("--location", required=True, help="the folder for a new warehouse's files")
+        commands[run].add_argument("--extracts", help="a folder of Parquet extracts in place of the JDBC source")
+    for run in (_orders, _follow):
+        commands[run].add_argument("--landing", required=True, help="the folder in which JSON order files land")
 
-    def command(run: Command, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, **_described(run))
-        added.set_defaults(run=run)
-        return added
 
-    orders = command(_orders, loaded)
-    orders.add_argument("--landing", required=True, help="the folder in which JSON order files land")
+def _add_own_options(commands: Mapping[Command, ArgumentParser]) -> None:
+    orders = commands[_orders]
     orders.add_argument("--exports", required=True, help="the folder that holds customers/ and addresses/")
     orders.add_argument("--products", default="products", help="the source's table or query for products")
     orders.add_argument("--calendar", default="calendar_days", help="the source's table or query for dates")
@@ -181,35 +205,30 @@ def _parser() -> ArgumentParser:
     orders.add_argument("--fresh", action="store_true", help="drop the database and start again")
     orders.add_argument("--keep-losses", action="store_true", help="also store unfit values and rejected lines")
 
-    follow = command(_follow, stored)
-    follow.add_argument("--landing", required=True, help="the folder in which JSON order files land")
-    follow.add_argument("--every", default="1 minute", help="how often to look for new files")
-
-    patients = command(_patients, loaded)
+    patients = commands[_patients]
     patients.add_argument("--scores", default="cell_scores", help="the source's table or query for graded samples")
     patients.add_argument("--measures", default="cell_measures", help="the same for measured samples")
 
-    backfill = command(_backfill, stored)
+    backfill = commands[_backfill]
     backfill.add_argument("--first", required=True, type=_month, help="the first month, as 2024-01")
     backfill.add_argument("--last", required=True, type=_month, help="the last month, as 2024-12")
 
-    publish = command(_publish, stored)
+    publish = commands[_publish]
     publish.add_argument("--table", required=True, help="the table's name on both sides")
     publish.add_argument("--mode", choices=["insert", "update"], default="insert", help="replace, or append")
 
-    command(_calendar, stored)
-    command(_replay, stored)
-    command(_compact, stored).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
-    command(_inventory, stored)
-    command(_leftovers, stored)
-    command(_sql, stored).add_argument("statement")
-    command(_manifest).add_argument("folder")
-    queries = command(_query).add_subparsers(required=True, metavar="QUERY")
+    commands[_follow].add_argument("--every", default="1 minute", help="how often to look for new files")
+    commands[_compact].add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a file")
+    commands[_sql].add_argument("statement")
+    commands[_manifest].add_argument("folder")
+
+
+def _add_queries(command: ArgumentParser) -> None:
+    subparsers = command.add_subparsers(required=True, metavar="QUERY")
     for name, query in sorted(ready_made_queries().items()):
-        named = queries.add_parser(name, **_described(query))
+        named = subparsers.add_parser(name, **_described(query))
         named.add_argument("data_dir", help="the folder with one <source>.parquet per source")
         named.set_defaults(query=query)
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -12,9 +12,9 @@ from starloom.schemas import EXTRACTS
 from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader
 from starloom.storage import folders
 
-# Raw files compress tenfold and are costly to parse, so even this little of their extract keeps a
-# task busy. Spark on its own would give a task up to the second size, and never less than a row group.
-_LEAST_BYTES_PER_TASK = 256 * 1024
+# Raw files compress tenfold and are costly to parse, so this little of their extract keeps a task busy.
+_LEAST_BYTES_PER_TASK = 1024**2
+# Left to itself, Spark may give one task this much, since it never divides a row group.
 _USUAL_BYTES_PER_TASK = 128 * 1024**2
 
 

@@ -49,10 +49,12 @@ class IdBuckets(Buckets):
     column: str
 
     def number(self) -> Column:
+        """The range of a row's id; a missing id counts as 0."""
         scaled = or_zero(self.column) * (BUCKET_GROWTH / FIRST_BUCKET_IDS)
         return F.floor(F.signum(scaled) * F.log1p(F.abs(scaled)) / BUCKET_GROWTH).cast("int")
 
     def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``BUCKET`` column and gather rows by blocks of ids, so that several tasks share a bucket."""
         placed = rows.withColumns({BUCKET: self.number(), "_block": F.shiftright(self.column, _BLOCK_BITS)})
         return placed.hint("rebalance", "_block").drop("_block")
 
@@ -64,4 +66,5 @@ class PeriodBuckets(Buckets):
     columns: Sequence[str]
 
     def number(self) -> Column:
+        """A hash of the row's period."""
         return F.pmod(F.hash(*self.columns), F.lit(PERIOD_BUCKETS))

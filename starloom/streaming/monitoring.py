@@ -88,6 +88,7 @@ class _Tracker:
     derive: Callable[[DataFrame], DataFrame]
 
     def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None) -> StreamingQuery:
+        """Start tracking. A redone batch skips the merge but derives again, in case it stopped in between."""
         state, result = warehouse.table(self.state), warehouse.table(self.result)
 
         def track(batch: DataFrame, load: Load) -> None:

@@ -65,6 +65,7 @@ def test_bronze_parses_in_the_jvm_without_a_shuffle(extracts, plan_of):
 def test_raw_files_are_dealt_out_only_if_they_would_leave_cores_idle(spark, plan_of, monkeypatch):
     extracts = Extracts(spark, scale_dir("sf0.1"))
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr("starloom.sources.extracts._LEAST_BYTES_PER_TASK", 1024)
     assert largest_task_share(extracts.read_files("order_files")) < 0.3
     monkeypatch.setattr("starloom.sources.extracts._USUAL_BYTES_PER_TASK", 1024)
     assert "Exchange" not in plan_of(extracts.read_files("order_files"))
