@@ -13,7 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.customers import CURRENT_CUSTOMERS, upsert_customers
 from starloom.plans.dimensions import Dimensions
-from starloom.plans.silver import SILVER, SILVER_COLUMNS, as_bronze, load_silver, silver_totals, to_silver
+from starloom.plans.silver import (
+    REJECTS,
+    SILVER,
+    SILVER_COLUMNS,
+    as_bronze,
+    load_silver,
+    rejected_lines,
+    silver_totals,
+    to_silver,
+)
 from starloom.sources.extracts import Extracts
 from starloom.storage.loads import LOAD_ID, Load, load_number, settle
 from starloom.storage.warehouse import Warehouse
@@ -51,12 +60,14 @@ def catch_up_silver(
 ) -> int:
     """One run of the silver stream: resume from its checkpoint, and stop when ``bronze`` is used up.
 
-    The table exists afterwards even if no row ever came. Returns the number of its last batch, or -1.
+    Its tables exist afterwards even if no row ever came. Returns the number of its last batch, or -1.
     """
     finish(start_silver(warehouse, bronze, lambda: dimensions, keep_rejects, after_batch))
-    silver = warehouse.table(SILVER)
+    silver, rejects = warehouse.table(SILVER), warehouse.table(REJECTS)
     if not silver.exists():
         silver.create(to_silver(bronze, dimensions).schema.add(LOAD_ID, "string"))
+    if keep_rejects and not rejects.exists():
+        rejects.create(rejected_lines(bronze, dimensions).schema.add(LOAD_ID, "string"))
     return settle(silver).get(SILVER.name, -1)
 
 
