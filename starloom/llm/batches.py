@@ -1,12 +1,14 @@
 """Running NumPy and Arrow code on texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -51,17 +53,27 @@ def per_text(
     return F.arrow_udf(over_chunks, spark_type).asNondeterministic()(text_bytes(), *others)
 
 
+class _WithCode:
+    """Pickles as its value, together with the classes and functions that the value needs."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of one of this package's classes to executors that needn't have the package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def bounds_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where things of these lengths begin when laid end to end, followed by where the last one ends."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of the values between each two bounds, of which no two may be equal."""
-    return np.add.reduceat(values, bounds[:-1], dtype=np.float64 if values.dtype.kind == "f" else np.int64)
-
-
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

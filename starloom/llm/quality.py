@@ -3,6 +3,7 @@
 Everything here is built from Spark's own functions, so no Python runs on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,7 @@ class Signal:
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.6, two_sided=True),
     "symbols_per_word": Signal("n_symbols", "n_words", 0.03),
-    "repeated_line_share": Signal("n_dup_lines", "n_lines", 0.08),
-    "repeated_word_share": Signal("n_repeat_words", "n_words", 0.05),
+    "repeated_line_share": Signal("n_dup_lines", "n_lines", 0.12),
 }
 
 
@@ -135,29 +135,37 @@ def apply_thresholds(measures: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Hashes spare most texts the comparison of words."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    """How many words lie in a window that occurs twice.
+
+    Sorting numbers made of a window's hash and start finds the suspects, whose words are then compared.
+    """
 
     def window(start: Column) -> list[Column]:
         return [words[start + place] for place in range(REPEAT_WINDOW)]
 
-    def labelled(start: Column) -> Column:
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    repeated_starts = let(F.sort_array(F.transform(starts, labelled)), _starts_of_equal_neighbours)
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW, 0)
-        .otherwise(let(repeated_starts, _words_in_windows))
-    )
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), numbered)
+    suspects = _repeated_items(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _repeated_items(F.transform(suspects, spelled_out), lambda suspect: suspect["window"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(F.sort_array(repeats["start"]), _words_in_windows)).otherwise(0)
+
+
+def _repeated_items(items: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The items that share the part by which they sort with another."""
 
+    def beside_their_like(ordered: Column) -> Column:
+        def part_at(place: Column) -> Column:
+            return leading_part(F.get(ordered, place))
 
-def _starts_of_equal_neighbours(windows: Column) -> Column:
-    def is_repeated(item: Column, place: Column) -> Column:
-        return item["window"].isin(F.get(windows, place - 1)["window"], F.get(windows, place + 1)["window"])
+        return F.filter(ordered, lambda item, place: leading_part(item).isin(part_at(place - 1), part_at(place + 1)))
 
-    return F.sort_array(F.filter(windows, is_repeated)["start"])
+    return let(F.sort_array(items), beside_their_like)
 
 
 def _words_in_windows(starts: Column) -> Column:

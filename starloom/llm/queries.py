@@ -7,12 +7,25 @@ operator returns texts or tokens, its report has their checksums, so that runs a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_table, text_or_empty, words_of
+from starloom.llm.batches import text_bytes
+from starloom.llm.context_mixing import train_model, with_model_scores
+from starloom.llm.corpus import in_fold, read_table, text_or_empty, words_of
 from starloom.llm.decontamination import find_contamination
+from starloom.llm.language_id import train_language_model, with_language
+from starloom.llm.packing import pack, token_pieces
 from starloom.llm.quality import judge_quality
+from starloom.llm.sharding import assign_shards
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.spans import words_covered
 from starloom.llm.substrings import remove_repeats
+from starloom.llm.tokens import TokenEncoder
+from starloom.llm.training_order import write_training_order
+from starloom.llm.unigrams import count_tokens, unigram_scores
+from starloom.storage.folders import scratch_folder
+
+SHARDS = 40
+# What a stored document takes beyond its text.
+ROW_OVERHEAD_BYTES = 16
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +68,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context mixing and by word counts, both learned from four fifths of the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(1).alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    return unigram_scores(with_model_scores(docs, train_model(training)), count_tokens(training)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has seen no label of a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def training_order_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shuffled token shards in a scratch folder, and tell where each document went."""
+    docs = read_table(spark, data_dir, "documents")
+    return write_training_order(docs, scratch_folder(spark, "token_shards"), TokenEncoder.from_file())
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each piece of each document its place in as few training sequences as can be found."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), TokenEncoder.from_file())
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the documents into shards of near-equal bytes by language, source and size, with copies together."""
+    metadata = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.length(text_bytes()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.xxhash64(text_bytes()).alias("text_hash"),
+    )
+    return assign_shards(metadata, ["lang", "source", "size"], SHARDS, group="text_hash").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
