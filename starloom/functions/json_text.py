@@ -5,13 +5,13 @@ damaged file and wraps 200 into a tinyint as -56. These expressions close those
 take an ``element``, it is the SQL type that each object is read as.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote
-from starloom.functions.values import iso_time
+from starloom.functions.values import iso_time, using
 from starloom.schemas import Field
 
 # Elements for reading every field of an object, and for merely checking that it is one.
@@ -78,11 +78,6 @@ def objects_in_any_layout(text: Column, element: str) -> Column:
     return F.when(opening == "[", array_objects(text, element)).when(opening == "{", unbracketed)
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is evaluated once however often ``body`` refers to it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def object_type(fields: Iterable[Field]) -> str:
     """The element to read objects as, before ``typed_columns`` narrows each of their values."""
     members = (f"{quote(field.json_name)}:{_READ_AS.get(field.base_type, field.sql_type)}" for field in fields)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions import json_text
+from starloom.functions.values import using
 from starloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, Field
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader, with_json_records
@@ -72,7 +73,7 @@ def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ())
 def _records_as_text(body: Column) -> Column:
     """A file's records with every value as text. Fractions are quoted first, or 2.50 would read as 2.5."""
     as_written = F.regexp_replace(body, _MISPLACED_FRACTION, '$1"$2"')
-    return json_text.using(
+    return using(
         as_written, lambda text: json_text.objects_in_any_layout(text, json_text.object_type(_RESCUABLE))
     )
 
