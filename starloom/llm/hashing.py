@@ -47,7 +47,8 @@ class HashedWords:
         """Give each window the least hash of its k-grams, and join neighbours that have the same.
 
         Every window lies in exactly one passage, and equal windows have equal fingerprints wherever they
-        stand. A passage has under twice the words of a window, also in a text that only repeats itself.
+        stand. If they overlap, as in a text that stutters, their fingerprint still gets several passages.
+        A passage has under twice the words of a window.
         """
         grams_per_window = window_words - gram_words + 1
         window_counts = np.maximum(self.counts - window_words + 1, 0)
@@ -56,12 +57,14 @@ class HashedWords:
             return Passages(owner, owner, owner, owner)
         number = np.arange(len(owner))
         start = number - bounds_of(window_counts)[owner]
-        least = _sliding_minimum(self._gram_hashes(gram_words), grams_per_window)[self.bounds[owner] + start]
+        grams, position = self._gram_hashes(gram_words), self.bounds[owner] + start
+        least = _sliding_minimum(grams, grams_per_window)[position]
 
         opens_run = start == 0
         opens_run[1:] |= least[1:] != least[:-1]
         place_in_run = number - np.maximum.accumulate(number * opens_run)
-        first = np.flatnonzero(place_in_run % grams_per_window == 0)
+        meets_least_again = (place_in_run < grams_per_window) & (grams[position + grams_per_window - 1] == least)
+        first = np.flatnonzero((place_in_run % grams_per_window == 0) | meets_least_again)
         stop = start[first] + np.diff(first, append=len(owner)) + window_words - 1
         return Passages(owner[first], scramble(least[first]).view(np.int64), start[first], stop)
 
