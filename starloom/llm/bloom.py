@@ -41,7 +41,8 @@ class BlockedBloomFilter:
         blocks, value = F.broadcast(self.blocks), rows[key]
         are_set = (blocks["words"][word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(value)))
         may_hold = reduce(and_, are_set, value.isNotNull() & blocks["words"].isNotNull())
-        return rows.join(blocks, _block(value, self.size) == blocks["block"], "left").select(rows["*"], may_hold.alias(name))
+        beside_block = rows.join(blocks, _block(value, self.size) == blocks["block"], "left")
+        return beside_block.select(rows["*"], may_hold.alias(name))
 
 
 def _block(key: Column, size: int) -> Column:

@@ -1,7 +1,5 @@
 """The tables of a corpus, and the column expressions that its operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +37,19 @@ def without_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return docs.join(unwanted, document_key() == unwanted[KEY], "left_anti")
 
 
+def whole_row() -> Column:
+    """All of the caller's columns as the one column ``row``, where an operator's own can't clash with them."""
+    return F.struct("*").alias("row")
+
+
+def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns inside ``row`` and the named ``results``, which replace those of the same name."""
+    row = F.col("row")
+    for name in results:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def in_fold(fold: int, folds: int = 5) -> Column:
     """Whether the checksum of ``doc_id`` puts a document in this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row, where Spark would compute it per array element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

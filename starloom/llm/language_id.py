@@ -10,7 +10,7 @@ import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +125,7 @@ def make_codewords(languages: int) -> np.ndarray:
         splits: set[int] = set()
         while len(splits) < bits:
             splits.add(chance.randrange(1, 2 ** (languages - 1)))
-        return np.array([[2 * (split >> language & 1) - 1 for split in sorted(splits)] for language in range(languages)])
+        return np.array([[2 * (split >> row & 1) - 1 for split in sorted(splits)] for row in range(languages)])
 
     pairs = np.triu_indices(languages, 1)
     return min((draw() for _ in range(_CODE_DRAWS)), key=lambda code: (code @ code.T)[pairs].max())
@@ -145,7 +145,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     sizes = usable.groupBy("lang", "band").agg(F.count_distinct("draw").alias("texts"))
     before = F.sum("texts").over(Window.partitionBy("lang").orderBy("band")) - F.col("texts")
     last_bands = sizes.withColumn("before", before).where(F.col("before") < per_language).groupBy("lang").max("band")
-    last_band = F.create_map(*(F.lit(value) for row in last_bands.collect() for value in row)).cast("map<string, bigint>")
+    last_band = F.create_map(*map(F.lit, chain.from_iterable(last_bands.collect()))).cast("map<string, bigint>")
     candidates = usable.where(F.col("band") <= last_band[F.col("lang")]).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return candidates.withColumn("place", place).where(F.col("place") <= per_language)

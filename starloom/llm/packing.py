@@ -6,19 +6,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tokens
 from starloom.llm.batches import bounds_of, broadcast_with_code, per_text, structs
+from starloom.llm.corpus import unwrapped, whole_row
 from starloom.llm.packing_plan import Pattern, plan_patterns
 from starloom.llm.tokens import ID_TYPE, TokenEncoder, slices_of
 from starloom.operators.ordering import number_rows
 from starloom.storage.folders import materialize
 
 CAPACITY = 1024
-# Patterns are planned on at most this many distinct lengths. For a greater capacity lengths are rounded up.
-_PLANNED_LENGTHS = 1024
 
 
 def token_pieces(docs: DataFrame, encoder: TokenEncoder, capacity: int = CAPACITY) -> DataFrame:
@@ -41,24 +40,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: Sequence[str] = ("d
     their places by ``order``, and equal rows each get a place of their own. Other columns pass through.
     Only the histogram of lengths leaves the cluster, and a common length is spread over many tasks.
     """
-    spark = pieces.sparkSession
-    unit = -(-capacity // _PLANNED_LENGTHS)
-    rows = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")), "pieces")
-    length = F.col("row.length")
-    units = F.when(length.between(1, capacity), F.least(F.ceil(length / unit), F.lit(capacity // unit)))
-    rank = F.struct(*(F.col("row")[name] for name in order))
-    lengths = rows.select("id", length, units.alias("units"), rank.alias("rank"))
-
-    counts = dict(lengths.groupBy("units").count().collect())
+    rows = materialize(pieces.select(whole_row(), F.monotonically_increasing_id().alias("id")), "pieces")
+    lengths = rows.select("id", "row.length", F.struct(*(F.col("row")[name] for name in order)).alias("rank"))
+    counts = dict(lengths.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
-    histogram = np.array([counts.get(size, 0) for size in range(capacity // unit + 1)])
-    runs = spark.sparkContext.broadcast(_runs(plan_patterns(histogram)))
+    patterns = plan_patterns(np.array([counts.get(length, 0) for length in range(capacity + 1)]))
+    runs = pieces.sparkSession.sparkContext.broadcast(_runs(patterns))
 
-    numbered = number_rows(lengths, ["units", "rank", "id"], "number", start=0)
-    places = _with_offsets(numbered.withColumn("sequence_id", _sequence_of(F.col("number"), runs)))
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return rows.join(places.select("id", "sequence_id", "offset"), "id").select(placed.alias("row")).select("row.*")
+    numbered = number_rows(lengths, ["length", "rank", "id"], "number", start=0)
+    places = numbered.select("id", _place_of(F.col("number"), runs).alias("place")).select("id", "place.*")
+    return unwrapped(rows.join(places, "id"), "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -78,29 +70,29 @@ def assemble(packed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> Da
     )
 
 
-def _with_offsets(numbered: DataFrame) -> DataFrame:
-    reached = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
-    return numbered.withColumn("offset", reached - F.col("length"))
-
-
 def _runs(patterns: list[Pattern]) -> np.ndarray:
-    """The plan as runs of the pieces numbered by length: first number, first sequence and pieces per sequence."""
-    first_sequences = bounds_of(pattern.repeats for pattern in patterns).tolist()
-    runs = sorted(
-        (length, first, each, each * pattern.repeats)
-        for pattern, first in zip(patterns, first_sequences)
-        for length, each in pattern.pieces.items()
-    )
-    _, first, each, pieces = np.array(runs, np.int64).reshape(-1, 4).T
-    return np.stack([bounds_of(pieces)[:-1], first, each])
+    """The plan as runs of the pieces, numbered by length, that take the same places in consecutive sequences.
 
-
-def _sequence_of(number: Column, runs: Broadcast) -> Column:
-    @F.arrow_udf("bigint")
+    The rows are each run's first number, length, first sequence, first offset and pieces per sequence.
+    """
+    runs, sequence = [], 0
+    for pattern in patterns:
+        offset = 0
+        for length, each in pattern.pieces.items():
+            runs.append((each * pattern.repeats, length, sequence, offset, each))
+            offset += each * length
+        sequence += pattern.repeats
+    table = np.array(sorted(runs, key=lambda run: run[1:]), np.int64).reshape(-1, 5).T
+    return np.vstack([bounds_of(table[0])[:-1], table[1:]])
+
+
+def _place_of(number: Column, runs: Broadcast) -> Column:
+    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
     def look_up(numbers: pa.Array) -> pa.Array:
         wanted = numbers.to_numpy()
-        first_number, first_sequence, each = runs.value[:, np.searchsorted(runs.value[0], wanted, "right") - 1]
-        return pa.array(first_sequence + (wanted - first_number) // each)
+        first, length, sequence, offset, each = runs.value[:, np.searchsorted(runs.value[0], wanted, "right") - 1]
+        sequences_before, pieces_before = np.divmod(wanted - first, each)
+        return structs(sequence_id=sequence + sequences_before, offset=offset + pieces_before * length)
 
     return look_up(number)
 

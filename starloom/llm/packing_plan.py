@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The shorter two pieces of a fitted pattern have one of this many commonest lengths, which are all of
+# them up to that capacity. Whatever no such pattern takes is packed by best fit.
+_PATTERN_LENGTHS = 1025
 _FIT_STEPS = 300
 
 
@@ -21,20 +24,32 @@ class Pattern(NamedTuple):
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that use up exactly ``histogram[length]`` pieces of each length. The last length is the capacity."""
+    """Patterns that use up exactly ``histogram[length]`` pieces of each length. The last length is the capacity.
+
+    Full patterns can take short pieces that would have travelled free beside the long ones left over. So the
+    fitted repeats are rounded in several ways, ever more cautiously, and the shortest plan is kept.
+    """
     candidates = _full_patterns(histogram)
-    fitted, residual = _rounded(candidates, fit_repeats(candidates, histogram), histogram)
-    return fitted + best_fit_decreasing(residual)
+    repeats = fit_repeats(candidates, histogram)
+    roundings = np.rint(repeats), np.floor(repeats), np.floor(0.9 * repeats)
+    taken = (_take(candidates, rounded.astype(np.int64), histogram) for rounded in roundings)
+    return min((fitted + best_fit_decreasing(residual) for fitted, residual in taken), key=sequences_of)
+
+
+def sequences_of(patterns: list[Pattern]) -> int:
+    """How many sequences a plan fills."""
+    return sum(pattern.repeats for pattern in patterns)
 
 
 def _full_patterns(histogram: np.ndarray) -> np.ndarray:
-    """As columns, all ways to fill a sequence exactly with up to three of the lengths there are. 0 is no piece."""
+    """As columns, the ways to fill a sequence exactly with up to three of the lengths there are. 0 is no piece."""
     capacity = len(histogram) - 1
     is_usable = np.append(True, histogram[1:] > 0)
-    longest, middle = np.meshgrid(np.flatnonzero(is_usable), np.flatnonzero(is_usable), indexing="ij")
-    shortest = capacity - longest - middle
-    triples = np.stack([longest, middle, shortest])[:, (longest >= middle) & (middle >= shortest) & (shortest >= 0)]
-    return np.ascontiguousarray(triples[:, is_usable[triples[2]]])
+    commonest = np.union1d(0, np.argsort(-histogram, kind="stable")[:_PATTERN_LENGTHS])
+    middle, shortest = np.meshgrid(*[commonest[is_usable[commonest]]] * 2, indexing="ij")
+    longest = capacity - middle - shortest
+    triples = np.stack([longest, middle, shortest])[:, (longest >= middle) & (middle >= shortest)]
+    return np.ascontiguousarray(triples[:, is_usable[triples[0]]])
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -58,11 +73,10 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return repeats
 
 
-def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> tuple[list[Pattern], list[int]]:
-    """Whole repeats, most used patterns first and as far as the pieces last, and the pieces left over."""
+def _take(patterns: np.ndarray, wanted: np.ndarray, histogram: np.ndarray) -> tuple[list[Pattern], list[int]]:
+    """The ``wanted`` repeats, most used patterns first and as far as the pieces last, and the pieces left over."""
     left, whole = histogram.tolist(), []
-    wanted = np.rint(repeats).astype(np.int64)
-    for column in np.argsort(-repeats, kind="stable")[: np.count_nonzero(wanted)]:
+    for column in np.argsort(-wanted, kind="stable")[: np.count_nonzero(wanted)]:
         pieces = Counter(filter(None, patterns[:, column].tolist()))
         possible = min(int(wanted[column]), *(left[length] // count for length, count in pieces.items()))
         if possible:

@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.values import using
 from starloom.llm import quantile_sketch
-from starloom.llm.corpus import KEY, WORD, document_key, let, text_or_empty, without_documents, words_of
+from starloom.llm.corpus import KEY, WORD, document_key, text_or_empty, without_documents, words_of
 from starloom.storage.folders import materialize
 
 MIN_WORDS = 10
@@ -19,8 +20,9 @@ REPEAT_WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
 # Tukey's fences for values that are far out: this many interquartile ranges beyond the quartiles.
 FENCE = 3.0
-# A source's quartiles are blended with those of its language, which weigh as much as this many documents.
-LANGUAGE_WEIGHT = 20
+# Every source counts as having this many more documents at each quartile of its language. So a handful
+# of documents can't set their own standard, while a source of some size does.
+TYPICAL_DOCUMENTS = 15
 
 GROUP = ("lang", "source")
 
@@ -87,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": let(F.col("words"), _repeated_words),
+        "n_repeat_words": using(F.col("words"), _repeated_words),
     }
     measures = parts.select(*names, *(count.cast("long").alias(name) for name, count in counts.items()))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -101,22 +103,25 @@ def sketch_signals(measures: DataFrame) -> DataFrame:
 
 def thresholds(sketches: DataFrame, fence: float = FENCE) -> DataFrame:
     """Per ``lang`` and ``source``, a column for each signal with its ``lowest`` and ``highest`` accepted value."""
-    of_source = quantile_sketch.quantiles(sketches, GROUP, {"q1": 0.25, "q3": 0.75})
-    of_language = quantile_sketch.quantiles(
-        quantile_sketch.merge(sketches, ["lang"]), ["lang"], {"language_q1": 0.25, "language_q3": 0.75}
-    )
+    quartiles = {"lower": 0.25, "upper": 0.75}
+    of_language = quantile_sketch.quantiles(quantile_sketch.merge(sketches, ["lang"]), ["lang"], quartiles)
     link = F.struct("lang", "signal").alias("link")
-    both = of_source.select("*", link).join(of_language.select(link, "language_q1", "language_q3"), "link")
-
-    own_share = F.col("count") / (F.col("count") + LANGUAGE_WEIGHT)
-    lower, upper = (own_share * F.col(q) + (1 - own_share) * F.col(f"language_{q}") for q in ("q1", "q3"))
+    sources = sketches.select(link, "source").distinct()
+    typical = sources.join(of_language.select("*", link), "link").select(
+        *GROUP,
+        "signal",
+        F.explode(F.array(*(quantile_sketch.bucket_of(F.col(name)) for name in quartiles))).alias("bucket"),
+        F.lit(TYPICAL_DOCUMENTS).alias("count"),
+    )
+    of_source = quantile_sketch.quantiles(quantile_sketch.merge(sketches.unionByName(typical), GROUP), GROUP, quartiles)
+    lower, upper = map(F.col, quartiles)
 
     def limits(name: str, signal: Signal) -> Column:
         reach = fence * F.greatest(upper - lower, F.lit(signal.least_spread))
         ends = {"lowest": lower - reach if signal.two_sided else F.lit(0.0), "highest": upper + reach}
         return F.struct(*(F.max(F.when(F.col("signal") == name, end)).alias(side) for side, end in ends.items()))
 
-    return both.groupBy(*GROUP).agg(*(limits(name, signal).alias(name) for name, signal in SIGNALS.items()))
+    return of_source.groupBy(*GROUP).agg(*(limits(name, signal).alias(name) for name, signal in SIGNALS.items()))
 
 
 def apply_thresholds(measures: DataFrame, limits: DataFrame) -> DataFrame:
@@ -153,7 +158,8 @@ def _repeated_words(words: Column) -> Column:
     numbers = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), numbered)
     suspects = _repeated_items(numbers, lambda number: F.shiftright(number, 32))
     repeats = _repeated_items(F.transform(suspects, spelled_out), lambda suspect: suspect["window"])
-    return F.when(F.size(words) > REPEAT_WINDOW, let(F.sort_array(repeats["start"]), _words_in_windows)).otherwise(0)
+    covered = using(F.sort_array(repeats["start"]), _words_in_windows)
+    return F.when(F.size(words) > REPEAT_WINDOW, covered).otherwise(0)
 
 
 def _repeated_items(items: Column, leading_part: Callable[[Column], Column]) -> Column:
@@ -165,7 +171,7 @@ def _repeated_items(items: Column, leading_part: Callable[[Column], Column]) ->
 
         return F.filter(ordered, lambda item, place: leading_part(item).isin(part_at(place - 1), part_at(place + 1)))
 
-    return let(F.sort_array(items), beside_their_like)
+    return using(F.sort_array(items), beside_their_like)
 
 
 def _words_in_windows(starts: Column) -> Column:

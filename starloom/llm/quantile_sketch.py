@@ -16,11 +16,14 @@ _RESOLUTION = 1e-3
 _BUCKET_WIDTH = 2 * math.log1p(RELATIVE_ERROR)
 
 
+def bucket_of(value: Column) -> Column:
+    """The bucket of a non-negative value."""
+    return F.round(F.log1p(value / _RESOLUTION) / _BUCKET_WIDTH).cast("int")
+
+
 def sketch(rows: DataFrame, keys: Sequence[str], signals: Mapping[str, Column]) -> DataFrame:
     """The ``keys``, ``signal``, ``bucket`` and ``count`` of non-negative signals. Null values are left out."""
-    buckets = [
-        F.round(F.log1p(value / _RESOLUTION) / _BUCKET_WIDTH).cast("int").alias(name) for name, value in signals.items()
-    ]
+    buckets = [bucket_of(value).alias(name) for name, value in signals.items()]
     values = rows.select(*keys, *buckets).unpivot(list(keys), list(signals), "signal", "bucket")
     return values.where(F.col("bucket").isNotNull()).groupBy(*keys, "signal", "bucket").count()
 

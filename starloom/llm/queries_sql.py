@@ -7,7 +7,7 @@ _BARE_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7
 QUALITY_MEASURES = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
 placed AS (SELECT doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
 windows AS (
@@ -56,8 +56,8 @@ GROUP BY doc_id
 BENCHMARK_OVERLAP = f"""
 WITH items AS (SELECT item_id, {_BARE_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 phrases AS (
-    SELECT item_id, width, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)])
-        AS phrase
+    SELECT item_id, width,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
     FROM items WHERE width > 0),
 parts AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),

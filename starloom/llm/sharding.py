@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from starloom.functions.sql import quote
 from starloom.llm.batches import bounds_of
+from starloom.llm.corpus import unwrapped, whole_row
 from starloom.operators.ordering import number_rows
 from starloom.operators.skew import splittable
 from starloom.storage.folders import materialize
@@ -80,9 +81,7 @@ def assign_shards(
     counts = dict(numbered.groupBy("shard").count().collect())
     firsts = bounds_of(counts.get(shard, 0) for shard in range(shards))
     slot = F.col("number") - _per_node(dict(enumerate(firsts)))
-    return numbered.select(F.col("row").withField("shard", F.col("shard")).withField("slot", slot).alias("row")).select(
-        "row.*"
-    )
+    return unwrapped(numbered.withColumn("slot", slot), "shard", "slot")
 
 
 def _points(
@@ -91,7 +90,7 @@ def _points(
     """Each ``row`` with a unique ``id``, its ``weight``, and its sort ``keys`` in all dimensions."""
     located = materialize(
         rows.select(
-            F.struct("*").alias("row"),
+            whole_row(),
             F.monotonically_increasing_id().alias("id"),
             _weight(size).alias("weight"),
             F.array(*(_coordinate(rows, name) for name in dimensions)).alias("place"),
@@ -153,8 +152,9 @@ def _weighted_medians(keyed: DataFrame, searches: Mapping[int, _Search]) -> dict
         low = _per_node({node: search.low for node, search in searches.items()})
         high = _per_node({node: search.high for node, search in searches.items()})
         step = _per_node({node: (search.high - search.low) // bins + 1 for node, search in searches.items()})
+        above = F.when(F.col("key").between(low, high), F.col("key") - low)
         histograms = (
-            keyed.select("*", F.when(F.col("key").between(low, high), F.col("key") - low).alias("above"), step.alias("step"))
+            keyed.withColumns({"above": above, "step": step})
             .groupBy("shard", F.expr("coalesce(above div step, -1)").alias("bin"))
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("weight"))
             .toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm.batches import per_text
-from starloom.llm.corpus import KEY, document_key
+from starloom.llm.corpus import KEY, document_key, whole_row
 from starloom.operators.components import connected_components
 from starloom.operators.skew import splittable
 from starloom.storage.folders import materialize
@@ -66,7 +66,7 @@ def drop_near_duplicates(
     Among rows that agree in both id and text, the other columns decide by their JSON form.
     """
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col(KEY) == F.col("first_key"))
-    rows = docs.select(document_key().alias(KEY), F.struct("*").alias("row"))
+    rows = docs.select(document_key().alias(KEY), whole_row())
     candidates = rows.join(firsts.select(KEY).distinct(), KEY, "left_semi")
     chosen = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
     return candidates.groupBy(KEY).agg(chosen.alias("row")).select("row.*")

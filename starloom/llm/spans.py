@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import let
+from starloom.functions.values import using
 
 SPANS = "array<struct<start: int, stop: int>>"
 
@@ -18,7 +18,7 @@ def united(spans: Column) -> Column:
         return F.zip_with(opening, closing, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
     ends = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["stop"]).alias("stops"))
-    return F.coalesce(let(ends, lambda both: unite(both["starts"], both["stops"])), F.array().cast(SPANS))
+    return F.coalesce(using(ends, lambda both: unite(both["starts"], both["stops"])), F.array().cast(SPANS))
 
 
 def words_covered(spans: Column) -> Column:

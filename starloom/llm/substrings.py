@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starloom.llm.batches import chunks, lists_by_owner, per_text, structs
-from starloom.llm.corpus import KEY, document_key
+from starloom.llm.corpus import KEY, document_key, unwrapped, whole_row
 from starloom.llm.hashing import HashedWords
 from starloom.llm.relative_lz import ReferenceBlock
 from starloom.llm.spans import united, words_covered
@@ -44,7 +44,7 @@ def remove_repeats(
     occurrence like any other. What remains keeps its white space. Null texts and texts shorter than a
     window stay as they are. Other columns pass through, unless a result column takes their name.
     """
-    rows = docs.select(document_key().alias(KEY), F.struct("*").alias("row"))
+    rows = docs.select(document_key().alias(KEY), whole_row())
     key_type = rows.schema[KEY].dataType.simpleString()
     # Whole rows enter both joins, so that Spark shuffles the texts once and reads that shuffle twice.
     spans = (
@@ -63,14 +63,13 @@ def remove_repeats(
         "row", F.col("row.text").alias("text"), F.coalesce("spans", F.array()).alias("spans")
     )
     cut = found.withColumn("cut", per_text(_cut_out, "struct<n_words: bigint, rest: binary>", "spans"))
-    result = (
-        F.col("row")
-        .withField("text", F.coalesce(F.col("cut.rest").cast("string"), "text"))
-        .withField("n_words", F.col("cut.n_words"))
-        .withField("n_removed", words_covered(F.col("spans")))
-        .withField("removed_spans", F.col("spans"))
-    )
-    return cut.select(result.alias("row")).select("row.*")
+    results = {
+        "text": F.coalesce(F.col("cut.rest").cast("string"), "text"),
+        "n_words": F.col("cut.n_words"),
+        "n_removed": words_covered(F.col("spans")),
+        "removed_spans": F.col("spans"),
+    }
+    return unwrapped(cut.withColumns(results), *results)
 
 
 def _shared_passages(docs: DataFrame, window_words: int, block_passages: int) -> DataFrame:

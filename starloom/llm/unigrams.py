@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_text, text_bytes
+from starloom.llm.corpus import unwrapped
 from starloom.storage.folders import materialize
 
 END = b"\n"
@@ -57,13 +58,11 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_tokens: int = COMM
         .agg(F.count("count").alias("n_rare_known"), F.sum(log_count).alias("rare_log_counts"))
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0))
-    scored = (
-        F.col("row")
-        .withField("n_tokens", F.col("n_tokens"))
-        .withField("n_known", F.col("n_common") + F.coalesce("n_rare_known", F.lit(0)))
-        .withField("base_score", log_counts - F.col("n_tokens") * F.log10(F.lit(total + SMOOTHING * (kinds + 1))))
-    )
-    return rows.join(rare, "id", "left").select(scored.alias("row")).select("row.*")
+    scores = {
+        "n_known": F.col("n_common") + F.coalesce("n_rare_known", F.lit(0)),
+        "base_score": log_counts - F.col("n_tokens") * F.log10(F.lit(total + SMOOTHING * (kinds + 1))),
+    }
+    return unwrapped(rows.join(rare, "id", "left").withColumns(scores), "n_tokens", *scores)
 
 
 def _commonest(counts: DataFrame, at_most: int) -> dict[bytes, int]:
@@ -71,7 +70,8 @@ def _commonest(counts: DataFrame, at_most: int) -> dict[bytes, int]:
     short = counts.where(F.length("token") <= _COMMON_TOKEN_BYTES)
     band = F.floor(F.log2("count") * 8)
     sizes = sorted(short.groupBy(band).agg(F.count("*")).collect(), reverse=True)
-    fitting = [level for (level, _), reached in zip(sizes, np.cumsum([size for _, size in sizes])) if reached <= at_most]
+    reached = accumulate(size for _, size in sizes)
+    fitting = [level for (level, _), tokens in zip(sizes, reached) if tokens <= at_most]
     if not fitting:
         return {}
     common = short.where(band >= fitting[-1]).toArrow()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
+from starloom.llm.corpus import unwrapped, whole_row
 from starloom.storage.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -20,7 +21,6 @@ _HOST_PATH_AND_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_EXTRAS = r"^([^@]*@)?(www\.)?|\.?(:80|:443)?\z"
 _PATH_EXTRAS = r"(?<!/)/+(index\.html?)?\z"
 _TRACKING_PARAMETER = r"^(utm_[^=]*|fbclid|gclid)(=|\z)|^\z"
-_RESULTS = ("host", "path", "rule", "verdict", "canonical_url", "listed")
 
 
 class Rule(NamedTuple):
@@ -47,7 +47,7 @@ def judge_urls(
     listed = materialize(entries, "listed_urls")
     url = F.col("url")
     parsed = pages.select(
-        F.struct("*").alias("row"),
+        whole_row(),
         _host(url).alias("host"),
         _part(url, 2).alias("path"),
         canonical_url(url).alias("canonical_url"),
@@ -60,10 +60,7 @@ def judge_urls(
     ruled = cleared.unionByName(settled).withColumn("fit", _longest_fit(rules))
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     judged = ruled.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", by_list)})
-    row = F.col("row")
-    for name in _RESULTS:
-        row = row.withField(name, F.col(name))
-    return judged.select(row.alias("row")).select("row.*")
+    return unwrapped(judged, "host", "path", "rule", "verdict", "canonical_url", "listed")
 
 
 def canonical_url(url: Column) -> Column:
