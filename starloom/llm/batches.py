@@ -22,16 +22,14 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of whole texts with about ``chunk_bytes`` each."""
-    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
+def chunks(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of whole texts with about ``CHUNK_BYTES`` each."""
+    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
     firsts = np.flatnonzero(np.diff(chunk_of, prepend=-1)).tolist()
     return (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
 
 
-def per_text(
-    compute: Callable[..., pa.Array | list], result_type: str, *others: Column | str, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
+def per_text(compute: Callable[..., pa.Array | list], result_type: str, *others: Column | str) -> Column:
     """The column that ``compute`` makes of the ``text`` column, one value per text.
 
     It gets a list of texts as bytes, and the ``others`` as Arrow arrays. No other column leaves the JVM.
@@ -44,9 +42,7 @@ def per_text(
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
         texts, *rest = columns
-        parts = (
-            compute(texts[rows].to_pylist(), *(column[rows] for column in rest)) for rows in chunks(texts, chunk_bytes)
-        )
+        parts = (compute(texts[rows].to_pylist(), *(column[rows] for column in rest)) for rows in chunks(texts))
         return pa.concat_arrays([typed([]), *map(typed, parts)])
 
     # The mark keeps the optimizer from copying the call into each filter on its result.
@@ -74,6 +70,12 @@ def bounds_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds, without copying them."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

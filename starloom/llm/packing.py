@@ -9,11 +9,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm import tokens
-from starloom.llm.batches import bounds_of, broadcast_with_code, per_text, structs
+from starloom.llm.batches import bounds_of, broadcast_with_code, per_text, slices_of, structs
 from starloom.llm.corpus import unwrapped, whole_row
+from starloom.llm.fragment_cache import ID_TYPE
 from starloom.llm.packing_plan import Pattern, plan_patterns
-from starloom.llm.tokens import ID_TYPE, TokenEncoder, slices_of
+from starloom.llm.tokens import TokenEncoder
 from starloom.operators.ordering import number_rows
 from starloom.storage.folders import materialize
 
@@ -28,8 +28,7 @@ def token_pieces(docs: DataFrame, encoder: TokenEncoder, capacity: int = CAPACIT
     null, and other columns are ignored.
     """
     cut = partial(_pieces, encoder=broadcast_with_code(docs.sparkSession, encoder), capacity=capacity)
-    piece_type = "struct<piece: int, start: bigint, length: bigint, ids: binary>"
-    pieces = per_text(cut, f"array<{piece_type}>", chunk_bytes=tokens.CHUNK_BYTES)
+    pieces = per_text(cut, "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
 

@@ -3,30 +3,23 @@
 import json
 import os
 import re
-import struct
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starloom.llm.batches import bounds_of
+from starloom.llm.fragment_cache import FragmentCache
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-ID_TYPE = np.dtype("<u4")
-# Larger chunks have fewer distinct words per byte to look up.
-CHUNK_BYTES = 1 << 21
 
-_CACHED_FRAGMENTS = 600_000
-_CACHED_FRAGMENT_BYTES = 48
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 # A word of Latin-1 letters in UTF-8, in the parts that a byte-level BPE merges. It needs no general splitter.
-_PLAIN_WORD = re.compile(rb"(\n(?! ))?( ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile(r"(\n(?! ))?( ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([.,;:!?]*)")
 # A byte-level vocabulary writes the bytes that have no visible character as U+0100 and onwards.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _VISIBLE_BYTES = [0x100 + _INVISIBLE_BYTES.index(code) if code in _INVISIBLE_BYTES else code for code in range(256)]
@@ -46,7 +39,6 @@ class TokenEncoder:
         self.greatest_id = max(len(settings["model"]["vocab"]) - 1, end_id, *added)
         self._definition = definition
         self._cuts_at_words = _encodes_words_apart(settings)
-        self._known: dict[bytes, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | None = None, end_id: int = END_ID) -> Self:
@@ -62,53 +54,33 @@ class TokenEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        fragments = slices_of(data, cuts).dictionary_encode()
-        encoded = self._encode_fragments(fragments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, content = pa.array(encoded, pa.large_binary()).take(fragments.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
-        ids = np.frombuffer(content, ID_TYPE, bounds[-1])
+        ids, fragment_bounds = self._cache.ids_of(data, cuts)
+        bounds = fragment_bounds[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _cache(self) -> FragmentCache:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_FRAGMENTS:
-            # Common words were met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_FRAGMENTS // 2))
-        return [ids or self._encode_new(new) for new, ids in zip(fragments, map(self._known.get, fragments))]
-
-    def _encode_new(self, fragment: bytes) -> bytes:
-        plain = self._cuts_at_words and _PLAIN_WORD.fullmatch(fragment)
-        if plain:
-            merge = self._tokenizer.model.tokenize
-            parts = (part.decode("latin-1").translate(_VISIBLE_BYTES) for part in plain.groups() if part)
-            ids = [token.id for part in parts for token in merge(part)]
-        else:
-            ids = self._tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(fragment) <= _CACHED_FRAGMENT_BYTES:
-            self._known[fragment] = encoded
-        return encoded
-
-
-def slices_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the values between each two bounds, without copying them."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+        merge = tokenizer.model.tokenize
+
+        def encode(fragment: bytes) -> list[int]:
+            if plain := self._cuts_at_words and _PLAIN_WORD.fullmatch(fragment.decode("latin-1")):
+                return [token.id for part in plain.groups() if part for token in merge(part.translate(_VISIBLE_BYTES))]
+            return tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
+
+        return FragmentCache(encode)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each place, whether a space or line feed there follows a character that isn't white space."""
+    """For each place, whether a space or line feed follows a visible character, or a stop or comma a letter."""
     is_end = np.zeros(len(data) + 1, bool)
     is_end[2:-1] = ((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)
     doubtful = np.flatnonzero(is_end[1:] & (data > 0x7F)) + 1
     last_bytes = data[doubtful - 2].astype(np.uint16) << 8 | data[doubtful - 1]
     is_end[doubtful] = ~np.isin(last_bytes, _WIDE_SPACE_ENDS)
+    is_end[1:-1] |= ((data[:-1] | 0x20) - ord("a") < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return is_end
 
 
@@ -117,5 +89,5 @@ def _encodes_words_apart(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     is_plain_byte_level = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
     added = settings["added_tokens"]
-    adds_only_tags = all(re.fullmatch(r"[<\[]\S+", token["content"]) and not token["rstrip"] for token in added)
+    adds_only_tags = all(re.fullmatch(r"[<\[][^\s.,]+", token["content"]) and not token["rstrip"] for token in added)
     return is_plain_byte_level and splitter.get("use_regex", True) and not settings["normalizer"] and adds_only_tags

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, text_bytes
+from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, slices_of, text_bytes
 from starloom.llm.feistel import FeistelPermutation
 from starloom.llm.token_shards import ShardLayout, new_file, shard_name, write_layout
-from starloom.llm.tokens import CHUNK_BYTES, TokenEncoder, slices_of
+from starloom.llm.tokens import TokenEncoder
 from starloom.storage import folders
 
 SEQUENCE_LENGTH = 2048
@@ -78,7 +78,7 @@ def _encoded(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The document ids, token ids and bounds of a task's texts, chunk by chunk."""
     for batch in batches:
-        for rows in chunks(batch["text"], CHUNK_BYTES):
+        for rows in chunks(batch["text"]):
             yield batch["doc_id"][rows], *encoder.encode(batch["text"][rows].to_pylist())
 
 

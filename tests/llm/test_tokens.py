@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from starloom.llm.fragment_cache import FragmentCache
 from starloom.llm.tokens import TokenEncoder
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, prose
 
@@ -32,3 +33,11 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     tokenizer, texts = Tokenizer.from_file(path), [prose(1, 50), "", " ", "Two  Words"]
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 9] for text in texts]
     assert encoded(TokenEncoder.from_file(path, end_id=9), texts) == expected
+
+
+def test_a_crowded_cache_forgets_but_never_errs():
+    chance, cache = np.random.default_rng(7), FragmentCache(list, slot_bits=9)
+    for _ in range(30):
+        data = chance.integers(0, 2, 1000, np.uint8)
+        cuts = np.union1d(chance.integers(0, 1000, 150), [0, 1000])
+        assert [found.tolist() for found in cache.ids_of(data, cuts)] == [data.tolist(), cuts.tolist()]
