@@ -1,7 +1,8 @@
 """A top-down forecast of daily order lines per category.
 
 A single category's days are too noisy to show a season. Trend, season and weekday are therefore
-fitted to the daily total, which is then divided by each category's share of the last year.
+fitted to the daily total, which is then divided by each category's share. Every day that has
+orders counts for both, with a weight that falls with its age but never reaches zero.
 """
 
 from datetime import date
@@ -16,8 +17,11 @@ from starloom.plans.lookups import with_category
 from starloom.sources.extracts import Extracts
 from starloom.storage.folders import materialize
 
-YEAR_DAYS = 364
-FITTED_DAYS = 3 * YEAR_DAYS
+YEAR_DAYS = 365.25
+# Every term is held towards zero as if by this many days, so a short history gives little trend or season.
+RIDGE = 2.0
+# A day with this many lines weighs half as much as a busy one, since the log of a small count is noisy.
+_QUIET_DAY_LINES = 10
 
 
 def forecast_demand(lines: DataFrame, products: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -27,41 +31,42 @@ def forecast_demand(lines: DataFrame, products: DataFrame, start: date, days: in
     counts = dated.groupBy("category", F.datediff(F.to_date("order_date"), F.lit(start)).alias("day")).count()
     daily = materialize(counts, "demand")
 
-    totals = np.zeros(FITTED_DAYS)
-    for days_before, total in daily.where(day.between(-FITTED_DAYS, -1)).groupBy(day).sum("count").collect():
-        totals[days_before] = total
-    per_line_of_last_year = _extrapolate(totals, days) / max(totals[-YEAR_DAYS:].sum(), 1)
+    history = daily.where(day < 0).withColumn("weight", F.pow(1 - day / (4 * YEAR_DAYS), -4))
+    totals = history.groupBy(day, "weight").agg(F.sum("count").alias("lines")).toPandas().sort_values("day")
+    offsets, weights, lines_per_day = (totals[name].to_numpy(float) for name in ("day", "weight", "lines"))
+    expected = np.zeros(days)
+    if len(totals):
+        expected = _extrapolate(offsets, lines_per_day, weights, days) / (weights @ lines_per_day)
 
     return (
-        daily.where(day < 0)
-        .groupBy("category")
-        .agg(or_zero(F.sum(F.when(day >= -YEAR_DAYS, F.col("count")))).alias("last_year"))
-        .select("*", F.posexplode(F.lit(per_line_of_last_year)).alias("day", "per_line"))
+        history.groupBy("category")
+        .agg(F.sum(F.col("count") * F.col("weight")).alias("weighted_lines"))
+        .select("*", F.posexplode(F.lit(expected)).alias("day", "per_line"))
         .join(daily, ["category", "day"], "left")
         .select(
             "category",
             F.date_add(F.lit(start), "day").alias("forecast_date"),
             or_zero("count").alias("actual_lines"),
-            (F.col("last_year") * F.col("per_line")).alias("forecast_lines"),
+            F.round(F.col("weighted_lines") * F.col("per_line"), 9).alias("forecast_lines"),
         )
     )
 
 
-def _extrapolate(totals: np.ndarray, days: int) -> np.ndarray:
-    """The next ``days`` values of a daily series, fitted on a log scale so that huge orders weigh little."""
-    history = np.trim_zeros(totals, "f")
-    if not len(history):
-        return np.zeros(days)
-    offsets = np.arange(-len(history), days)
-    terms = [offsets % 7 == weekday for weekday in range(7)]
-    # Trend and season can be told apart only in well over a year of history.
-    if len(history) >= 1.5 * YEAR_DAYS:
-        years = offsets / 365.25
-        terms += [years, *(wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos))]
-    design = np.column_stack(terms).astype(float)
-    logs = np.log1p(history)
-    weights = np.linalg.lstsq(design[: len(history)], logs - logs.mean())[0]
-    return np.expm1(design[len(history) :] @ weights + logs.mean()).clip(0, 2 * history.max())
+def _extrapolate(offsets: np.ndarray, totals: np.ndarray, recency: np.ndarray, days: int) -> np.ndarray:
+    """The totals of the days from offset 0 on, fitted on a log scale so that huge orders weigh little."""
+    weights = recency * totals / (totals + _QUIET_DAY_LINES)
+    past, logs = _terms(offsets), np.log1p(totals)
+    centre, level = np.average(past, axis=0, weights=weights), np.average(logs, weights=weights)
+    weighted = (past - centre).T * weights
+    effects = np.linalg.solve(weighted @ (past - centre) + RIDGE * np.eye(len(centre)), weighted @ (logs - level))
+    return np.expm1(((_terms(np.arange(days)) - centre) @ effects + level).clip(0, np.log1p(2 * totals.max())))
+
+
+def _terms(offsets: np.ndarray) -> np.ndarray:
+    """Each day's weekday, its time in years, and two yearly waves."""
+    years = offsets / YEAR_DAYS
+    waves = (wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos))
+    return np.column_stack([*(offsets % 7 == weekday for weekday in range(7)), years, *waves])
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The risk that an order ships after its due date, from what is known when it is placed."""
 
-from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 
 RISK_MODEL = TableSpec("late_shipment_model", "Log odds of an order shipping after its due date")
+METHOD_ODDS = TableSpec("late_shipment_methods", "Log odds of shipping late, for each shipping method")
 
-# The most used shipping methods get a weight of their own; any others share the intercept.
-_WEIGHED_METHODS = 20
-_METHOD_FEATURE = "method "
+# A method's late rate is drawn towards the overall one as if by this many orders.
+_PRIOR_ORDERS = 10
 # Beyond this many days until it is due, an order is no safer.
 _AMPLE_DAYS = 30
 
@@ -35,10 +35,27 @@ def placed_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def _features(methods: Iterable[str]) -> Features:
+class RiskModel(NamedTuple):
+    """The ``method_odds`` of every ``ship_method`` seen in training, and the model that weighs them with the rest."""
+
+    methods: DataFrame
+    linear: LinearModel
+
+    def save(self, warehouse: Warehouse) -> None:
+        """Replace the warehouse's stored model."""
+        warehouse.replace(METHOD_ODDS, self.methods)
+        self.linear.save(warehouse.table(RISK_MODEL))
+
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> Self:
+        """The model that the warehouse holds."""
+        return cls(warehouse.read(METHOD_ODDS), LinearModel.load(warehouse.table(RISK_MODEL)))
+
+
+def _features() -> Features:
     days = F.datediff(F.to_date("due_date"), F.to_date("order_date"))
     return {
-        **{_METHOD_FEATURE + method: (F.col("ship_method") == method).cast("int") for method in methods},
+        "method": F.col("method_odds"),
         **{f"weekday {day}": (F.weekday("order_date") == day).cast("int") for day in range(1, 7)},
         "online": F.col("online_order_flag").cast("int"),
         "log days until due": F.log1p(F.when(days < 0, 0).when(days > _AMPLE_DAYS, _AMPLE_DAYS).otherwise(days)),
@@ -47,19 +64,22 @@ def _features(methods: Iterable[str]) -> Features:
     }
 
 
-def train_risk(orders: DataFrame, before: datetime) -> LinearModel:
+def train_risk(orders: DataFrame, before: datetime) -> RiskModel:
     """Learn from the ``placed_orders`` that were both placed and shipped ``before`` a moment."""
     cutoff = clock_time(before)
     training = orders.where((F.col("order_date") < cutoff) & (F.col("ship_date") < cutoff) & F.isnotnull("due_date"))
-    usage = training.groupBy("ship_method").count().dropna()
-    methods = [row.ship_method for row in usage.orderBy(F.desc("count"), "ship_method").take(_WEIGHED_METHODS)]
-    return fit_logistic(training, _features(methods), F.col("shipped_late"))
+    late, count = F.count_if("shipped_late"), F.count("*")
+    overall = training.agg((late + 1) / (count + 2)).first()[0]
+    odds = F.log((late + _PRIOR_ORDERS * overall) / (count - late + _PRIOR_ORDERS * (1 - overall)))
+    methods = materialize(training.groupBy("ship_method").agg(odds.alias("method_odds")), "method_odds")
+    informed = training.join(methods, "ship_method", "left")
+    return RiskModel(methods, fit_logistic(informed, _features(), F.col("shipped_late")))
 
 
-def score_risk(orders: DataFrame, model: LinearModel) -> DataFrame:
-    """The ``risk`` of each of the ``placed_orders``, beside its outcome so far."""
-    methods = [name.removeprefix(_METHOD_FEATURE) for name in model.means if name.startswith(_METHOD_FEATURE)]
-    return orders.select("sales_order_id", "shipped_late", model.probability(_features(methods)).alias("risk"))
+def score_risk(orders: DataFrame, model: RiskModel) -> DataFrame:
+    """The ``risk`` of each of the ``placed_orders``, beside its outcome so far. A new method counts as average."""
+    informed = orders.join(model.methods, "ship_method", "left")
+    return informed.select("sales_order_id", "shipped_late", model.linear.probability(_features()).alias("risk"))
 
 
 def late_shipment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +89,6 @@ def late_shipment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cutoff = datetime(2024, 1, 1)
     orders = materialize(placed_orders(Extracts(spark, data_dir).read("order_lines")), "placed_orders")
-    model = train_risk(orders, cutoff)
-    model.save(Warehouse.scratch(spark, "models").table(RISK_MODEL))
-    return score_risk(orders.where(F.col("order_date") >= clock_time(cutoff)), model)
+    warehouse = Warehouse.scratch(spark, "models")
+    train_risk(orders, cutoff).save(warehouse)
+    return score_risk(orders.where(F.col("order_date") >= clock_time(cutoff)), RiskModel.load(warehouse))

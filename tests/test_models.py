@@ -196,3 +196,32 @@ def test_forecast_learns_nothing_from_its_own_period(spark, rough_dir):
 
     assert predicted(lines) == predicted(lines.where("order_date < TIMESTAMP_NTZ '2024-03-01'"))
     lines.unpersist()
+
+
+def demand(spark, *periods: tuple[str, int, int]) -> dict[str, float]:
+    """Each category's forecast total, after ten lines a day in each period of days before the start."""
+    days = [(category, day) for category, first, last in periods for day in range(last, first + 1)] * 10
+    lines = spark.createDataFrame(pd.DataFrame(days, columns=["product_id", "day"]).reset_index()).selectExpr(
+        *("index AS sales_order_detail_id", "product_id", "DATE '2024-01-01' - int(day) AS order_date"),
+        *(f"0 AS {name}" for name in ("revision_number", "modified_date", "source_file", "record_no")),
+    )
+    products = lines.selectExpr("product_id", "product_id AS category").distinct()
+    predicted = forecast.forecast_demand(lines, products, date(2024, 1, 1))
+    return dict(predicted.groupBy("category").sum("forecast_lines").collect())
+
+
+def test_one_forecast_serves_short_history_and_heeds_old(spark):
+    assert demand(spark, ("new", 9, 1)) == {"new": pytest.approx(280)}
+    with_old = demand(spark, ("new", 400, 1), ("old", 2200, 1830))
+    assert 5 < with_old["old"] < 50 and sum(with_old.values()) == pytest.approx(280)
+
+
+def test_the_rarest_of_many_shipping_methods_gets_its_own_risk(spark):
+    orders = spark.range(2460).selectExpr(
+        *("id AS sales_order_id", "string(id div 100) AS ship_method", "id >= 2400 OR id % 10 = 0 AS shipped_late"),
+        *(f"TIMESTAMP_NTZ '2023-01-01' AS {name}_date" for name in ("order", "due", "ship")),
+        *("true AS online_order_flag", "1 AS line_count", "1D AS total_due"),
+    )
+    scored = shipping_risk.score_risk(orders, shipping_risk.train_risk(orders, datetime(2024, 1, 1)))
+    risks = dict(scored.select("sales_order_id", "risk").collect())
+    assert risks[2450] > 0.7 and risks[2350] < 0.15
