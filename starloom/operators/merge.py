@@ -1,15 +1,11 @@
 """Merging two sources on a key that may repeat, or be missing, on both sides."""
 
-from math import ceil, sqrt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import quote, quoted
-from starloom.operators import skew
+from starloom.functions.sql import quote
 from starloom.operators.columns import rename_columns, select_columns
-
-_MAX_PARTS = 1024
+from starloom.operators.skew import Grids
 
 
 def merge_right(
@@ -25,8 +21,7 @@ def merge_right(
     ``suffixes``. With ``nulls_match``, missing keys match each other as in an in-memory merge.
 
     Spark cannot split the left side of this join by itself, and doesn't notice keys whose few rows
-    make very many pairs. Such keys are therefore counted beforehand. Each gets a grid: its left rows
-    are cut into the grid's rows, its right rows into the columns, and every cell is joined apart.
+    make very many pairs. Such keys are therefore counted beforehand, and each is spread over a grid.
     """
     clashing = set(left.columns) & set(right.columns) - {key}
     left = rename_columns(left, {key: "_left_key", **{name: name + suffixes[0] for name in clashing}})
@@ -38,52 +33,10 @@ def merge_right(
     else:
         left, same_key = left.where(left_key.isNotNull()), left_key == right_key
 
-    grids = _grids(left, right, key)
+    grids = Grids.of(left.select(left_key), right.select(right_key))
     if grids is None:
         return select_columns(left.join(right, same_key, "right"), columns)
-    left, right = _scatter(left, "_left_key", grids, "left", "right"), _scatter(right, key, grids, "right", "left")
+    left, right = grids.scatter(left, left_key, "left"), grids.scatter(right, right_key, "right")
     merged = left.join(right, same_key & (F.col("_left_cell") == F.col("_right_cell")), "right")
     # A key whose left rows were split has a match, even if one of its cells got no left row.
     return select_columns(merged.where(F.isnotnull("_left_cell") | (F.col("_right_copies") == 1)), columns)
-
-
-def _grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
-    """Into how many parts each side of each hot key is cut; None if no key is hot."""
-    sides = left.select("_left_key", F.lit(True)).union(right.select(quote(key), F.lit(False))).toDF("key", "is_left")
-    sizes = sides.groupBy("key").agg(
-        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
-    )
-    rows_handled = (F.col("lefts") + 1.0) * (F.col("rights") + 1.0)
-    hot = skew.hottest(sizes, rows_handled)
-    if not hot:
-        return None
-    key_type = sides.schema["key"].dataType
-    grids = [
-        F.struct(F.lit(value).cast(key_type), F.lit(_parts(lefts, rights)), F.lit(_parts(rights, lefts)))
-        for value, lefts, rights in hot
-    ]
-    return left.sparkSession.tvf.inline(F.array(*grids)).toDF("_hot_key", "_left_parts", "_right_parts")
-
-
-def _parts(own_rows: int, other_rows: int) -> int:
-    """Cut a side so that the cells are as square as the other side allows: that copies the least."""
-    rows_per_part = skew.HOT_KEY_ROWS / min(max(other_rows, 1), sqrt(skew.HOT_KEY_ROWS))
-    return min(max(ceil(own_rows / rows_per_part), 1), _MAX_PARTS)
-
-
-def _scatter(rows: DataFrame, key: str, grids: DataFrame, side: str, other: str) -> DataFrame:
-    """Give each row one part of its own side, and a copy for every part of the other."""
-    own_parts, other_parts = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in (side, other))
-    # The partition spreads identical rows too and, unlike a random number, survives a task's retry.
-    salted = rows.withColumn("_salt", F.hash(*quoted(rows.columns), F.spark_partition_id()))
-    # There are at most MAX_HOT_KEYS grids, whatever the size of the sources.
-    return (
-        salted.join(F.broadcast(grids), F.col(quote(key)).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn(f"_{side}_part", F.pmod("_salt", own_parts))
-        .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        .select(
-            *quoted(rows.columns),
-            other_parts.alias(f"_{side}_copies"),
-            (F.col("_left_part") * _MAX_PARTS + F.col("_right_part")).alias(f"_{side}_cell"),
-        )
-    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quoted
 from starloom.functions.values import or_zero
-from starloom.operators.skew import hottest
+from starloom.operators.skew import hot_keys
 from starloom.storage.folders import materialize
 
 # monotonically_increasing_id() holds a row's place in its partition in this many low bits.
@@ -57,13 +57,13 @@ class OrderedGroups:
         """Group ``rows``. ``sized_by`` may offer cheaper rows whose groups are at least as large."""
         keys, order = quoted(keys), quoted(order)
         group = F.xxhash64(*keys)
-        sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("group")).count()
-        hot_groups = [row.group for row in hottest(sizes, F.col("count"))]
-        if not hot_groups:
+        sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_group")).count()
+        hot = hot_keys(sizes, F.col("count"))
+        if hot is None:
             return cls(keys, order, rows, None)
-        is_hot = group.isin(hot_groups)
-        ranged = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(keys, order, rows.where(~is_hot), materialize(ranged, "sliced"))
+        of_hot, of_others = (rows.join(hot, group == F.col("_group"), how) for how in ("left_semi", "left_anti"))
+        ranged = of_hot.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(keys, order, of_others, materialize(ranged, "sliced"))
 
     def with_sum_before(self, name: str, value: Column) -> Self:
         """Add the sum of ``value`` over the group's earlier rows, 0 for its first."""

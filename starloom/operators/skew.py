@@ -1,20 +1,77 @@
 """What the operators share for keeping a very frequent key out of a single task."""
 
-from pyspark.sql import Column, DataFrame, Row
+from dataclasses import dataclass
+from math import sqrt
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import quote
+from starloom.functions.sql import quote, quoted
+from starloom.storage.folders import materialize
 
 # A key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = 50_000
-# Only the most frequent keys are split. Each of the others holds under a thousandth of the rows,
-# and is processed in full in the ordinary way.
-MAX_HOT_KEYS = 1000
 
 
-def hottest(per_key: DataFrame, rows: Column) -> list[Row]:
-    """Of a summary with one row per key, the at most ``MAX_HOT_KEYS`` whose ``rows`` make them hot."""
-    return per_key.where(rows > HOT_KEY_ROWS).orderBy(rows.desc()).limit(MAX_HOT_KEYS).collect()
+def hot_keys(per_key: DataFrame, rows: Column) -> DataFrame | None:
+    """Of a summary with one row per key, all whose ``rows`` make them hot; None if there are none.
+
+    They are stored, so that Spark knows their size and broadcasts them exactly if they are few.
+    """
+    hot = materialize(per_key.where(rows > HOT_KEY_ROWS), "hot_keys")
+    return None if hot.isEmpty() else hot
+
+
+@dataclass(frozen=True)
+class Grids:
+    """Spreads the join keys that have many rows, or whose few rows make many pairs, whatever the session's settings.
+
+    Each such key gets a grid: its left rows are cut into the grid's rows and its right rows into the
+    columns. Joining on ``_left_cell`` and ``_right_cell`` as well then gives every cell to another task.
+    """
+
+    parts: DataFrame
+
+    @classmethod
+    def of(cls, left_keys: DataFrame, right_keys: DataFrame) -> Self | None:
+        """The grids for joining two sides, each given as its key column alone; None if no key needs one."""
+        sides = left_keys.select("*", F.lit(True)).union(right_keys.select("*", F.lit(False))).toDF("key", "is_left")
+        sizes = sides.groupBy("key").agg(
+            F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+        )
+        hot = hot_keys(sizes, (F.col("lefts") + 1.0) * (F.col("rights") + 1.0))
+        if hot is None:
+            return None
+        parts = hot.select("key", _parts("lefts", "rights"), _parts("rights", "lefts"))
+        return cls(parts.toDF("_hot_key", "_left_parts", "_right_parts"))
+
+    def scatter(self, rows: DataFrame, key: Column, side: str) -> DataFrame:
+        """Give each row one part of its ``side``, 'left' or 'right', and ``_<side>_copies`` for those of the other."""
+        other = "right" if side == "left" else "left"
+        own_parts, other_parts = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in (side, other))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        # The partition spreads identical rows too and, unlike a random number, survives a task's retry.
+        salted = rows.withColumn("_salt", F.xxhash64(*quoted(hashable), F.spark_partition_id()))
+        cell = F.shiftleft("_left_part", 32) + F.col("_right_part")
+        return (
+            salted.join(self.parts, key.eqNullSafe(F.col("_hot_key")), "left")
+            .withColumn(f"_{side}_part", F.pmod("_salt", own_parts))
+            .withColumn(f"_{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+            .select(*quoted(rows.columns), other_parts.alias(f"_{side}_copies"), cell.alias(f"_{side}_cell"))
+        )
+
+
+def _parts(own_rows: str, other_rows: str) -> Column:
+    """Cut a side so that the cells are as square as the other side allows: that copies the least."""
+    others_per_cell = F.least(F.greatest(other_rows, F.lit(1)), F.lit(sqrt(HOT_KEY_ROWS)))
+    return F.greatest(F.ceil(F.col(own_rows) * others_per_cell / HOT_KEY_ROWS), F.lit(1))
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of these rows is within the size that the session broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def splittable(summary: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joining facts to dimensions that may each play several roles.
 
 No side is broadcast by hint, since dimensions grow with the facts. Spark broadcasts those that it
-finds below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles the rest. Both sides of such a join
-come straight from a shuffle, so adaptive execution can split the partitions of hot keys.
+finds below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles the rest. Where such a join can
+multiply rows, its hot keys are counted first and spread over grids. The other joins take both sides
+straight from a shuffle, so that adaptive execution can split them.
 """
 
 import operator
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote, quoted
 from starloom.functions.values import or_zero
-from starloom.operators.skew import splittable
+from starloom.operators.skew import Grids, is_broadcast, splittable
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,10 +45,24 @@ def denormalize(facts: DataFrame, roles: Iterable[Role]) -> DataFrame:
 
     A fact without a match drops out, and a repeated dimension key multiplies it.
     """
+    joined = facts
     for role in roles:
         members = role.dimension.select(*quoted([role.dimension_key, *role.attributes.values()]))
-        facts = facts.join(members.toDF("_key", *role.attributes), role.fact_key == F.col("_key")).drop("_key")
-    return facts
+        members, matching = members.toDF("_key", *role.attributes), role.fact_key == F.col("_key")
+        if grids := _grids(facts, role.fact_key, members):
+            joined = grids.scatter(joined, role.fact_key, "left")
+            members = grids.scatter(members, F.col("_key"), "right")
+            matching &= F.col("_left_cell") == F.col("_right_cell")
+        helpers = ("_key", "_left_cell", "_left_copies", "_right_cell", "_right_copies")
+        joined = joined.join(members, matching).drop(*helpers)
+    return joined
+
+
+def _grids(facts: DataFrame, fact_key: Column, members: DataFrame) -> Grids | None:
+    """A broadcast join moves no fact and so needs none. A stream can't be counted, though its batches can."""
+    if facts.isStreaming or is_broadcast(members):
+        return None
+    return Grids.of(facts.select(fact_key.alias("_key")).dropna(), members.select("_key").dropna())
 
 
 def count_matches(facts: DataFrame, roles: Iterable[Role], how: str = "left") -> DataFrame:

@@ -126,3 +126,17 @@ def test_a_window_over_a_hot_key_is_split_over_tasks(spark, as_if_large, tiny_ta
     rows = spark.range(30_000).selectExpr("7 AS key", "id")
     running = OrderedGroups.of(rows, ["key"], ["id"]).with_sum_before("total", F.col("id"))
     assert largest_task_share(running.rows()) < 0.2
+
+
+def test_a_key_hot_in_fact_and_dimension_is_spread_in_any_session(spark, as_if_large, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    side = spark.range(400).selectExpr("if(id < 0, id, 7) AS key", "id")
+    joined = denormalize(side, [Role("role", F.col("key"), side, "key", {"name": "id"})])
+    assert largest_task_share(joined) < 0.1 and joined.distinct().count() == joined.count() == 400 * 400
+
+
+def test_every_hot_key_gets_a_grid_of_whatever_size_it_needs(spark, tiny_tasks):
+    keys = spark.range(30_000).select(F.least(F.floor(F.col("id") / 10), F.lit(1500)))
+    parts = skew.Grids.of(keys, keys).parts
+    assert parts.where("_left_parts > 1").count() == 1501 and parts.agg(F.max("_left_parts")).first()[0] == 3750
