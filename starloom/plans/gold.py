@@ -14,7 +14,7 @@ from starloom.operators.star import count_matches, denormalize, fan_out
 from starloom.plans.dimensions import Dimensions
 from starloom.plans.silver import order_roles
 from starloom.sources.extracts import Extracts, split_by_arrival
-from starloom.storage.buckets import BUCKET, PeriodBuckets
+from starloom.storage.buckets import BUCKET, IdBuckets, id_within
 from starloom.storage.loads import Load, is_applied, merge
 from starloom.storage.table import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
@@ -58,13 +58,14 @@ def highest_first(counts: DataFrame) -> DataFrame:
 
 
 def refresh_counts(gold: Table, lines: DataFrame, dimensions: Dimensions, load: Load, period: Sequence[str]) -> None:
-    """Add one load of new lines to the stored counts, exactly once, rewriting only its periods."""
+    """Add one load of new lines to the stored counts, exactly once, rewriting only its periods' customer ranges."""
 
     def total(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*CUSTOMER, *period).agg(F.sum("product_count").alias("product_count"))
 
     if not is_applied(gold, load):
-        merge(gold, count_lines(lines, dimensions, period), PeriodBuckets(period), total, load.as_note())
+        buckets = IdBuckets(id_within(period, "customer_id"))
+        merge(gold, count_lines(lines, dimensions, period), buckets, total, load.as_note())
 
 
 def gold_product_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,70 +1,113 @@
-"""Dividing a keyed table into partitions, so that a load reads and rewrites only those it touches."""
+"""Dividing a keyed table into ranges of ids, so that a load reads and rewrites only those it touches.
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+A bucket is a partition named after the lowest id that it may hold, so the catalog stores the whole
+layout. Its borders follow the rows: a bucket that a load overfills is cut at quantiles of its ids.
+"""
+
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from math import isqrt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.values import or_zero
+from starloom.functions.values import ColumnOrName, or_zero
 from starloom.storage.table import Table
 
 BUCKET = "bucket"
 
-# Stored tables depend on these three; a table must be rebuilt if they change.
-FIRST_BUCKET_IDS = 4_000_000
-BUCKET_GROWTH = 1 / 32
-PERIOD_BUCKETS = 4096
+# Between these sizes a bucket grows as the square root of its table, and so does the number of buckets.
+LEAST_BUCKET_ROWS = 8_192
+MOST_BUCKET_ROWS = 2_000_000
+_ROWS_PER_SQUARED_BUCKETS = 1024
 
-# Ids that differ only in these low bits are written by the same task.
-_BLOCK_BITS = 15
+_LOWEST_ID = -(2**63)
+_PERIOD_BITS = 12
 
 
-class Buckets(ABC):
-    """A rule that gives each row one of at most a few thousand numbers, from columns of its key."""
+class Layout(NamedTuple):
+    """How one load meets a table: the buckets it ``touches``, their ``stored`` rows, and each row's next bucket."""
 
-    @abstractmethod
-    def number(self) -> Column:
-        """The bucket of a row."""
+    touches: list[int]
+    stored: DataFrame | None
+    bucket: Column
+    splits: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``BUCKET`` column and gather rows by it; a large bucket is split over many tasks."""
-        return rows.withColumn(BUCKET, self.number()).hint("rebalance", BUCKET)
-
-    def stored_beside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that ``rows`` fall in. No other bucket's files are listed."""
-        touched = [row[0] for row in rows.select(self.number()).distinct().collect()]
-        return table.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        """Add the ``BUCKET`` column and gather rows by it. The bucket of a hot id is split over many tasks."""
+        return rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
 
 
-@dataclass(frozen=True)
-class IdBuckets(Buckets):
-    """By ranges of an integer id. Ids rise over time, so a load of recent rows touches few buckets.
+@dataclass(frozen=True, eq=False)
+class IdBuckets:
+    """By ranges of an integer that follows from a row's key; a missing one counts as 0.
 
-    Each range is 3% wider than the one before. If ids count up from near zero, the newest thus
-    holds about 3% of a table however large it grows. All 64-bit ids need only 1,600 buckets.
+    Ids rise over time, so a load of recent rows touches few buckets. ``bucket_rows`` fixes their size.
     """
 
-    column: str
+    id: ColumnOrName
+    bucket_rows: int | None = None
 
-    def number(self) -> Column:
-        """The range of a row's id; a missing id counts as 0."""
-        scaled = or_zero(self.column) * (BUCKET_GROWTH / FIRST_BUCKET_IDS)
-        return F.floor(F.signum(scaled) * F.log1p(F.abs(scaled)) / BUCKET_GROWTH).cast("int")
+    def layout(self, table: Table, changes: DataFrame) -> Layout:
+        """Plan a load. It reads only the ids of the touched buckets, and collects one row for each of those."""
+        borders = {_LOWEST_ID, *map(int, table.partitions() if table.exists() else ())}
+        ids = changes.select(self._id())
+        sizes = _sizes(ids, borders)
+        stored = _read_buckets(table, sizes) if table.exists() else None
+        if stored is not None:
+            ids = ids.union(stored.select(self._id()))
+            sizes = _sizes(ids, borders)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``BUCKET`` column and gather rows by blocks of ids, so that several tasks share a bucket."""
-        placed = rows.withColumns({BUCKET: self.number(), "_block": F.shiftright(self.column, _BLOCK_BITS)})
-        return placed.hint("rebalance", "_block").drop("_block")
+        table_rows = _ROWS_PER_SQUARED_BUCKETS * (len(borders) - len(sizes)) ** 2 + sum(sizes.values())
+        fitting = min(max(isqrt(_ROWS_PER_SQUARED_BUCKETS * table_rows), LEAST_BUCKET_ROWS), MOST_BUCKET_ROWS)
+        cuts = _cuts(ids, borders, sizes, self.bucket_rows or fitting) - borders
+        return Layout(list(sizes), stored, _bucket_of(or_zero(self.id), borders | cuts), bool(cuts))
+
+    def stored_with(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that have an id of ``rows``. No other bucket's files are listed."""
+        touched = _sizes(rows.select(self._id()), {_LOWEST_ID, *map(int, table.partitions())})
+        return self.divide(_read_buckets(table, touched), rows)[0]
+
+    def divide(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``stored`` rows that have an id of ``rows``, and the others."""
+        ids = rows.select(self._id()).distinct()
+        return tuple(stored.join(ids, or_zero(self.id) == F.col("_id"), how) for how in ("left_semi", "left_anti"))
+
+    def _id(self) -> Column:
+        return or_zero(self.id).cast("bigint").alias("_id")
+
+
+def id_within(period: Sequence[str], member_id: str) -> Column:
+    """An id that keeps the rows of a period together, in the order of another id."""
+    low_bits = 64 - _PERIOD_BITS
+    return F.shiftleft(F.xxhash64(*period), low_bits) + F.pmod(or_zero(member_id), F.lit(2**low_bits))
+
+
+def _sizes(ids: DataFrame, borders: set[int]) -> dict[int, int]:
+    return dict(ids.select(_bucket_of(F.col("_id"), borders).alias(BUCKET)).groupBy(BUCKET).count().collect())
+
+
+def _read_buckets(table: Table, buckets: Iterable[int]) -> DataFrame:
+    return table.read().where(F.col(BUCKET).isin(list(buckets))).drop(BUCKET)
 
 
-@dataclass(frozen=True)
-class PeriodBuckets(Buckets):
-    """By a few coarse values, such as a year and a month."""
+def _cuts(ids: DataFrame, borders: set[int], sizes: dict[int, int], bucket_rows: int) -> set[int]:
+    """Borders that bring the buckets of over twice ``bucket_rows`` back to that size."""
+    overfull = {bucket: size for bucket, size in sizes.items() if size > 2 * bucket_rows}
+    if not overfull:
+        return set()
+    parts = sum(overfull.values()) // bucket_rows
+    shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
+    crowded = ids.where(_bucket_of(F.col("_id"), borders).isin(list(overfull)))
+    return set(crowded.agg(F.approx_percentile("_id", shares, 100 * parts)).first()[0])
 
-    columns: Sequence[str]
 
-    def number(self) -> Column:
-        """A hash of the row's period."""
-        return F.pmod(F.hash(*self.columns), F.lit(PERIOD_BUCKETS))
+def _bucket_of(row_id: Column, borders: set[int]) -> Column:
+    """The greatest border that isn't above the id, by binary search."""
+    ordered = F.expr(f"array({', '.join(f'{border}L' for border in sorted(borders))})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length()))])
+    place = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step) <= row_id, at + step).otherwise(at)
+    )
+    return F.get(ordered, place)

@@ -6,6 +6,10 @@ Paths go through Hadoop's file system API, so HDFS and object stores work like l
 import tempfile
 import time
 from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 # How long superseded files stay for queries that are still reading them.
 READER_GRACE_SECONDS = 6 * 3600
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def unique_name(label: str) -> str:
     """``label`` with a suffix that no other run uses; fit for a folder, a view or a database."""
@@ -37,7 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder inside the shared one."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
+    folder = f"{shared_folder(spark)}/{unique_name(label)}"
+    on_release(partial(_delete_own, spark, folder))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders and scratch warehouses that are made in a block, when it ends.
+
+    DataFrames from the block may read them, so write or collect those inside it. Other threads' scratch
+    data isn't touched, and outside any scope nothing is released.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Call ``release`` at the end of the present ``scratch_scope``, if there is one."""
+    if releases := _scope.get():
+        releases.callback(release)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -89,6 +115,37 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
 
+def all_files(spark: SparkSession, folder: str, hidden: bool = True) -> Iterator[tuple[str, int, int]]:
+    """The path, bytes and time in milliseconds of each file under ``folder``, as the file system pages them."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        path = status.getPath().toString()
+        if not hidden and path.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from all_files(spark, path, hidden)
+        else:
+            yield path, status.getLen(), status.getModificationTime()
+
+
+def write_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Make a file that holds its own name appear in ``folder`` in one step, unless it is there."""
+    file_system, marker = _locate(spark, f"{folder}/{name}")
+    if not file_system.exists(marker):
+        _, draft = _locate(spark, f"{folder}/{unique_name('.draft')}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(name.encode())
+        if not file_system.rename(draft, marker):
+            raise OSError(f"cannot write {folder}/{name}")
+
+
+def _delete_own(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _listing(spark: SparkSession, folder: str) -> list[JavaObject]:
     file_system, location = _locate(spark, folder)
     return list(file_system.listStatus(location)) if file_system.exists(location) else []
@@ -108,22 +165,24 @@ class OwnFolders:
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
         self._parent = parent
-        self._made: set[str] = set()
-        self._in_use: dict[str | None, str] = {}
+        self._names: set[str] = set()
         self._superseded: deque[tuple[float, str]] = deque()
 
     def new(self) -> str:
         """The path of a folder that doesn't exist yet."""
-        folder = f"{self._parent}/{unique_name('data')}"
-        self._made.add(folder)
-        return folder
-
-    def now_serves(self, folder: str, partition: str | None = None) -> None:
-        """Note that ``folder`` has taken over for a partition, or for the whole table."""
-        now, earlier = time.monotonic(), self._in_use.get(partition, folder)
-        self._in_use[partition] = folder
-        if earlier != folder and self._made & {earlier, earlier.rpartition("/")[0]}:
-            self._superseded.append((now, earlier))
-        while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:
-            file_system, location = _locate(self._spark, self._superseded.popleft()[1])
-            file_system.delete(location, True)
+        name = unique_name("data")
+        self._names.add(name)
+        return f"{self._parent}/{name}"
+
+    def retire(self, location: str) -> None:
+        """Note that a table or partition has left ``location``. Unless that was handed out here, nothing follows."""
+        *_, outer, last = location.split("/")
+        if own := self._names & {outer, last}:
+            inner = last if last in own else f"{outer}/{last}"
+            self._superseded.append((time.monotonic(), f"{self._parent}/{inner}"))
+        self.purge(READER_GRACE_SECONDS)
+
+    def purge(self, grace_seconds: float = 0) -> None:
+        """Delete the folders that were retired at least so long ago."""
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= grace_seconds:
+            _delete_own(self._spark, self._superseded.popleft()[1])

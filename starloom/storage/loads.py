@@ -5,14 +5,14 @@ without reading anything.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import persisted
-from starloom.storage.buckets import Buckets
+from starloom.storage.buckets import IdBuckets
 from starloom.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ _APPENDING = "appending"
 
 # Reduces stored and newly loaded rows together to one row per key.
 Combine = Callable[[DataFrame], DataFrame]
+Renewal = Callable[[DataFrame | None], DataFrame]
 
 
 class Load(NamedTuple):
@@ -51,6 +52,11 @@ def load_number() -> Column:
     return F.substring_index(LOAD_ID, "#", -1).cast("bigint")
 
 
+def run_number(last_loads: Iterable[int]) -> Column:
+    """The run, counted from 1, that appended a stored row; given the number of each run's last load."""
+    return sum(((load_number() > last).cast("int") for last in last_loads), F.lit(1))
+
+
 def settle(table: Table) -> dict[str, int]:
     """Complete or undo whatever a stopped job left half done. Returns each source's last load."""
     if not table.exists():
@@ -85,19 +91,35 @@ def rows_of(table: Table, load: Load) -> DataFrame:
     return table.read().where(F.col(LOAD_ID) == load.id)
 
 
-def merge(
-    table: Table, changes: DataFrame, buckets: Buckets, combine: Combine, notes: Mapping[str, int] | None = None
+def renew(
+    table: Table, changes: DataFrame, buckets: IdBuckets, renewed: Renewal, notes: Mapping[str, int] | None = None
 ) -> None:
-    """Merge ``changes`` into a bucketed table, reading and rewriting only the buckets they fall in."""
-    if not table.exists():
-        table.rewrite(buckets.assign(combine(changes)), notes=notes)
-        return
+    """Replace the rows that have an id of ``changes`` by what ``renewed`` makes of them, or of None at first.
+
+    Only the buckets of those ids are read and rewritten, and their other rows are copied as they are.
+    """
     with persisted(changes):
-        together = buckets.stored_beside(table, changes).unionByName(changes)
-        table.rewrite(buckets.assign(combine(together)), notes=notes)
+        layout = buckets.layout(table, changes)
+        if layout.stored is None:
+            rows = renewed(None)
+        else:
+            affected, others = buckets.divide(layout.stored, changes)
+            rows = others.unionByName(renewed(affected))
+        table.rewrite(layout.assign(rows), layout.touches, notes)
+
+
+def merge(
+    table: Table, changes: DataFrame, buckets: IdBuckets, combine: Combine, notes: Mapping[str, int] | None = None
+) -> None:
+    """Merge ``changes`` into a bucketed table. ``combine`` sees no stored row whose id they lack."""
+
+    def combined(affected: DataFrame | None) -> DataFrame:
+        return combine(changes if affected is None else affected.unionByName(changes))
+
+    renew(table, changes, buckets, combined, notes)
 
 
-def merge_once(table: Table, changes: DataFrame, load: Load, buckets: Buckets, combine: Combine) -> None:
+def merge_once(table: Table, changes: DataFrame, load: Load, buckets: IdBuckets, combine: Combine) -> None:
     """``merge``, unless the load has been applied. The load is recorded together with its effect."""
     if not is_applied(table, load):
         merge(table, changes, buckets, combine, load.as_note())

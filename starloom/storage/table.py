@@ -7,14 +7,16 @@ table can be rewritten from itself. A table has one writer at a time; any Spark
 
 import json
 import secrets
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Mapping, Sequence, Set
+from functools import partial, reduce
 from itertools import dropwhile
+from posixpath import basename
 from typing import Any, NamedTuple
 from urllib.parse import quote as percent_encode
 from urllib.parse import unquote as percent_decode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.sql import literal, quote, quoted, without_fields
@@ -23,6 +25,8 @@ from starloom.storage import folders
 
 _NOTE_PREFIX = "starloom.note."
 _PENDING_SWITCH = "switching"
+_LAST_SWITCH = "switched"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableSpec(NamedTuple):
@@ -39,6 +43,14 @@ class TableSpec(NamedTuple):
         return TableSpec(f"{self.name}_quarantine", f"Rows kept out of {self.name}")
 
 
+class _Switch(NamedTuple):
+    """A move to the files in ``folder``: where each partition that moves was, if anywhere, and the notes to set."""
+
+    folder: str
+    earlier: dict[str, str | None]
+    notes: dict[str, Any]
+
+
 class Table:
     """A handle on a table that may not exist yet. ``Warehouse.table`` makes these.
 
@@ -58,16 +70,32 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """The table as it stands now."""
+        """The table as it stands now. Until a rewrite has moved all its partitions, that is the earlier table."""
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        rows = self.spark.table(self.name)
+        if not (switch := self._pending_switch()):
+            return rows
+        value, kind = F.col(quote(self.partition)), rows.schema[self.partition].dataType
+        unmoved = rows.where(~F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)).isin(list(switch.earlier)))
+        earlier = (
+            self._read_folders(rows, [folder]).withColumn(self.partition, _partition_constant(moved).cast(kind))
+            for moved, folder in switch.earlier.items()
+            if folder
+        )
+        return reduce(DataFrame.unionByName, earlier, unmoved)
 
     def snapshot(self) -> DataFrame:
         """The table's present files, without the partition column, whatever is written afterwards."""
-        rows = self.read()
-        files = [percent_decode(uri) for uri in rows.inputFiles()]
-        stored = rows.drop(self.partition) if self.partition else rows
-        return self.spark.read.load(files, self._spec.file_format, stored.schema) if files else stored.limit(0)
+        rows = self.spark.table(self.name)
+        if not self.partition:
+            return self._read_folders(rows, [self.location()])
+        # A rewrite that ends while the locations are looked up changes the notes, and they are looked up again.
+        notes, locations = None, {}
+        while notes != (notes := self.notes()):
+            locations = self._locations(self.partitions())
+        if pending := notes.get(_PENDING_SWITCH):
+            locations |= _Switch(*pending).earlier
+        return self._read_folders(rows, [folder for folder in locations.values() if folder])
 
     def partitions(self) -> set[str]:
         """The values of the partition column that the catalog holds, as text."""
@@ -183,15 +211,19 @@ class Table:
         notes = self.notes()
         if not notes.get(_PENDING_SWITCH):
             return notes
-        self._switch(*notes[_PENDING_SWITCH])
+        self._switch(_Switch(*notes[_PENDING_SWITCH]))
         return self.notes()
 
+    def purge_own_versions(self) -> None:
+        """Delete at once the files that this handle wrote and has since replaced, whoever still reads them."""
+        self._folders.purge()
+
     def adopt_partitions(self) -> None:
         """Register the partitions whose files a stopped append moved in without telling the catalog.
 
         ``RECOVER PARTITIONS`` won't do: it can point rewritten partitions back at their old files.
         """
-        on_disk = {_partition_value(child): child for child in folders.subfolders(self.spark, self.location())}
+        on_disk = self._partition_folders(self.location())
         self._add_partitions({value: on_disk[value] for value in on_disk.keys() - self.partitions()})
 
     def notes(self) -> dict[str, Any]:
@@ -228,9 +260,7 @@ class Table:
         folders.make(self.spark, folder)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) {self._storage_clause(folder)}")
         if self.partition:
-            self._point_partitions(folder, existing=set(), clear=())
-        else:
-            self._folders.now_serves(folder)
+            self._add_partitions(self._partition_folders(folder))
 
     def _insert(self, columns: Sequence[str], rows: DataFrame) -> None:
         # Under Hadoop's default attempt number, this job would also commit what a killed one left behind.
@@ -245,31 +275,49 @@ class Table:
         rows.write.save(folder, self._spec.file_format, partitionBy=self.partition)
         return folder
 
-    def _begin_switch(self, folder: str, clear: Sequence[str], notes: Mapping[str, Any]) -> None:
-        """The catalog moves one partition at a time, so the intent is noted for ``finish_rewrite``."""
-        self.set_notes({_PENDING_SWITCH: [folder, clear, notes]})
-        self._switch(folder, clear, notes)
+    def _read_folders(self, rows: DataFrame, locations: list[str]) -> DataFrame:
+        stored = rows.drop(self.partition) if self.partition else rows
+        return self.spark.read.load(locations, self._spec.file_format, stored.schema) if locations else stored.limit(0)
+
+    def _locations(self, partitions: Collection[str]) -> dict[str, str]:
+        return dict(zip(partitions, run_together(self.spark, *(partial(self.location, value) for value in partitions))))
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        return {_partition_value(child): child for child in folders.subfolders(self.spark, folder)}
+
+    def _pending_switch(self) -> _Switch | None:
+        pending = self.partition and self.notes().get(_PENDING_SWITCH)
+        return _Switch(*pending) if pending else None
 
-    def _switch(self, folder: str, clear: Sequence[str], notes: Mapping[str, Any]) -> None:
+    def _begin_switch(self, folder: str, clear: Sequence[str], notes: dict[str, Any]) -> None:
+        """The catalog moves one partition at a time, so the move is first noted for readers and ``finish_rewrite``."""
+        written = self._partition_folders(folder) if self.partition else {}
+        earlier = dict.fromkeys(written) | self._locations(self.partitions() & {*written, *clear})
+        switch = _Switch(folder, earlier, notes)
+        self.set_notes({_PENDING_SWITCH: switch})
+        self._switch(switch)
+
+    def _switch(self, switch: _Switch) -> None:
         if self.partition:
-            self._point_partitions(folder, self.partitions(), clear)
+            left = list(filter(None, switch.earlier.values()))
+            self._point_partitions(switch.folder, switch.earlier.keys())
         else:
-            self.alter(f"SET LOCATION {literal(folder)}")
-            self._folders.now_serves(folder)
-        self.set_notes({**notes, _PENDING_SWITCH: None})
-
-    def _point_partitions(self, folder: str, existing: set[str], clear: Sequence[str]) -> None:
-        locations = {_partition_value(child): child for child in folders.subfolders(self.spark, folder)}
+            left = [folder for folder in [self.location()] if basename(folder) != basename(switch.folder)]
+            self.alter(f"SET LOCATION {literal(switch.folder)}")
+        self.set_notes({**switch.notes, _PENDING_SWITCH: None, _LAST_SWITCH: basename(switch.folder)})
+        for folder in left:
+            self._folders.retire(folder)
+
+    def _point_partitions(self, folder: str, moving: Set[str]) -> None:
+        locations, existing = self._partition_folders(folder), self.partitions()
         # An emptied partition gets an empty folder. Were it dropped, the next append would bring it
         # back at its default location, old files and all.
-        for value in existing.intersection(clear) - locations.keys():
+        for value in moving - locations.keys():
             locations[value] = self._partition_folder(folder, value)
             folders.make(self.spark, locations[value])
-        self._add_partitions({value: locations[value] for value in locations.keys() - existing})
-        for value, location in locations.items():
-            if value in existing:
-                self.alter(f"{self._partition_clause(value)} SET LOCATION {literal(location)}")
-            self._folders.now_serves(location, value)
+        self._add_partitions({value: locations[value] for value in moving - existing})
+        for value in moving & existing:
+            self.alter(f"{self._partition_clause(value)} SET LOCATION {literal(locations[value])}")
 
     def _add_partitions(self, locations: Mapping[str, str]) -> None:
         clauses = [f"{self._partition_clause(value)} LOCATION {literal(folder)}" for value, folder in locations.items()]
@@ -281,6 +329,10 @@ def _partition_value(folder: str) -> str:
     return percent_decode(folder.rpartition("=")[2])
 
 
+def _partition_constant(value: str) -> Column:
+    return F.lit(None if value == _NULL_PARTITION else value)
+
+
 def _encode(value: Any) -> str:
     """Hex, because Spark blanks out any property that spells 'url' or 'token', as 'hourly' does."""
     return json.dumps(value).encode().hex()

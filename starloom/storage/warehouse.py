@@ -68,7 +68,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A warehouse for one run, in the shared scratch folder and under a name of its own."""
-        return cls.create(spark, folders.unique_name(label), folders.shared_folder(spark), "Scratch warehouse")
+        return cls.create(spark, *scratch_place(spark, label), "Scratch warehouse")
 
     def table(self, spec: TableSpec) -> Table:
         """The handle of a table, which needn't exist yet."""
@@ -110,6 +110,13 @@ class Warehouse:
         return f"{self.folder}/checkpoints/{stream}"
 
 
+def scratch_place(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A name and a location for a warehouse that is released with the present ``scratch_scope``."""
+    name, location = folders.unique_name(label), folders.scratch_folder(spark, "warehouse")
+    folders.on_release(lambda: drop_database(spark, name))
+    return name, location
+
+
 def drop_database(spark: SparkSession, name: str) -> None:
     """Drop a database and its tables from the catalog, if it exists. No data file is deleted.
 

@@ -37,12 +37,15 @@ def start_deduplication(warehouse: Warehouse, lines: DataFrame, every: str | Non
     def append_unseen(batch: DataFrame, load: Load) -> None:
         if is_applied(table, load):
             return
-        unseen = batch.dropDuplicates(ORDER_COLUMNS)
-        if table.exists():
-            stored = _BY_LINE.stored_beside(table, batch)
+        layout, unseen = _BY_LINE.layout(table, batch), batch.dropDuplicates(ORDER_COLUMNS)
+        if layout.stored is not None:
+            stored, _ = _BY_LINE.divide(layout.stored, batch)
             same_record = all_of(F.equal_null(f"sent.{name}", f"stored.{name}") for name in ORDER_COLUMNS)
             unseen = unseen.alias("sent").join(stored.alias("stored"), same_record, "left_anti")
-        append_once(table, _BY_LINE.assign(unseen), load)
+        if layout.stored is not None and layout.splits:
+            table.rewrite(layout.assign(layout.stored.unionByName(load.mark(unseen))), layout.touches, load.as_note())
+        else:
+            append_once(table, layout.assign(unseen), load)
 
     records = lines.select(*ORDER_COLUMNS, "source_file")
     return start_loads(warehouse, DISTINCT_RECORDS.name, records, append_unseen, every)

@@ -18,11 +18,11 @@ from starloom.operators.latest import earliest, latest
 from starloom.operators.ordering import OrderedGroups
 from starloom.schemas import OPEN_STATUSES, RECORD_KEY, SHIPPED
 from starloom.sources.extracts import Extracts
-from starloom.storage.buckets import BUCKET, IdBuckets, PeriodBuckets
-from starloom.storage.loads import Combine, Load, merge, merge_once, settle
+from starloom.storage.buckets import BUCKET, IdBuckets
+from starloom.storage.loads import Combine, Load, merge, merge_once, renew, settle
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.runner import finish, start_appending, start_loads, state_partitions
+from starloom.streaming.runner import finish, start_appending, start_loads, with_state_partitions
 
 HOURLY_ACTIVITY = TableSpec("hourly_activity", "Order records per hour of event time", BUCKET)
 LATE_LINES = TableSpec("late_order_lines", "Order records that arrived over a day after their event time")
@@ -56,7 +56,6 @@ def start_hourly_activity(
             F.count_if(~is_late()).alias("on_time_records"),
             F.count_if(is_late()).alias("late_records"),
             money_sum(F.when(~is_late(), F.col("line_total"))).alias("on_time_total"),
-            F.year("window.start").alias("year"),
         )
         .drop("window")
     )
@@ -67,10 +66,9 @@ def start_hourly_activity(
         # running totals, which change nothing when merged again.
         table = warehouse.table(HOURLY_ACTIVITY)
         settle(table)
-        merge(table, changed, PeriodBuckets(["year"]), fullest)
+        merge(table, changed, IdBuckets(F.unix_date(F.to_date("window_start"))), fullest)
 
-    with state_partitions(lines.sparkSession, 4):
-        counting = start_loads(warehouse, HOURLY_ACTIVITY.name, hours, store, every)
+    counting = start_loads(warehouse, HOURLY_ACTIVITY.name, with_state_partitions(hours, 4), store, every)
     return counting, start_appending(warehouse, LATE_LINES, lines.where(is_late()), every)
 
 
@@ -78,7 +76,7 @@ def start_hourly_activity(
 class _Tracker:
     """A stream that merges its rows into a ``state`` table, from which a ``result`` table follows.
 
-    Both have the same ``buckets``, so a batch derives anew only those that it touched.
+    Both are bucketed by the same id, and a batch derives anew only the ids that it holds.
     """
 
     buckets: IdBuckets
@@ -93,7 +91,9 @@ class _Tracker:
 
         def track(batch: DataFrame, load: Load) -> None:
             merge_once(state, batch, load, self.buckets, self.combine)
-            result.rewrite(self.buckets.assign(self.derive(self.buckets.stored_beside(state, batch))))
+            settle(result)
+            derived = self.derive(self.buckets.stored_with(state, batch))
+            renew(result, batch, self.buckets, lambda _: derived)
 
         return start_loads(warehouse, self.result.name, stream, track, every)
 
@@ -149,7 +149,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, "activity")
     finish(*start_hourly_activity(warehouse, Extracts(spark, data_dir).stream("order_lines")))
-    return warehouse.read(HOURLY_ACTIVITY).drop("year", BUCKET)
+    return warehouse.read(HOURLY_ACTIVITY).drop(BUCKET)
 
 
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,45 @@ without end, and None makes it stop once it has taken in what is there.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from threading import Lock
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starloom.storage.folders import scratch_scope, unique_name
 from starloom.storage.loads import Load
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_partitions = Lock()
+
+class Feed(NamedTuple):
+    """A stream whose batches only say which rows are new, and the function that reads those rows."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, source: Self | DataFrame) -> Self:
+        """A feed as it is, or a plain stream as the feed of its own rows."""
+        return source if isinstance(source, cls) else cls(source, lambda batch: batch)
+
+    def no_rows(self) -> DataFrame:
+        """The rows of an empty batch, for their columns."""
+        return self.rows_of(self.stream.sparkSession.range(0).select().to(self.stream.schema.toNullable()))
 
 
 def start_loads(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None
 ) -> StreamingQuery:
     """Hand each batch to ``handle`` as a load. A batch that is redone comes as the same load."""
-    writer = _writer(warehouse, name, stream, every).outputMode("update")
-    return writer.foreachBatch(lambda batch, number: handle(batch, Load(name, number))).start()
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, Load(name, number))
+
+    return _writer(warehouse, name, stream, every).outputMode("update").foreachBatch(handle_batch).start()
 
 
 def start_appending(warehouse: Warehouse, target: TableSpec, stream: DataFrame, every: str | None) -> StreamingQuery:
@@ -36,20 +54,22 @@ def start_appending(warehouse: Warehouse, target: TableSpec, stream: DataFrame,
     return _writer(warehouse, target.name, stream, every).format(target.file_format).toTable(table.name)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that are started in this block ``count`` state stores.
+def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """``stream`` in a session of its own that gives it ``count`` state stores, and is otherwise set alike.
 
-    A stream has one per shuffle partition of the moment at which it starts, and each writes files for
-    every batch. That is wasted on a small state.
+    A stream has one per shuffle partition of its session, and each writes files for every batch. That
+    is wasted on a small state.
     """
-    with _changing_partitions:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    shared = stream.sparkSession
+    own, view = shared.newSession(), unique_name("stream")
+    for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", count)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 @contextmanager

@@ -9,19 +9,23 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from starloom.plans.bronze_archive import BRONZE_ARCHIVE, archive_lines, compact_archive
+from starloom.session import run_together
+from starloom.sources.extracts import Extracts
 from starloom.storage import folders
-from starloom.storage.buckets import BUCKET, FIRST_BUCKET_IDS, IdBuckets
+from starloom.storage.buckets import BUCKET, IdBuckets
 from starloom.storage.compaction import compact
 from starloom.storage.inventory import inventory, leftovers
 from starloom.storage.loads import LOAD_ID, Load, append_once, merge_once
 from starloom.storage.table import Table, TableSpec
 from starloom.storage.warehouse import Warehouse
-from tests.comparison import frame, tuples
+from tests.comparison import frame, in_order, tuples
 
 PLAIN = TableSpec("plain", "It's a test table")
 BY_PART = TableSpec("by_part", partition="part")
 BUCKETED = TableSpec("bucketed", partition=BUCKET)
-FAR_ID = 2 * FIRST_BUCKET_IDS
+FAR_ID = 2**63 - 1
+SPREAD_IDS = (-(2**63), -1, None, 1, 10, 100, FAR_ID)
 
 
 class Stopped(Exception):
@@ -159,40 +163,85 @@ def test_an_append_that_stops_before_its_new_partition_is_registered_counts_once
 
 def add_counts(table, number, *ids):
     counts = frame(table.spark, [(key, 1) for key in ids], "id bigint, count bigint")
-    merge_once(table, counts, Load("counts", number), IdBuckets("id"), summed)
+    merge_once(table, counts, Load("counts", number), IdBuckets("id", bucket_rows=2), summed)
 
 
 def summed(counts):
     return counts.groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def test_recent_ids_share_few_buckets_at_any_size(spark):
-    ids = [-(2**63), -1, None, 0, 97 * 10**7, 10**9, 97 * 10**10, 10**12, 2**63 - 1]
-    numbered = frame(spark, [(key,) for key in ids], "id bigint").select(IdBuckets("id").number())
-    buckets = [row[0] for row in numbered.collect()]
-    assert buckets == sorted(buckets) and buckets[-1] - buckets[0] <= 1601
-    assert buckets[5] - buckets[4] <= 1 and buckets[7] - buckets[6] <= 1 and buckets[6] - buckets[5] > 200
+@pytest.mark.parametrize("first, step", [(10**8, 1), (10**12, 1), (-(10**18), 10**13)])
+def test_a_small_batch_of_recent_ids_costs_little_wherever_the_ids_lie(spark, warehouse, first, step):
+    table, combined = warehouse.table(BUCKETED), []
+
+    def watched(rows):
+        combined.append(rows.count())
+        return summed(rows).withColumn("count", F.col("count").cast("bigint"))
+
+    def load(number, start, end):
+        counts = spark.range(first + start * step, first + end * step, step).withColumn("count", F.lit(1))
+        merge_once(table, counts, Load("counts", number), IdBuckets("id"), watched)
+        return set(table.read().inputFiles())
+
+    old_files = load(0, 0, 200_000)
+    new_files = load(1, 199_950, 200_050) - old_files
+    assert len(old_files) > 10 and spark.read.parquet(*new_files).count() < 20_000
+    assert combined == [200_000, 150]
+    assert tuples(table.read().groupBy("count").agg(F.count("*"))) == [(1, 200_000), (2, 50)]
+
+
+def test_buckets_split_as_they_fill(warehouse):
+    table = warehouse.table(BUCKETED)
+    for number in range(3):
+        add_counts(table, number, *range(number * 8, number * 8 + 8))
+    sizes = [size for _, size in tuples(table.read().groupBy(BUCKET).agg(F.count("*")))]
+    assert sum(sizes) == 24 and max(sizes) <= 4
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(warehouse):
     table = warehouse.table(BUCKETED)
-    add_counts(table, 0, 1, FAR_ID, -1, None)
-    untouched = table.location(1)
+    add_counts(table, 0, *SPREAD_IDS)
+    last = max(map(int, table.partitions()))
+    untouched = table.location(last)
     add_counts(table, 1, 1, 2)
     add_counts(table, 1, 1, 2)
     add_counts(table, 2)
-    assert tuples(table.read().drop(BUCKET)) == [(None, 1), (-1, 1), (1, 2), (2, 1), (FAR_ID, 1)]
-    assert table.location(1) == untouched
+    assert dict(tuples(table.read().drop(BUCKET))) == dict.fromkeys(SPREAD_IDS, 1) | {1: 2, 2: 1}
+    assert table.read().count() == 8 and table.location(last) == untouched
 
 
-def test_a_merge_that_stops_between_two_buckets_counts_once(spark, warehouse):
-    table = warehouse.table(BUCKETED)
-    add_counts(table, 0, 1, FAR_ID)
+def test_a_merge_that_stops_between_two_buckets_leaves_the_earlier_table_and_counts_once(spark, warehouse):
+    table, later_ids = warehouse.table(BUCKETED), [*SPREAD_IDS, *range(200, 210)]
+    add_counts(table, 0, *SPREAD_IDS)
+    earlier = tuples(table.read())
     with stopping("alter", second_move()):
-        add_counts(table, 1, 1, FAR_ID)
-    assert table.read().count() == 2
-    add_counts(Warehouse.open(spark, warehouse.name).table(BUCKETED), 1, 1, FAR_ID)
-    assert tuples(table.read().drop(BUCKET)) == [(1, 2), (FAR_ID, 2)]
+        add_counts(table, 1, *later_ids)
+    assert tuples(table.read()) == earlier and tuples(table.snapshot()) == [row[:2] for row in earlier]
+    add_counts(Warehouse.open(spark, warehouse.name).table(BUCKETED), 1, *later_ids)
+    assert tuples(table.read().drop(BUCKET)) == in_order((key, 1 + (key in SPREAD_IDS)) for key in later_ids)
+
+
+def test_the_archive_is_compacted_to_one_file_a_month(spark, warehouse, rough_dir):
+    lines = Extracts(spark, rough_dir).read("order_lines").where("month(arrived_at) = 3")
+    for _ in range(2):
+        archive_lines(warehouse, lines)
+    months = compact_archive(warehouse).collect()
+    assert months and all(month.files_before > month.files_after == 1 for month in months)
+    assert sum(month.row_count for month in months) == 2 * lines.count()
+    assert warehouse.read(BRONZE_ARCHIVE).select(*lines.columns).exceptAll(lines.union(lines)).isEmpty()
+
+
+def test_a_scope_releases_the_scratch_data_made_in_it_and_no_other(spark, warehouse):
+    def stored():
+        return local(folders.materialize(parts(spark, (1, 1)), "rows").inputFiles()[0])
+
+    outside = stored()
+    with folders.scratch_scope():
+        own = Warehouse.scratch(spark, "scoped")
+        own.replace(PLAIN, parts(spark, (1, 1)))
+        inside = [stored(), *run_together(spark, stored), local(own.folder)]
+    assert outside.exists() and not any(path.exists() for path in inside)
+    assert Warehouse.exists(spark, warehouse.name) and not Warehouse.exists(spark, own.name)
 
 
 def test_compaction_keeps_every_row_also_when_it_stops(spark, warehouse):
