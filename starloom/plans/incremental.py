@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.sql import quote
+from starloom.functions.sql import quote, quoted
 from starloom.functions.values import clock_time
 from starloom.sources.relational import Database, source_database
 from starloom.storage.loads import LOAD_ID, Load, append_once, load_number, settle
@@ -20,17 +20,20 @@ _EXTRACTS = "extracts"
 def extract_new_rows(table: Table, database: Database, source: str, rising: str, before: Column | None = None) -> None:
     """Append the rows that ``source`` has gained since the last run, exactly once.
 
-    ``rising`` is a column that is never null and is greater in later rows. Its greatest stored value
-    is the only state. ``before`` holds back the newest rows, which the source may still be adding to.
+    ``rising`` is a column that is never null and never lower in later rows. Its greatest stored value
+    is the only state; the rows at that value are fetched again, and those not yet stored are added.
+    ``before`` holds back the newest rows, which the source may still be adding to.
     """
     load = Load(_EXTRACTS, settle(table).get(_EXTRACTS, 0) + 1)
     rows, position = database.read(source), F.col(quote(rising))
     # As text, a clock time makes the trip through Python without meeting a time zone.
     mark = table.read().agg(F.max(position).cast("string")).first()[0] if table.exists() else None
-    if mark is not None:
-        rows = rows.where(position > F.lit(mark).cast(rows.schema[rising].dataType))
     if before is not None:
         rows = rows.where(position < before)
+    if mark is not None:
+        reached = F.lit(mark).cast(rows.schema[rising].dataType)
+        stored_ties = table.read().where(position == reached).select(*quoted(rows.columns))
+        rows = rows.where(position > reached).union(rows.where(position == reached).exceptAll(stored_ties))
     append_once(table, rows, load)
 
 
