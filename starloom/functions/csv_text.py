@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -19,6 +20,12 @@ def records(body: Column, quoting: bool = True) -> Column:
     return F.array_remove(found, "")
 
 
+def first_record(body: Column, quoting: bool = True) -> Column:
+    """The first of ``records``, without looking at the others; null if there is none."""
+    record = _RECORD if quoting else rf"({_LINE})"
+    return F.nullif(F.regexp_extract(body, rf"\A(?:\r?\n)*+{record}", 1), F.lit(""))
+
+
 def fields(record: Column, quoting: bool = True) -> Column:
     """The fields of a record. With ``quoting``, outer quotes go and doubled quotes become single."""
     plain = F.split(record, ",")

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote
-from starloom.functions.values import iso_time, using
+from starloom.functions.values import any_of, holds, iso_time, or_zero, using
 from starloom.schemas import Field
 
-# Elements for reading every field of an object, and for merely checking that it is one.
-ANY_OBJECT = "map<string,variant>"
+# Elements for keeping the text of an object, and for merely checking that it is one.
+AS_WRITTEN = "string"
 UNREAD_OBJECT = "struct<_unread:string>"
 
 _STANDARD_JSON = {
@@ -25,12 +25,15 @@ _STANDARD_JSON = {
 }
 # The reader would accept too much for these types, so they are read as another and then narrowed.
 _READ_AS = {"tinyint": "bigint", "smallint": "bigint", "timestamp_ntz": "string", "decimal": "variant"}
-_KINDS = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+_KINDS = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
+_SPACE = " \t\r\n"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_PUNCTUATION = rf'(?:[^"\[\]{{}},]++|{_STRING})*+[\[\]{{}},]'
 
 
 def first_character(text: Column) -> Column:
     """The first character that isn't JSON whitespace; empty for a blank text."""
-    return F.left(F.ltrim(text, F.lit(" \t\r\n")), F.lit(1))
+    return F.left(F.ltrim(text, F.lit(_SPACE)), F.lit(1))
 
 
 def parse_object(text: Column, sql_type: str) -> Column:
@@ -41,18 +44,23 @@ def parse_object(text: Column, sql_type: str) -> Column:
 def array_objects(text: Column, element: str) -> Column:
     """The objects of ``text`` if it is one complete array that holds nothing else; otherwise null.
 
-    The text is read inside an envelope whose last field is reached only if nothing trails the
-    array. The reader skips bad syntax and wrong types alike; where it skipped anything, a second
-    reading that asks for no field tells the two apart.
+    The text is read inside an envelope whose second and last member is reached only if nothing trails
+    the array. That member is named after a hash of the text, so no text can forge it. The reader skips
+    bad syntax and wrong types alike; where it skipped anything, a reading that asks for no field tells
+    the two apart.
     """
-    enveloped = F.concat(F.lit('{"_arrays":['), text, F.lit('],"_closed":true}'))
+    if element == AS_WRITTEN:
+        return F.when(F.isnotnull(array_objects(text, UNREAD_OBJECT)), parts(text))
+    seal = F.hex(F.xxhash64(text))
+    enveloped = F.concat(F.lit('{"_sealed":{"":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
 
     def read_as(sql_type: str) -> Column:
-        return parse_object(enveloped, f"_arrays array<array<{sql_type}>>, _closed boolean, _skipped string")
+        return parse_object(enveloped, f"_sealed map<string,array<array<{sql_type}>>>, _skipped string")
 
     def checked(envelope: Column) -> Column:
-        objects = F.get(envelope["_arrays"], 0)
-        is_one_array = envelope["_closed"] & (F.size(envelope["_arrays"]) == 1)
+        arrays = envelope["_sealed"][""]
+        objects = F.get(arrays, 0)
+        is_one_array = (F.map_keys(envelope["_sealed"]) == F.array(F.lit(""), seal)) & (F.size(arrays) == 1)
         is_well_formed = F.isnull(envelope["_skipped"]) | F.isnull(read_as(UNREAD_OBJECT)["_skipped"])
         return F.when(is_one_array & F.forall(objects, F.isnotnull) & is_well_formed, objects)
 
@@ -100,15 +108,56 @@ def _narrowed(value: Column, field: Field) -> Column:
     return value
 
 
-def kind(variant: Column) -> Column:
-    """What a JSON value is: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    outer_type = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.coalesce(kinds[outer_type], F.lit("number"))
+def parts(text: Column) -> Column:
+    """The items of a valid JSON array, or the members of an object, exactly as they are written.
+
+    The text is cut after each bracket and comma outside a string, and a comma counts as closing one value
+    and opening the next. It lies at the top level if as many values have then been closed as opened.
+    """
+
+    def from_tokens(tokens: Column) -> Column:
+        def places_without(*endings: str) -> Column:
+            places = F.sequence(F.lit(0), F.array_size(tokens) - 1)
+            return F.filter(places, lambda at: ~any_of(F.get(tokens, at).endswith(ending) for ending in endings))
+
+        def at_top_level(openings: Column) -> Column:
+            return F.filter(places_without("[", "{"), lambda at, count: ~holds(at != F.get(openings, count + 1)))
+
+        def between(before: Column, last: Column) -> Column:
+            joined = F.array_join(F.transform(F.sequence(before + 1, last), lambda at: F.get(tokens, at)), "")
+            return using(joined, lambda part: F.btrim(F.left(part, F.length(part) - 1), F.lit(_SPACE)))
+
+        def pieces(cuts: Column) -> Column:
+            return F.transform(cuts, lambda last, number: between(or_zero(F.get(cuts, number - 1)), last))
+
+        return F.array_remove(using(using(places_without("]", "}"), at_top_level), pieces), "")
+
+    return using(F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0), from_tokens)
 
 
-def is_integer(variant: Column) -> Column:
-    """Whether a JSON value is a number written without fraction or exponent."""
-    sql_type = F.schema_of_variant(variant)
-    is_beyond_64_bits = sql_type.endswith(",0)") & F.isnull(variant.try_cast("bigint"))
-    return (sql_type == "BIGINT") | is_beyond_64_bits
+def members(text: Column) -> Column:
+    """The ``name`` and the written ``value`` of each member of a valid JSON object. The last of a name wins."""
+
+    def split(member: Column) -> Column:
+        name = F.regexp_extract(member, _STRING, 0)
+        value = F.ltrim(F.substring(member, F.length(name) + 1, F.length(member)), F.lit(f"{_SPACE}:"))
+        return F.struct(using(name, content).alias("name"), value.alias("value"))
+
+    def last_of_each(named: Column) -> Column:
+        names = named["name"]
+        last = F.filter(named, lambda one, at: F.array_position(F.reverse(names), one["name"]) + at == F.size(names))
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), named).otherwise(last)
+
+    return using(F.transform(parts(text), split), last_of_each)
+
+
+def content(value: Column) -> Column:
+    """What a written JSON string holds, and any other value as it is written."""
+    unquoted = F.when(value.contains("\\"), F.parse_json(value).cast("string")).otherwise(F.btrim(value, F.lit('"')))
+    return F.when(value.startswith('"'), unquoted).otherwise(value)
+
+
+def kind(value: Column) -> Column:
+    """What a written JSON value is: 'null', 'boolean', 'number', 'string', 'array' or 'object'."""
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(kinds[F.left(value, F.lit(1))], F.lit("number"))

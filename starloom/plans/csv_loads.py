@@ -1,15 +1,14 @@
 """Loading CSV exports: by position where headers cannot be trusted, or with inferred names and types."""
 
-from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.values import text_as
-from starloom.plans.file_inspection import MISSING_MARKER, csv_column_types
+from starloom.functions.values import text_as, using
+from starloom.plans.file_inspection import MISSING_MARKER, type_width, widest_type
 from starloom.schemas import MEASURE_COLUMNS, SCORE_COLUMNS, Columns
-from starloom.session import run_together
+from starloom.session import persisted, run_together
 from starloom.sources.extracts import Extracts
 from starloom.sources.files import csv_headers, csv_records, select_files
 from starloom.storage.table import TableSpec
@@ -34,32 +33,63 @@ def load_csv(
     stored. A field that doesn't fit its type is null; a record with another number of fields goes
     to quarantine.
     """
-    records = csv_records(files, quoting).withColumnsRenamed({"file_path": "source_file", "position": "record_no"})
-    fits = F.size("fields") == len(columns)
-    rows = records.where(fits).select("source_file", *_typed_fields(columns))
-    stored, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(target, shape(rows) if shape else rows),
-        lambda: warehouse.replace(target.quarantine, records.where(~fits).select("source_file", "record_no", "record")),
-    )
-    return stored
+    with persisted(csv_records(files, quoting).drop("header", "folder")) as records:
+        fits = F.size("fields") == len(columns)
+        rows = records.where(fits).select(F.col("file_path").alias("source_file"), *_typed_fields(columns))
+        return _store(warehouse, target, shape(rows) if shape else rows, records.where(~fits))
 
 
-def infer_csv_columns(files: DataFrame, marker: str = MISSING_MARKER) -> Columns:
-    """The columns of one folder's files: named by their commonest header, and typed by all their fields.
+def load_csv_by_header(
+    warehouse: Warehouse, target: TableSpec, files: DataFrame, infer_types: bool = True, marker: str = MISSING_MARKER
+) -> DataFrame:
+    """Replace ``target`` with the records of ``files``, each field under the name that its own file gives it.
 
-    An empty or repeated name gets its position appended. ``marker`` doesn't make a number column text.
+    The table has ``source_file`` and every name that heads a record, whatever its case. An empty or
+    repeated name gets its position appended. With ``infer_types`` a column has the narrowest type for all
+    its fields but ``marker``; otherwise it is text. Records unlike their header in width go to quarantine.
     """
-    headers = csv_headers(files).dropna(subset="fields").groupBy("fields").count()
-    commonest = headers.orderBy(F.desc("count"), "fields").first()
-    names = commonest.fields if commonest else []
-    inferred = csv_column_types(files, marker).where(F.col("position") <= len(names))
-    types = dict(inferred.select("position", "type_without_marker").collect())
-    uses = Counter(name.lower() for name in ["", "source_file", *names])
-    return {
-        name if uses[name.lower()] == 1 else f"{name}_{position}": types.get(position, "string")
-        for position, name in enumerate(names, start=1)
-    }
+    with persisted(csv_records(files).withColumn("header", using(F.col("header"), _column_names))) as records:
+        fits = F.size("fields") == F.size("header")
+        columns = _named_columns(records.where(fits), marker)
+        wanted, own = (F.transform(names, F.lower) for names in (F.lit(list(columns)).cast("array<string>"), "header"))
+        places = using(own, lambda header: F.transform(wanted, lambda name: F.array_position(header, name)))
+        by_name = F.transform(places, lambda place: F.get("fields", place.cast("int") - 1))
+        typed = _typed_fields(columns if infer_types else dict.fromkeys(columns, "string"))
+        rows = records.where(fits).withColumn("fields", by_name).select(F.col("file_path").alias("source_file"), *typed)
+        return _store(warehouse, target, rows, records.where(~fits))
+
+
+def _column_names(header: Column) -> Column:
+    def told_apart(name: Column, index: Column) -> Column:
+        uses = F.size(F.filter(header, lambda other: F.lower(other) == F.lower(name)))
+        is_free = (uses == 1) & ~F.lower(name).isin("", "source_file")
+        return F.when(is_free, name).otherwise(F.format_string("%s_%d", name, index + 1))
+
+    taken = F.array_distinct(F.concat(F.transform(header, F.lower), F.lit(["", "source_file"])))
+    return F.when(F.size(taken) == F.size(header) + 2, header).otherwise(F.transform(header, told_apart))
+
+
+def _named_columns(records: DataFrame, marker: str) -> Columns:
+    """The names in the records' headers, in the order in which they mostly stand, and their fields' types."""
+    cells = records.select(F.posexplode(F.arrays_zip("header", "fields"))).select("pos", "col.header", "col.fields")
+    width = F.when(F.col("fields") != marker, type_width(F.col("fields")))
+    return dict(
+        cells.groupBy(F.lower("header"))
+        .agg(F.min("header").alias("name"), widest_type(width).alias("type"), F.avg("pos").alias("place"))
+        .orderBy("place", "name")
+        .select("name", "type")
+        .collect()
+    )
+
+
+def _store(warehouse: Warehouse, target: TableSpec, rows: DataFrame, misfits: DataFrame) -> DataFrame:
+    quarantined = misfits.select("file_path", "position", "record").toDF("source_file", "record_no", "record")
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(target, rows),
+        lambda: warehouse.replace(target.quarantine, quarantined),
+    )
+    return stored
 
 
 def header_records(files: DataFrame, columns: Columns) -> DataFrame:
@@ -110,10 +140,10 @@ def measure_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the address exports without a declared schema, as one takes in a source that is new.
 
-    Column names come from the headers and types from every field of every file.
+    Column names come from each file's own header, and types from every field of every file.
     """
     files = _exports(spark, data_dir, "addresses")
-    return load_csv(Warehouse.scratch(spark, "addresses"), EXPORTED_ADDRESSES, files, infer_csv_columns(files))
+    return load_csv_by_header(Warehouse.scratch(spark, "addresses"), EXPORTED_ADDRESSES, files)
 
 
 def score_header_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.values import digits_as_key, squeezed
+from starloom.functions.values import digits_as_key, holds, squeezed
 from starloom.operators.latest import earliest
 from starloom.operators.skew import splittable
 from starloom.plans.csv_loads import load_csv
@@ -29,6 +29,9 @@ DIM_PRODUCT = TableSpec("dim_product", "Product dimension")
 DIM_DATE = TableSpec("dim_date", "Date dimension, in the order, due and ship roles")
 DIMENSION_TABLES = (DIM_CUSTOMER, DIM_ADDRESS, DIM_PRODUCT, DIM_DATE)
 
+# The column that marks a customer row which only stands in for one still to come.
+PLACEHOLDER = "is_placeholder"
+
 
 class Dimensions(NamedTuple):
     """What order lines are joined to. Product ids and calendar dates are unique; other keys needn't be."""
@@ -126,8 +129,21 @@ def extend_calendar(calendar: Table, lines: DataFrame) -> DataFrame:
 
 
 def add_late_customers(customers: Table, updates: DataFrame) -> DataFrame:
-    """Append each customer that only ``updates`` know, as their first update describes them."""
-    return _admit(customers, earliest(updates.dropna(subset="customer_id"), ["customer_id"], ["update_id"]))
+    """Add, and return, each customer that only ``updates`` know, as their first update describes them.
+
+    A customer who has a placeholder takes its place. The dimension's other columns stay null.
+    """
+    stored = customers.read()
+    is_placeholder = holds(F.col(PLACEHOLDER)) if PLACEHOLDER in stored.columns else F.lit(False)
+    described = earliest(updates.dropna(subset="customer_id"), ["customer_id"], ["update_id"])
+    known, placeholders = stored.where(~is_placeholder), stored.where(is_placeholder)
+    new = _unknown_to(known, described)
+    if placeholders.join(new, "customer_id", "left_semi").isEmpty():
+        customers.append(new.to(stored.schema))
+    else:
+        still_nameless = placeholders.join(new, "customer_id", "left_anti")
+        customers.rewrite(known.unionByName(still_nameless).unionByName(new.to(stored.schema)))
+    return new
 
 
 def add_inferred_customers(customers: Table, lines: DataFrame) -> DataFrame:
@@ -144,15 +160,16 @@ def add_inferred_customers(customers: Table, lines: DataFrame) -> DataFrame:
             F.count("*").alias("record_count"),
         )
     )
-    return _admit(customers, ordering)
+    if PLACEHOLDER not in customers.read().columns:
+        customers.alter(f"ADD COLUMNS ({PLACEHOLDER} boolean)")
+    stored = customers.read()
+    new = _unknown_to(stored, ordering)
+    customers.append(new.withColumn(PLACEHOLDER, F.lit(True)).to(stored.schema))
+    return new
 
 
-def _admit(customers: Table, candidates: DataFrame) -> DataFrame:
-    """Append, and return, the candidates whose id is new. The dimension's other columns stay null."""
-    known = customers.read()
-    new = materialize(candidates.join(known.select("customer_id").distinct(), "customer_id", "left_anti"), "admitted")
-    customers.append(new.to(known.schema))
-    return new
+def _unknown_to(known: DataFrame, candidates: DataFrame) -> DataFrame:
+    return materialize(candidates.join(known.select("customer_id").distinct(), "customer_id", "left_anti"), "admitted")
 
 
 def canonical_address_keys(addresses: DataFrame) -> DataFrame:

@@ -10,39 +10,54 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import json_text
+from starloom.functions import json_text, variants
 from starloom.operators.columns import flatten_columns
 from starloom.schemas import Field
 from starloom.session import run_together
-from starloom.sources.documents import ASCENDING, DESCENDING, find
+from starloom.sources import framing
+from starloom.sources.documents import ASCENDING, DESCENDING, DOCUMENT, find
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import array_documents, select_files
+from starloom.sources.files import select_files
+from starloom.storage.folders import materialize
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 
 COLLECTIONS = TableSpec("collections", "One folder of JSON documents per collection", "collection", "text")
 COLLECTION_FILES = TableSpec("collection_files", "The exports that each collection was loaded from", "collection")
 
+_PROSPECT_COLUMNS = (
+    Field("id", "id", "bigint"),
+    Field("name", "name", "string"),
+    Field("active", "active", "boolean"),
+    Field("budget", "budget", "double"),
+    Field("interests", "interests", "array<string>"),
+    Field("city", "city", "string"),
+    Field("code", "zone_code", "bigint"),
+    Field("rating", "rating_number", "double"),
+    Field("rating", "rating_text", "string"),
+)
+
 
 def replace_collections(warehouse: Warehouse, exports: DataFrame) -> None:
     """Replace each collection that a ``folder`` of ``exports`` names; other collections stay.
 
-    A file is taken whole or not at all, and ``COLLECTION_FILES`` records which.
+    A file is taken whole or not at all, and ``COLLECTION_FILES`` records which. Both follow from one
+    reading, which keeps each document as it is written; only of a repeated key just the last stays.
+    Exports that come without a body are read from their paths, and may be of any size.
     """
-    exports = exports.withColumnRenamed("folder", "collection")
+    parsed = framing.framed(exports, framing.json_documents, "value string, usable boolean")
+    parts = materialize(parsed.withColumnRenamed("folder", "collection"), "documents")
+    files = materialize(parts.dropna(subset="usable").select("file_path", "usable", "collection"), "verdicts")
 
     def store_documents() -> None:
-        # One name per collection, so that one whose files are all unusable is emptied too.
-        replaced = [row.collection for row in exports.select("collection").distinct().collect()]
-        documents = array_documents(exports, json_text.ANY_OBJECT, "collection")
-        lines = documents.select(F.to_json("document").alias("value"), "collection")
-        warehouse.table(COLLECTIONS).rewrite(lines, clear=replaced)
-
-    def record_files() -> None:
-        is_usable = F.isnotnull(json_text.array_objects(F.col("body"), json_text.UNREAD_OBJECT))
-        warehouse.table(COLLECTION_FILES).rewrite(exports.select("file_path", is_usable.alias("usable"), "collection"))
+        table, unusable = warehouse.table(COLLECTIONS), files.where(~F.col("usable"))
+        # A stored collection whose files give no document must be emptied too.
+        stored = files.where(F.col("collection").isin(list(table.partitions() if table.exists() else ())))
+        replaced = [row.collection for row in stored.select("collection").distinct().collect()]
+        documents = parts.dropna(subset="value").join(unusable, "file_path", "left_anti")
+        table.rewrite(documents.select("value", "collection"), clear=replaced)
 
-    run_together(warehouse.spark, store_documents, record_files)
+    run_together(warehouse.spark, store_documents, lambda: warehouse.table(COLLECTION_FILES).rewrite(files))
 
 
 def collection_sizes(warehouse: Warehouse) -> DataFrame:
@@ -69,6 +84,13 @@ def read_collection(warehouse: Warehouse, name: str, fields: Sequence[Field] | N
     return parsed.select(*json_text.typed_columns(F.col("document"), fields))
 
 
+def loose_documents(warehouse: Warehouse, name: str) -> DataFrame:
+    """A stored collection without any schema, in which ``find`` sees every value in its own kind."""
+    lines = warehouse.read(COLLECTIONS).where(F.col("collection") == name)
+    # A generator keeps Spark from copying the parse into every test of a filter.
+    return lines.select(F.explode(F.array(F.parse_json("value"))).alias(DOCUMENT))
+
+
 def collections_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every document collection from its JSON exports, and report what each then holds.
 
@@ -92,6 +114,27 @@ def collection_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_columns(read_collection(warehouse, "prospects"))
 
 
+def stored_collection_find(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the prospect documents, and query them across mixed kinds and by a whole sub-document.
+
+    It finds those rated above 3, active, or in zone 4, and ranks them by falling rating and then by id.
+    A value of another kind than its column is null, and a rating has one column for each of two kinds.
+    """
+    warehouse = Warehouse.scratch(spark, "collections")
+    exports = Extracts(spark, data_dir).read_files("batch_files")
+    replace_collections(warehouse, select_files(exports, ".json", "prospects"))
+    found = find(
+        loose_documents(warehouse, "prospects"),
+        conditions={"$or": [{"rating": {"$gt": 3}}, {"active": True}, {"address.zone": {"code": 4}}]},
+        projection=["id", "name", "active", "budget", "interests", "address.city", "address.zone.code", "rating"],
+        sort=[("rating", DESCENDING), ("id", ASCENDING)],
+        position="position",
+        ties_share=True,
+    )
+    typed = (variants.typed(F.col(name), sql_type).alias(column) for name, column, sql_type in _PROSPECT_COLUMNS)
+    return found.select(*typed, "position")
+
+
 def documents_find(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the customer documents with a filter, a projection and a sort, nested fields included.
 

@@ -1,6 +1,6 @@
 """The results of the document collection queries, in DuckDB SQL."""
 
-from starloom.plans.shared_sql import PARSED_EXPORTS
+from starloom.plans.shared_sql import DOCUMENTS, PARSED_EXPORTS
 
 COLLECTION_SIZES = f"""
 SELECT folder AS collection, count(*) AS files, count(*) - count(items) AS unusable_files,
@@ -20,3 +20,26 @@ CUSTOMERS_TO_PHONE = """
 FROM customer_docs
 WHERE (len(phones) >= 2 OR email_address IS NULL) AND address.state_province IS DISTINCT FROM 'Velmark'
 """
+
+
+def _of_kind(path: str, kinds: str, sql_type: str) -> str:
+    return f"if(json_type(item, '$.{path}') IN ({kinds}), try_cast(item ->> '$.{path}' AS {sql_type}), NULL)"
+
+
+_TEXT, _WHOLE, _NUMBER = "'VARCHAR'", "'BIGINT', 'UBIGINT'", "'BIGINT', 'UBIGINT', 'DOUBLE'"
+
+RANKED_PROSPECTS = f"""
+SELECT {_of_kind("id", _WHOLE, "BIGINT")} AS id, {_of_kind("name", _TEXT, "VARCHAR")} AS name,
+       {_of_kind("active", "'BOOLEAN'", "BOOLEAN")} AS active, {_of_kind("budget", _NUMBER, "DOUBLE")} AS budget,
+       if(json_type(item, '$.interests') = 'ARRAY'
+          AND list_has_all(['VARCHAR', 'NULL'], json_type(item, '$.interests[*]')),
+          item ->> '$.interests[*]', NULL) AS interests,
+       {_of_kind("address.city", _TEXT, "VARCHAR")} AS city,
+       {_of_kind("address.zone.code", _WHOLE, "BIGINT")} AS zone_code,
+       {_of_kind("rating", _NUMBER, "DOUBLE")} AS rating_number, {_of_kind("rating", _TEXT, "VARCHAR")} AS rating_text,
+       rank() OVER (ORDER BY rating_text DESC NULLS LAST, rating_number DESC NULLS LAST,
+           {_of_kind("id", _TEXT, "VARCHAR")} NULLS FIRST, {_of_kind("id", _NUMBER, "DOUBLE")} NULLS FIRST) AS position
+FROM {DOCUMENTS}
+WHERE folder = 'prospects' AND (rating_number > 3 OR active
+    OR json_keys(item, '$.address.zone') = ['code'] AND {_of_kind("address.zone.code", _NUMBER, "DOUBLE")} = 4)
+"""

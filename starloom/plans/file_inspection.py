@@ -57,10 +57,10 @@ def triage_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Each top-level field and JSON kind in the order files: how often, since when, and if declared."""
-    parsed = with_json_records(files, json_text.ANY_OBJECT)
+    parsed = with_json_records(files, json_text.AS_WRITTEN)
     return (
         explode_parsed(parsed, "records", "record", "file_path", "arrived_at")
-        .select("file_path", "arrived_at", F.explode("record").alias("field_name", "value"))
+        .select("file_path", "arrived_at", F.inline(json_text.members(F.col("record"))).alias("field_name", "value"))
         .groupBy("field_name", json_text.kind(F.col("value")).alias("json_kind"))
         .agg(
             F.col("field_name").isin([field.json_name for field in ORDER_FIELDS]).alias("declared"),
@@ -77,17 +77,13 @@ def document_fields(exports: DataFrame) -> DataFrame:
 
     Each pass opens one level of nesting and keeps only the objects below it, so any depth works.
     """
-    documents = array_documents(exports, json_text.ANY_OBJECT, "folder")
-    objects = documents.toDF("collection", "members").withColumn("parent", F.lit(None).cast("string"))
+    documents = array_documents(exports, json_text.AS_WRITTEN, "folder")
+    objects = documents.toDF("collection", "nested").withColumn("parent", F.lit(None).cast("string"))
     levels: list[DataFrame] = []
     while not levels or not objects.isEmpty():
         level = materialize(_members(objects), "fields")
         levels.append(level.drop("nested"))
-        objects = level.where(F.col("kind") == "object").select(
-            "collection",
-            F.col("nested").cast(json_text.ANY_OBJECT).alias("members"),
-            F.col("field_path").alias("parent"),
-        )
+        objects = level.dropna(subset="nested").select("collection", "nested", F.col("field_path").alias("parent"))
     return (
         reduce(DataFrame.union, levels)
         .groupBy("collection", "field_path")
@@ -103,12 +99,12 @@ def _members(objects: DataFrame) -> DataFrame:
     """One row per field of each object, with its ``kind`` and, if it is an object too, its ``nested`` value."""
     value, kind = F.col("value"), F.col("kind")
     return (
-        objects.select("collection", "parent", F.explode("members"))
+        objects.select("collection", "parent", F.inline(json_text.members(F.col("nested"))))
         .withColumn("kind", json_text.kind(value))
         .select(
             "collection",
-            F.concat_ws(".", "parent", "key").alias("field_path"),
-            F.when((kind == "number") & json_text.is_integer(value), "integer").otherwise(kind).alias("kind"),
+            F.concat_ws(".", "parent", "name").alias("field_path"),
+            F.when(matches(value, "-?[0-9]++"), "integer").otherwise(kind).alias("kind"),
             F.when(kind == "object", value).alias("nested"),
         )
     )
@@ -130,23 +126,28 @@ def _type_of_kinds() -> Column:
     )
 
 
-def csv_column_types(files: DataFrame, marker: str = MISSING_MARKER) -> DataFrame:
-    """Per folder and column position: the type its fields imply, with and without the missing-value marker."""
-    field = F.col("field")
-    width = (
+def type_width(field: Column) -> Column:
+    """The place of a CSV field's type in widening order; null for an empty field."""
+    return (
         F.when(field == "", None)
         .when(matches(field, "[+-]?[0-9]{1,18}"), _CSV_TYPES.index("bigint"))
         .when(matches(field, DECIMAL_NUMBER), _CSV_TYPES.index("double"))
         .otherwise(_CSV_TYPES.index("string"))
     )
 
-    def widest_type(widths: Column) -> Column:
-        return F.coalesce(F.get(F.lit(_CSV_TYPES), F.max(widths)), F.lit("string"))
 
-    counted_fields = F.when(F.size("fields") == F.col("header_width"), F.col("fields"))
+def widest_type(widths: Column) -> Column:
+    """The aggregate that names the type for fields of these widths."""
+    return F.coalesce(F.get(F.lit(_CSV_TYPES), F.max(widths)), F.lit("string"))
+
+
+def csv_column_types(files: DataFrame, marker: str = MISSING_MARKER) -> DataFrame:
+    """Per folder and column position: the type its fields imply, with and without the missing-value marker."""
+    field = F.col("field")
+    counted_fields = F.when(F.size("fields") == F.size("header"), F.col("fields"))
     return (
         explode_parsed(csv_records(files), counted_fields, "field", "folder")
-        .withColumns({"position": F.col("position") + 1, "width": width})
+        .withColumns({"position": F.col("position") + 1, "width": type_width(field)})
         .groupBy("folder", "position")
         .agg(
             F.count("*").alias("field_count"),

@@ -1,161 +1,267 @@
 """Querying documents with the filter maps, projections and sorts of a document store.
 
 A filter becomes an ordinary Spark predicate, so it is pushed to the scan like any other. Paths are
-dotted; a number in a path is a position in a list. A null field counts as missing.
+dotted; a number in a path is a position in a list. A null field counts as missing, and a value
+matches nothing of another kind. Fields may be typed columns, or variants whose kinds vary by document.
 """
 
+import json
 import operator
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
-from typing import Any, NamedTuple
+from datetime import date, datetime
+from decimal import Decimal
+from functools import reduce
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructType, TimestampNTZType
+from pyspark.sql import types as T
 
+from starloom.functions import variants
 from starloom.functions.sql import quote
 from starloom.functions.values import all_of, any_of, clock_time, holds
 from starloom.operators.ordering import number_rows
+from starloom.operators.skew import splittable
 
 ASCENDING, DESCENDING = 1, -1
+# Documents without a schema come as one variant column of this name.
+DOCUMENT = "_document"
+
+Projection = Sequence[str] | Mapping[str, int]
 
 _COMPARISONS = {"$gt": operator.gt, "$gte": operator.ge, "$lt": operator.lt, "$lte": operator.le}
 _NEGATIONS = {"$ne": "$eq", "$nin": "$in"}
+# The column types that a constant can be compared with. A bool is an int too, so it comes first.
+_COMPARABLE = {
+    bool: T.BooleanType,
+    int | float | Decimal: T.NumericType,
+    str: T.StringType,
+    date: T.DateType | T.TimestampType | T.TimestampNTZType,
+}
 
 
 def find(
     documents: DataFrame,
     conditions: Mapping[str, Any] | None = None,
-    projection: Sequence[str] | Mapping[str, int] | None = None,
+    projection: Projection | None = None,
     sort: Sequence[tuple[str, int]] | None = None,
     position: str | None = None,
+    ties_share: bool = False,
 ) -> DataFrame:
     """The documents that meet ``conditions``. Each argument is optional and applies on its own.
 
-    ``projection`` lists the paths to return, each under its last name, or maps paths to 1 (keep) or
-    0 (leave out). ``sort`` pairs paths with ``ASCENDING`` or ``DESCENDING``; missing values are the
-    lowest. ``position`` names a column that numbers the sorted documents from 1.
+    ``projection`` lists the paths to return, or maps paths to 1 (keep) or 0 (leave out). A path is
+    returned under its last name, or under all of it if another ends alike. ``sort`` pairs paths with
+    ``ASCENDING`` or ``DESCENDING``; missing values are the lowest, then numbers, then text. ``position``
+    names a column that numbers the sorted documents from 1, with ``ties_share`` as ranks do.
     """
     if position and not sort:
         raise ValueError("documents can be numbered only in a sort order")
-    schema = documents.schema
-    found = documents.where(_condition(schema, conditions)) if conditions else documents
-    columns = _projected(schema, projection)
+    root = _Field.root_of(documents)
+    found = documents.where(_condition(root, conditions)) if conditions else documents
+    columns = _projected(root, projection)
     if not sort:
         return found.select(*columns)
-    keys = [f"_sort_{index}" for index in range(len(sort))]
-    keyed = found.select(*columns, *(_field(schema, path).value.alias(key) for key, (path, _) in zip(keys, sort)))
-    order = [F.desc(key) if direction == DESCENDING else F.asc(key) for key, (_, direction) in zip(keys, sort)]
-    ordered = number_rows(keyed, order, position).orderBy(position) if position else keyed.orderBy(*order)
-    return ordered.drop(*keys)
-
-
-def _projected(schema: StructType, projection: Sequence[str] | Mapping[str, int] | None) -> list[Column]:
-    flags = projection if isinstance(projection, Mapping) else dict.fromkeys(projection or (), 1)
-    if kept := [path for path, keep in flags.items() if keep]:
-        return [_field(schema, path).value.alias(path.rpartition(".")[2]) for path in kept]
-    columns = {name: F.col(quote(name)) for name in schema.names if name not in flags}
-    for path in flags:
-        top, *nested = path.split(".")
-        if nested and top in columns:
-            columns[top] = columns[top].dropFields(".".join(map(quote, nested))).alias(top)
-    return list(columns.values())
+    keys = F.struct(*(root.at(path).sort_key().alias(str(index)) for index, (path, _) in enumerate(sort)))
+    keyed = found.select(*columns, keys.alias("_sort"))
+    order = [(F.desc if way == DESCENDING else F.asc)(f"_sort.{index}") for index, (_, way) in enumerate(sort)]
+    if not position:
+        return keyed.orderBy(*order).drop("_sort")
+    numbered = number_rows(keyed, order, position)
+    if ties_share:
+        firsts = numbered.groupBy("_sort").agg(F.min(position).alias(position))
+        numbered = numbered.drop(position).join(splittable(firsts, "_sort"), "_sort")
+    return numbered.drop("_sort").orderBy(position)
 
 
 class _Field(NamedTuple):
     """What a path leads to. A list position is ``present`` even if the entry there is null."""
 
     value: Column
-    data_type: DataType
+    data_type: T.DataType
     present: Column
 
+    @classmethod
+    def of(cls, value: Column, data_type: T.DataType) -> Self:
+        is_variant = isinstance(data_type, T.VariantType)
+        return cls(value, data_type, value.isNotNull() & ~F.is_variant_null(value) if is_variant else value.isNotNull())
 
-def _field(schema: StructType, path: str) -> _Field:
-    """The field at ``path``. A path that no document has is missing everywhere."""
-    value, data_type, present = None, schema, None
-    for step in path.split("."):
-        present = None
-        if isinstance(data_type, StructType) and step in data_type.names:
-            value = F.col(quote(step)) if value is None else value[step]
-            data_type = data_type[step].dataType
-        elif isinstance(data_type, ArrayType) and step.isdigit():
-            present = F.array_size(value) > int(step)
-            value, data_type = F.get(value, int(step)), data_type.elementType
-        elif isinstance(data_type, ArrayType) and step in getattr(data_type.elementType, "names", ()):
-            value, data_type = value[step], ArrayType(data_type.elementType[step].dataType)
+    @classmethod
+    def root_of(cls, documents: DataFrame) -> Self:
+        if documents.columns == [DOCUMENT]:
+            return cls.of(F.col(DOCUMENT), T.VariantType())
+        return cls.of(F.struct(*map(quote, documents.columns)), documents.schema)
+
+    @property
+    def is_variant(self) -> bool:
+        return isinstance(self.data_type, T.VariantType)
+
+    def at(self, path: str) -> Self:
+        """The field at ``path``. A path that no document has is missing everywhere."""
+        return reduce(_Field.step, path.split("."), self)
+
+    def step(self, name: str) -> Self:
+        """A member of an object, a position in a list, or the list of that member of a list's objects."""
+        member, items = self.member(name), self.items()
+        if items is None:
+            return member
+        item_type = items.data_type.elementType
+        if name.isdigit():
+            inner = _Field(F.get(items.value, int(name)), item_type, F.array_size(items.value) > int(name))
+        elif self.is_variant:
+            gathered = F.transform(items.value, lambda item: variants.members(item)[name])
+            inner = self.of(F.to_variant_object(gathered), item_type)
+        elif name in getattr(item_type, "names", ()):
+            inner = self.of(items.value[name], T.ArrayType(item_type[name].dataType))
         else:
-            return _Field(F.lit(None), NullType(), F.lit(False))
-    return _Field(value, data_type, value.isNotNull() if present is None else present)
+            return member
+        if self.is_variant:
+            return _Field(F.coalesce(member.value, inner.value), item_type, member.present | inner.present)
+        return inner
+
+    def member(self, name: str) -> Self:
+        if self.is_variant:
+            return self.of(variants.members(self.value)[name], self.data_type)
+        if name in getattr(self.data_type, "names", ()):
+            return self.of(self.value[name], self.data_type[name].dataType)
+        return _Field(F.lit(None), T.NullType(), F.lit(False))
+
+    def items(self) -> Self | None:
+        """The field as a list, null where it is none; None if it never is one."""
+        if self.is_variant:
+            return self.of(variants.items(self.value), T.ArrayType(self.data_type))
+        return self if isinstance(self.data_type, T.ArrayType) else None
+
+    def member_count(self) -> Column:
+        """How many members an object has, null for anything else. In a struct the null ones don't count."""
+        if self.is_variant:
+            return F.array_size(F.map_keys(variants.members(self.value)))
+        if not isinstance(self.data_type, T.StructType):
+            return F.lit(None)
+        return F.when(self.present, sum(self.member(name).present.cast("int") for name in self.data_type.names))
+
+    def sort_key(self) -> Column:
+        if isinstance(self.data_type, T.NullType):
+            return self.present
+        return variants.sort_key(self.value) if self.is_variant else self.value
+
+
+def _projected(root: _Field, projection: Projection | None) -> list[Column]:
+    flags = projection if isinstance(projection, Mapping) else dict.fromkeys(projection or (), 1)
+    if names := {path: path.rpartition(".")[2] for path, keep in flags.items() if keep}:
+        uses = Counter(name.lower() for name in names.values())
+        return [root.at(path).value.alias(name if uses[name.lower()] == 1 else path) for path, name in names.items()]
+    if root.is_variant:
+        return [reduce(variants.without, (path.split(".") for path in flags), root.value).alias(DOCUMENT)]
+    columns = {name: F.col(quote(name)) for name in root.data_type.names if name not in flags}
+    for path in flags:
+        top, *nested = path.split(".")
+        if nested and top in columns:
+            columns[top] = columns[top].dropFields(".".join(map(quote, nested))).alias(top)
+    return list(columns.values())
 
 
-def _condition(schema: StructType, conditions: Mapping[str, Any]) -> Column:
+def _condition(root: _Field, conditions: Mapping[str, Any]) -> Column:
     """The predicate of a filter map: all of its entries must hold."""
-    return all_of(_entry(schema, key, wanted) for key, wanted in conditions.items())
+    return all_of(_entry(root, key, wanted) for key, wanted in conditions.items())
 
 
-def _entry(schema: StructType, key: str, wanted: Any) -> Column:
+def _entry(root: _Field, key: str, wanted: Any) -> Column:
     if not key.startswith("$"):
-        return _tests(_field(schema, key), wanted)
+        return _tests(root.at(key), wanted)
     match key:
         case "$and":
-            return all_of(_condition(schema, part) for part in wanted)
+            return all_of(_condition(root, part) for part in wanted)
         case "$or":
-            return any_of(_condition(schema, part) for part in wanted)
+            return any_of(_condition(root, part) for part in wanted)
         case "$nor":
-            return _not(_entry(schema, "$or", wanted))
+            return _not(_entry(root, "$or", wanted))
     raise ValueError(f"unknown filter operator {key}")
 
 
 def _tests(field: _Field, wanted: Any) -> Column:
-    operators = wanted if isinstance(wanted, Mapping) else {"$eq": wanted}
+    has_operators = isinstance(wanted, Mapping) and any(name.startswith("$") for name in wanted)
+    operators = wanted if has_operators else {"$eq": wanted}
     return all_of(_test(field, name, operand) for name, operand in operators.items())
 
 
 def _test(field: _Field, name: str, operand: Any) -> Column:
     """One operator on one field. A list passes a test of single values if any of its items does."""
-    value, data_type, present = field
-    is_list = isinstance(data_type, ArrayType)
-    item_type = data_type.elementType if is_list else data_type
-
-    def constant(given: Any) -> Column:
-        if isinstance(given, datetime) and isinstance(item_type, TimestampNTZType):
-            return clock_time(given)
-        return F.lit(given)
+    items = field.items()
 
-    def some_item(test: Callable[[Column], Column]) -> Column:
-        return F.exists(value, test) if is_list else test(value)
-
-    def equals(given: Any) -> Column:
-        if given is None:
-            return value.isNull()
-        if isinstance(given, list):
-            return value == F.lit(given)
-        return some_item(lambda item: item == constant(given))
+    def itself_or_an_item(test: Callable[[_Field], Column]) -> Column:
+        if items is None:
+            return test(field)
+        return test(field) | F.exists(items.value, lambda item: test(_Field.of(item, items.data_type.elementType)))
 
     match name:
         case "$eq":
-            return equals(operand)
+            return itself_or_an_item(lambda one: _equals(one, operand))
         case "$in":
-            listed = [constant(given) for given in operand if given is not None]
-            found = some_item(lambda item: item.isin(listed))
-            return found | value.isNull() if None in operand else found
+            return itself_or_an_item(lambda one: _equals_any(one, list(operand)))
         case "$ne" | "$nin":
             return _not(_test(field, _NEGATIONS[name], operand))
         case "$gt" | "$gte" | "$lt" | "$lte":
-            return some_item(lambda item: _COMPARISONS[name](item, constant(operand)))
+            return itself_or_an_item(lambda one: _compared(one, _COMPARISONS[name], operand))
         case "$exists":
-            return present if operand else _not(present)
+            return field.present if operand else _not(field.present)
         case "$regex":
-            return some_item(lambda item: item.rlike(operand))
+            return itself_or_an_item(lambda one: _text(one).rlike(operand))
         case "$size":
-            return F.array_size(value) == operand if is_list else F.lit(False)
+            return F.lit(False) if items is None else F.array_size(items.value) == operand
         case "$all":
-            return all_of(map(equals, operand)) if operand else F.lit(False)
+            return all_of(_test(field, "$eq", given) for given in operand) if operand else F.lit(False)
         case "$not":
             return _not(_tests(field, operand))
     raise ValueError(f"unknown filter operator {name}")
 
 
+def _equals(field: _Field, given: Any) -> Column:
+    """Whether a field is exactly this value. An object must have just these members, in any order."""
+    if given is None:
+        return _not(_Field.of(field.value, field.data_type).present)
+    if isinstance(given, Mapping):
+        members = (_equals(field.member(name), value) for name, value in given.items())
+        return all_of([field.member_count() == len(given), *members])
+    if isinstance(given, list):
+        entries = (_equals(field.step(str(index)), value) for index, value in enumerate(given))
+        return all_of([_test(field, "$size", len(given)), *entries])
+    return _compared(field, operator.eq, given)
+
+
+def _equals_any(field: _Field, choices: list) -> Column:
+    constants = [constant for given in choices if (constant := _constant(field, given)) is not None]
+    others = (given for given in choices if given is None or isinstance(given, Mapping | list))
+    return any_of([field.sort_key().isin(constants), *(_equals(field, given) for given in others)])
+
+
+def _compared(field: _Field, compare: Callable[[Column, Column], Column], given: Any) -> Column:
+    if (constant := _constant(field, given)) is None:
+        return F.lit(False)
+    if field.is_variant:
+        return (field.sort_key()["kind"] == constant["kind"]) & compare(field.sort_key(), constant)
+    return compare(field.value, constant)
+
+
+def _constant(field: _Field, given: Any) -> Column | None:
+    """A single value in the form of the field's sort key; None if the field is never of its kind."""
+    column_types = next((types for python, types in _COMPARABLE.items() if isinstance(given, python)), ())
+    if field.is_variant and column_types:
+        written = given.isoformat() if isinstance(given, date) else given
+        return variants.sort_key(F.parse_json(F.lit(json.dumps(written, default=float))))
+    if not isinstance(field.data_type, column_types):
+        return None
+    is_clock_time = isinstance(given, datetime) and isinstance(field.data_type, T.TimestampNTZType)
+    return clock_time(given) if is_clock_time else F.lit(given)
+
+
+def _text(field: _Field) -> Column:
+    if field.is_variant:
+        return variants.typed(field.value, "string")
+    return field.value if isinstance(field.data_type, T.StringType) else F.lit(None).cast("string")
+
+
 def _not(test: Column) -> Column:
     """A test on a missing field fails, so its negation holds; SQL would leave both unknown."""
     return ~holds(test)

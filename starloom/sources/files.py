@@ -5,23 +5,30 @@ record readers work alike on batches and streams, and shuffle nothing.
 """
 
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions import csv_text, json_text
 from starloom.functions.values import ColumnOrName, clock_time
+from starloom.sources import framing
+from starloom.storage import folders
 
 # A stream works off a backlog in batches of at most this size, each with a commit of its own.
 BYTES_PER_BATCH = 256 * 1024**3
+ANY_AGE = "36500d"
+FILES_PER_PAGE = 50_000
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
 def file_stream_reader(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
     """A reader that takes in files of any age. Spark's default skips those a week behind the newest."""
-    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_AGE)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,18 +43,39 @@ def stream_files(spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_
     return reader.load(folder).select(*_provenance(), F.col("value").alias("body"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_files``, with ``size_bytes`` in place of the body; no file is opened."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.select(*_provenance(), F.col("length").alias("size_bytes"))
+def list_files(spark: SparkSession, folder: str, hidden: bool = True) -> DataFrame:
+    """Every file under ``folder``, empty ones too, with ``size_bytes`` in place of the body; none is opened.
+
+    Without ``hidden``, names that begin with '_' or '.' are passed over. The listing is stored page by
+    page and dealt over the cluster, so that the record readers can take the files from their paths.
+    """
+    stored = folders.scratch_folder(spark, "listing")
+    folders.make(spark, stored)
+    for page in batched(folders.all_files(spark, folder, hidden), FILES_PER_PAGE):
+        listed = pa.table(list(map(list, zip(*page))), ["file_path", "size_bytes", "millis"])
+        spark.createDataFrame(listed).coalesce(1).write.parquet(stored, "append")
+    listing = spark.read.schema("file_path string, size_bytes bigint, millis bigint").parquet(stored)
+    return listing.repartition(spark.sparkContext.defaultParallelism, "file_path").select(
+        "file_path",
+        _parent(F.col("file_path")).alias("folder"),
+        _utc_time(F.col("millis") * 1000).alias("arrived_at"),
+        "size_bytes",
+    )
 
 
 def _provenance() -> list[Column]:
     path = F.col("_metadata.file_path")
-    parent = F.url_decode(F.replace(F.split_part(path, F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B")))
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    utc_time = F.timestamp_add("MICROSECOND", since_epoch, clock_time(datetime(1970, 1, 1)))
-    return [path.alias("file_path"), parent.alias("folder"), utc_time.alias("arrived_at")]
+    parent = F.url_decode(F.replace(_parent(path), F.lit("+"), F.lit("%2B")))
+    arrival = _utc_time(F.unix_micros("_metadata.file_modification_time"))
+    return [path.alias("file_path"), parent.alias("folder"), arrival.alias("arrived_at")]
+
+
+def _parent(path: Column) -> Column:
+    return F.split_part(path, F.lit("/"), F.lit(-2))
+
+
+def _utc_time(micros_since_epoch: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros_since_epoch, clock_time(datetime(1970, 1, 1)))
 
 
 def select_files(files: DataFrame, suffix: str, folder: str | None = None) -> DataFrame:
@@ -91,18 +119,21 @@ def array_documents(files: DataFrame, element: str, *keep: str) -> DataFrame:
 def csv_records(files: DataFrame, quoting: bool = True) -> DataFrame:
     """The records after each file's header, as text (``record``) and as an array (``fields``).
 
-    ``position`` counts them from 1 and ``header_width`` is the number of fields in the header.
+    ``position`` counts them from 1 and ``header`` has the fields of the header. Files that come without
+    a body are read record by record, and so may be of any size.
     """
-    split = files.select("file_path", "folder", csv_text.records(F.col("body"), quoting).alias("records"))
-    headed = split.withColumn("header_width", F.size(csv_text.fields(F.get("records", 0), quoting)))
-    return (
-        explode_parsed(headed, "records", "record", "file_path", "folder", "header_width")
-        .where(F.col("position") > 0)
-        .withColumn("fields", csv_text.fields(F.col("record"), quoting))
-    )
+    if "body" in files.columns:
+        split = files.select("file_path", "folder", csv_text.records(F.col("body"), quoting).alias("records"))
+        headed = split.withColumn("header", csv_text.fields(F.get("records", 0), quoting))
+        records = explode_parsed(headed, "records", "record", "file_path", "folder", "header")
+    else:
+        cut = partial(framing.csv_records, quoting=quoting)
+        texts = framing.framed(files, cut, "header string, position int, record string")
+        records = texts.withColumn("header", csv_text.fields(F.col("header"), quoting))
+    return records.where(F.col("position") > 0).withColumn("fields", csv_text.fields(F.col("record"), quoting))
 
 
 def csv_headers(files: DataFrame, quoting: bool = True) -> DataFrame:
-    """The ``fields`` of each file's header, its first non-empty record; null for an empty file."""
-    headed = files.withColumn("header", F.get(csv_text.records(F.col("body"), quoting), 0))
+    """The ``fields`` of the header in each file's body, its first non-empty record; null for an empty file."""
+    headed = files.withColumn("header", csv_text.first_record(F.col("body"), quoting))
     return headed.select("file_path", "folder", csv_text.fields(F.col("header"), quoting).alias("fields"))

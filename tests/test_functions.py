@@ -10,9 +10,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.functions import csv_text, json_text, values
+from starloom.functions import csv_text, json_text, values, variants
 from starloom.functions.sql import literal, quote
 from starloom.schemas import ORDER_FIELDS
+from starloom.sources import framing
 from tests.comparison import frame, objects_by_python
 
 
@@ -63,6 +64,9 @@ def test_csv_fields_round_trip(spark):
         return F.transform(csv_text.records(body), lambda record: csv_text.fields(record))
 
     assert applied(spark, parsed, bodies) == tables
+    records = applied(spark, csv_text.records, bodies)
+    assert [[row[-1] for row in framing.csv_records(io.StringIO(body, "\n"), True)] for body in bodies] == records
+    assert applied(spark, csv_text.first_record, bodies) == [own[0] if own else None for own in records]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -72,7 +76,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 @pytest.mark.parametrize(
-    "element", [json_text.ANY_OBJECT, json_text.UNREAD_OBJECT, json_text.object_type(ORDER_FIELDS)], ids=len
+    "element", [json_text.AS_WRITTEN, json_text.UNREAD_OBJECT, json_text.object_type(ORDER_FIELDS)], ids=len
 )
 def test_damaged_json_is_taken_whole_or_not_at_all(spark, element):
     # These files are made up, and then damaged at random on purpose.
@@ -80,7 +84,8 @@ def test_damaged_json_is_taken_whole_or_not_at_all(spark, element):
     sound = [json.dumps(records), json.dumps(records, indent=1), json.dumps(records[1], indent=1)]
     sound += ["\r\n".join(map(json.dumps, records)), '[{"Status": "twice", "Status": 1}]']
     chance = random.Random(2)
-    bodies = list(sound)
+    breaking_out = ['[{"a":6}]],"x":[[1]', '[{}]]},"y":{"z":[[{}]', '[{}]],"":[[{}]', '[{}]]}} and more']
+    bodies = [*sound, *breaking_out, '[{"a": {"b": 1, "b": 2}}, {}]']
     for _ in range(3000):
         body = chance.choice(sound)
         at = chance.randrange(len(body) + 1)
@@ -105,6 +110,29 @@ def test_fields_are_typed_strictly(spark):
 
 def test_kinds_of_json_values(spark):
     kinds = {"null": "null", "true": "boolean", '"1"': "string", "[]": "array", '{"a": 1}': "object", "1": "number"}
-    assert applied(spark, lambda text: json_text.kind(F.parse_json(text)), kinds) == list(kinds.values())
+    assert applied(spark, lambda text: variants.kind(F.parse_json(text)), kinds) == list(kinds.values())
+    assert applied(spark, json_text.kind, kinds) == list(kinds.values())
     whole = {"-1": True, "1" * 30: True, "1.0": False, "1e2": False, "0.5": False}
-    assert applied(spark, lambda text: json_text.is_integer(F.parse_json(text)), whole) == list(whole.values())
+    assert applied(spark, lambda text: variants.is_integer(F.parse_json(text)), whole) == list(whole.values())
+
+
+def test_items_and_members_keep_their_spelling_at_any_depth(spark):
+    items = ["12.50", '"a,]\\""', "[1, 2.50]", '{ "a" : [{}, []], "b":1e30 }', "[" * 200 + "]" * 200, "null"]
+    assert applied(spark, json_text.parts, ["[ ]", "{}", f"[{' ,\n'.join(items)}]"]) == [[], [], items]
+    assert applied(spark, json_text.members, ['{"a": 1, "" : {"c": 1, "c": 2}, "\\u0061": ": x"}']) == [
+        [("", '{"c": 1, "c": 2}'), ("a", '": x"')]
+    ]
+
+
+@pytest.mark.parametrize("block", [1, 7, 10**6])
+def test_a_json_array_is_cut_alike_wherever_its_blocks_end(monkeypatch, block):
+    monkeypatch.setattr(framing, "BLOCK_CHARACTERS", block)
+    # This file is made up, and then damaged at random on purpose.
+    sound = json.dumps([{"a": [True, None, -1.5e-3], "b": 'é𠮷"}]'}, {}, {"c": {"d": "long " * 9}}], indent=1)
+    chance = random.Random(3)
+    for _ in range(2000):
+        at = chance.randrange(len(sound) + 1)
+        body = sound[:at] + chance.choice(["", *'[]{},:" 1', "{}"]) + sound[at + chance.choice([0, 1, len(sound)]) :]
+        *documents, (_, usable) = framing.json_documents(io.StringIO(body))
+        found = [json.loads(text, parse_float=Decimal) for text, _ in documents] if usable else None
+        assert found == (objects_by_python(body) if body.lstrip().startswith("[") else None), body

@@ -1,19 +1,23 @@
 """Relational sources over JDBC, document queries and collections, and raw files on disk."""
 
+import json
 import os
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starloom.plans import csv_loads, dimensions, documents, patients
-from starloom.plans.file_inspection import FILE_LOG, file_manifest, triage_files
+from starloom.plans.exports import load_exports
+from starloom.plans.file_inspection import FILE_LOG, document_fields, file_manifest, schema_drift, triage_files
 from starloom.plans.incremental import extract_new_rows
 from starloom.plans.laboratory import large_samples
 from starloom.plans.samples import Cleaning
 from starloom.plans.shared_sql import DOCUMENTS
-from starloom.sources.documents import ASCENDING, DESCENDING, find
+from starloom.sources.documents import ASCENDING, DESCENDING, DOCUMENT, find
 from starloom.sources.files import list_files, read_files
 from starloom.sources.relational import ExtractDatabase, JdbcDatabase, Split
 from starloom.storage.table import TableSpec
@@ -126,6 +130,11 @@ def people(spark):
         ({"tags": {"$size": 0}}, [2]),
         ({"tags.1": {"$exists": True}}, [1, 4]),
         ({"pets.kind": "dog"}, [4]),
+        ({"home": {"zip": 1, "city": "X"}}, [1]),
+        ({"home": {"city": "X"}}, []),
+        ({"pets": {"kind": "cat"}}, [1, 4]),
+        ({"name": {"$gt": 3}}, []),
+        ({"id": {"$in": ["1", 2.0, True]}}, [2]),
         ({"unheard.of": {"$exists": False}}, [1, 2, 3, 4]),
         ({"$nor": [{"id": 1}, {"$and": [{"name": "Ann"}, {"tags.0": "b"}]}]}, [2, 3]),
     ],
@@ -133,6 +142,8 @@ def people(spark):
 )
 def test_document_filters(people, conditions, ids):
     assert [row[0] for row in tuples(find(people, conditions, ["id"]))] == ids
+    loose = people.select(F.parse_json(F.to_json(F.struct("*"))).alias(DOCUMENT))
+    assert [row[0] for row in tuples(find(loose, conditions, ["id"]).selectExpr("int(id)"))] == ids
 
 
 def test_projection_and_sort_each_apply_on_their_own(people):
@@ -167,16 +178,17 @@ def test_csv_columns_are_inferred_and_misfits_are_quarantined(spark, warehouse):
     header = "id,1.1,,ID"
     bodies = {"x/a.csv": f'{header}\n1,?,"a,\nb",\n2,3\n', "x/b.csv": f"{header}\r\n2,0.5,7,", "x/c.csv": "other"}
     files, target = files_of(spark, bodies), TableSpec("inferred")
-    columns = csv_loads.infer_csv_columns(files)
-    assert columns == {"id_1": "bigint", "1.1": "double", "_3": "string", "ID_4": "string"}
-    stored = csv_loads.load_csv(warehouse, target, files, columns)
+    stored = csv_loads.load_csv_by_header(warehouse, target, files)
+    assert dict(stored.dtypes[1:]) == {"id_1": "bigint", "1.1": "double", "_3": "string", "ID_4": "string"}
     assert tuples(stored) == [("x/a.csv", 1, None, "a,\nb", None), ("x/b.csv", 2, 0.5, "7", None)]
     assert tuples(warehouse.read(target.quarantine)) == [("x/a.csv", 2, "2,3")]
 
 
 def test_inferred_addresses_equal_the_declared_ones(spark, rough_dir):
-    inferred = csv_loads.csv_inferred_load(spark, rough_dir).drop("source_file")
-    assert inferred.columns[0] == "AddressID"
+    by_name = csv_loads.csv_inferred_load(spark, rough_dir).drop("source_file")
+    # One of the rough files calls all its columns 'h', which gives each position a second name.
+    inferred = by_name.select(*map(F.coalesce, by_name.columns[::2], by_name.columns[1::2]))
+    assert by_name.columns[:2] == ["AddressID", "h_1"]
     assert tuples(inferred) == tuples(dimensions.address_dimension_load(spark, rough_dir).drop("address_key"))
 
 
@@ -199,3 +211,100 @@ def test_files_on_disk_are_read_whole_and_listed(spark, tmp_path):
     assert tuples(read_files(spark, str(tmp_path)).drop("file_path")) == [("a+b c", datetime(1970, 1, 2), "é\r\n2\n")]
     for files in (read_files(spark, str(tmp_path)), list_files(spark, str(tmp_path))):
         assert tuples(file_manifest(files).drop("file_path")) == [("a+b c", "one.csv", 6, datetime(1970, 1, 2))]
+
+
+def test_empty_and_hidden_files_are_listed_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.files.FILES_PER_PAGE", 3)
+    bodies = {".c.json": "[]", "_b.json": "[]", "a.json": "[{}]", "empty": ""}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    listed = file_manifest(list_files(spark, str(tmp_path))).select("file_name", "size_bytes")
+    assert tuples(listed) == [(name, len(body)) for name, body in bodies.items()]
+    assert list_files(spark, str(tmp_path), hidden=False).count() == 2
+
+
+def test_a_folder_is_loaded_by_its_map_and_nothing_else_changes(spark, warehouse, tmp_path):
+    folder = tmp_path / "odd name é%20"
+    folder.mkdir()
+    for name, body in {"a.json": '[{"x": 1}]', "b.json": "[{}, {}]", "c.csv": 'Zip,Note\r\n007,"a\r\nb"\r\n1'}.items():
+        (folder / name).write_bytes(body.encode())
+    load_exports(warehouse, str(folder), {"one": "b.json", "two": "a.json"})
+    with pytest.raises(ValueError, match="for: two"):
+        load_exports(warehouse, str(folder), {"one": "a.json", "two": "gone.json"})
+    manifest = load_exports(warehouse, str(folder), {"two": "b.json", "notes": "c.csv"})
+    assert tuples(manifest.select("file_name", "target")) == [("a.json", None), ("b.json", "two"), ("c.csv", "notes")]
+    assert tuples(documents.collection_sizes(warehouse)) == [("one", 1, 0, 2), ("two", 1, 0, 2)]
+    assert tuples(warehouse.read(TableSpec("notes")).select("Zip", "Note")) == [("007", "a\r\nb")]
+    assert tuples(warehouse.read(TableSpec("notes").quarantine).drop("source_file")) == [(2, "1")]
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, warehouse):
+    bodies = ["id,city,zip\n1,A,7\n2,B,8", "City,id,zip\nC,3,9", "id,city,zip,floor\n4,D,,top"]
+    files = files_of(spark, {f"x/{number}.csv": body for number, body in enumerate(bodies)})
+    stored = csv_loads.load_csv_by_header(warehouse, TableSpec("mixed"), files).select("id", "city", "zip", "floor")
+    assert tuples(stored) == [(1, "A", 7, None), (2, "B", 8, None), (3, "C", 9, None), (4, "D", None, "top")]
+
+
+def test_documents_are_stored_as_written_and_the_last_repeated_key_wins(spark, warehouse):
+    plain = '{"CustomerID": 5.0, "Budget": 12.50, "Note": "a\\nb"}'
+    body = f'[{{"CustomerID": 9, "Address": {{"City": "a", "City": "b"}}, "n": [1.50]}},\n{plain}, {{\r\n "x": 1\n}}]'
+    exports = files_of(spark, {"customers/all.json": body})
+    customers = dimensions.load_customers(warehouse, exports).select("customer_id", "city")
+    assert tuples(customers) == [(None, None), (None, None), (9, "b")]
+    stored = [row.value for row in warehouse.read(documents.COLLECTIONS).collect()]
+    assert plain in stored
+    assert [json.loads(line, parse_float=str) for line in stored] == json.loads(body, parse_float=str)
+    assert ("customers", "Address.City", "string", 1, 0) in tuples(document_fields(exports))
+    assert ("Address", "object", 1) in tuples(schema_drift(exports).select("field_name", "json_kind", "records"))
+
+
+def test_a_stored_collection_is_queried_across_kinds(spark, warehouse):
+    ratings = [4, "5", 3.5, None, 2**62 + 1, 2**62, 4.0]
+    stored = [{"id": no, "rating": own, "home": {"city": no}, "work": {"city": "W"}} for no, own in enumerate(ratings)]
+    documents.replace_collections(warehouse, files_of(spark, {"people/all.json": json.dumps([*stored, {"id": 7}])}))
+    loose = documents.loose_documents(warehouse, "people")
+
+    ranked = find(loose, None, ["id"], [("rating", DESCENDING)], "rank", ties_share=True).selectExpr("int(id)", "rank")
+    assert [rank for _, rank in tuples(ranked)] == [4, 1, 6, 7, 2, 3, 4, 7]
+    cities = find(loose, {"rating": {"$gt": 3.5, "$lte": 2**62}}, ["home.city", "work.city"])
+    assert tuples(cities.selectExpr("int(`home.city`)", "string(`work.city`)")) == [(0, "W"), (5, "W"), (6, "W")]
+    rest = find(loose, {"home": {"city": 1}}, {"work": 0, "home.city": 0}).select(F.to_json(DOCUMENT))
+    assert tuples(rest) == [('{"home":{},"id":1,"rating":"5"}',)]
+
+
+def test_rows_that_tie_with_the_last_extract_are_stored_once_each(spark, warehouse, database_url):
+    database, table = JdbcDatabase(spark, database_url), warehouse.table(TableSpec("extracted"))
+    deliveries = [[(1, 10), (2, 20)], [(2, 20), (2, 21)], [], [(3, 30)]]
+    for rows in deliveries:
+        database.publish(frame(spark, rows, "moment int, value int"), "tied", "update")
+        extract_new_rows(table, database, "tied", "moment")
+    assert tuples(table.read().drop("load_id")) == sum(deliveries, [])
+
+
+def test_a_failed_publish_leaves_the_earlier_rows_and_the_key_is_enforced(spark, database_url):
+    database, columns = JdbcDatabase(spark, database_url), "code string, value int"
+    database.publish(frame(spark, [("a", 1), ("b", None)], columns), "keyed", key="code")
+    for mode, rows in [("insert", [("c", 1), ("c", 2)]), ("insert", [(None, 1)]), ("update", [("d", 1), ("a", 2)])]:
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            database.publish(frame(spark, rows, columns), "keyed", mode, key="code")
+    assert tuples(database.read("keyed")) == [("a", 1), ("b", None)]
+    assert database.read("SELECT tablename FROM sys.systables WHERE tablename LIKE 'STAGING%'").isEmpty()
+
+
+def test_tables_are_divided_unasked_and_queries_on_request(spark, database_url):
+    database = JdbcDatabase(spark, database_url)
+    database.publish(spark.range(100), "divided")
+    reads = database.read("divided"), database.read("SELECT * FROM divided", Split("id", 3))
+    assert [read.select(F.spark_partition_id()).distinct().count() for read in reads] == [8, 3]
+    assert [read.count() for read in reads] == [100, 100]
+
+
+def test_a_late_update_fills_its_placeholder(spark, warehouse):
+    customers = warehouse.table(dimensions.DIM_CUSTOMER)
+    customers.replace(frame(spark, [(1, "Ann")], "customer_id bigint, first_name string"))
+    lines = spark.range(1, 4).selectExpr("id AS customer_id", "'x' AS account_number", "current_date AS arrived_at")
+    dimensions.add_inferred_customers(customers, lines)
+    named = [(1, 1, "Al"), (2, 2, "Bo"), (3, 4, "Di")]
+    updates = frame(spark, named, "update_id int, customer_id bigint, first_name string")
+    assert [dimensions.add_late_customers(customers, updates).count() for _ in range(2)] == [2, 0]
+    assert tuples(customers.read()) == [(1, "Ann", None), (2, "Bo", None), (3, None, True), (4, "Di", None)]
