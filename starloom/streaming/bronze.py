@@ -1,6 +1,6 @@
 """Bronze: JSON order files become typed rows with their provenance.
 
-Each batch of files gives one commit to the ``order_intake`` table, which three views divide into the
+Each batch of files gives one load of the ``order_intake`` table, which three views divide into the
 records (``orders_bronze``), the files that gave none (``unusable_order_files``) and the values that
 didn't fit their type (``rescued_values``). So the three can never disagree.
 """
@@ -15,12 +15,15 @@ from starloom.functions import json_text
 from starloom.functions.values import using
 from starloom.schemas import ORDER_COLUMNS, ORDER_FIELDS, Field
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import BYTES_PER_BATCH, file_stream_reader, with_json_records
+from starloom.sources.files import ANY_AGE, with_json_records
+from starloom.storage import folders
+from starloom.storage.loads import LOAD_ID, Load, append_once, settle
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.runner import finish, start_appending
+from starloom.streaming.added_fields import added_fields, evolve_schema
+from starloom.streaming.runner import Feed, finish, start_loads
 
-INTAKE = TableSpec("order_intake", "Every order record taken in, and one row per unusable file")
+INTAKE = TableSpec("order_intake", "Every order record taken in, and one row per unusable file", "load_group")
 BRONZE = TableSpec("orders_bronze")
 UNUSABLE_FILES = TableSpec("unusable_order_files")
 RESCUED_VALUES = TableSpec("rescued_values")
@@ -34,9 +37,9 @@ _VIEWS = {
 }
 
 # Any value fits a text field, so only the other fields can need rescuing.
-_RESCUABLE = [field._replace(sql_type="string") for field in ORDER_FIELDS if field.sql_type != "string"]
-_TAKE_NO_FRACTION = [f.json_name for f in ORDER_FIELDS if f.base_type not in ("string", "double", "decimal")]
-_MISPLACED_FRACTION = rf'("(?:{"|".join(_TAKE_NO_FRACTION)})"\s*+:\s*+)(-?\d++[.eE][\deE+-]++)'
+_RESCUABLE = [field for field in ORDER_FIELDS if field.sql_type != "string"]
+# This many consecutive loads share a partition, which compaction rewrites as one.
+_LOADS_PER_GROUP = 256
 
 
 def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ()) -> DataFrame:
@@ -51,7 +54,7 @@ def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ())
     fields = [field._replace(json_name=field.column) for field in fields]
     readings = [F.col("records").cast(f"array<{json_text.object_type(fields)}>").alias("record")]
     if rescue:
-        readings.append(_records_as_text(F.col("body")).alias("texts"))
+        readings.append(json_text.objects_in_any_layout(F.col("body"), json_text.AS_WRITTEN).alias("written"))
 
     # Whatever is needed after the explode is copied to each record, so the file is boiled down first.
     per_file = parsed.select(
@@ -66,41 +69,80 @@ def intake(files: DataFrame, rescue: bool = False, added: Sequence[Field] = ())
         (F.col("position") + 1).alias("record_no"),
         *("source_file", "problem", "item"),
     )
-    rescued = _unfit_values(F.col("item.texts")) if rescue else F.lit(None).cast("map<string,string>")
+    rescued = _unfit_values(F.col("item.written")) if rescue else F.lit(None).cast("map<string,string>")
     return typed.select(*BRONZE_COLUMNS, "problem", rescued.alias("rescued"), *(field.column for field in added))
 
 
-def _records_as_text(body: Column) -> Column:
-    """A file's records with every value as text. Fractions are quoted first, or 2.50 would read as 2.5."""
-    as_written = F.regexp_replace(body, _MISPLACED_FRACTION, '$1"$2"')
-    return using(
-        as_written, lambda text: json_text.objects_in_any_layout(text, json_text.object_type(_RESCUABLE))
-    )
+def _unfit_values(written: Column) -> Column:
+    """By JSON name, the values of a record as ``written`` whose typed column is null; null if there are none."""
+    lost = F.array_compact(F.array(*(F.when(F.isnull(field.column), field.json_name) for field in _RESCUABLE)))
 
+    def rescued(names: Column) -> Column:
+        values = F.map_from_entries(json_text.members(written))
+        unfit = F.map_filter(values, lambda name, value: F.array_contains(names, name) & (value != "null"))
+        return F.when(F.size(names) > 0, F.transform_values(unfit, lambda _, value: json_text.content(value)))
 
-def _unfit_values(texts: Column) -> Column:
-    """By JSON name, those of a record's ``texts`` whose typed column is null; null if there are none."""
-    lost = [F.when(F.isnull(field.column), texts[field.json_name]) for field in _RESCUABLE]
-    by_name = F.map_from_arrays(F.lit([field.json_name for field in _RESCUABLE]), F.array(*lost))
-    return F.when(F.isnotnull(F.coalesce(*lost)), F.map_filter(by_name, lambda _, text: text.isNotNull()))
+    return using(using(lost, rescued), lambda found: F.when(F.size(found) > 0, found))
 
 
 def start_bronze(
-    warehouse: Warehouse, files: DataFrame, rescue: bool = False, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, rescue: bool = False, evolve: bool = True, every: str | None = None
 ) -> StreamingQuery:
-    """Take in a stream of order files. After a restart, only new files are read."""
-    rows = intake(files, rescue)
+    """Take in a stream of order files. After a restart, only new files are read.
+
+    With ``evolve``, which takes a second parse, the table first gains a column for each undeclared field.
+    """
     table = warehouse.table(INTAKE)
-    table.create(rows.schema)
+    if not table.exists():
+        table.create(intake(files).schema.add(LOAD_ID, "string").add(INTAKE.partition, "integer"))
     for view, query in _VIEWS.items():
         warehouse.create_view(view.name, query.format(intake=table.name))
-    return start_appending(warehouse, INTAKE, rows, every)
+
+    def take_in(batch: DataFrame, load: Load) -> None:
+        # A batch has a session of its own. There, the last of a repeated key wins inside an added value.
+        batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+        settle(table)
+        if evolve:
+            evolve_schema(table, batch)
+        rows = intake(batch, rescue, added_fields(table))
+        append_once(table, rows.withColumn(INTAKE.partition, F.lit(load.number // _LOADS_PER_GROUP)), load)
+        _announce(warehouse, load.number)
+
+    return start_loads(warehouse, INTAKE.name, files, take_in, every)
+
+
+def settle_bronze(warehouse: Warehouse) -> int:
+    """While its stream is stopped, leave bronze with whole and announced loads only. Returns the last, or -1."""
+    last = settle(warehouse.table(INTAKE)).get(INTAKE.name, -1)
+    if last >= 0:
+        _announce(warehouse, last)
+    return last
+
+
+def stream_bronze(warehouse: Warehouse, loads_per_batch: int = 16) -> Feed:
+    """The stored bronze records as a stream of complete loads.
+
+    Its progress is kept by load and not by file, so compacting or rewriting bronze brings no record again.
+    """
+    announcements = _announcements(warehouse)
+    folders.make(warehouse.spark, announcements)
+    reader = warehouse.spark.readStream.options(maxFilesPerTrigger=loads_per_batch, maxFileAge=ANY_AGE)
+
+    def records_of(batch: DataFrame) -> DataFrame:
+        loads = [Load(INTAKE.name, int(row.value)) for row in batch.collect()]
+        in_group = F.col(INTAKE.partition).isin([load.number // _LOADS_PER_GROUP for load in loads])
+        in_load = F.col(LOAD_ID).isin([load.id for load in loads])
+        return warehouse.read(INTAKE).where(in_group & in_load & F.isnull("problem")).select(*BRONZE_COLUMNS)
+
+    return Feed(reader.text(announcements), records_of)
+
+
+def _announce(warehouse: Warehouse, load_number: int) -> None:
+    folders.write_marker(warehouse.spark, _announcements(warehouse), str(load_number))
 
 
-def stream_bronze(warehouse: Warehouse, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """The stored bronze records as a stream, of committed batches only."""
-    taken_in = file_stream_reader(warehouse.spark, bytes_per_batch).table(warehouse.table(INTAKE).name)
-    return taken_in.where(F.isnull("problem")).select(*BRONZE_COLUMNS)
+def _announcements(warehouse: Warehouse) -> str:
+    return f"{warehouse.folder}/loads/{INTAKE.name}"
 
 
 def orders_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +152,7 @@ def orders_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     and is reported. A value that doesn't fit its field becomes null, and its record stays.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files")))
+    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files"), evolve=False))
     return warehouse.read(BRONZE).drop("record_no")
 
 
@@ -120,5 +162,5 @@ def bronze_rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is listed with its file, record and field, so that the sender can be asked to correct it.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files"), rescue=True))
+    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files"), rescue=True, evolve=False))
     return warehouse.read(RESCUED_VALUES)

@@ -1,73 +1,41 @@
-"""A bronze table that gains a column whenever senders add a field to their order files.
+"""Reports on the fields that senders have added to their order files."""
 
-Added columns are variants, so a field that changes its kind later needs no second schema change and
-loses nothing. The table's own schema is the stored state: each added column's comment is the name of
-its JSON field.
-"""
-
-import re
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.sql import literal
-from starloom.schemas import ORDER_FIELDS, Field
+from starloom.plans.silver import SILVER
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import explode_parsed, with_json_records
-from starloom.storage.loads import LOAD_ID, Load, append_once
-from starloom.storage.table import Table, TableSpec
+from starloom.storage.loads import run_number
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.bronze import intake
-from starloom.streaming.runner import finish, start_loads
-
-EVOLVING_INTAKE = TableSpec("order_intake_evolving", "Order records with every field that senders have used")
-
-# More than this means that a sender writes data into field names. The stream stops and drops nothing.
-MAX_ADDED_FIELDS = 2000
-_PREFIX = "added_"
-
-
-def added_fields(table: Table) -> list[Field]:
-    """The undeclared fields that the table has columns for."""
-    columns = (column for column in table.read().schema if column.name.startswith(_PREFIX))
-    return [Field(column.metadata.get("comment", ""), column.name, "variant") for column in columns]
-
-
-def evolve_schema(table: Table, files: DataFrame) -> list[Field]:
-    """Add a column for each field of ``files`` that has none yet. Returns all added fields."""
-    fields = added_fields(table)
-    known = F.lit([field.json_name for field in (*ORDER_FIELDS, *fields)])
-    records = explode_parsed(with_json_records(files, "map<string,string>"), "records", "record")
-    unknown = explode_parsed(records, F.array_except(F.map_keys("record"), known), "name").select("name").distinct()
-    names = sorted(row.name for row in unknown.take(MAX_ADDED_FIELDS + 1))
-    if len(fields) + len(names) > MAX_ADDED_FIELDS:
-        raise ValueError(f"the order files hold more than {MAX_ADDED_FIELDS} undeclared fields")
-    for name in names:
-        fields.append(Field(name, _free_column(name, {field.column for field in fields}), "variant"))
-    if names:
-        columns = (f"{field.column} variant COMMENT {literal(field.json_name)}" for field in fields[-len(names) :])
-        table.alter(f"ADD COLUMNS ({', '.join(columns)})")
-    return fields
+from starloom.streaming.added_fields import added_fields
+from starloom.streaming.bronze import INTAKE, start_bronze
+from starloom.streaming.runner import finish
 
 
-def _free_column(json_name: str, taken: set[str]) -> str:
-    """``added_gift_wrap`` for GiftWrap, numbered if another spelling has that name already."""
-    stem = _PREFIX + re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", json_name).lower()
-    candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
-    return next(column for column in candidates if column not in taken)
+def file_accounts(warehouse: Warehouse, last_loads: Sequence[int]) -> DataFrame:
+    """Per source file: its run, its rows in bronze and silver, and the values and names of its added fields.
 
-
-def start_evolving_bronze(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Take in a stream of order files, widening the table before each batch that needs it."""
-    table = warehouse.table(EVOLVING_INTAKE)
-    table.create(intake(files).schema.add(LOAD_ID, "string"))
-
-    def take_in(batch: DataFrame, load: Load) -> None:
-        append_once(table, intake(batch, added=evolve_schema(table, batch)), load)
-
-    return start_loads(warehouse, EVOLVING_INTAKE.name, files, take_in, every)
+    ``last_loads`` has the last bronze load of each run, and runs are numbered from 1.
+    """
+    intake = warehouse.table(INTAKE)
+    if_filled = (
+        f"if({field.column} IS NULL OR is_variant_null({field.column}), NULL, {literal(field.json_name)})"
+        for field in added_fields(intake)
+    )
+    filled = F.array_compact(F.expr(f"array({', '.join(if_filled)})").cast("array<string>"))
+    records = intake.read().where(F.isnull("problem")).withColumn("filled", filled)
+    bronze = records.groupBy("source_file").agg(
+        F.min(run_number(last_loads)).alias("run_no"),
+        F.count("*").alias("bronze_rows"),
+        F.sum(F.size("filled")).alias("added_values"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("filled")))).alias("added_fields"),
+    )
+    silver = warehouse.read(SILVER).groupBy("source_file").agg(F.count("*").alias("silver_rows"))
+    both = bronze.join(silver, "source_file", "left").fillna({"silver_rows": 0})
+    return both.select("source_file", "run_no", "bronze_rows", "silver_rows", "added_values", "added_fields")
 
 
 def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +45,8 @@ def stream_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     currency, gift wrap, comment and promotion, none of which was declared; null where it has none.
     """
     warehouse = Warehouse.scratch(spark, "bronze")
-    finish(start_evolving_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files")))
-    table = warehouse.table(EVOLVING_INTAKE)
+    finish(start_bronze(warehouse, Extracts(spark, data_dir).stream_files("order_files")))
+    table = warehouse.table(INTAKE)
     columns = {field.json_name: field.column for field in added_fields(table)}
 
     def added(name: str, path: str = "$", sql_type: str = "string") -> Column:

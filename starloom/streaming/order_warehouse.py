@@ -13,11 +13,10 @@ from starloom.plans.gold import count_silver, highest_first
 from starloom.plans.silver import REJECTS, silver_totals
 from starloom.plans.silver_repair import backfill_silver
 from starloom.sources.extracts import Extracts
-from starloom.sources.files import read_files, stream_files
+from starloom.sources.files import list_files, stream_files
 from starloom.sources.relational import Database, source_database
-from starloom.storage.folders import shared_folder, unique_name
-from starloom.storage.warehouse import Warehouse
-from starloom.streaming.bronze import BRONZE, start_bronze, stream_bronze
+from starloom.storage.warehouse import Warehouse, scratch_place
+from starloom.streaming.bronze import BRONZE, settle_bronze, start_bronze, stream_bronze
 from starloom.streaming.runner import finish, running
 from starloom.streaming.silver import catch_up_silver, read_silver, start_silver
 
@@ -39,9 +38,10 @@ class OrderSources(NamedTuple):
 
     @classmethod
     def from_folders(cls, landing_folder: str, export_folder: str, database: Database, **table_names: str) -> Self:
-        """Raw files in two folders."""
+        """Raw files in two folders. An export is read record by record, so it may be of any size."""
         spark = database.spark
-        return cls(stream_files(spark, landing_folder), read_files(spark, export_folder), database, **table_names)
+        exports = list_files(spark, export_folder, hidden=False)
+        return cls(stream_files(spark, landing_folder), exports, database, **table_names)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -63,7 +63,7 @@ def run_order_warehouse(
     """Bring the warehouse ``name`` up to date, and return the gold product count of its silver table.
 
     A ``fresh`` run, like the first, starts from an empty database. Any other reloads the customers
-    and addresses and takes in only the order files that are new.
+    and addresses and takes in only the order files that are new. Bronze keeps every field that they add.
 
     From the first run with ``keep_losses`` on, the values that bronze can't type and the lines that
     silver can't match are stored too. With ``on_key_findings``, the dimensions' keys are audited
@@ -89,6 +89,14 @@ def run_order_warehouse(
     return highest_first(count_silver(read_silver(warehouse)))
 
 
+def catch_up_orders(warehouse: Warehouse, landing: DataFrame, dimensions: Dimensions) -> int:
+    """Take the new order files through bronze into silver, with given dimensions. Returns bronze's last load."""
+    keep_losses = _keeps_losses(warehouse)
+    finish(start_bronze(warehouse, landing, rescue=keep_losses))
+    catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=keep_losses)
+    return settle_bronze(warehouse)
+
+
 def start_order_streams(warehouse: Warehouse, landing: DataFrame, every: str) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep a loaded warehouse's bronze and silver running without end, from the same checkpoints.
 
@@ -108,6 +116,7 @@ def backfill_order_warehouse(warehouse: Warehouse, first: date, last: date) -> D
     The silver stream catches up first; otherwise it would later add lines that the backfill has stored.
     """
     dimensions = Dimensions.from_warehouse(warehouse)
+    settle_bronze(warehouse)
     catch_up_silver(warehouse, stream_bronze(warehouse), dimensions, keep_rejects=_keeps_losses(warehouse))
     backfill_silver(warehouse, warehouse.read(BRONZE), dimensions, first, last)
     return silver_totals(read_silver(warehouse), "order_year", "order_month")
@@ -123,4 +132,4 @@ def order_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the gold report, the products ordered per customer and month name, highest count first.
     """
     sources = OrderSources.from_extracts(spark, data_dir)
-    return run_order_warehouse(sources, unique_name("orders"), shared_folder(spark), fresh=True)
+    return run_order_warehouse(sources, *scratch_place(spark, "orders"), fresh=True)

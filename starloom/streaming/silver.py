@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.customers import CURRENT_CUSTOMERS, upsert_customers
@@ -24,14 +23,14 @@ from starloom.plans.silver import (
     to_silver,
 )
 from starloom.sources.extracts import Extracts
-from starloom.storage.loads import LOAD_ID, Load, load_number, settle
+from starloom.storage.loads import LOAD_ID, Load, run_number, settle
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.runner import finish, start_loads
+from starloom.streaming.runner import Feed, finish, start_loads
 
 
 def start_silver(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: DataFrame | Feed,
     dimensions: Callable[[], Dimensions],
     keep_rejects: bool = False,
     after_batch: Callable[[Load], None] | None = None,
@@ -42,18 +41,19 @@ def start_silver(
     ``after_batch`` is called when a batch's rows are stored, before its progress is recorded; it is
     the place to notify whatever depends on silver.
     """
+    feed = Feed.of(bronze)
 
     def append(batch: DataFrame, load: Load) -> None:
-        load_silver(warehouse, batch, dimensions(), load, keep_rejects)
+        load_silver(warehouse, feed.rows_of(batch), dimensions(), load, keep_rejects)
         if after_batch:
             after_batch(load)
 
-    return start_loads(warehouse, SILVER.name, bronze, append, every)
+    return start_loads(warehouse, SILVER.name, feed.stream, append, every)
 
 
 def catch_up_silver(
     warehouse: Warehouse,
-    bronze: DataFrame,
+    bronze: DataFrame | Feed,
     dimensions: Dimensions,
     keep_rejects: bool = False,
     after_batch: Callable[[Load], None] | None = None,
@@ -65,9 +65,9 @@ def catch_up_silver(
     finish(start_silver(warehouse, bronze, lambda: dimensions, keep_rejects, after_batch))
     silver, rejects = warehouse.table(SILVER), warehouse.table(REJECTS)
     if not silver.exists():
-        silver.create(to_silver(bronze, dimensions).schema.add(LOAD_ID, "string"))
+        silver.create(to_silver(Feed.of(bronze).no_rows(), dimensions).schema.add(LOAD_ID, "string"))
     if keep_rejects and not rejects.exists():
-        rejects.create(rejected_lines(bronze, dimensions).schema.add(LOAD_ID, "string"))
+        rejects.create(rejected_lines(Feed.of(bronze).no_rows(), dimensions).schema.add(LOAD_ID, "string"))
     return settle(silver).get(SILVER.name, -1)
 
 
@@ -78,8 +78,7 @@ def read_silver(warehouse: Warehouse) -> DataFrame:
 
 def totals_per_run(warehouse: Warehouse, last_batches: Sequence[int]) -> DataFrame:
     """What each run, numbered from 1, added to silver per source file; given each run's last batch."""
-    runs_before = ((load_number() > last).cast("int") for last in last_batches)
-    return silver_totals(warehouse.read(SILVER), "source_file", sum(runs_before, F.lit(1)).alias("run_no"))
+    return silver_totals(warehouse.read(SILVER), "source_file", run_number(last_batches).alias("run_no"))
 
 
 def start_live_silver(

@@ -6,18 +6,22 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starloom.plans import gold, gold_sql
+from starloom.plans.customers_sql import current_customers_sql
 from starloom.plans.dimensions import Dimensions
 from starloom.plans.silver import SILVER, as_bronze, to_silver
+from starloom.plans.silver_sql import STABLE_SILVER_COLUMNS
+from starloom.plans.silver_sql import silver_sql as joined_sql
 from starloom.sources.extracts import Extracts
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming import (
+    added_fields,
     bronze,
     bronze_sql,
-    evolution,
     merges,
     merges_sql,
     monitoring,
@@ -25,7 +29,7 @@ from starloom.streaming import (
     silver,
     silver_sql,
 )
-from starloom.streaming.runner import finish, start_appending
+from starloom.streaming.runner import finish, running, start_appending, with_state_partitions
 from tests.comparison import assert_matches_sql, connect, files_of, tuples
 
 LATE_RECORDS = "FROM order_lines WHERE arrived_at > modified_date + INTERVAL 24 HOURS"
@@ -134,10 +138,57 @@ def test_the_schema_evolves_across_restarts(spark, warehouse, tmp_path):
         forget_last_commits(warehouse)
         files_of(spark, {"in/orders.json": body}).write.parquet(str(tmp_path / "order_files.parquet"), "append")
         files = Extracts(spark, str(tmp_path)).stream("order_files")
-        finish(evolution.start_evolving_bronze(Warehouse.open(spark, warehouse.name), files))
+        finish(bronze.start_bronze(Warehouse.open(spark, warehouse.name), files))
 
-    table = warehouse.table(evolution.EVOLVING_INTAKE)
-    added = {field.json_name: field.column for field in evolution.added_fields(table)}
+    table = warehouse.table(bronze.INTAKE)
+    added = {field.json_name: field.column for field in added_fields.added_fields(table)}
     assert added == {"GiftWrap": "added_gift_wrap", "gift_wrap": "added_gift_wrap_2"}
     stored = table.read().select("status", *(F.col(column).cast("string") for column in added.values()))
     assert tuples(stored) == [(1, None, None), (2, "true", None), (3, "red", "7")]
+
+
+def take_in(spark, warehouse, folder: Path, body: str, **options) -> None:
+    files_of(spark, {"in/orders.json": body}).write.parquet(str(folder / "order_files.parquet"), "append")
+    finish(bronze.start_bronze(warehouse, Extracts(spark, str(folder)).stream("order_files"), **options))
+
+
+def test_thousands_of_new_fields_do_not_stop_the_stream(spark, warehouse, tmp_path):
+    fields = ", ".join(f'"f{number}": {number}' for number in range(2001))
+    take_in(spark, warehouse, tmp_path, f'{{"Status": 1, "Promotion": {{"Code": "a", "Code": "b"}}, {fields}}}')
+    stored = warehouse.read(bronze.INTAKE).selectExpr("status", "string(added_promotion)", "int(added_f2000)")
+    assert tuples(stored) == [(1, '{"Code":"b"}', 2000)]
+
+
+def test_rescued_values_are_kept_as_written(spark, warehouse, tmp_path):
+    unfit = {"LineTotal": "12345678901234567.50", "OrderQty": '[1, 2.50, "a"]', "Status": "1e30", "Freight": '{ "a":1}'}
+    body = ", ".join(f'"{name}": {value}' for name, value in unfit.items())
+    take_in(spark, warehouse, tmp_path, f'{{{body}, "DueDate": "a\\"b", "ShipDate": null}}', rescue=True)
+    rescued = warehouse.read(bronze.RESCUED_VALUES).select("field_name", "raw_value")
+    assert dict(rescued.collect()) == {**unfit, "DueDate": 'a"b'}
+
+
+def test_silver_resumes_after_a_failure_between_its_rows_and_its_checkpoint(spark, warehouse, rough_dir, dimensions):
+    lines, notified = as_bronze(Extracts(spark, rough_dir).stream("order_lines")), []
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        silver.catch_up_silver(warehouse, lines, dimensions, after_batch=lambda load: 1 / 0)
+    silver.catch_up_silver(warehouse, lines, dimensions, after_batch=notified.append)
+    assert [load.number for load in notified] == [0]
+    assert_matches_sql(silver.read_silver(warehouse).drop("receipt_time"), silver_sql.SILVER_ROWS, rough_dir)
+
+
+def test_live_silver_joins_the_customers_as_they_then_stand(spark, warehouse, rough_dir, dimensions, tmp_path):
+    (landing := tmp_path / "order_lines.parquet").mkdir()
+    extracts, lines = Extracts(spark, rough_dir), as_bronze(Extracts(spark, str(tmp_path)).stream("order_lines"))
+    streams = silver.start_live_silver(warehouse, lines, extracts.stream("customer_updates"), dimensions, "1 second")
+    with running(*streams):
+        streams[0].processAllAvailable()
+        extracts.read("order_lines").coalesce(1).write.parquet(str(landing), "append")
+        streams[1].processAllAvailable()
+    updated = joined_sql(customers=f"({current_customers_sql()})")
+    expected = f"SELECT {STABLE_SILVER_COLUMNS} FROM ({updated})"
+    assert_matches_sql(silver.read_silver(warehouse).drop("receipt_time"), expected, rough_dir)
+
+
+def test_a_small_state_leaves_the_shared_session_alone(spark, rough_dir):
+    own = with_state_partitions(Extracts(spark, rough_dir).stream("order_lines"), 3).sparkSession
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
