@@ -1,6 +1,7 @@
 """Load and maintain the order and patient warehouses, or run a ready-made query on a folder of extracts."""
 
 import inspect
+import json
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
@@ -12,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom import models, plans, streaming
 from starloom.plans.dimensions import DIM_DATE, Dimensions, extend_calendar
+from starloom.plans.documents import loose_documents
+from starloom.plans.erasure import erase_customers
+from starloom.plans.exports import load_exports
 from starloom.plans.file_inspection import file_manifest
 from starloom.plans.patients import build_patient_warehouse, facts_summary
 from starloom.plans.samples import DIM_MEASURES, DIM_SCORES
-from starloom.plans.silver import SILVER, silver_totals
+from starloom.plans.silver import REJECTS, SILVER, silver_totals
 from starloom.plans.silver_repair import replay_rejects
 from starloom.session import session_builder
+from starloom.sources.documents import find
 from starloom.sources.files import list_files, stream_files
 from starloom.sources.relational import Database, ExtractDatabase, JdbcDatabase
 from starloom.storage.compaction import TARGET_FILE_BYTES, compact
+from starloom.storage.folders import scratch_scope
 from starloom.storage.inventory import inventory, leftovers
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.bronze import BRONZE
+from starloom.streaming.bronze import BRONZE, INTAKE
 from starloom.streaming.order_warehouse import (
     OrderSources,
     backfill_order_warehouse,
@@ -36,6 +42,8 @@ from starloom.streaming.runner import finish
 Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_LAYERS = {"bronze": INTAKE, "silver": SILVER}
+
 
 def ready_made_queries() -> dict[str, Query]:
     """Every public function of ``(spark, data_dir)`` among the jobs, by name."""
@@ -98,8 +106,27 @@ def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite silver's small files into large ones."""
-    return compact(Warehouse.open(spark, options.database).table(SILVER), options.target_bytes)
+    """Rewrite the small files of silver or bronze into large ones."""
+    return compact(Warehouse.open(spark, options.database).table(_LAYERS[options.layer]), options.target_bytes)
+
+
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace collections and tables from the named JSON and CSV files of a folder, and list that folder."""
+    files = dict(entry.split("=", 1) for entry in options.files)
+    return load_exports(Warehouse.open(spark, options.database), options.folder, files)
+
+
+def _find(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Query a stored collection with a filter, a projection and a sort, each given as a JSON object."""
+    documents = loose_documents(Warehouse.open(spark, options.database), options.collection)
+    return find(documents, options.filter, options.projection, list(options.sort.items()))
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers from the dimension, bronze and silver, and print the old folders that are yours to clear."""
+    warehouse = Warehouse.open(spark, options.database)
+    erase_customers(warehouse, spark.read.parquet(options.customers), [INTAKE, SILVER, REJECTS])
+    _leftovers(spark, options)
 
 
 def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -123,7 +150,7 @@ def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy a warehouse table to the relational warehouse, and read it back from there."""
     target = _configured(spark, "warehouse")
     rows = Warehouse.open(spark, options.database).read(TableSpec(options.table))
-    target.publish(rows, options.table, options.mode)
+    target.publish(rows, options.table, options.mode, options.key)
     return target.read(options.table)
 
 
@@ -136,6 +163,9 @@ _WAREHOUSE_COMMANDS = (
     _calendar,
     _replay,
     _compact,
+    _load,
+    _find,
+    _erase,
     _inventory,
     _leftovers,
     _sql,
@@ -216,9 +246,18 @@ def _add_own_options(commands: Mapping[Command, ArgumentParser]) -> None:
     publish = commands[_publish]
     publish.add_argument("--table", required=True, help="the table's name on both sides")
     publish.add_argument("--mode", choices=["insert", "update"], default="insert", help="replace, or append")
+    publish.add_argument("--key", help="the column to declare as the primary key")
+
+    commands[_load].add_argument("folder")
+    commands[_load].add_argument("files", nargs="+", metavar="NAME=FILE")
+    commands[_find].add_argument("collection")
+    for option in ("--filter", "--projection", "--sort"):
+        commands[_find].add_argument(option, type=json.loads, default={})
+    commands[_erase].add_argument("customers", help="a Parquet table with the customer_id of each customer to erase")
 
     commands[_follow].add_argument("--every", default="1 minute", help="how often to look for new files")
     commands[_compact].add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of a file")
+    commands[_compact].add_argument("--layer", choices=_LAYERS, default="silver")
     commands[_sql].add_argument("statement")
     commands[_manifest].add_argument("folder")
 
@@ -239,10 +278,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if spark is None:
         builder = session_builder()
         spark = (builder.enableHiveSupport() if "database" in options else builder).getOrCreate()
-    result = options.run(spark, options)
-    if result is None:
-        return
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    with scratch_scope():
+        result = options.run(spark, options)
+        if result is None:
+            return
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)

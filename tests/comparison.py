@@ -21,10 +21,8 @@ from starloom.schemas import EXTRACTS
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each extract that ``data_dir`` holds."""
     connection = duckdb.connect()
-    for name in EXTRACTS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -3,11 +3,13 @@
 import json
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starloom import cli
 from starloom.plans.audits import KeyAuditError
+from starloom.plans.erasure import customer_erasure
 from starloom.plans.silver import REJECTS, SILVER
 from starloom.sources.files import stream_files
 from starloom.storage.folders import unique_name
@@ -148,3 +150,52 @@ def test_a_backfill_renews_only_its_months(site):
 
     site.land("tuesday", (2, 2))
     assert site.load() == [("Ann", "January", 1), ("Anne", "February", 1), ("Bo", "February", 2)]
+
+
+def test_bronze_keeps_new_fields_and_is_compacted_without_doubling_silver(site):
+    for day, fields in [("monday", {}), ("tuesday", {"GiftWrap": "red"})]:
+        site.land(day, (1, 1), **fields)
+        site.load()
+    assert site.run("compact", "--layer", "bronze") == [(0, 2, 1)]
+    site.land("wednesday", (1, 1), GiftWrap=True)
+    assert site.load() == [("Ann", "January", 3)]
+    assert site.run("sql", "SELECT string(added_gift_wrap) FROM order_intake") == [(None,), ("red",), ("true",)]
+    assert site.run("find", "customers", "--filter", '{"FirstName": "Bo"}') == []
+
+
+def test_an_erasure_that_stops_loses_no_line_and_can_be_repeated(site, monkeypatch, capsys):
+    site.export_customers({1: "Ann", 2: "Bo"})
+    site.land("monday", (1, 1), (1, 2), (2, 2), (2, 3))
+    site.load("--keep-losses")
+    site.spark.range(1, 2).toDF("customer_id").write.parquet(request := str(site.folder / "request"))
+    erase, moves, alter = ["erase", "--database", site.database, request], iter([1, 0]), Table.alter
+
+    def alter_until_second_move(table: Table, clause: str) -> None:
+        if "order_period" in clause and not next(moves):
+            raise InterruptedError
+        alter(table, clause)
+
+    def silver() -> list[tuple]:
+        return tuples(site.table(SILVER).read().select("first_name", "ship_to_city"))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "alter", alter_until_second_move)
+        cli.main(erase)
+    assert silver() == [("Ann", "Town")] * 2 + [("Bo", "Town")] * 2
+    cli.main(erase)
+    assert silver() == [(None, None)] * 2 + [("Bo", "Town")] * 2
+    assert site.run("sql", "SELECT customer_id FROM orders_bronze") == [(None,), (None,), (2,), (2,)]
+    assert site.run("sql", "SELECT customer_id FROM dim_customer") == [(2,)]
+    assert "order_period=202401" in capsys.readouterr().out
+
+
+def test_an_erasure_leaves_no_old_file_of_its_own_run(spark, rough_dir):
+    silver = customer_erasure(spark, rough_dir)
+    tables = Path(urlparse(silver.inputFiles()[0]).path).parents[3]
+    kept = {}
+    for table in tables.iterdir():
+        on_disk = spark.read.parquet(str(table), recursiveFileLookup=True)
+        kept[table.name] = {key for (key,) in on_disk.select("customer_id").collect()}
+    departed = {key for (key,) in connect(rough_dir).sql("SELECT customer_id FROM customer_docs").fetchall()}
+    departed -= kept["dim_customer"]
+    assert departed and len(kept) == 3 and not any(departed & keys for keys in kept.values())

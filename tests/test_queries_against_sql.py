@@ -17,6 +17,8 @@ from starloom.plans import (
     dimensions_sql,
     documents,
     documents_sql,
+    erasure,
+    erasure_sql,
     facts,
     facts_sql,
     file_inspection,
@@ -33,6 +35,8 @@ from starloom.plans import (
     order_history_sql,
     patients,
     patients_sql,
+    publishing,
+    publishing_sql,
     sales_reports,
     sales_reports_sql,
     shipping_reports,
@@ -129,6 +133,9 @@ EXPECTED = {
     customer_reports.gold_customer_value: customer_reports_sql.CUSTOMER_VALUE,
     customer_reports.gold_customer_cohorts: customer_reports_sql.CUSTOMER_COHORTS,
     customer_reports.linked_customer_groups: customer_reports_sql.CUSTOMER_GROUPS,
+    erasure.customer_erasure: erasure_sql.ERASED_SILVER,
+    publishing.patient_warehouse_publish: publishing_sql.KEYED_FACTS,
+    documents.stored_collection_find: documents_sql.RANKED_PROSPECTS,
     bronze.orders_bronze_stream: bronze_sql.BRONZE_RECORDS,
     silver.orders_silver_stream: silver_sql.SILVER_ROWS,
     merges.stream_dedup_records: merges_sql.DISTINCT_RECORDS,
