@@ -15,7 +15,7 @@ from starloom.llm.quality import drop_low_quality
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substrings import remove_repeats
 from starloom.llm.tokens import TokenEncoder
-from starloom.storage.folders import materialize
+from starloom.storage.folders import scratch_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a corpus folder, and return the packed pieces."""
+    """Apply all stages to the ``documents`` of a corpus folder, and return the packed pieces.
+
+    A stage's intermediate results are released as soon as its own result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
