@@ -49,11 +49,15 @@ class Extracts:
         return f"{self.folder}/{name}.parquet"
 
     def _spread(self, name: str, files: DataFrame) -> DataFrame:
-        """Deal out an extract that is too small to occupy every core by itself. A larger one isn't shuffled."""
-        parts, size = folders.extent(self.spark, self._path(name))
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
-        return files.repartition(tasks, "file_path") if tasks > max(parts, size // _USUAL_BYTES_PER_TASK) else files
+        tasks = tasks_to_fill_cores(self.spark, self._path(name))
+        return files.repartition(tasks, "file_path") if tasks else files
+
+
+def tasks_to_fill_cores(spark: SparkSession, path: str) -> int | None:
+    """Over how many tasks to deal a table of text that would leave cores idle; None for one that wouldn't."""
+    parts, size = folders.extent(spark, path)
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return tasks if tasks > max(parts, size // _USUAL_BYTES_PER_TASK) else None
 
 
 def split_by_arrival(rows: DataFrame, *cuts: datetime) -> list[DataFrame]:
