@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.extracts import tasks_to_fill_cores
+
 # A word is a run of anything but ASCII white space, which is also where ``bytes.split`` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -10,8 +12,10 @@ KEY = "document_key"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<name>.parquet`` of a corpus folder. One too small to occupy the cores is dealt out, repeatably."""
+    path = f"{data_dir}/{name}.parquet"
+    rows, tasks = spark.read.parquet(path), tasks_to_fill_cores(spark, path)
+    return rows.repartition(tasks, rows[0]).sortWithinPartitions(rows[0]) if tasks else rows
 
 
 def text_or_empty() -> Column:
