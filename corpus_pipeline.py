@@ -5,6 +5,8 @@ Parquet before the next stage reads it, so a lost executor costs only tasks of t
 nulls, repeated rows and further columns as their operators do, and give no rows for no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starloom.llm.quality import drop_low_quality
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.substrings import remove_repeats
 from starloom.llm.tokens import TokenEncoder
+from starloom.session import session_builder
 from starloom.storage.folders import scratch_folder, scratch_scope
 
 
@@ -68,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(stored)
         docs = spark.read.parquet(stored)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    with scratch_scope():
+        run(session_builder("corpus-pipeline").getOrCreate(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
