@@ -67,7 +67,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, ids_
     assert tokens == in_order((doc_id, token) for doc_id, text in expected[-1] for token in ids_of(text))
 
 
-@pytest.mark.parametrize("query", [*REPORTS, corpus_pipeline.run], ids=lambda query: query.__name__)
+def test_the_command_makes_no_pieces_of_no_documents(spark, empty_corpus, tmp_path):
+    corpus_pipeline.main([empty_corpus, str(tmp_path / "packed")])
+    assert spark.read.parquet(str(tmp_path / "packed")).select("ids", "sequence_id", "offset").isEmpty()
+
+
+@pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -49,6 +50,20 @@ def test_the_shards_give_back_the_corpus_and_resume_anywhere(spark, settings, en
         write_training_order(docs, str(folder), encoder)
 
 
+def test_tasks_that_are_lost_halfway_change_no_byte(spark, settings, encoder, tmp_path):
+    def fail_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("this task is lost on purpose")
+            yield batch
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    docs = documents(spark, [(seed, prose(seed, 30)) for seed in range(60)])
+    for name, rows in {"calm": docs, "flaky": docs.mapInArrow(fail_once, docs.schema)}.items():
+        write_training_order(rows, str(tmp_path / name), encoder, sequence_length=64, sequences_per_shard=20)
+    assert np.array_equal(*(list(read_sequences(str(tmp_path / name))) for name in ("calm", "flaky")))
+
+
 def test_a_lost_attempt_leaves_no_shard(tmp_path):
     with pytest.raises(InterruptedError), new_file(str(tmp_path), "shard") as stream:
         stream.write(b"half")
