@@ -63,10 +63,10 @@ class TokenEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        merge = tokenizer.model.tokenize
+        merge, cuts_at_words = tokenizer.model.tokenize, self._cuts_at_words
 
         def encode(fragment: bytes) -> list[int]:
-            if plain := self._cuts_at_words and _PLAIN_WORD.fullmatch(fragment.decode("latin-1")):
+            if plain := cuts_at_words and _PLAIN_WORD.fullmatch(fragment.decode("latin-1")):
                 return [token.id for part in plain.groups() if part for token in merge(part.translate(_VISIBLE_BYTES))]
             return tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False).ids
 
