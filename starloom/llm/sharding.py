@@ -59,9 +59,9 @@ def assign_shards(
     Rows with the same ``group`` all take the place of one of them, so they share a shard. Only a group too
     heavy for that may be parted. Shards then differ from their mean by at most one row or whole group.
 
-    A null dimension is the lowest value, a null size is 0, and a null group is none. Rows equal in identity,
-    group and dimensions share a shard but not a slot. With few rows some shards stay empty. Other
-    columns pass through, and are stored on the way, so leave the texts out.
+    A null dimension is the lowest value and a null size is 0. Without a group, only rows equal in identity
+    and dimensions form one. Repeated rows each get a slot, and with few rows some shards stay empty.
+    Other columns pass through, and are stored on the way, so leave the texts out.
     """
     if shards < 1 or not dimensions:
         raise ValueError("it takes at least one shard and one dimension")
@@ -101,27 +101,30 @@ def _points(
     ends = (F.array(*(end(F.col("place")[axis]) for axis in axes)) for end in (F.min, F.max))
     total, heaviest, lows, highs = located.agg(F.sum("weight"), F.max("weight"), *ends).first()
 
-    tie = F.xxhash64(F.col("row")[identity], "place")
-    if group is not None:
-        whole_weight = max(heaviest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards)
-        located, tie = _with_group_places(located, F.col("row")[group], tie, whole_weight)
+    whole_weight = max(heaviest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards)
+    grouped = _in_groups(located, F.col("row")[identity], F.col("row")[group] if group else F.lit(None), whole_weight)
 
     def key(axis: int) -> Column:
         low, high = lows[axis] or 0.0, highs[axis] or 0.0
         position = F.coalesce(F.try_divide(F.col("place")[axis] - low, F.lit(high - low)), F.lit(0))
         steps = (position * (2**_POSITION_BITS - 1)).cast("long")
-        return F.shiftleft(steps, _TIE_BITS) + F.shiftrightunsigned(tie, 64 - _TIE_BITS)
+        return F.shiftleft(steps, _TIE_BITS) + F.shiftrightunsigned("tie", 64 - _TIE_BITS)
 
-    return located.select("row", "id", "weight", F.array(*map(key, axes)).alias("keys"))
+    return grouped.select("row", "id", "weight", F.array(*map(key, axes)).alias("keys"))
 
 
-def _with_group_places(located: DataFrame, group: Column, tie: Column, whole_weight: float) -> tuple[DataFrame, Column]:
-    """Move the rows of each group to one place, and give those of a light group one tie-breaker."""
-    keyed = located.withColumn("group", F.struct(group.alias("name"), F.when(group.isNull(), F.col("id")).alias("id")))
-    groups = keyed.groupBy("group").agg(F.min("place").alias("group_place"), F.sum("weight").alias("group_weight"))
-    moved = keyed.join(splittable(groups, "group"), "group").withColumn("place", F.col("group_place"))
-    stays_whole = group.isNotNull() & (F.col("group_weight") <= whole_weight)
-    return moved, F.xxhash64(group, F.when(~stays_whole, tie))
+def _in_groups(located: DataFrame, identity: Column, group: Column, whole_weight: float) -> DataFrame:
+    """Move the rows of each group to one place, and add a ``tie`` that differs within a heavy group only."""
+    own_group = F.when(group.isNull(), F.struct(identity.alias("identity"), "place"))
+    keyed = located.withColumn("group", F.struct(group.alias("named"), own_group.alias("own")))
+    groups = keyed.groupBy("group").agg(
+        F.min("place").alias("group_place"),
+        (F.sum("weight") > whole_weight).alias("is_heavy"),
+        F.equal_null(F.min(identity), F.max(identity)).alias("is_one_identity"),
+    )
+    member = F.when(F.col("is_one_identity"), F.col("id")).otherwise(F.xxhash64(identity))
+    tie = F.xxhash64("group", F.when(F.col("is_heavy"), member))
+    return keyed.join(splittable(groups, "group"), "group").withColumns({"place": F.col("group_place"), "tie": tie})
 
 
 def _split(placed: DataFrame, nodes: Mapping[int, int]) -> DataFrame:
@@ -129,10 +132,10 @@ def _split(placed: DataFrame, nodes: Mapping[int, int]) -> DataFrame:
     extents = (
         placed.select("shard", "weight", F.posexplode("keys").alias("dimension", "key"))
         .groupBy("shard", "dimension")
-        .agg(F.min("key"), F.max("key"), F.sum("weight"))
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight"))
         .collect()
     )
-    narrowest_first = sorted(extents, key=lambda extent: (extent[3] - extent[2], extent.dimension))
+    narrowest_first = sorted(extents, key=lambda extent: (extent.high - extent.low, extent.dimension))
     searches = {
         node: _Search(dimension, low, high, weight * (nodes[node] // 2) / nodes[node])
         for node, dimension, low, high, weight in narrowest_first

@@ -29,7 +29,7 @@ def test_hot_values_and_heavy_groups_are_spread_and_light_groups_stay_whole(spar
     singles = [(number, chance.choice(sources), int(chance.lognormvariate(6, 1)), None) for number in range(2000)]
     triples = [(number, chance.choice(sources), 200, number // 3) for number in range(3000, 3600)]
     heavy = [(number, "a", 700, 0) for number in range(5000, 6300)]
-    rows = singles + triples + heavy
+    rows = singles + triples + heavy + [(None, "b", 500, None)] * 1500
     shards = by_shard(assign_shards(frame(spark, rows, METADATA), ["source", "size"], 7, group="copy_of"))
 
     mean, heaviest = sum(row[2] for row in rows) / 7, max(row[2] for row in rows)
