@@ -46,12 +46,12 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
 
 
 def _pair_counts(tiles: DataFrame) -> DataFrame:
-    """In how many tiles each of the ``items`` meets a greater one of the ``others``."""
+    """In how many tiles each of the ``items`` meets another of the ``others``."""
     return (
-        tiles.select(F.explode("items").alias("item_a"), "others")
-        .select("item_a", F.explode("others").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
+        tiles.select(F.explode("items").alias("item"), "others", "is_diagonal")
+        .select("item", F.explode("others").alias("other"), "is_diagonal")
+        .where(~F.col("is_diagonal") | (F.col("item") < F.col("other")))
+        .groupBy(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
         .count()
     )
 
@@ -59,7 +59,7 @@ def _pair_counts(tiles: DataFrame) -> DataFrame:
 def _whole_baskets(members: DataFrame) -> DataFrame:
     """Each basket as a single tile; for baskets known to fit one block."""
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return baskets.withColumn("others", F.col("items"))
+    return baskets.withColumns({"others": F.col("items"), "is_diagonal": F.lit(True)})
 
 
 def _tiles(members: DataFrame, large: DataFrame) -> DataFrame:
@@ -72,4 +72,5 @@ def _tiles(members: DataFrame, large: DataFrame) -> DataFrame:
     )
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     copies = blocks.select("basket", "block", partner.alias("partner"), "items")
-    return copies.join(copies.toDF("basket", "partner", "block", "others"), ["basket", "block", "partner"])
+    tiles = copies.join(copies.toDF("basket", "partner", "block", "others"), ["basket", "block", "partner"])
+    return tiles.where(F.col("block") <= F.col("partner")).withColumn("is_diagonal", F.col("block") == F.col("partner"))
