@@ -122,8 +122,10 @@ def _in_groups(located: DataFrame, identity: Column, group: Column, whole_weight
         (F.sum("weight") > whole_weight).alias("is_heavy"),
         F.equal_null(F.min(identity), F.max(identity)).alias("is_one_identity"),
     )
-    member = F.when(F.col("is_one_identity"), F.col("id")).otherwise(F.xxhash64(identity))
-    tie = F.xxhash64("group", F.when(F.col("is_heavy"), member))
+    member = F.xxhash64(identity, F.when(F.col("is_one_identity"), F.col("id")))
+    # Members differ in the lower bits alone, so they lie side by side and only a median among them parts them.
+    within = F.when(F.col("is_heavy"), F.shiftrightunsigned(member, _TIE_BITS // 2)).otherwise(0)
+    tie = F.xxhash64("group").bitwiseXOR(within)
     return keyed.join(splittable(groups, "group"), "group").withColumns({"place": F.col("group_place"), "tie": tie})
 
 
