@@ -5,6 +5,7 @@ total is collected, so the number of tasks burdens no single machine.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,20 @@ from pyspark.sql import DataFrame
 BLOCKS = "block int, places binary, amounts binary"
 
 _BLOCK_CELLS = 1 << 13
+_BLOCKS_PER_BATCH = 32
 _BLOCK_SCHEMA = pa.schema({"block": pa.int32(), "places": pa.binary(), "amounts": pa.binary()})
 
 
-def as_blocks(values: np.ndarray) -> pa.RecordBatch:
+def as_blocks(values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's array as rows of ``BLOCKS``."""
-    flat, rows = values.ravel(), []
-    for block, first in enumerate(range(0, len(flat), _BLOCK_CELLS)):
-        places = np.flatnonzero(flat[first : first + _BLOCK_CELLS])
-        if len(places):
-            amounts = flat[first + places].astype("<f8")
-            rows.append({"block": block, "places": places.astype("<u2").tobytes(), "amounts": amounts.tobytes()})
-    return pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+
+    def row(block: int, cells: np.ndarray) -> dict:
+        places = np.flatnonzero(cells).astype("<u2")
+        return {"block": block, "places": places.tobytes(), "amounts": cells[places].astype("<f8").tobytes()}
+
+    blocks = np.split(values.ravel(), range(_BLOCK_CELLS, values.size, _BLOCK_CELLS))
+    rows = (row(block, cells) for block, cells in enumerate(blocks) if cells.any())
+    return (pa.RecordBatch.from_pylist(some, _BLOCK_SCHEMA) for some in batched(rows, _BLOCKS_PER_BATCH))
 
 
 def total_of(blocks: DataFrame, size: int, dtype: type = np.float64) -> np.ndarray:

@@ -29,8 +29,8 @@ EVENTS_PER_LANE = 250_000
 
 _BYTES_AT_ONCE = 1 << 16
 _EVENTS_AT_ONCE = 2048
-_EVENTS_PER_SORT = 1 << 22
-_EVENTS_PER_TALLY = 1 << 21
+_EVENTS_PER_SORT = 1 << 21
+_EVENTS_PER_TALLY = 1 << 20
 _MEMO_BITS = 21
 # Costs are whole multiples of this fraction of a bit, so that their sums don't depend on the order.
 _COST_UNITS = 1 << 22
@@ -146,22 +146,22 @@ def _lane(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     table = pa.Table.from_batches(batches, pa.schema({"event": pa.int64(), "count": pa.int64()}))
     events = table["event"].to_numpy().view(np.uint64)
     order = np.argsort(scramble(events))
-    return events[order], table["count"].to_numpy()[order].astype(np.float64)
+    return events[order], table["count"].to_numpy()[order].astype(np.float32)
 
 
 def _count_bits(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
-    counters = np.zeros(2 << table_bits)
+    counters = np.zeros(2 << table_bits, np.float32)
     for events, counts in zip(*map(_portions, _lane(batches))):
         cells = 2 * slots_of(events, table_bits) + bits_of(events)
         np.add.at(counters, cells.ravel(), np.broadcast_to(counts, cells.shape).ravel())
-    yield as_blocks(counters)
+    yield from as_blocks(counters)
 
 
 def _learn_mixer(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[pa.RecordBatch]:
     mixer = Mixer()
     for events, counts in zip(*map(_portions, _lane(batches))):
         mixer.learn(events, _counts(counters.value, events), counts)
-    yield as_blocks(mixer.state())
+    yield from as_blocks(mixer.state())
 
 
 def _counts(counters: np.ndarray, events: np.ndarray) -> np.ndarray:

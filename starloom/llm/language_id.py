@@ -193,7 +193,7 @@ def _learn(batches: Iterator[pa.RecordBatch], languages: list[str], codewords: n
         gradient = features.T @ (np.tanh(margins / 2) - codewords[labels]).astype(np.float32)
         squares[used] += gradient**2
         weights[used] -= _LEARNING_RATE * gradient / np.sqrt(squares[used] + 1e-5)
-    yield as_blocks(np.concatenate([right, tried, weights]))
+    yield from as_blocks(np.concatenate([right, tried, weights]))
 
 
 def _features(snippets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ SMOOTHING = 0.5
 COMMON_TOKENS = 250_000
 
 _COMMON_TOKEN_BYTES = 32
-_TOKENS_PER_TALLY = 500_000
+_TOKENS_PER_TALLY = 250_000
 _LOOKED_UP = "struct<n_tokens: bigint, n_common: bigint, log_counts: double, rare: array<binary>>"
 
 
