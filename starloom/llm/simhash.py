@@ -67,7 +67,8 @@ def drop_near_duplicates(
     """
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col(KEY) == F.col("first_key"))
     rows = docs.select(document_key().alias(KEY), whole_row())
-    candidates = rows.join(firsts.select(KEY).distinct(), KEY, "left_semi")
+    # The stored keys come first. Spark casts the other side's, and would shuffle again to group by those.
+    candidates = firsts.select(KEY).distinct().join(rows, KEY)
     chosen = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
     return candidates.groupBy(KEY).agg(chosen.alias("row")).select("row.*")
 
