@@ -13,7 +13,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.array_sums import BLOCKS, as_blocks, total_of
@@ -85,10 +85,14 @@ def with_model_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
     a null or empty text is that mark alone. Scoring teaches the model nothing, and equal texts score
     the same. Ids aren't looked at, and other columns pass through.
     """
-    price = partial(_price, model=broadcast_with_code(docs.sparkSession, model))
-    priced = docs.withColumn("score", per_text(price, "struct<bits: double, bytes: bigint>"))
-    bits = F.col("score.bits")
-    return priced.withColumns({"score": -bits * float(np.log10(2)), "bits_per_byte": bits / F.col("score.bytes")})
+    priced = docs.withColumn("score", model_scores(docs.sparkSession, model))
+    return priced.withColumns({name: F.col("score")[name] for name in ("score", "bits_per_byte")})
+
+
+def model_scores(spark: SparkSession, model: ContextMixingModel) -> Column:
+    """The two columns of ``with_model_scores`` as one struct, for computing them together with others."""
+    price = partial(_price, model=broadcast_with_code(spark, model))
+    return per_text(price, "struct<score: double, bits_per_byte: double>")
 
 
 def _stream_of(texts: list[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
@@ -103,7 +107,8 @@ def _stream_of(texts: list[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
 def _price(texts: list[bytes], model: Broadcast) -> pa.Array:
     slices, bounds = _stream_of(texts)
     costs = np.concatenate([model.value.costs(events) for events in slices])
-    return structs(bits=np.add.reduceat(costs, bounds[:-1], dtype=np.int64) / _COST_UNITS, bytes=np.diff(bounds))
+    bits = np.add.reduceat(costs, bounds[:-1], dtype=np.int64) / _COST_UNITS
+    return structs(score=-bits * np.log10(2), bits_per_byte=bits / np.diff(bounds))
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -8,7 +8,7 @@ from itertools import accumulate, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_text, text_bytes
@@ -36,19 +36,25 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")), "token_counts")
 
 
-def unigram_scores(docs: DataFrame, counts: DataFrame, common_tokens: int = COMMON_TOKENS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, counts: DataFrame, common_tokens: int = COMMON_TOKENS, **alongside: Column
+) -> DataFrame:
     """Every row without its text, but with ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     The score is the log10 probability of the tokens under the smoothed ``counts``, where all unknown
     tokens count as one more kind. A null or empty text is the end mark alone. Ids aren't looked at, so
     they may be null or repeat, and other columns pass through.
+
+    The columns ``alongside`` are added in the same step, so that Python ones share the task's one worker.
     """
     total, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = docs.sparkSession.sparkContext.broadcast(_commonest(counts, common_tokens))
     found = per_text(partial(_look_up, common=common), _LOOKED_UP)
     others = F.struct("*").withField("train_tokens", F.lit(total).cast("long")).dropFields("text")
-    looked_up = docs.select(others.alias("row"), found.alias("found"))
-    rows = materialize(looked_up.select("row", "found.*", F.monotonically_increasing_id().alias("id")), "looked_up")
+    further = (column.alias(name) for name, column in alongside.items())
+    looked_up = docs.select(others.alias("row"), found.alias("found"), *further)
+    row_id = F.monotonically_increasing_id().alias("id")
+    rows = materialize(looked_up.select("row", "found.*", *alongside, row_id), "looked_up")
 
     log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
     rare = (
@@ -62,7 +68,7 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_tokens: int = COMM
         "n_known": F.col("n_common") + F.coalesce("n_rare_known", F.lit(0)),
         "base_score": log_counts - F.col("n_tokens") * F.log10(F.lit(total + SMOOTHING * (kinds + 1))),
     }
-    return unwrapped(rows.join(rare, "id", "left").withColumns(scores), "n_tokens", *scores)
+    return unwrapped(rows.join(rare, "id", "left").withColumns(scores), "n_tokens", *scores, *alongside)
 
 
 def _commonest(counts: DataFrame, at_most: int) -> dict[bytes, int]:
