@@ -31,8 +31,11 @@ def words_of(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What leads a finding back to its document even if ids are null or repeat: the id and a hash of the text."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.hash("text").alias("text_hash"))
+    """What leads a finding back to its document even if ids are null or repeat: the id and a hash of the text.
+
+    The hash has 64 bits, since it alone tells apart all the documents that lack an id.
+    """
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def without_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
