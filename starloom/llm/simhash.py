@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm.batches import per_text
-from starloom.llm.corpus import KEY, document_key, whole_row
+from starloom.llm.corpus import KEY, document_key, whole_row, without_documents
 from starloom.operators.components import connected_components
 from starloom.operators.skew import splittable
 from starloom.storage.folders import materialize
@@ -63,14 +63,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of near duplicates, with all its columns: the one with the least id.
 
-    Among rows that agree in both id and text, the other columns decide by their JSON form.
+    Among rows that agree in both id and text, the other columns decide by their JSON form. Only such rows
+    are aggregated, each task's first, so a row may repeat any number of times.
     """
-    firsts = near_duplicate_groups(docs, shingle_words, max_distance).where(F.col(KEY) == F.col("first_key"))
-    rows = docs.select(document_key().alias(KEY), whole_row())
-    # The stored keys come first. Spark casts the other side's, and would shuffle again to group by those.
-    candidates = firsts.select(KEY).distinct().join(rows, KEY)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    per_key = groups.groupBy(KEY, (F.col(KEY) == F.col("first_key")).alias("is_first")).count()
+    surplus = materialize(per_key.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"), "surplus")
+    kept = without_documents(docs, surplus)
+    repeated_firsts = materialize(surplus.where("is_first"), "repeated_firsts")
+    if repeated_firsts.isEmpty():
+        return kept
+    repeats = docs.select(document_key().alias(KEY), whole_row()).join(repeated_firsts, KEY, "left_semi")
     chosen = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
-    return candidates.groupBy(KEY).agg(chosen.alias("row")).select("row.*")
+    # Grouping by the join's own key would forbid Spark to split that key's partition.
+    return kept.union(splittable(repeats, KEY).groupBy(KEY).agg(chosen.alias("row")).select("row.*"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE) -> DataFrame:

@@ -5,11 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starloom.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import frame, in_order, tuples
-from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import assert_passed_through, documents, odd_rows, plan_of, prose, with_clashing_columns
 
 
 def signed(bits: int) -> int:
@@ -72,3 +73,26 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, [*rows, (8, None), (9, "")]))).cache()
     assert tuples(kept.select("doc_id", "text")) == [(None, third), (3, first.upper()), (5, second), (8, None)]
     assert_passed_through(kept)
+
+
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    doc_id = F.when(F.col("id") % 3 != 0, F.col("id"))
+    text = F.coalesce(F.md5(doc_id.cast("string")), F.lit("page not found"))
+    url = F.sha2(F.col("id").cast("string"), 512)
+    docs = spark.range(0, 3000, 1, 6).select(doc_id.alias("doc_id"), text.alias("text"), url.alias("url"))
+    kept = drop_near_duplicates(docs)
+    rows = kept.collect()
+
+    assert len(rows) == len({row.doc_id for row in rows}) == 2001
+    assert [row.url for row in rows if row.doc_id is None] == [*docs.where("doc_id IS NULL").agg(F.min("url")).first()]
+    final_plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    joins = [line for line in final_plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("skew=true" in join for join in joins)
