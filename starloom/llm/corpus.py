@@ -15,7 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder. One too small to occupy the cores is dealt out, repeatably."""
     path = f"{data_dir}/{name}.parquet"
     rows, tasks = spark.read.parquet(path), tasks_to_fill_cores(spark, path)
-    return rows.repartition(tasks, rows[0]).sortWithinPartitions(rows[0]) if tasks else rows
+    # Rows with one id would otherwise keep the order in which a shuffle happens to deliver them.
+    order = [rows[0], "text"] if "text" in rows.columns else [rows[0]]
+    return rows.repartition(tasks, rows[0]).sortWithinPartitions(*order) if tasks else rows
 
 
 def text_or_empty() -> Column:
