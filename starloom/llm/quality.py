@@ -97,8 +97,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measures: DataFrame) -> DataFrame:
-    """The quantile sketch of every signal per language and source. Sketches of several crawls may be united."""
-    return quantile_sketch.sketch(measures, GROUP, {name: signal.value() for name, signal in SIGNALS.items()})
+    """The quantile sketch of every signal per language and source. Sketches of several crawls may be united.
+
+    Texts too short for the base rules have no say, or a source that is mostly stubs would lose its real documents.
+    """
+    is_long_enough = F.col("n_words") >= MIN_WORDS
+    values = {name: F.when(is_long_enough, signal.value()) for name, signal in SIGNALS.items()}
+    return quantile_sketch.sketch(measures, GROUP, values)
 
 
 def thresholds(sketches: DataFrame, fence: float = FENCE) -> DataFrame:
