@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import using
 from starloom.llm import quantile_sketch
-from starloom.llm.corpus import KEY, WORD, document_key, text_or_empty, without_documents, words_of
+from starloom.llm.corpus import KEY, WORD, document_key, text_or_empty, whole_row, words_of
 from starloom.storage.folders import materialize
 
 MIN_WORDS = 10
@@ -65,13 +65,19 @@ def judge_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, fence: float = FENCE) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    rejected = judge_quality(docs, fence).where(~F.col("kept")).select(KEY).distinct()
-    return without_documents(docs, materialize(rejected, "rejected"))
+    """The rows that ``judge_quality`` keeps, unchanged.
+
+    The texts are read twice, first for the sketches alone, which need no search for repeated words. Each is
+    then judged where it lies, so none is shuffled unless the thresholds are too many to broadcast.
+    """
+    sketches = materialize(sketch_signals(measure(docs)), "sketches")
+    judged = apply_thresholds(measure(docs, row=whole_row()), materialize(thresholds(sketches, fence), "thresholds"))
+    # A generator keeps Spark from pushing the filter down, where each of its tests would split the text again.
+    return judged.select("row", F.explode(F.array("kept")).alias("kept")).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Each document's ids, ``lang`` and ``source``, its counts, and whether it fails the base rules.
+def measure(docs: DataFrame, **alongside: Column) -> DataFrame:
+    """Each document's ids, ``lang``, ``source``, any columns ``alongside``, its counts, and its ``base_failed``.
 
     The counts are of words, their code points, symbols, lines with a word, such lines that equal an
     earlier one, and words in a five-word window that the text has more than once. The base rules ask
@@ -79,8 +85,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    names = ["doc_id", KEY, *GROUP]
-    parts = docs.withColumn(KEY, document_key()).select(
+    names = ["doc_id", KEY, *GROUP, *alongside]
+    parts = docs.withColumns({KEY: document_key(), **alongside}).select(
         *names, text.alias("text"), words_of(text).alias("words"), lines.alias("lines")
     )
     counts = {

@@ -76,3 +76,17 @@ def test_no_python_runs_on_the_executors(spark):
     measures = quality.measure(documents(spark, [(1, "text")]))
     plan = plan_of(quality.apply_thresholds(measures, quality.thresholds(quality.sketch_signals(measures))))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop"))
+
+
+def test_a_source_of_mostly_stubs_keeps_its_clean_documents_and_no_text_is_shuffled(spark, settings, tmp_path):
+    text = F.when(F.col("id") % 100 == 0, prose("clean", 60)).otherwise(F.md5(F.col("id").cast("string")))
+    columns = {"doc_id": F.col("id"), "text": text, "lang": F.lit("aa"), "source": F.lit("web")}
+    spark.range(5000).withColumns(columns).write.parquet(f"{tmp_path}/documents")
+    # The thresholds fit this limit, and a list of the rejects would not.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    kept = quality.drop_low_quality(spark.read.parquet(f"{tmp_path}/documents"))
+
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 5000, 100))
+    final_plan = plan_of(kept).partition("== Initial Plan ==")[0]
+    assert "ShuffleQueryStage" not in final_plan and "Python" not in final_plan
+    assert final_plan.count("array_remove(") == 1
