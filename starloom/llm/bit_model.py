@@ -8,7 +8,7 @@ from typing import Self
 
 import numpy as np
 
-from starloom.llm.hashing import GOLDEN_RATIO, scramble
+from starloom.llm.batches import bounds_of
 
 # The predictors see the last one to four bytes, and the last seven at most of the current word.
 ORDERS = (1, 2, 3, 4)
@@ -48,18 +48,29 @@ def bits_of(events: np.ndarray) -> np.ndarray:
     return np.unpackbits(events.astype(np.uint8)[None], axis=0)
 
 
-def slots_of(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """The counter that each predictor uses for each bit. Those of a half byte share a block of sixteen."""
+def contexts_of(events: np.ndarray) -> np.ndarray:
+    """Each predictor's context as a key that no other has: the bytes that it sees, and the predictor's number."""
     history = events >> 8
     earlier = history.astype("<u8").view(np.uint8).reshape(-1, 8)
     word = (earlier * np.logical_and.accumulate(earlier != _SPACE, axis=1)).view("<u8").ravel()
     contexts = np.stack([*(history & (256**order - 1) for order in ORDERS), word])
-    contexts = scramble(contexts << 8 | np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None])
+    return (contexts << 8 | np.arange(PREDICTORS, dtype=np.uint64)[:, None]).view(np.int64)
 
-    high, low = (events >> 4 & 15) + 16, (events & 15) + 16
-    blocks = np.stack([contexts, (contexts ^ high) * GOLDEN_RATIO], axis=1) >> (64 - table_bits)
-    nodes = np.stack([high, low]).astype(np.int32)[:, None] >> np.arange(4, 0, -1, dtype=np.int32)[:, None]
-    return (blocks.astype(np.int32)[:, :, None] ^ nodes).reshape(PREDICTORS, 8, -1)
+
+def bit_counts(wanted: np.ndarray, seen: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    """For each bit of each ``wanted`` byte, the zeros and ones ``seen`` in its context after the same earlier bits.
+
+    Both have a byte in their lowest bits and the number of its context above. ``seen`` is sorted.
+    """
+    before = bounds_of(occurrences)
+    low, high = (before[np.searchsorted(seen, (wanted >> 8) + step << 8)] for step in (0, 1))
+    counts = np.empty((len(wanted), 8, 2), np.float32)
+    for place, shift in enumerate(range(7, -1, -1)):
+        middle = before[np.searchsorted(seen, (wanted >> shift | 1) << shift)]
+        counts[:, place, 0], counts[:, place, 1] = middle - low, high - middle
+        is_one = wanted >> shift & 1
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return counts
 
 
 class Mixer:
@@ -94,7 +105,7 @@ class Mixer:
         return mixer
 
     def cost(self, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The bits that each event takes, given the ``counts`` of zeros and ones in its slots."""
+        """The bits that each event takes, given the ``counts`` of zeros and ones in its contexts."""
         mixed = self._mix(*_inputs(counts))
         refined = self._refine(mixed, *_knots(events, mixed))
         against = np.where(bits_of(events), -refined, refined)

@@ -1,98 +1,163 @@
 """A byte-level language model by context mixing, trained on and applied to a whole corpus.
 
 A byte's prediction depends only on its event, the byte with the few before it. So Spark first counts
-the distinct events of all training texts. The hashed counters are sums over those counts, and the mixer
-learns online from the same counts, in lanes that run side by side and are then merged. The model is
-thus the same however the corpus is partitioned, and a common event is worked on once.
+the distinct events of all training texts. Sums over those counts give a table with a row for each
+context, which grows with the corpus and stays on the cluster. The mixer learns online from the same
+counts, in lanes that run side by side and are then merged. A join brings each lane its contexts. The
+model is thus the same however the corpus is partitioned, and a common event is worked on once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.array_sums import BLOCKS, as_blocks, total_of
 from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, per_text, structs, text_bytes
-from starloom.llm.bit_model import HISTORY_BYTES, Mixer, bits_of, events_of, slots_of
+from starloom.llm.bit_model import HISTORY_BYTES, PREDICTORS, Mixer, bit_counts, contexts_of, events_of
+from starloom.llm.corpus import unwrapped
 from starloom.llm.hashing import GOLDEN_RATIO, scramble
 from starloom.llm.unigrams import END, tokens_of
 from starloom.storage.folders import materialize
 
-# The model has two to this power counters of eight bytes, and is broadcast.
-TABLE_BITS = 22
 EVENTS_PER_LANE = 250_000
+# This many of the commonest events are broadcast with their costs. All others get theirs from a join.
+COMMON_EVENTS = 1_500_000
 
 _BYTES_AT_ONCE = 1 << 16
 _EVENTS_AT_ONCE = 2048
 _EVENTS_PER_SORT = 1 << 21
 _EVENTS_PER_TALLY = 1 << 20
-_MEMO_BITS = 21
+_SHORTCUT_BITS = 20
 # Costs are whole multiples of this fraction of a bit, so that their sums don't depend on the order.
 _COST_UNITS = 1 << 22
+_UNLISTED = -1
 
 
 @dataclass(frozen=True, eq=False)
 class ContextMixingModel:
-    """Counts of zeros and ones in hashed contexts, and the mixer of their predictions."""
+    """Each ``event`` with its ``count``, each ``context`` with the counts of its ``followers``, and the mixer.
 
-    counters: np.ndarray
-    mixer: Mixer
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """What each event takes, in ``_COST_UNITS`` per bit. A worker remembers the events it last priced."""
-        known, prices = self._memo
-        places = (events * GOLDEN_RATIO >> (64 - _MEMO_BITS)).view(np.int64)
-        costs, missed = prices.take(places), np.flatnonzero(known.take(places) != events)
-        new, firsts, which = np.unique(events[missed], return_index=True, return_inverse=True)
-        if len(new):
-            bits = np.concatenate([self.mixer.cost(some, _counts(self.counters, some)) for some in _portions(new)])
-            costs[missed] = np.rint(bits * _COST_UNITS)[which]
-            known[places[missed[firsts]]], prices[places[missed[firsts]]] = new, costs[missed[firsts]]
-        return costs
+    The two tables lie in scratch folders, so a model lasts as long as the scope that it was trained in.
+    """
 
-    @cached_property
-    def _memo(self) -> tuple[np.ndarray, np.ndarray]:
-        no_event = int.from_bytes(END * 8)
-        return np.full(1 << _MEMO_BITS, no_event, np.uint64), np.zeros(1 << _MEMO_BITS, np.uint32)
+    events: DataFrame
+    contexts: DataFrame
+    mixer: Mixer
 
 
-def train_model(
-    docs: DataFrame, table_bits: int = TABLE_BITS, events_per_lane: int = EVENTS_PER_LANE
-) -> ContextMixingModel:
+def train_model(docs: DataFrame, *, events_per_lane: int = EVENTS_PER_LANE) -> ContextMixingModel:
     """Learn from every byte of every text. Without documents the model gives each byte eight bits."""
     tallies = docs.select(text_bytes().alias("text")).mapInArrow(_tally, "event bigint, count bigint")
     events = materialize(tallies.groupBy("event").agg(F.sum("count").alias("count")), "event_counts")
-    lanes = max(-(-events.count() // events_per_lane), 1)
-    in_lanes = events.repartitionById(lanes, F.pmod(F.xxhash64("event"), F.lit(lanes)).cast("int"))
-
-    counted = in_lanes.mapInArrow(partial(_count_bits, table_bits=table_bits), BLOCKS)
-    counters = total_of(counted, 2 << table_bits, np.float32).reshape(-1, 2)
-    shared = docs.sparkSession.sparkContext.broadcast(counters)
-    state = total_of(in_lanes.mapInArrow(partial(_learn_mixer, counters=shared), BLOCKS), Mixer.STATE_SIZE)
-    shared.destroy()
-    return ContextMixingModel(counters, Mixer.from_state(state))
-
-
-def with_model_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
+    lanes = _lanes_for(events, events_per_lane)
+    followers = (
+        _in_lanes(events, lanes)
+        .mapInArrow(_count_followers, "context bigint, byte smallint, count bigint")
+        .repartition("context")
+        .groupBy("context", "byte")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("context")
+        .agg(F.sort_array(F.collect_list(F.struct("byte", "count"))).alias("followers"))
+    )
+    contexts = materialize(followers, "context_counts")
+    states = _beside_contexts(events, contexts, lanes).mapInArrow(_learn_mixer, BLOCKS)
+    return ContextMixingModel(events, contexts, Mixer.from_state(total_of(states, Mixer.STATE_SIZE)))
+
+
+def with_model_scores(docs: DataFrame, model: ContextMixingModel, common_events: int = COMMON_EVENTS) -> DataFrame:
     """Add ``score``, the log10 probability of each text, and its ``bits_per_byte``.
 
     The model reads the words with A-Z lower-cased, each followed by one space, and then an end mark. So
     a null or empty text is that mark alone. Scoring teaches the model nothing, and equal texts score
-    the same. Ids aren't looked at, and other columns pass through.
+    the same, whatever ``common_events`` is. Ids aren't looked at, and other columns pass through.
     """
-    priced = docs.withColumn("score", model_scores(docs.sparkSession, model))
-    return priced.withColumns({name: F.col("score")[name] for name in ("score", "bits_per_byte")})
+    return complete_scores(docs.withColumn("score", partial_scores(model, common_events)), model)
+
+
+def partial_scores(model: ContextMixingModel, common_events: int = COMMON_EVENTS) -> Column:
+    """What a text's common events cost, and a list of the others: all of scoring that needs the text."""
+    common = event_costs(_commonest(model.events, common_events), model).toArrow().sort_by("count")
+    prices = _PriceList(common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy())
+    look_up = partial(_look_up, prices=broadcast_with_code(model.events.sparkSession, prices))
+    return per_text(look_up, "struct<n_bytes: bigint, common_cost: bigint, rare: array<bigint>>")
+
+
+def complete_scores(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """Turn a column ``score`` of ``partial_scores`` into the two columns of ``with_model_scores``."""
+    row = F.struct("*").withField("score", F.lit(0.0)).alias("row")
+    rows = materialize(docs.select(row, "score.*", F.monotonically_increasing_id().alias("id")), "partial_scores")
+    rare = rows.select("id", F.explode("rare").alias("event"))
+    costs = materialize(event_costs(materialize(rare.groupBy("event").count(), "rare_events"), model), "rare_costs")
+    rare_costs = rare.join(costs, "event").groupBy("id").agg(F.sum("cost").alias("rare_cost"))
+    bits = (F.col("common_cost") + F.coalesce("rare_cost", F.lit(0))) / _COST_UNITS
+    scores = {"score": -bits * F.log10(F.lit(2)), "bits_per_byte": bits / F.col("n_bytes")}
+    return unwrapped(rows.join(rare_costs, "id", "left").withColumns(scores), *scores)
+
+
+def event_costs(events: DataFrame, model: ContextMixingModel) -> DataFrame:
+    """Each ``event`` and its ``count``, with the ``cost`` of one occurrence. The model needn't have seen them."""
+    lanes = _beside_contexts(events, model.contexts, _lanes_for(events, EVENTS_PER_LANE))
+    return lanes.mapInArrow(partial(_price, mixer=model.mixer), "event bigint, count bigint, cost bigint")
+
+
+class _PriceList:
+    """The costs of events that are given from rarest to commonest. A hash finds most, and a search the rest."""
+
+    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
+        no_event = int.from_bytes(END * 8)
+        events, costs = np.insert(events, 0, no_event), np.insert(costs, 0, _UNLISTED)
+        order = np.argsort(events)
+        self._events, self._costs = events[order], costs[order]
+        self._shortcuts = np.zeros(1 << _SHORTCUT_BITS, np.int32)
+        self._shortcuts[self._hashes(events)] = np.argsort(order)
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """What each event takes, in ``_COST_UNITS`` per bit, or else ``_UNLISTED``."""
+        places = self._shortcuts.take(self._hashes(events)).astype(np.intp)
+        costs, missed = self._costs.take(places), np.flatnonzero(self._events.take(places) != events)
+        missed = missed[np.argsort(events[missed])]
+        places = np.searchsorted(self._events[:-1], events[missed])
+        costs[missed] = np.where(self._events[places] == events[missed], self._costs[places], _UNLISTED)
+        return costs
+
+    @staticmethod
+    def _hashes(events: np.ndarray) -> np.ndarray:
+        return (events * GOLDEN_RATIO >> (64 - _SHORTCUT_BITS)).view(np.int64)
+
+
+def _commonest(events: DataFrame, at_most: int) -> DataFrame:
+    """The events above the lowest count that leaves no more than ``at_most`` of them."""
+    band = F.floor(F.log2("count") * 8)
+    sizes = sorted(events.groupBy(band).agg(F.count("*")).collect(), reverse=True)
+    reached = accumulate(size for _, size in sizes)
+    return events.where(band.isin([level for (level, _), total in zip(sizes, reached) if total <= at_most]))
+
+
+def _lanes_for(events: DataFrame, events_per_lane: int) -> int:
+    return max(-(-events.count() // events_per_lane), 1)
+
 
+def _lane_of_event(lanes: int) -> Column:
+    """Events with one history, of which there are 256 at most, need the same contexts and so share a lane."""
+    return F.pmod(F.xxhash64(F.shiftright("event", 8)), F.lit(lanes)).cast("int")
 
-def model_scores(spark: SparkSession, model: ContextMixingModel) -> Column:
-    """The two columns of ``with_model_scores`` as one struct, for computing them together with others."""
-    price = partial(_price, model=broadcast_with_code(spark, model))
-    return per_text(price, "struct<score: double, bits_per_byte: double>")
+
+def _in_lanes(events: DataFrame, lanes: int) -> DataFrame:
+    return events.withColumn("lane", _lane_of_event(lanes)).repartitionById(lanes, "lane")
+
+
+def _beside_contexts(events: DataFrame, contexts: DataFrame, lanes: int) -> DataFrame:
+    """A partition for each lane: first its events, and then in order the contexts that they need, each once."""
+    needed = _in_lanes(events, lanes).mapInArrow(_needed_contexts, "lane int, context bigint").join(contexts, "context")
+    both = events.withColumn("lane", _lane_of_event(lanes)).unionByName(needed, allowMissingColumns=True)
+    return both.repartitionById(lanes, "lane").sortWithinPartitions(F.asc_nulls_first("context"))
 
 
 def _stream_of(texts: list[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
@@ -104,11 +169,17 @@ def _stream_of(texts: list[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     return slices, bounds_of(map(len, spelled))
 
 
-def _price(texts: list[bytes], model: Broadcast) -> pa.Array:
+def _look_up(texts: list[bytes], prices: Broadcast) -> pa.Array:
     slices, bounds = _stream_of(texts)
-    costs = np.concatenate([model.value.costs(events) for events in slices])
-    bits = np.add.reduceat(costs, bounds[:-1], dtype=np.int64) / _COST_UNITS
-    return structs(score=-bits * np.log10(2), bits_per_byte=bits / np.diff(bounds))
+    found, rare = [], []
+    for events in slices:
+        found.append(prices.value.costs(events))
+        rare.append(events[found[-1] == _UNLISTED].view(np.int64))
+    costs = np.concatenate(found)
+    unlisted = np.flatnonzero(costs == _UNLISTED)
+    costs[unlisted] = 0
+    lists = pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds).astype(np.int32), np.concatenate(rare))
+    return structs(n_bytes=np.diff(bounds), common_cost=np.add.reduceat(costs, bounds[:-1]), rare=lists)
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -146,32 +217,69 @@ def _firsts_of_equals(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
-def _lane(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _lane(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """A lane's events and their counts, in an order that is random but always the same."""
-    table = pa.Table.from_batches(batches, pa.schema({"event": pa.int64(), "count": pa.int64()}))
-    events = table["event"].to_numpy().view(np.uint64)
-    order = np.argsort(scramble(events))
-    return events[order], table["count"].to_numpy()[order].astype(np.float32)
-
-
-def _count_bits(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[pa.RecordBatch]:
-    counters = np.zeros(2 << table_bits, np.float32)
-    for events, counts in zip(*map(_portions, _lane(batches))):
-        cells = 2 * slots_of(events, table_bits) + bits_of(events)
-        np.add.at(counters, cells.ravel(), np.broadcast_to(counts, cells.shape).ravel())
-    yield from as_blocks(counters)
-
-
-def _learn_mixer(batches: Iterator[pa.RecordBatch], counters: Broadcast) -> Iterator[pa.RecordBatch]:
+    parts = [(batch["event"], batch["count"]) for batch in batches]
+    events, counts = (pa.chunked_array([part[side] for part in parts], pa.int64()).to_numpy() for side in (0, 1))
+    order = np.argsort(scramble(events.view(np.uint64)))
+    return events.view(np.uint64)[order], counts[order]
+
+
+def _followers_in(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct contexts, their distinct bytes as ``bit_counts`` takes them, and which of those each event has."""
+    contexts, numbers = np.unique(contexts_of(events), return_inverse=True)
+    return contexts, *np.unique(numbers << 8 | events.astype(np.uint8), return_inverse=True)
+
+
+def _count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    events, occurrences = _lane(batches)
+    contexts, followers, which = _followers_in(events)
+    counts = np.zeros(len(followers), np.int64)
+    np.add.at(counts, which.ravel(), np.tile(occurrences, PREDICTORS))
+    columns = {"context": contexts[followers >> 8], "byte": (followers & 255).astype(np.int16), "count": counts}
+    yield from pa.table(columns).to_batches(_BYTES_AT_ONCE)
+
+
+def _needed_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if own := list(batches):
+        contexts = np.sort(contexts_of(_lane(own)[0]), axis=None)
+        contexts = contexts[_firsts_of_equals(contexts)]
+        lane = np.full(len(contexts), own[0]["lane"][0].as_py(), np.int32)
+        yield pa.record_batch({"lane": lane, "context": contexts})
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A lane of ``_beside_contexts`` in portions: events, the zeros and ones in their contexts, their occurrences."""
+    batches, own, first_contexts = iter(batches), [], []
+    for batch in batches:
+        own.append(batch[: batch["context"].null_count].select(["event", "count"]))
+        if len(own[-1]) < len(batch):
+            first_contexts.append(batch[len(own[-1]) :])
+            break
+    events, occurrences = _lane(own)
+    contexts, wanted, which = _followers_in(events)
+
+    counts = np.zeros((len(wanted), 8, 2), np.float32)
+    for batch in chain(first_contexts, batches):
+        numbers, followers = np.searchsorted(contexts, batch["context"].to_numpy()), batch["followers"]
+        byte, count = (field.to_numpy() for field in followers.flatten().flatten())
+        seen = np.repeat(numbers, followers.value_lengths().to_numpy()) << 8 | byte
+        covered = slice(*np.searchsorted(wanted, [numbers[0] << 8, numbers[-1] + 1 << 8]))
+        counts[covered] = bit_counts(wanted[covered], seen, count)
+
+    for first in range(0, len(events), _EVENTS_AT_ONCE):
+        some = slice(first, first + _EVENTS_AT_ONCE)
+        yield events[some], np.ascontiguousarray(counts[which[:, some]].swapaxes(1, 2)), occurrences[some]
+
+
+def _learn_mixer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     mixer = Mixer()
-    for events, counts in zip(*map(_portions, _lane(batches))):
-        mixer.learn(events, _counts(counters.value, events), counts)
+    for events, counts, occurrences in _counted(batches):
+        mixer.learn(events, counts, occurrences.astype(np.float32))
     yield from as_blocks(mixer.state())
 
 
-def _counts(counters: np.ndarray, events: np.ndarray) -> np.ndarray:
-    return counters.take(slots_of(events, len(counters).bit_length() - 1), axis=0)
-
-
-def _portions(values: np.ndarray) -> Iterator[np.ndarray]:
-    return (values[first : first + _EVENTS_AT_ONCE] for first in range(0, len(values), _EVENTS_AT_ONCE))
+def _price(batches: Iterator[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
+    for events, counts, occurrences in _counted(batches):
+        costs = np.rint(mixer.cost(events, counts) * _COST_UNITS).astype(np.int64)
+        yield pa.record_batch({"event": events.view(np.int64), "count": occurrences, "cost": costs})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import text_bytes
-from starloom.llm.context_mixing import model_scores, train_model
+from starloom.llm.context_mixing import complete_scores, partial_scores, train_model
 from starloom.llm.corpus import in_fold, read_table, text_or_empty, words_of
 from starloom.llm.decontamination import find_contamination
 from starloom.llm.language_id import train_language_model, with_language
@@ -74,9 +74,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, both learned from four fifths of the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", in_fold(1).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    by_model = model_scores(spark, train_model(training))
-    scored = unigram_scores(docs, count_tokens(training), by_model=by_model)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "by_model.*")
+    model = train_model(training)
+    scored = complete_scores(unigram_scores(docs, count_tokens(training), score=partial_scores(model)), model)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import math
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.bit_model import HISTORY_BYTES, Mixer, bits_of, events_of, slots_of
+from starloom.llm.bit_model import HISTORY_BYTES, ORDERS, PREDICTORS, Mixer, contexts_of, events_of
 from starloom.llm.context_mixing import ContextMixingModel, train_model, with_model_scores
 from starloom.llm.queries_sql import UNIGRAM_SCORES
 from starloom.llm.unigrams import count_tokens, unigram_scores
@@ -22,7 +24,6 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 
-TABLE_BITS = 18
 TRAINING = [*(prose(seed, 200) for seed in range(60)), *ODD_TEXTS]
 
 
@@ -31,13 +32,31 @@ def events(text: str | None) -> np.ndarray:
     return events_of(np.frombuffer(b"\n" * HISTORY_BYTES + spelled, np.uint8))
 
 
+def bits_in_context(event: int) -> list[tuple[tuple, int]]:
+    """Each bit of an event for each predictor, after all that the predictor sees of it."""
+    history, bits = (event >> 8).to_bytes(HISTORY_BYTES), f"{event & 255:08b}"
+    seen = [*(history[-order:] for order in ORDERS), history.rpartition(b" ")[2].lstrip(b"\0")]
+    return [((*context, bits[:place]), int(bits[place])) for context in enumerate(seen) for place in range(8)]
+
+
+@cache
+def training_bits() -> Counter:
+    counted = Counter()
+    for event, count in Counter(event for text in TRAINING for event in events(text).tolist()).items():
+        counted.update(dict.fromkeys(bits_in_context(event), count))
+    return counted
+
+
 def bits_taken(model: ContextMixingModel, some: np.ndarray) -> np.ndarray:
-    return model.mixer.cost(some, model.counters[slots_of(some, TABLE_BITS)])
+    """What the model's mixer makes of counts that are taken by hand."""
+    contexts, counted = [context for event in some.tolist() for context, _ in bits_in_context(event)], training_bits()
+    counts = np.array([(counted[context, 0], counted[context, 1]) for context in contexts], np.float32)
+    return model.mixer.cost(some, counts.reshape(-1, PREDICTORS, 8, 2).transpose(1, 2, 0, 3))
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> ContextMixingModel:
-    return train_model(documents(spark, enumerate(TRAINING)), TABLE_BITS, events_per_lane=8000)
+    return train_model(documents(spark, enumerate(TRAINING)), events_per_lane=8000)
 
 
 @pytest.mark.parametrize("common_tokens", [0, 40, 10**6])
@@ -49,10 +68,39 @@ def test_unigram_scores_agree_with_sql_however_many_tokens_are_broadcast(spark,
 
 
 def test_the_counters_hold_every_bit_of_every_text(model):
-    expected = np.zeros_like(model.counters)
-    for text in TRAINING:
-        np.add.at(expected, (slots_of(events(text), TABLE_BITS), bits_of(events(text))), 1)
-    assert np.array_equal(model.counters, expected)
+    expected = Counter()
+    for some in map(events, TRAINING):
+        for contexts in contexts_of(some):
+            expected.update(zip(contexts.tolist(), (some & 255).tolist()))
+    found = [((context, byte), count) for context, followers in model.contexts.collect() for byte, count in followers]
+    assert sorted(found) == sorted(expected.items())
+
+
+def test_unseen_contexts_borrow_no_counts_from_others(spark):
+    # Made up for the test: random letters, which give very many contexts, and digits, which are in none of them.
+    chance = random.Random(4)
+    letters, digits = "".join(chance.choices("abcdefghijklmnop", k=40_000)), "".join(map(str, range(300)))
+    trained = train_model(documents(spark, [(1, letters)]))
+    # The two texts begin and end alike, so they differ only in bytes whose contexts were never seen.
+    texts = [digits[:20] + middle + digits[:20] for middle in ("", digits)]
+    scored = with_model_scores(documents(spark, enumerate(texts)), trained)
+    (_, short), (_, long) = tuples(scored.select("doc_id", "score"))
+
+    def without_counts(text: str) -> float:
+        return trained.mixer.cost(events(text), np.zeros((PREDICTORS, 8, len(events(text)), 2), np.float32)).sum()
+
+    further_bits = without_counts(texts[1]) - without_counts(texts[0])
+    assert short - long == pytest.approx(math.log10(2) * further_bits)
+
+
+def test_scores_are_exact_however_many_events_are_broadcast(spark, settings, model, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 97, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("starloom.llm.context_mixing.EVENTS_PER_LANE", 2000)
+    texts = [TRAINING[0], prose("held out", 300), prose(0, 300, "ee"), *ODD_TEXTS]
+    expected = [-math.log10(2) * bits_taken(model, events(text)).sum() for text in texts]
+    for common_events in (0, 500, 10**6):
+        scored = with_model_scores(documents(spark, enumerate(texts)), model, common_events)
+        assert [score for _, score in tuples(scored.select("doc_id", "score"))] == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
@@ -63,7 +111,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model):
 
 def test_learned_weights_beat_even_ones_on_held_out_text(model):
     held_out = events(prose("held out", 2000))
-    even = ContextMixingModel(model.counters, Mixer())
+    even = ContextMixingModel(model.events, model.contexts, Mixer())
     assert bits_taken(model, held_out).mean() < 0.98 * bits_taken(even, held_out).mean()
 
 
@@ -76,8 +124,8 @@ def test_fluent_text_scores_above_garbled_and_foreign_text(spark, model):
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
-    other = train_model(documents(spark, enumerate(reversed(TRAINING))).repartition(5), TABLE_BITS, 8000)
-    assert np.array_equal(other.counters, model.counters)
+    other = train_model(documents(spark, enumerate(reversed(TRAINING))).repartition(5), events_per_lane=8000)
+    assert sorted(other.contexts.collect()) == sorted(model.contexts.collect())
     assert other.mixer.state() == pytest.approx(model.mixer.state())
 
 
@@ -92,5 +140,5 @@ def test_each_odd_row_is_scored_whole_and_by_itself(spark, model):
 
 
 def test_without_training_every_byte_takes_eight_bits(spark):
-    scored = with_model_scores(documents(spark, [(1, "any text")]), train_model(documents(spark, []), TABLE_BITS))
+    scored = with_model_scores(documents(spark, [(1, "any text")]), train_model(documents(spark, [])))
     assert scored.first().bits_per_byte == pytest.approx(8)
