@@ -54,7 +54,7 @@ def shard_name(shard: int) -> str:
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[NativeFile]:
     """Write a file that takes its name only when complete, so that a repeated or lost task spoils nothing."""
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     file_system.create_dir(path)
     draft = f"{path}/.{name}.{uuid4().hex}"
     with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
@@ -70,7 +70,7 @@ def write_layout(folder: str, layout: ShardLayout) -> None:
 
 def read_layout(folder: str) -> ShardLayout:
     """The layout of a complete folder of shards."""
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     with file_system.open_input_stream(f"{path}/{_LAYOUT_FILE}") as stream:
         return ShardLayout(**json.loads(stream.read()))
 
@@ -78,7 +78,7 @@ def read_layout(folder: str) -> ShardLayout:
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order, from ``first_slot`` on."""
     layout = read_layout(folder)
-    file_system, path = _locate(folder)
+    file_system, path = locate(folder)
     for shard in range(first_slot // layout.sequences_per_shard, layout.shards):
         skipped = max(min(first_slot, layout.sequences) - shard * layout.sequences_per_shard, 0)
         with file_system.open_input_file(f"{path}/{shard_name(shard)}") as file:
@@ -87,6 +87,6 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(record, layout.id_type)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
+def locate(folder: str) -> tuple[FileSystem, str]:
     """The file system and path of an absolute path or of a URI as Spark writes it, that is, unescaped."""
     return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe="/:@"))

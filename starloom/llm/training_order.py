@@ -8,12 +8,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, slices_of, text_bytes
+from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, per_text, slices_of, text_bytes
 from starloom.llm.feistel import FeistelPermutation
-from starloom.llm.token_shards import ShardLayout, new_file, shard_name, write_layout
+from starloom.llm.token_shards import ShardLayout, locate, new_file, shard_name, write_layout
 from starloom.llm.tokens import TokenEncoder
 from starloom.storage import folders
 
@@ -22,6 +25,9 @@ SEQUENCES_PER_SHARD = 8192
 KEY = "epoch-0"
 
 _PLACE = "start bigint, length bigint, sequence_id bigint, slot bigint, shard int, offset bigint"
+_CHANGED = "the documents changed between two reads; store them first"
+# monotonically_increasing_id() holds a row's place in its partition in this many low bits.
+_ROW_BITS = 33
 
 
 def write_training_order(
@@ -34,76 +40,117 @@ def write_training_order(
 ) -> DataFrame:
     """Lay the documents' ids end to end, cut them into sequences, and store those shuffled by ``key``.
 
-    ``folder`` must be new or empty, and within PyArrow's reach on the executors. The result is the index
-    stored there, with a row for each part of a document in a sequence: ``doc_id``, ``start`` in the
-    document, ``length``, ``sequence_id``, its ``slot`` and ``shard``, the ``offset`` in the sequence,
-    and the ``crc32`` of the bytes as written.
+    ``folder`` must be new or empty. It and the scratch folders must be within PyArrow's reach on the
+    executors. The result is the index stored there, with a row for each part of a document in a sequence:
+    ``doc_id``, ``start`` in the document, ``length``, ``sequence_id``, its ``slot`` and ``shard``, the
+    ``offset`` in the sequence, and the ``crc32`` of the bytes as written.
 
-    Documents follow each other in the order of ``docs``, repeated rows and null ids included. A null or
-    empty text is the end id alone, no documents give no shards, and other columns are ignored.
+    Documents follow each other by ``doc_id``, nulls first, and then by a hash of their text, so the
+    shards don't depend on how ``docs`` is ordered or partitioned. Repeated rows count each time. A null
+    or empty text is the end id alone, no documents give no shards, and other columns are ignored.
 
     The texts are encoded twice, first only to count, so that no copy of the corpus but one shuffle is
-    kept on the way. ``docs`` must therefore read the same each time, as a stored table does. A task
-    that finds otherwise fails.
+    kept on the way. ``docs`` must therefore read the same each time, as a stored table does. Otherwise
+    the write fails.
     """
     spark = docs.sparkSession
     folder = folders.qualified(spark, folder)
     if not folders.is_empty(spark, folder):
         raise FileExistsError(f"{folder} isn't empty")
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    texts = docs.select("doc_id", text_bytes().alias("text")).withColumns(
+        {"text_hash": F.xxhash64("text"), "row_id": F.monotonically_increasing_id()}
+    )
     doc_id = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     shared_encoder = broadcast_with_code(spark, encoder)
 
-    counted = texts.mapInArrow(partial(_count, encoder=shared_encoder), "part bigint, tokens bigint, checksum bigint")
-    parts = sorted(counted.collect())
-    firsts = bounds_of(part.tokens for part in parts).tolist()
-    extents = spark.sparkContext.broadcast({row.part: (first, row.checksum) for row, first in zip(parts, firsts)})
+    tokens = per_text(partial(_count, encoder=shared_encoder), "bigint")
+    counts = folders.materialize(texts.withColumn("tokens", tokens).drop("text"), "token_counts")
+    positions, total = _store_positions(counts)
     id_type = "<u2" if encoder.greatest_id < 2**16 else "<u4"
-    layout = ShardLayout(firsts[-1], sequence_length, sequences_per_shard, id_type, encoder.end_id, key)
+    layout = ShardLayout(total, sequence_length, sequences_per_shard, id_type, encoder.end_id, key)
 
-    cut = partial(_cut, encoder=shared_encoder, extents=extents, layout=layout)
+    cut = partial(_cut, encoder=shared_encoder, stored_positions=positions, layout=layout)
     index = (
-        texts.mapInArrow(cut, f"{doc_id}, {_PLACE}, ids binary")
+        texts.select("doc_id", "text", "row_id", _checksum())
+        .mapInArrow(cut, f"{doc_id}, {_PLACE}, ids binary")
         .repartitionById(max(layout.shards, 1), "shard")
         .sortWithinPartitions("slot", "offset")
         .mapInArrow(partial(_write_shards, folder=folder, layout=layout), f"{doc_id}, {_PLACE}, crc32 bigint")
     )
     index.write.parquet(f"{folder}/index")
+    stored = spark.read.schema(index.schema).parquet(f"{folder}/index")
+    if (stored.agg(F.sum("length")).first()[0] or 0) != total:
+        raise RuntimeError(_CHANGED)
     write_layout(folder, layout)
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
+    return stored
 
 
-def _encoded(
-    batches: Iterator[pa.RecordBatch], encoder: TokenEncoder
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The document ids, token ids and bounds of a task's texts, chunk by chunk."""
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            yield batch["doc_id"][rows], *encoder.encode(batch["text"][rows].to_pylist())
+def _checksum() -> Column:
+    """Tells whether a ``row_id`` is still that of the document which was counted under it."""
+    return F.hash("doc_id", "text_hash").alias("checksum")
+
 
+def _count(texts: list[bytes], encoder: Broadcast) -> pa.Array:
+    return pa.array(np.diff(encoder.value.encode(texts)[1]))
 
-def _count(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
-    tokens = checksum = 0
-    for _, ids, bounds in _encoded(batches, encoder.value):
-        tokens, checksum = tokens + len(ids), zlib.crc32(np.diff(bounds), checksum)
-    yield pa.record_batch({"part": [TaskContext.get().partitionId()], "tokens": [tokens], "checksum": [checksum]})
+
+def _store_positions(counts: DataFrame) -> tuple[str, int]:
+    """A folder with the ``position`` of each row's first token, by input partition, and the number of all tokens.
+
+    The running sum is taken within sorted slices, and only the total of each slice leaves the cluster.
+    Slices are stored first, since their borders come from a sample. ``row_id`` only orders equal documents.
+    """
+    order = ["doc_id", "text_hash", "tokens", "row_id"]
+    ranged = counts.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    sliced = folders.materialize(ranged, "sliced")
+    totals = dict(sliced.groupBy("slice").agg(F.sum("tokens")).collect())
+    firsts = bounds_of(totals.get(number, 0) for number in range(max(totals, default=0) + 1)).tolist()
+    running = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.get(F.lit(firsts), F.col("slice")) + F.sum("tokens").over(running) - F.col("tokens")
+    part = F.shiftright("row_id", _ROW_BITS).alias("part")
+    positions = sliced.select(part, "row_id", _checksum(), position.alias("position"))
+    stored = folders.qualified(counts.sparkSession, folders.scratch_folder(counts.sparkSession, "positions"))
+    positions.repartition("part").write.partitionBy("part").parquet(stored)
+    return stored, firsts[-1]
+
+
+def _read_positions(stored: str, part: int) -> pa.Table:
+    file_system, path = locate(f"{stored}/part={part}")
+    files = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    tables = [pq.ParquetFile(file.path, filesystem=file_system).read() for file in files if file.extension == "parquet"]
+    if not tables:
+        raise RuntimeError(_CHANGED)
+    return pa.concat_tables(tables).sort_by("row_id")
+
+
+def _with_positions(batches: Iterator[pa.RecordBatch], stored: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A task's documents in chunks, with their positions. It reads those itself, as a join would shuffle the texts."""
+    own_part = own = None
+    for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        parts, places = np.divmod(docs["row_id"].to_numpy(), 1 << _ROW_BITS)
+        if parts[0] != own_part:
+            own_part, own = parts[0], _read_positions(stored, parts[0])
+        counted = own.slice(places[0], len(docs))
+        if not np.array_equal(counted["checksum"].to_numpy(), docs["checksum"].to_numpy()):
+            raise RuntimeError(_CHANGED)
+        yield docs, counted["position"].to_numpy()
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, extents: Broadcast, layout: ShardLayout
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, stored_positions: str, layout: ShardLayout
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a task's stretch of the token stream wherever a document or a sequence ends, and find each part's slot."""
-    position, expected_checksum = extents.value[TaskContext.get().partitionId()]
+    """Cut each document wherever a sequence ends, and find each part's slot."""
     permutation = FeistelPermutation(layout.sequences, layout.key)
-    checksum = 0
-    for doc_ids, ids, bounds in _encoded(batches, encoder.value):
-        cuts = np.union1d(bounds, np.arange(-position % layout.sequence_length, len(ids), layout.sequence_length))
+    for docs, firsts in _with_positions(batches, stored_positions):
+        ids, bounds = encoder.value.encode(docs["text"].to_pylist())
+        positions = np.repeat(firsts - bounds[:-1], np.diff(bounds)) + np.arange(len(ids))
+        cuts = np.union1d(bounds, np.flatnonzero(positions % layout.sequence_length == 0))
         owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        sequence, offset = np.divmod(position + cuts[:-1], layout.sequence_length)
+        sequence, offset = np.divmod(positions[cuts[:-1]], layout.sequence_length)
         slot = permutation.forward(sequence)
         yield pa.record_batch(
             {
-                "doc_id": doc_ids.take(owner),
+                "doc_id": docs["doc_id"].take(owner),
                 "start": cuts[:-1] - bounds[owner],
                 "length": np.diff(cuts),
                 "sequence_id": sequence,
@@ -113,9 +160,6 @@ def _cut(
                 "ids": slices_of(ids.astype(layout.id_type), cuts),
             }
         )
-        position, checksum = position + len(ids), zlib.crc32(np.diff(bounds), checksum)
-    if checksum != expected_checksum:
-        raise RuntimeError("the documents changed between two reads; store them first")
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: ShardLayout) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from starloom.llm.feistel import FeistelPermutation
 from starloom.llm.token_shards import new_file, read_layout, read_sequences
 from starloom.llm.tokens import END_ID
 from starloom.llm.training_order import write_training_order
+from tests.comparison import tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -37,7 +38,8 @@ def test_the_shards_give_back_the_corpus_and_resume_anywhere(spark, settings, en
     docs = with_clashing_columns(documents(spark, rows))
     index = write_training_order(docs, str(folder), encoder, "secret", 100, sequences_per_shard=500).collect()
 
-    stream = [token for _, text in rows for token in ids_of(text)]
+    in_order = docs.orderBy("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).select("text").collect()
+    stream = [token for (text,) in in_order for token in ids_of(text)]
     layout, stored = read_layout(str(folder)), np.stack(list(read_sequences(str(folder))))
     slots = FeistelPermutation(layout.sequences, "secret").forward(np.arange(layout.sequences))
     assert stored[slots].ravel().tolist() == stream + [END_ID] * (-len(stream) % 100)
@@ -50,6 +52,17 @@ def test_the_shards_give_back_the_corpus_and_resume_anywhere(spark, settings, en
         write_training_order(docs, str(folder), encoder)
 
 
+def test_order_and_partitioning_of_the_documents_change_no_byte(spark, settings, encoder, tmp_path):
+    def written(docs, folder):
+        index = write_training_order(docs, str(folder), encoder, sequence_length=64, sequences_per_shard=20)
+        return tuples(index), [file.read_bytes() for file in sorted(folder.glob("shard-*"))]
+
+    rows = [*((seed % 7 or None, prose(seed, 30)) for seed in range(30)), *[(3, prose("copied", 9))] * 12, (None, None)]
+    in_one_task = written(documents(spark, rows).coalesce(1), tmp_path / "one")
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert written(documents(spark, rows[::-1]), tmp_path / "several") == in_one_task
+
+
 def test_tasks_that_are_lost_halfway_change_no_byte(spark, settings, encoder, tmp_path):
     def fail_once(batches):
         for number, batch in enumerate(batches):
