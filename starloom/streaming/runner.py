@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -63,7 +64,12 @@ def with_state_partitions(stream: DataFrame, count: int) -> DataFrame:
     shared = stream.sparkSession
     own, view = shared.newSession(), unique_name("stream")
     for key, value in shared.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A builder that finds a running session leaves start-up settings in it, where they have no effect.
+            if refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     own.conf.set("spark.sql.shuffle.partitions", count)
     stream.createGlobalTempView(view)
     try:

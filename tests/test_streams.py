@@ -192,3 +192,12 @@ def test_live_silver_joins_the_customers_as_they_then_stand(spark, warehouse, ro
 def test_a_small_state_leaves_the_shared_session_alone(spark, rough_dir):
     own = with_state_partitions(Extracts(spark, rough_dir).stream("order_lines"), 3).sparkSession
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
+
+
+def test_a_small_state_passes_over_start_up_settings(spark, rough_dir):
+    shared = spark.newSession()
+    # A builder stores its settings like this when it finds the session already running.
+    shared._jsparkSession.sessionState().conf().setConfString("spark.driver.extraJavaOptions", "-Dlater=true")
+    shared.conf.set("spark.starloom.example", "kept")
+    own = with_state_partitions(Extracts(shared, rough_dir).stream("order_lines"), 3).sparkSession
+    assert own.conf.get("spark.starloom.example") == "kept"
