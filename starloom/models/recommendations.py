@@ -8,18 +8,22 @@ customer with every product.
 """
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.values import clock_time, or_zero
 from starloom.operators.ordering import OrderedGroups
+from starloom.operators.skew import is_broadcast
 from starloom.plans.lookups import UNKNOWN
 from starloom.sources.extracts import Extracts
 from starloom.storage.folders import materialize
 
 # Overall popularity counts as much as this many of the customer's own products.
 POPULARITY_WEIGHT = 3.0
+# A task ranks at most about this many candidates.
+CANDIDATES_PER_TASK = 1_000_000
 
 
 def _shelves() -> Column:
@@ -33,8 +37,11 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
     ordered = lines.select("customer_id", "product_id").dropna().distinct()
     history = materialize(ordered.join(catalogue, "product_id"), "history")
     # A customer has at most three rows per product of the catalogue, however much they order. So one
-    # shuffle by customer, before the candidates multiply the rows, serves all that follows.
-    by_customer = history.repartition("customer_id")
+    # shuffle by customer, before the candidates multiply the rows, serves all that follows. Spark would
+    # size its tasks by the history, of which a row can become itself and ``count + 1`` on each shelf.
+    most_candidates = history.count() * (2 * count + 3)
+    tasks = max(ceil(most_candidates / CANDIDATES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    by_customer, shelved = history.repartition(tasks, "customer_id"), _shelved(history, catalogue)
 
     # Looking this far down a shelf passes all that the customer has from it, and finds enough others.
     depth = F.col("owned") + count
@@ -45,9 +52,11 @@ def recommend(lines: DataFrame, products: DataFrame, count: int = 10) -> DataFra
         .agg(F.count("*").alias("owned"))
         .withColumn("rank", F.explode(F.sequence(F.lit(0), depth - 1)))
         .select("customer_id", "owned", F.struct("shelf", "rank").alias("slot"))
-        .join(_shelved(history, catalogue), "slot")
+        .join(shelved, "slot")
         .withColumn("score", taste * F.col("shelf_share") + POPULARITY_WEIGHT * F.col("overall_share"))
     )
+    if not is_broadcast(shelved):
+        candidates = candidates.repartition(tasks, "customer_id")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.select("customer_id", "product_id", "score")

@@ -225,3 +225,14 @@ def test_the_rarest_of_many_shipping_methods_gets_its_own_risk(spark):
     scored = shipping_risk.score_risk(orders, shipping_risk.train_risk(orders, datetime(2024, 1, 1)))
     risks = dict(scored.select("sales_order_id", "risk").collect())
     assert risks[2450] > 0.7 and risks[2350] < 0.15
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+def test_a_longer_history_is_ranked_by_more_tasks(spark, settings, monkeypatch, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 1000)
+    products = spark.range(30).selectExpr("id AS product_id", "string(id % 3) AS category")
+    lines = spark.range(900).selectExpr("id DIV 3 AS customer_id", "id % 30 AS product_id")
+    advice = recommendations.recommend(lines, products).withColumn("task", F.spark_partition_id())
+    per_task = Counter(row.task for row in advice.collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 350
