@@ -43,11 +43,14 @@ def replace_collections(warehouse: Warehouse, exports: DataFrame) -> None:
 
     A file is taken whole or not at all, and ``COLLECTION_FILES`` records which. Both follow from one
     reading, which keeps each document as it is written; only of a repeated key just the last stays.
-    Exports that come without a body are read from their paths, and may be of any size.
+    Exports that come without a body are read from their paths, large ones by many tasks, and may be of any size.
     """
-    parsed = framing.framed(exports, framing.json_documents, "value string, usable boolean")
+    parsed = framing.framed(exports, framing.json_documents, "value string, usable boolean", framing.JSON_SYNTAX)
     parts = materialize(parsed.withColumnRenamed("folder", "collection"), "documents")
-    files = materialize(parts.dropna(subset="usable").select("file_path", "usable", "collection"), "verdicts")
+    verdicts = parts.dropna(subset="usable")
+    if "body" not in exports.columns:
+        verdicts = verdicts.groupBy("file_path", "collection").agg(F.every("usable").alias("usable"))
+    files = materialize(verdicts.select("file_path", "usable", "collection"), "verdicts")
 
     def store_documents() -> None:
         table, unusable = warehouse.table(COLLECTIONS), files.where(~F.col("usable"))

@@ -1,7 +1,7 @@
 """Raw files as rows of ``file_path``, ``folder``, ``arrived_at`` and ``body``, and their records.
 
-Whether a file counts is decided on its whole text, so the file is the unit of parallelism. The
-record readers work alike on batches and streams, and shuffle nothing.
+Whether a file counts is decided on its whole text, so a file with a body is the unit of parallelism.
+Its record readers work alike on batches and streams, and shuffle nothing.
 """
 
 from datetime import datetime
@@ -120,7 +120,7 @@ def csv_records(files: DataFrame, quoting: bool = True) -> DataFrame:
     """The records after each file's header, as text (``record``) and as an array (``fields``).
 
     ``position`` counts them from 1 and ``header`` has the fields of the header. Files that come without
-    a body are read record by record, and so may be of any size.
+    a body are read record by record, large ones by many tasks, and so may be of any size.
     """
     if "body" in files.columns:
         split = files.select("file_path", "folder", csv_text.records(F.col("body"), quoting).alias("records"))
@@ -128,7 +128,7 @@ def csv_records(files: DataFrame, quoting: bool = True) -> DataFrame:
         records = explode_parsed(headed, "records", "record", "file_path", "folder", "header")
     else:
         cut = partial(framing.csv_records, quoting=quoting)
-        texts = framing.framed(files, cut, "header string, position int, record string")
+        texts = framing.framed(files, cut, "header string, position int, record string", framing.csv_syntax(quoting))
         records = texts.withColumn("header", csv_text.fields(F.col("header"), quoting))
     return records.where(F.col("position") > 0).withColumn("fields", csv_text.fields(F.col("record"), quoting))
 

@@ -1,4 +1,4 @@
-"""Cutting a file of any size into its documents or records inside a task, without holding it whole.
+"""Cutting a file of any size into its documents or records, without holding it whole.
 
 Spark's own readers can't be used for this: they rewrite numbers and line breaks, and keep the readable
 part of a damaged JSON file. Only the cutting is done here. Fields are parsed afterwards, in the JVM.
@@ -8,17 +8,18 @@ import io
 import json
 import re
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 from itertools import batched
-from typing import Any, TextIO
-from urllib.parse import quote as percent_encode
+from typing import Any, NamedTuple, TextIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.session import ship_with_tasks
+from starloom.sources.pieces import Syntax, divide, locate
 
 ship_with_tasks(__name__)
 
@@ -30,57 +31,101 @@ _LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
 # A token that a block's end cuts, but for a string, begins at most this far before that end.
 _LONGEST_CUT_TOKEN = 12
 _ENDS_IN_QUOTES = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+_ESCAPE = re.compile(r"\\.", re.DOTALL)
+_PLAIN_STRING = re.compile(r'"[^"]*+"')
+_STRING_OR_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{},]', re.DOTALL)
+_DEPTH_STEPS = {"[": 1, "{": 1, "]": -1, "}": -1}
 
 
-def framed(files: DataFrame, cut: Callable[[TextIO], Iterator[tuple]], columns: str) -> DataFrame:
-    """The ``file_path``, ``folder`` and ``columns`` of the rows that ``cut`` makes of each file's text.
+class Piece(NamedTuple):
+    """Where a text stands in its file. ``count`` is its syntax's running count, and ``whole_file`` opens the file."""
 
-    A file is its ``body`` if the rows have one. Otherwise it is read from its path, through PyArrow.
+    is_first: bool = True
+    is_last: bool = True
+    count: int = 0
+    whole_file: Callable[[], AbstractContextManager[TextIO]] | None = None
+
+
+_WHOLE = Piece()
+
+
+def framed(files: DataFrame, cut: Callable[..., Iterator[tuple]], columns: str, syntax: Syntax) -> DataFrame:
+    """The ``file_path``, ``folder`` and ``columns`` of the rows that ``cut`` makes of each text and its ``piece``.
+
+    A file is its ``body`` if the rows have one. Otherwise it is read from its path, through PyArrow; by
+    many tasks, in pieces that ``syntax`` finds, if its ``size_bytes`` are large.
     """
     schema = StructType.fromDDL(f"file_path string, folder string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for file in (file.as_py() for batch in batches for file in batch.to_struct_array()):
-            with _text_of(file) as text:
-                yield from ((file["file_path"], file["folder"], *row) for row in cut(text))
+            path, begin, end = file["file_path"], file.get("begin", 0), file.get("end")
+            piece = Piece(begin == 0, end is None, file.get("count", 0), partial(_text_of, path))
+            with io.StringIO(file["body"], newline="\n") if "body" in file else _text_of(path, begin, end) as text:
+                yield from ((path, file["folder"], *row) for row in cut(text, piece=piece))
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(rows_of(batches), _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), arrow_schema)
 
+    if "size_bytes" in files.columns and "body" not in files.columns:
+        return divide(files, syntax).mapInArrow(cut_all, schema)
     return files.select("file_path", "folder", *{"body"}.intersection(files.columns)).mapInArrow(cut_all, schema)
 
 
-def _text_of(file: dict[str, str]) -> TextIO:
-    if "body" in file:
-        return io.StringIO(file["body"], newline="\n")
-    file_system, path = FileSystem.from_uri(percent_encode(file["file_path"], safe="/:@"))
-    stream = file_system.open_input_stream(path, buffer_size=BLOCK_CHARACTERS)
-    return io.TextIOWrapper(stream, "utf-8", "replace", newline="\n")
+@contextmanager
+def _text_of(file_path: str, begin: int = 0, end: int | None = None) -> Iterator[TextIO]:
+    file_system, path = locate(file_path)
+    is_whole = begin == 0 and end is None
+    with file_system.open_input_stream(path) if is_whole else file_system.open_input_file(path) as file:
+        stream = file if is_whole else file.get_stream(begin, (end or file.size()) - begin)
+        with io.TextIOWrapper(pa.BufferedInputStream(stream, BLOCK_CHARACTERS), "utf-8", "replace", "\n") as text:
+            yield text
+
 
+def json_documents(text: TextIO, piece: Piece = _WHOLE) -> Iterator[tuple[str | None, bool | None]]:
+    """Each object of a JSON array as one line and None; then None and whether the text was sound.
 
-def json_documents(text: TextIO) -> Iterator[tuple[str | None, bool | None]]:
-    """Each object of a JSON array as one line and None; then None and whether that array was all of the text."""
+    A file is wholly one array of objects exactly if all its pieces are sound.
+    """
     try:
-        yield from ((document, None) for document in _JsonArray(text).objects())
+        yield from ((document, None) for document in _JsonArray(text).objects(piece))
     except (ValueError, RecursionError):
         yield None, False
     else:
         yield None, True
 
 
+def _json_tally(text: str, quoted: bool) -> tuple[bool, int]:
+    outside, open_quote, _ = _PLAIN_STRING.sub("", _ESCAPE.sub("", '"' * quoted + text)).partition('"')
+    return bool(open_quote), sum(step * outside.count(bracket) for bracket, step in _DEPTH_STEPS.items())
+
+
+def _json_border(text: str, quoted: bool, depth: int) -> int | None:
+    for token in _STRING_OR_MARK.finditer('"' * quoted + text):
+        if token[0] == "," and depth == 1:
+            return token.start() - quoted
+        depth += _DEPTH_STEPS.get(token[0], 0)
+    return None
+
+
+# The count is the depth of brackets, and a piece begins at a comma between two documents.
+JSON_SYNTAX = Syntax(re.compile(rb"[^\\]"), _json_tally, _json_border)
+
+
 class _JsonArray:
     def __init__(self, text: TextIO) -> None:
         self._text, self._block, self._at = text, "", 0
         self._repeats_a_key = False
         self._decoder = json.JSONDecoder(object_pairs_hook=self._note_repeats, parse_constant=_refuse)
 
-    def objects(self) -> Iterator[str]:
-        self._expect("[")
-        if self._next_character() != "]":
-            yield self._object()
-        while self._expect(",", "]") == ",":
+    def objects(self, piece: Piece) -> Iterator[str]:
+        if piece.is_first:
+            self._expect("[")
+            if self._next_character() != "]":
+                yield self._object()
+        while self._expect(",", "]" if piece.is_last else "") == ",":
             yield self._object()
         self._expect("")
 
@@ -143,19 +188,48 @@ def _written(value: Any) -> str:
     return json.dumps(value)
 
 
-def csv_records(text: TextIO, quoting: bool) -> Iterator[tuple[str, int, str]]:
-    """For each non-empty record: the first one, its position from 0, and its text."""
+def csv_records(text: TextIO, quoting: bool, piece: Piece = _WHOLE) -> Iterator[tuple[str, int, str]]:
+    """For each non-empty record: the file's first one, its position in the file from 0, and its text."""
     header = None
-    for position, record in enumerate(filter(None, map(_without_line_end, _records(text) if quoting else text))):
+    if piece.count:
+        with piece.whole_file() as file:
+            header, _, _ = next(csv_records(file, quoting))
+    records = filter(None, map(_without_line_end, _records(text) if quoting else text))
+    for position, record in enumerate(records, piece.count):
         header = header or record
         yield header, position, record
 
 
+def csv_syntax(quoting: bool) -> Syntax:
+    """The count is that of the non-empty records begun, and a piece begins with a line outside quotes."""
+
+    def tally(text: str, quoted: bool) -> tuple[bool, int]:
+        begun = 0
+        for line in io.StringIO(text, newline="\n"):
+            begun += not quoted and line not in ("\n", "\r\n")
+            quoted = quoting and _ends_in_quotes(line, quoted)
+        return quoted, begun
+
+    def border(text: str, quoted: bool, _: int) -> int | None:
+        place = 0
+        for line in io.StringIO(text, newline="\n"):
+            if not quoted:
+                return place
+            place, quoted = place + len(line), _ends_in_quotes(line, quoted)
+        return None
+
+    return Syntax(re.compile(rb"\n"), tally, border)
+
+
+def _ends_in_quotes(line: str, starts_in_quotes: bool) -> bool:
+    return bool(_ENDS_IN_QUOTES.fullmatch('"' * starts_in_quotes + line)) if '"' in line else starts_in_quotes
+
+
 def _records(lines: TextIO) -> Iterator[str]:
     """Lines joined while a quoted field is open. After a quote that is never closed, they stay apart."""
     open_lines: list[str] = []
     for line in lines:
-        if _ENDS_IN_QUOTES.fullmatch(f'"{line}') if open_lines else '"' in line and _ENDS_IN_QUOTES.fullmatch(line):
+        if _ends_in_quotes(line, bool(open_lines)):
             open_lines.append(line)
         else:
             yield "".join(open_lines) + line
