@@ -4,11 +4,14 @@ No side is broadcast by hint, since dimensions grow with the facts. Spark broadc
 finds below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles the rest. Where such a join can
 multiply rows, its hot keys are counted first and spread over grids. The other joins take both sides
 straight from a shuffle, so that adaptive execution can split them.
+
+Wide facts aren't shuffled for each large dimension. Only their distinct combinations of keys are, and
+what these find is joined back to the facts once.
 """
 
 import operator
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote, quoted
 from starloom.functions.values import or_zero
+from starloom.operators.gathering import GROUP, LEFT_ROWS, gathering_join
 from starloom.operators.skew import Grids, is_broadcast, splittable
+from starloom.storage.folders import materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,15 +45,48 @@ class Role:
         return f"{self.name}_matches"
 
 
-def denormalize(facts: DataFrame, roles: Iterable[Role]) -> DataFrame:
-    """Inner-join each role in turn and add its attributes. ``facts`` may be a stream.
+def denormalize(facts: DataFrame, roles: Iterable[Role], gather_by: str | None = None) -> DataFrame:
+    """Inner-join each role and add its attributes.
 
-    A fact without a match drops out, and a repeated dimension key multiplies it.
+    A fact without a match drops out, and a repeated dimension key multiplies it. ``gather_by`` names the
+    column by which the result will be partitioned when written: each of its values then lies in as few
+    tasks as its size allows, and the facts are shuffled once in all. For that they must be a batch that
+    reads alike twice; otherwise they may be a stream.
     """
+    roles = list(roles)
+    if gather_by is None:
+        return _join_in_turn(facts, roles)
+    large = [role for role in roles if not is_broadcast(_members(role))]
+    if not large:
+        return _join_in_turn(facts, roles).hint("rebalance", gather_by)
+    joined = _join_in_turn(_join_at_once(facts, large, gather_by), [role for role in roles if role not in large])
+    return joined.select(*quoted([*facts.columns, *(name for role in roles for name in role.attributes)]))
+
+
+def _members(role: Role) -> DataFrame:
+    members = role.dimension.select(*quoted([role.dimension_key, *role.attributes.values()]))
+    return members.toDF("_key", *role.attributes)
+
+
+def _key_columns(roles: Sequence[Role]) -> tuple[dict[str, Column], list[Role]]:
+    """A column for each role's fact key, and the roles as they refer to these columns."""
+    keys = {f"_key_{number}": role.fact_key for number, role in enumerate(roles)}
+    return keys, [replace(role, fact_key=F.col(name)) for name, role in zip(keys, roles)]
+
+
+def _join_at_once(facts: DataFrame, roles: Sequence[Role], gather_by: str) -> DataFrame:
+    keys, keyed_roles = _key_columns(roles)
+    keyed = facts.withColumns({**keys, GROUP: F.xxhash64(quote(gather_by))})
+    keyed = keyed.where(reduce(operator.and_, map(F.isnotnull, keys)))
+    combinations = materialize(keyed.groupBy(GROUP, *keys).agg(F.count("*").alias(LEFT_ROWS)), "combinations")
+    resolved = materialize(_join_in_turn(combinations, keyed_roles), "resolved")
+    return gathering_join(keyed, resolved, list(keys), combinations)
+
+
+def _join_in_turn(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
     joined = facts
     for role in roles:
-        members = role.dimension.select(*quoted([role.dimension_key, *role.attributes.values()]))
-        members, matching = members.toDF("_key", *role.attributes), role.fact_key == F.col("_key")
+        members, matching = _members(role), role.fact_key == F.col("_key")
         if grids := _grids(facts, role.fact_key, members):
             joined = grids.scatter(joined, role.fact_key, "left")
             members = grids.scatter(members, F.col("_key"), "right")
@@ -71,12 +109,16 @@ def count_matches(facts: DataFrame, roles: Iterable[Role], how: str = "left") ->
     The count is null where there is no match; with ``how='inner'`` such facts drop out.
     """
     for role in roles:
-        keys = role.dimension.select(quote(role.dimension_key)).toDF("_key").dropna()
-        counts = keys.select("_key", F.lit(1)) if role.unique else splittable(keys.groupBy("_key").count(), "_key")
-        facts = facts.join(counts.toDF("_key", role.matches), role.fact_key == F.col("_key"), how).drop("_key")
+        facts = facts.join(_key_counts(role), role.fact_key == F.col("_key"), how).drop("_key")
     return facts
 
 
+def _key_counts(role: Role) -> DataFrame:
+    keys = role.dimension.select(quote(role.dimension_key)).toDF("_key").dropna()
+    counts = keys.select("_key", F.lit(1)) if role.unique else splittable(keys.groupBy("_key").count(), "_key")
+    return counts.toDF("_key", role.matches)
+
+
 def fan_out(roles: Iterable[Role]) -> Column:
     """After ``count_matches``: the number of rows that ``denormalize`` would make of a fact."""
     return or_zero(reduce(operator.mul, (F.col(role.matches) for role in roles)))

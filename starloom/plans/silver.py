@@ -95,15 +95,14 @@ def as_bronze(lines: DataFrame) -> DataFrame:
     return lines.withColumn("receipt_time", F.current_timestamp())
 
 
-def to_silver(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The ``SILVER_COLUMNS``, plus the record's number in its file and the table's partition column."""
-    joined = denormalize(bronze, order_roles(dimensions))
-    return joined.select(*SILVER_COLUMNS, "record_no", year_month("order_date").alias(SILVER.partition))
+def to_silver(bronze: DataFrame, dimensions: Dimensions, by_month: bool = False) -> DataFrame:
+    """The ``SILVER_COLUMNS``, plus the record's number in its file and the table's partition column.
 
-
-def by_order_month(silver: DataFrame) -> DataFrame:
-    """Gather silver rows for writing: a month gets few files, yet a large one is split over many tasks."""
-    return silver.hint("rebalance", SILVER.partition)
+    ``by_month`` gathers a batch for writing: a month gets few files, yet a large one is split over many tasks.
+    """
+    dated = bronze.withColumn(SILVER.partition, year_month("order_date"))
+    joined = denormalize(dated, order_roles(dimensions), gather_by=SILVER.partition if by_month else None)
+    return joined.select(*SILVER_COLUMNS, "record_no", SILVER.partition)
 
 
 def rejected_lines(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -130,7 +129,7 @@ def load_silver(
     warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensions, load: Load, keep_rejects: bool = False
 ) -> None:
     """Append one load of bronze rows to silver, exactly once, and optionally its rejects beside it."""
-    jobs = [lambda: append_once(warehouse.table(SILVER), by_order_month(to_silver(bronze, dimensions)), load)]
+    jobs = [lambda: append_once(warehouse.table(SILVER), to_silver(bronze, dimensions, by_month=True), load)]
     if keep_rejects:
         jobs.append(lambda: append_once(warehouse.table(REJECTS), rejected_lines(bronze, dimensions), load))
     run_together(warehouse.spark, *jobs)

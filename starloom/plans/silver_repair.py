@@ -13,7 +13,6 @@ from starloom.plans.silver import (
     REJECTS,
     SILVER,
     as_bronze,
-    by_order_month,
     failures,
     load_silver,
     order_roles,
@@ -56,7 +55,7 @@ def replay_rejects(warehouse: Warehouse, dimensions: Dimensions) -> DataFrame:
     silver, rejects = warehouse.table(SILVER), warehouse.table(REJECTS)
     replay = Load("replay", settle(rejects).get("replay", 0) + 1)
     waiting = rejects.read().drop("failures")
-    append_once(silver, by_order_month(to_silver(waiting, dimensions)), replay)
+    append_once(silver, to_silver(waiting, dimensions, by_month=True), replay)
 
     recovered = rows_of(silver, replay)
     moved = splittable(recovered.select(*RECORD_KEY).distinct(), "source_file")
@@ -82,7 +81,7 @@ def backfill_silver(warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensi
         rejects.rewrite(other_months.unionByName(backfill.mark(rejected_lines(lines, dimensions))))
     settle(silver)
     periods = [month.year * 100 + month.month for month in months]
-    silver.rewrite(backfill.mark(by_order_month(to_silver(lines, dimensions))), clear=periods)
+    silver.rewrite(backfill.mark(to_silver(lines, dimensions, by_month=True)), clear=periods)
 
 
 def _month_starts(first: date, last: date) -> list[datetime]:
