@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.sql import quote
+from starloom.operators.skew import broadcast_limit
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions
 from starloom.plans.silver import SILVER, as_bronze, load_silver
 from starloom.schemas import ADDRESS_TEXTS
@@ -23,6 +24,7 @@ DECODED_BRONZE = TableSpec("order_lines_bronze", "Order records that came alread
 # The columns of an order line that tell who ordered. The last two can quote such values.
 _PERSONAL = ("customer_id", "first_name", "last_name", "account_number", "purchase_order_number", "rescued", "failures")
 _ADDRESS_ROLES = ("ship_to_", "bill_to_")
+_ID_BYTES = 8
 
 REPORTED_COLUMNS = (
     *("source_file", "sales_order_id", "sales_order_detail_id", "revision_number"),
@@ -48,16 +50,27 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame, line_tables: Seq
 
 
 def _erase_from(table: Table, erased: DataFrame, keep_rows: bool) -> None:
+    """Each partition meets only its own erased ids, so no row is shuffled or sorted while those can be broadcast."""
     settle(table)
-    stored, is_theirs = table.read(), F.col("customer_id") == F.col("_erased")
-    partition = F.col(quote(table.partition)) if table.partition else F.lit(True)
-    reached = [row[0] for row in stored.join(erased, is_theirs, "left_semi").select(partition).distinct().collect()]
-    if reached:
-        marked, stays = stored.where(partition.isin(reached)).join(erased, is_theirs, "left"), F.isnull("_erased")
-        personal = [name for name in stored.columns if name in _PERSONAL or name.startswith(_ADDRESS_ROLES)]
-        blanked = marked.withColumns({name: F.when(stays, F.col(name)) for name in personal})
-        rows = (blanked if keep_rows else marked.where(stays)).drop("_erased")
-        table.rewrite(rows.hint("rebalance", table.partition) if table.partition else rows)
+    stored, stays = table.read(), F.isnull("_erased")
+    partition = F.col(quote(table.partition)).cast("string") if table.partition else F.lit("")
+    present = stored.select(partition.alias("_partition"), F.col("customer_id").alias("_erased")).distinct()
+    found = materialize(present.join(erased, "_erased", "left_semi"), "found")
+    personal = [name for name in stored.columns if name in _PERSONAL or name.startswith(_ADDRESS_ROLES)]
+    blanked = {name: F.when(stays, F.col(name)) for name in personal}
+
+    def rewritten(value: str | None, id_count: int) -> DataFrame:
+        ids = found.where(F.col("_partition").eqNullSafe(value)).select("_erased")
+        if id_count * _ID_BYTES <= broadcast_limit(table.spark):
+            ids = F.broadcast(ids)
+        marked = stored.where(partition.eqNullSafe(value)).join(ids, F.col("customer_id") == F.col("_erased"), "left")
+        return (marked.withColumns(blanked) if keep_rows else marked.where(stays)).drop("_erased")
+
+    reached = {value: rewritten(value, id_count) for value, id_count in found.groupBy("_partition").count().collect()}
+    if reached and table.partition:
+        table.rewrite_partitions(reached)
+    elif reached:
+        table.rewrite(reached[""])
     table.purge_own_versions()
 
 

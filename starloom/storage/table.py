@@ -201,7 +201,8 @@ class Table:
         folder = self._folders.new()
 
         def write(value: object, rows: DataFrame) -> None:
-            rows.drop(self.partition).write.save(self._partition_folder(folder, str(value)), self._spec.file_format)
+            text = _NULL_PARTITION if value is None else str(value)
+            rows.drop(self.partition).write.save(self._partition_folder(folder, text), self._spec.file_format)
 
         run_together(self.spark, *(partial(write, value, rows) for value, rows in contents.items()))
         self._begin_switch(folder, [], {})

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators import gathering, skew
 from starloom.operators.star import Role, denormalize
-from starloom.plans.dimensions import Dimensions, with_address_key
-from starloom.plans.silver import SILVER, as_bronze
+from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, with_address_key
+from starloom.plans.erasure import erase_customers
+from starloom.plans.silver import SILVER, as_bronze, to_silver
 from starloom.plans.silver_repair import backfill_silver
 from starloom.schemas import EXTRACTS
 from starloom.storage.table import Table
@@ -92,3 +93,12 @@ def test_a_backfill_shuffles_its_lines_once(warehouse, lines, dimensions, writte
     backfill_silver(warehouse, as_bronze(lines), dimensions, date(2024, 1, 1), date(2024, 1, 31))
     assert shuffles_of("rowguid", written_plans()) == 1
     assert warehouse.read(SILVER).count() == 90
+
+
+def test_an_erasure_shuffles_no_line(spark, warehouse, lines, dimensions, written_plans):
+    warehouse.replace(DIM_CUSTOMER, dimensions.customers)
+    warehouse.replace(SILVER, to_silver(as_bronze(lines), dimensions))
+    erase_customers(warehouse, spark.range(10).toDF("customer_id"), [SILVER])
+    plans = written_plans()
+    assert "rowguid" in plans and shuffles_of("rowguid", plans) == 0
+    assert tuples(warehouse.read(SILVER).agg(F.count("*"), F.count("customer_id"))) == [(180, 160)]
