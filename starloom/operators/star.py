@@ -113,6 +113,25 @@ def count_matches(facts: DataFrame, roles: Iterable[Role], how: str = "left") ->
     return facts
 
 
+def count_wide_matches(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """``count_matches``, for facts that cost more to shuffle than to read twice.
+
+    Of the large roles, only the combinations of keys that don't match exactly once are joined back. So
+    the facts stay where they are while those are few enough to broadcast, and else are shuffled once.
+    """
+    large = [role for role in roles if not is_broadcast(_key_counts(role))]
+    if facts.isStreaming or not large:
+        return count_matches(facts, roles)
+    keys, keyed_roles = _key_columns(large)
+    keyed, matches = facts.withColumns(keys), [role.matches for role in large]
+    irregular = count_matches(keyed.select(*keys).distinct(), keyed_roles).where(fan_out(large) != 1)
+    irregular = materialize(irregular.select(F.struct(*keys).alias("_irregular"), *matches), "irregular")
+    counts = {name: F.when(F.isnull("_irregular"), 1).otherwise(F.col(name)) for name in matches}
+    counted = keyed.join(irregular, F.struct(*keys) == F.col("_irregular"), "left").withColumns(counts)
+    counted = count_matches(counted, [role for role in roles if role not in large])
+    return counted.select(*quoted([*facts.columns, *(role.matches for role in roles)]))
+
+
 def _key_counts(role: Role) -> DataFrame:
     keys = role.dimension.select(quote(role.dimension_key)).toDF("_key").dropna()
     counts = keys.select("_key", F.lit(1)) if role.unique else splittable(keys.groupBy("_key").count(), "_key")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import year_month
-from starloom.operators.star import Role, count_matches, denormalize, fan_out
+from starloom.operators.star import Role, count_wide_matches, denormalize, fan_out
 from starloom.plans.dimensions import Dimensions
 from starloom.schemas import ADDRESS_TEXTS
 from starloom.session import run_together
@@ -108,7 +108,7 @@ def to_silver(bronze: DataFrame, dimensions: Dimensions, by_month: bool = False)
 def rejected_lines(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The lines that give no silver row, whole, with the ``failures`` of their roles."""
     roles = order_roles(dimensions)
-    return count_matches(bronze, roles).where(fan_out(roles) == 0).select(*bronze.columns, failures(roles))
+    return count_wide_matches(bronze, roles).where(fan_out(roles) == 0).select(*bronze.columns, failures(roles))
 
 
 def failures(roles: Sequence[Role]) -> Column:

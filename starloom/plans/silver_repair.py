@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import clock_time, holds, money_sum
 from starloom.operators.skew import splittable
-from starloom.operators.star import count_matches, fan_out
+from starloom.operators.star import count_matches, count_wide_matches, fan_out
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, add_late_customers
 from starloom.plans.silver import (
     REJECTS,
@@ -60,7 +60,7 @@ def replay_rejects(warehouse: Warehouse, dimensions: Dimensions) -> DataFrame:
     recovered = rows_of(silver, replay)
     moved = splittable(recovered.select(*RECORD_KEY).distinct(), "source_file")
     roles = order_roles(dimensions)
-    still_waiting = count_matches(waiting.join(moved, list(RECORD_KEY), "left_anti"), roles)
+    still_waiting = count_wide_matches(waiting, roles).join(moved, list(RECORD_KEY), "left_anti")
     columns = (*waiting.drop(LOAD_ID).columns, failures(roles), LOAD_ID)
     rejects.rewrite(still_waiting.select(*columns), notes=replay.as_note())
     return recovered

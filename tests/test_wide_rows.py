@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators import gathering, skew
-from starloom.operators.star import Role, denormalize
+from starloom.operators.star import Role, count_matches, count_wide_matches, denormalize
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, with_address_key
 from starloom.plans.erasure import erase_customers
 from starloom.plans.silver import SILVER, as_bronze, to_silver
@@ -102,3 +102,10 @@ def test_an_erasure_shuffles_no_line(spark, warehouse, lines, dimensions, writte
     plans = written_plans()
     assert "rowguid" in plans and shuffles_of("rowguid", plans) == 0
     assert tuples(warehouse.read(SILVER).agg(F.count("*"), F.count("customer_id"))) == [(180, 160)]
+
+
+def test_wide_facts_get_the_same_match_counts_from_one_shuffle(odd_star, capsys):
+    counted = count_wide_matches(*odd_star)
+    counted.explain("formatted")
+    assert shuffles_of("payload", capsys.readouterr().out) == 1
+    assert tuples(counted) == tuples(count_matches(*odd_star))
