@@ -11,10 +11,12 @@ from starloom.operators import gathering, skew
 from starloom.operators.star import Role, count_matches, count_wide_matches, denormalize
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, with_address_key
 from starloom.plans.erasure import erase_customers
-from starloom.plans.silver import SILVER, as_bronze, to_silver
+from starloom.plans.silver import REJECTS, SILVER, as_bronze, to_silver
 from starloom.plans.silver_repair import backfill_silver
 from starloom.schemas import EXTRACTS
 from starloom.storage.table import Table
+from starloom.streaming.runner import running
+from starloom.streaming.silver import start_live_silver
 from tests.comparison import tuples
 
 
@@ -109,3 +111,16 @@ def test_wide_facts_get_the_same_match_counts_from_one_shuffle(odd_star, capsys)
     counted.explain("formatted")
     assert shuffles_of("payload", capsys.readouterr().out) == 1
     assert tuples(counted) == tuples(count_matches(*odd_star))
+
+
+def test_live_silver_shuffles_lines_at_most_once_per_table(
+    spark, warehouse, lines, dimensions, written_plans, tmp_path
+):
+    (tmp_path / "updates").mkdir()
+    updates = spark.readStream.schema(made_up(spark, "customer_updates", 0).schema).parquet(str(tmp_path / "updates"))
+    bronze = as_bronze(spark.readStream.schema(lines.schema).parquet(str(tmp_path / "lines")))
+    streams = start_live_silver(warehouse, bronze, updates, dimensions, every="1 second")
+    with running(*streams):
+        streams[1].processAllAvailable()
+    assert 1 <= shuffles_of("rowguid", written_plans()) <= 2
+    assert [warehouse.read(table).count() for table in (SILVER, REJECTS)] == [180, 20]
