@@ -5,7 +5,8 @@ every unshipped line is, gives no silver row; a key that repeats in a dimension
 ``silver_repair`` accounts for both and brings lost lines back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from starloom.operators.star import Role, count_wide_matches, denormalize, fan_o
 from starloom.plans.dimensions import Dimensions
 from starloom.schemas import ADDRESS_TEXTS
 from starloom.session import run_together
-from starloom.storage.loads import Load, append_once
+from starloom.storage.loads import Load, append_once, is_applied
 from starloom.storage.table import TableSpec
 from starloom.storage.warehouse import Warehouse
 
@@ -129,9 +130,15 @@ def load_silver(
     warehouse: Warehouse, bronze: DataFrame, dimensions: Dimensions, load: Load, keep_rejects: bool = False
 ) -> None:
     """Append one load of bronze rows to silver, exactly once, and optionally its rejects beside it."""
-    jobs = [lambda: append_once(warehouse.table(SILVER), to_silver(bronze, dimensions, by_month=True), load)]
+
+    def append(spec: TableSpec, rows_of: Callable[[DataFrame, Dimensions], DataFrame]) -> None:
+        # Building the rows already looks their keys up, which a load that is offered again can do without.
+        if not is_applied(table := warehouse.table(spec), load):
+            append_once(table, rows_of(bronze, dimensions), load)
+
+    jobs = [partial(append, SILVER, partial(to_silver, by_month=True))]
     if keep_rejects:
-        jobs.append(lambda: append_once(warehouse.table(REJECTS), rejected_lines(bronze, dimensions), load))
+        jobs.append(partial(append, REJECTS, rejected_lines))
     run_together(warehouse.spark, *jobs)
 
 

@@ -11,9 +11,10 @@ from starloom.operators import gathering, skew
 from starloom.operators.star import Role, count_matches, count_wide_matches, denormalize
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, with_address_key
 from starloom.plans.erasure import erase_customers
-from starloom.plans.silver import REJECTS, SILVER, as_bronze, to_silver
+from starloom.plans.silver import REJECTS, SILVER, as_bronze, load_silver, to_silver
 from starloom.plans.silver_repair import backfill_silver
 from starloom.schemas import EXTRACTS
+from starloom.storage.loads import Load
 from starloom.storage.table import Table
 from starloom.streaming.runner import running
 from starloom.streaming.silver import start_live_silver
@@ -124,3 +125,10 @@ def test_live_silver_shuffles_lines_at_most_once_per_table(
         streams[1].processAllAvailable()
     assert 1 <= shuffles_of("rowguid", written_plans()) <= 2
     assert [warehouse.read(table).count() for table in (SILVER, REJECTS)] == [180, 20]
+
+
+def test_a_load_that_is_offered_again_is_not_read(warehouse, lines, dimensions):
+    load_silver(warehouse, as_bronze(lines), dimensions, Load("lines"))
+    unreadable = lines.where(F.isnull(F.assert_true(F.col("record_no") < 0)))
+    load_silver(warehouse, as_bronze(unreadable), dimensions, Load("lines"))
+    assert warehouse.read(SILVER).count() == 180
