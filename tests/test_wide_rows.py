@@ -17,7 +17,7 @@ from starloom.schemas import EXTRACTS
 from starloom.storage.loads import Load
 from starloom.storage.table import Table
 from starloom.streaming.runner import running
-from starloom.streaming.silver import start_live_silver
+from starloom.streaming.silver import catch_up_silver, start_live_silver
 from tests.comparison import tuples
 
 
@@ -132,3 +132,10 @@ def test_a_load_that_is_offered_again_is_not_read(warehouse, lines, dimensions):
     unreadable = lines.where(F.isnull(F.assert_true(F.col("record_no") < 0)))
     load_silver(warehouse, as_bronze(unreadable), dimensions, Load("lines"))
     assert warehouse.read(SILVER).count() == 180
+
+
+def test_the_silver_stream_shuffles_its_lines_once(spark, warehouse, lines, dimensions, written_plans, tmp_path):
+    bronze = as_bronze(spark.readStream.schema(lines.schema).parquet(str(tmp_path / "lines")))
+    catch_up_silver(warehouse, bronze, dimensions)
+    assert shuffles_of("rowguid", written_plans()) == 1
+    assert warehouse.read(SILVER).count() == 180
