@@ -16,37 +16,48 @@ _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view("<u8"
 
 
 class FragmentCache:
-    """A table with one slot for each hash, in which a new fragment displaces the old. Keys are compared in full."""
+    """A table with one slot for each hash, in which a new fragment displaces the old. Keys are compared in full.
+
+    Hashes scatter over all the slots at once, so a slot is only the number of an entry. Entries and their ids
+    lie end to end and take memory as they come. When either runs out, the cache starts afresh.
+    """
 
     def __init__(self, encode: Callable[[bytes], list[int]], slot_bits: int = 22) -> None:
         self._encode = encode
         self._slot_bits = slot_bits
-        # After its key, a slot holds where its ids begin in the pool and, in the low half, how many they are.
-        self._slots = np.zeros((1 << slot_bits, 4), np.uint64)
-        self._pool = np.empty(4 << slot_bits, ID_TYPE)
-        self._pooled = 0
+        self._slots = np.zeros(1 << slot_bits, np.uint32)
+        # After its key, an entry holds where its ids begin in the pool and, in the low half, how many they are.
+        # Entry 0 stays blank, for the empty slots.
+        self._entries = np.zeros((len(self._slots) // 4, 4), np.uint64)
+        self._pool = np.empty(len(self._slots) * 5 // 4, ID_TYPE)
+        self._entered, self._pooled = 1, 0
 
     def ids_of(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the bytes between each two cuts end to end, and the bounds between those fragments."""
-        if self._pooled > 3 << self._slot_bits:
-            self._slots[:], self._pooled = 0, 0
+        if self._entered == len(self._entries) or self._pooled > len(self._slots):
+            self._slots[:], self._entered, self._pooled = 0, 1, 0
         keys = _keys(data, cuts)
         first, second, third = keys.T
         hashes = ((first ^ first >> 32) * GOLDEN_RATIO ^ second ^ second >> 29 ^ third) * GOLDEN_RATIO
         slots = (hashes >> (64 - self._slot_bits)).view(np.int64)
-        *known, extents = self._slots.take(slots, axis=0).T
+        *known, extents = self._entries.take(self._slots.take(slots), axis=0).T
 
         missed = np.flatnonzero((known[0] ^ first) | (known[1] ^ second) | (known[2] ^ third))
         new = slices_of(data, cuts).take(missed).dictionary_encode()
         extents[missed] = self._add_to_pool(new.dictionary.to_numpy(zero_copy_only=False))[new.indices.to_numpy()]
         short = missed[third[missed] >> 56 < _KEY_BYTES]
         admitted = short[np.unique(slots[short], return_index=True)[1]]
-        self._slots[slots[admitted]] = np.column_stack([keys[admitted], extents[admitted]])
+        self._enter(slots[admitted], np.column_stack([keys[admitted], extents[admitted]]))
 
         starts, counts = (extents >> 32).view(np.int64), (extents & 0xFFFFFFFF).view(np.int64)
         bounds = bounds_of(counts)
         return self._pool.take(np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])), bounds
 
+    def _enter(self, slots: np.ndarray, entries: np.ndarray) -> None:
+        free = np.arange(self._entered, min(self._entered + len(entries), len(self._entries)))
+        self._entries[free], self._slots[slots[: len(free)]] = entries[: len(free)], free
+        self._entered += len(free)
+
     def _add_to_pool(self, fragments: np.ndarray) -> np.ndarray:
         encoded = list(map(self._encode, fragments))
         bounds = self._pooled + bounds_of(map(len, encoded))

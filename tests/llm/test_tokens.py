@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -41,3 +42,16 @@ def test_a_crowded_cache_forgets_but_never_errs():
         data = chance.integers(0, 2, 1000, np.uint8)
         cuts = np.union1d(chance.integers(0, 1000, 150), [0, 1000])
         assert [found.tolist() for found in cache.ids_of(data, cuts)] == [data.tolist(), cuts.tolist()]
+
+
+def test_a_cache_stays_small_however_many_fragments_pass():
+    tracemalloc.start()
+    try:
+        cache = FragmentCache(bytes)
+        for numbers in np.split(np.arange(1_200_000, dtype=np.uint32), 40):
+            data = numbers.view(np.uint8)
+            assert np.array_equal(cache.ids_of(data, np.arange(0, len(data) + 1, 4))[0], data)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 90 * 2**20
