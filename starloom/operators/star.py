@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starloom.functions.sql import quote, quoted
 from starloom.functions.values import or_zero
 from starloom.operators.gathering import GROUP, LEFT_ROWS, gathering_join
+from starloom.operators.sieve import sparse_left_join
 from starloom.operators.skew import Grids, is_broadcast, splittable
 from starloom.storage.folders import materialize
 
@@ -114,10 +115,11 @@ def count_matches(facts: DataFrame, roles: Iterable[Role], how: str = "left") ->
 
 
 def count_wide_matches(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    """``count_matches``, for facts that cost more to shuffle than to read twice.
+    """``count_matches``, for facts that cost more to shuffle than to read again.
 
     Of the large roles, only the combinations of keys that don't match exactly once are joined back. So
-    the facts stay where they are while those are few enough to broadcast, and else are shuffled once.
+    the facts stay where they are while those are few enough to broadcast, and else only the facts that
+    may have such a combination are shuffled.
     """
     large = [role for role in roles if not is_broadcast(_key_counts(role))]
     if facts.isStreaming or not large:
@@ -127,7 +129,7 @@ def count_wide_matches(facts: DataFrame, roles: Sequence[Role]) -> DataFrame:
     irregular = count_matches(keyed.select(*keys).distinct(), keyed_roles).where(fan_out(large) != 1)
     irregular = materialize(irregular.select(F.struct(*keys).alias("_irregular"), *matches), "irregular")
     counts = {name: F.when(F.isnull("_irregular"), 1).otherwise(F.col(name)) for name in matches}
-    counted = keyed.join(irregular, F.struct(*keys) == F.col("_irregular"), "left").withColumns(counts)
+    counted = sparse_left_join(keyed, irregular, F.struct(*keys), F.col("_irregular")).withColumns(counts)
     counted = count_matches(counted, [role for role in roles if role not in large])
     return counted.select(*quoted([*facts.columns, *(role.matches for role in roles)]))
 

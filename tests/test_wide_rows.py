@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import gathering, skew
+from starloom.operators import gathering, sieve, skew
 from starloom.operators.star import Role, count_matches, count_wide_matches, denormalize
 from starloom.plans.dimensions import DIM_CUSTOMER, Dimensions, with_address_key
 from starloom.plans.erasure import erase_customers
@@ -31,6 +31,15 @@ def shuffles_of(column: str, plan: str) -> int:
     return sum(f"{column}#" in carried for carried in re.findall(r"\) Exchange\nInput .*", plan))
 
 
+def rows_shuffled_with(column: str, rows: DataFrame, capsys) -> int:
+    rows.collect()
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    stages = re.findall(rf"\((\d+)\) ShuffleQueryStage\nOutput .*{column}#", plan)
+    counts = dict(re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan))
+    return sum(int(float(counts[stage])) for stage in stages)
+
+
 @pytest.fixture
 def dimensions(spark, settings) -> Dimensions:
     settings({"spark.sql.autoBroadcastJoinThreshold": 500})
@@ -114,6 +123,18 @@ def test_wide_facts_get_the_same_match_counts_from_one_shuffle(odd_star, capsys)
     assert tuples(counted) == tuples(count_matches(*odd_star))
 
 
+def test_only_irregular_facts_are_shuffled_when_their_keys_are_too_many_to_broadcast(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    facts = spark.range(900, numPartitions=2).selectExpr("id AS a", "id * 2 AS payload")
+    counted = count_wide_matches(facts, [Role("a", F.col("a"), spark.range(880).toDF("key"), "key", {})])
+    assert rows_shuffled_with("payload", counted, capsys) == 20
+
+
+def test_a_crowded_sieve_changes_no_match_count(odd_star, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    assert tuples(count_wide_matches(*odd_star)) == tuples(count_matches(*odd_star))
+
+
 def test_live_silver_shuffles_lines_at_most_once_per_table(
     spark, warehouse, lines, dimensions, written_plans, tmp_path
 ):
