@@ -7,6 +7,7 @@ the newest lowest. Arrays have an axis of predictors, one of a byte's eight bits
 from typing import Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from starloom.llm.batches import bounds_of
 
@@ -16,6 +17,8 @@ PREDICTORS = len(ORDERS) + 1
 HISTORY_BYTES = 7
 
 _SPACE, _END = b" \n"
+# What an event keeps of its eight bytes, by how many earlier ones it sees.
+_EVENT_MASKS = np.array([256 ** (visible + 1) - 1 for visible in range(HISTORY_BYTES + 1)], np.uint64)
 _PRIOR_COUNT = np.float32(0.1)
 # The gate is chosen by how often the three longest contexts were seen, in these steps.
 _CONFIDENCE_STEPS = np.array([0.5, 2.5, 8.5, 40.5, 400.5], np.float32)
@@ -32,15 +35,16 @@ _PRIOR_PRECISION = 20.0
 def events_of(stream: np.ndarray) -> np.ndarray:
     """The event of each byte but the first ``HISTORY_BYTES``. None sees back past the end of a text."""
     count = len(stream) - HISTORY_BYTES
-    packed = np.empty((count, 8), np.uint8)
-    packed[:, 0] = stream[HISTORY_BYTES:]
+    visible = np.zeros(count, np.uint8)
     in_text, in_word = np.ones(count, bool), np.ones(count, bool)
     for age in range(1, HISTORY_BYTES + 1):
         earlier = stream[HISTORY_BYTES - age : -age]
         in_text &= earlier != _END
         in_word &= in_text & (earlier != _SPACE)
-        packed[:, age] = earlier * (in_text if age <= ORDERS[-1] else in_word)
-    return packed.view("<u8").ravel()
+        visible += (in_text if age <= ORDERS[-1] else in_word).view(np.uint8)
+    events = _EVENT_MASKS.take(visible)
+    events &= sliding_window_view(stream, 8).view(">u8")[:, 0]
+    return events
 
 
 def bits_of(events: np.ndarray) -> np.ndarray:

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.array_sums import BLOCKS, as_blocks, total_of
-from starloom.llm.batches import bounds_of, broadcast_with_code, chunks, per_text, structs, text_bytes
+from starloom.llm.batches import chunks, per_text, structs, text_bytes
 from starloom.llm.bit_model import HISTORY_BYTES, PREDICTORS, Mixer, bit_counts, contexts_of, events_of
 from starloom.llm.corpus import unwrapped
 from starloom.llm.hashing import GOLDEN_RATIO, scramble
-from starloom.llm.unigrams import END, tokens_of
+from starloom.llm.unigrams import END
 from starloom.storage.folders import materialize
 
 EVENTS_PER_LANE = 250_000
@@ -34,10 +34,13 @@ _BYTES_AT_ONCE = 1 << 16
 _EVENTS_AT_ONCE = 2048
 _EVENTS_PER_SORT = 1 << 21
 _EVENTS_PER_TALLY = 1 << 20
-_SHORTCUT_BITS = 20
+_LEAST_TABLE_BITS = 16
 # Costs are whole multiples of this fraction of a bit, so that their sums don't depend on the order.
 _COST_UNITS = 1 << 22
 _UNLISTED = -1
+_NO_EVENT = int.from_bytes(END * 8)
+# Lower-cases A-Z, and makes a space of whatever separates words.
+_SPELLING = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +58,9 @@ class ContextMixingModel:
 def train_model(docs: DataFrame, *, events_per_lane: int = EVENTS_PER_LANE) -> ContextMixingModel:
     """Learn from every byte of every text. Without documents the model gives each byte eight bits."""
     tallies = docs.select(text_bytes().alias("text")).mapInArrow(_tally, "event bigint, count bigint")
-    events = materialize(tallies.groupBy("event").agg(F.sum("count").alias("count")), "event_counts")
+    # A tally has each event once, so summing before the shuffle would hash them all again for little gain.
+    totals = tallies.repartition("event").groupBy("event").agg(F.sum("count").alias("count"))
+    events = materialize(totals, "event_counts")
     lanes = _lanes_for(events, events_per_lane)
     followers = (
         _in_lanes(events, lanes)
@@ -84,8 +89,8 @@ def with_model_scores(docs: DataFrame, model: ContextMixingModel, common_events:
 def partial_scores(model: ContextMixingModel, common_events: int = COMMON_EVENTS) -> Column:
     """What a text's common events cost, and a list of the others: all of scoring that needs the text."""
     common = event_costs(_commonest(model.events, common_events), model).toArrow().sort_by("count")
-    prices = _PriceList(common["event"].to_numpy().view(np.uint64), common["cost"].to_numpy())
-    look_up = partial(_look_up, prices=broadcast_with_code(model.events.sparkSession, prices))
+    prices = _price_tables(common["event"].to_numpy(), common["cost"].to_numpy())
+    look_up = partial(_look_up, prices=model.events.sparkSession.sparkContext.broadcast(prices))
     return per_text(look_up, "struct<n_bytes: bigint, common_cost: bigint, rare: array<bigint>>")
 
 
@@ -107,29 +112,39 @@ def event_costs(events: DataFrame, model: ContextMixingModel) -> DataFrame:
     return lanes.mapInArrow(partial(_price, mixer=model.mixer), "event bigint, count bigint, cost bigint")
 
 
-class _PriceList:
-    """The costs of events that are given from rarest to commonest. A hash finds most, and a search the rest."""
+def _price_tables(events: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
+    """Hash tables of events, given from rarest to commonest, with each cost beside its event.
 
-    def __init__(self, events: np.ndarray, costs: np.ndarray) -> None:
-        no_event = int.from_bytes(END * 8)
-        events, costs = np.insert(events, 0, no_event), np.insert(costs, 0, _UNLISTED)
-        order = np.argsort(events)
-        self._events, self._costs = events[order], costs[order]
-        self._shortcuts = np.zeros(1 << _SHORTCUT_BITS, np.int32)
-        self._shortcuts[self._hashes(events)] = np.argsort(order)
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """What each event takes, in ``_COST_UNITS`` per bit, or else ``_UNLISTED``."""
-        places = self._shortcuts.take(self._hashes(events)).astype(np.intp)
-        costs, missed = self._costs.take(places), np.flatnonzero(self._events.take(places) != events)
-        missed = missed[np.argsort(events[missed])]
-        places = np.searchsorted(self._events[:-1], events[missed])
-        costs[missed] = np.where(self._events[places] == events[missed], self._costs[places], _UNLISTED)
-        return costs
-
-    @staticmethod
-    def _hashes(events: np.ndarray) -> np.ndarray:
-        return (events * GOLDEN_RATIO >> (64 - _SHORTCUT_BITS)).view(np.int64)
+    The commonest event of a slot gets it, and the others go on to the next table. So most of a text's
+    bytes are priced by one read from memory.
+    """
+    tables, left = [], np.column_stack([events, costs])
+    while len(left) or not tables:
+        bits = max(len(left).bit_length() - 1, _LEAST_TABLE_BITS)
+        tables.append(np.full((1 << bits, 2), (_NO_EVENT, _UNLISTED)))
+        owners = np.full(1 << bits, -1)
+        np.maximum.at(owners, _slots(left[:, 0], tables, len(tables) - 1), np.arange(len(left)))
+        taken = owners >= 0
+        tables[-1][taken] = left[owners[taken]]
+        left = np.delete(left, owners[taken], axis=0)
+    return tables
+
+
+def _slots(events: np.ndarray, tables: list[np.ndarray], level: int) -> np.ndarray:
+    """Where these events would lie in one of the tables, each of which has its own hash."""
+    hashes = events.view(np.uint64) * np.uint64(pow(int(GOLDEN_RATIO), level + 1, 1 << 64))
+    hashes >>= 64 - (len(tables[level]) - 1).bit_length()
+    return hashes.view(np.int64)
+
+
+def _listed_costs(events: np.ndarray, tables: list[np.ndarray], level: int = 0) -> np.ndarray:
+    """What each event takes, in ``_COST_UNITS`` per bit, or else ``_UNLISTED``."""
+    listed, costs = tables[level].take(_slots(events, tables, level), axis=0).T
+    missed = np.flatnonzero(listed != events)
+    # No event went on from a slot that is empty.
+    missed = missed[costs[missed] != _UNLISTED]
+    costs[missed] = _listed_costs(events[missed], tables, level + 1) if level + 1 < len(tables) else _UNLISTED
+    return costs
 
 
 def _commonest(events: DataFrame, at_most: int) -> DataFrame:
@@ -156,26 +171,32 @@ def _in_lanes(events: DataFrame, lanes: int) -> DataFrame:
 def _beside_contexts(events: DataFrame, contexts: DataFrame, lanes: int) -> DataFrame:
     """A partition for each lane: first its events, and then in order the contexts that they need, each once."""
     needed = _in_lanes(events, lanes).mapInArrow(_needed_contexts, "lane int, context bigint").join(contexts, "context")
-    both = events.withColumn("lane", _lane_of_event(lanes)).unionByName(needed, allowMissingColumns=True)
+    # Not null: the time that Spark takes to send Python a run of null lists grows with the square of its length.
+    no_followers = F.array().cast(contexts.schema["followers"].dataType)
+    own = events.withColumns({"lane": _lane_of_event(lanes), "followers": no_followers})
+    both = own.unionByName(needed, allowMissingColumns=True)
     return both.repartitionById(lanes, "lane").sortWithinPartitions(F.asc_nulls_first("context"))
 
 
 def _stream_of(texts: list[bytes]) -> tuple[Iterator[np.ndarray], np.ndarray]:
     """The events of all the texts' bytes in slices of bounded size, and the bounds between the texts."""
-    spelled = [b" ".join(tokens_of(text)) for text in texts]
+    spelled = (text.translate(_SPELLING) + b" " + END for text in texts)
     stream = np.frombuffer(b"".join([END * HISTORY_BYTES, *spelled]), np.uint8)
+    is_space = stream == ord(" ")
+    in_word = ~is_space & (stream != ord(END))
+    stream = stream[~is_space | np.roll(in_word, 1)]
     firsts = range(0, len(stream) - HISTORY_BYTES, _BYTES_AT_ONCE)
     slices = (events_of(stream[first : first + HISTORY_BYTES + _BYTES_AT_ONCE]) for first in firsts)
-    return slices, bounds_of(map(len, spelled))
+    return slices, np.flatnonzero(stream[HISTORY_BYTES - 1 :] == ord(END))
 
 
 def _look_up(texts: list[bytes], prices: Broadcast) -> pa.Array:
     slices, bounds = _stream_of(texts)
-    found, rare = [], []
-    for events in slices:
-        found.append(prices.value.costs(events))
-        rare.append(events[found[-1] == _UNLISTED].view(np.int64))
-    costs = np.concatenate(found)
+    costs, rare = np.empty(bounds[-1], np.int64), []
+    for first, events in zip(range(0, len(costs), _BYTES_AT_ONCE), slices):
+        found = costs[first : first + len(events)]
+        found[:] = _listed_costs(events.view(np.int64), prices.value)
+        rare.append(events[found == _UNLISTED].view(np.int64))
     unlisted = np.flatnonzero(costs == _UNLISTED)
     costs[unlisted] = 0
     lists = pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds).astype(np.int32), np.concatenate(rare))
@@ -204,13 +225,15 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for run in _sorted_runs(batches):
         firsts = _firsts_of_equals(run)
         events, counts = np.append(events, run[firsts]), np.append(counts, np.diff(firsts, append=len(run)))
-        order = np.argsort(events, kind="stable")
-        firsts = _firsts_of_equals(events[order])
-        events, counts = events[order[firsts]], np.add.reduceat(counts[order], firsts)
+        counts = counts[np.argsort(events, kind="stable")]
+        events.sort(kind="stable")
+        firsts = _firsts_of_equals(events)
+        events = events[firsts]
+        counts = np.add.reduceat(counts, firsts)
         if len(events) >= _EVENTS_PER_TALLY:
-            yield pa.record_batch({"event": events.view(np.int64), "count": counts})
+            yield from pa.table({"event": events.view(np.int64), "count": counts}).to_batches(_BYTES_AT_ONCE)
             events, counts = nothing
-    yield pa.record_batch({"event": events.view(np.int64), "count": counts})
+    yield from pa.table({"event": events.view(np.int64), "count": counts}).to_batches(_BYTES_AT_ONCE)
 
 
 def _firsts_of_equals(ordered: np.ndarray) -> np.ndarray:

@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.bit_model import HISTORY_BYTES, ORDERS, PREDICTORS, Mixer, contexts_of, events_of
-from starloom.llm.context_mixing import ContextMixingModel, train_model, with_model_scores
+from starloom.llm.context_mixing import (
+    ContextMixingModel,
+    _beside_contexts,
+    _listed_costs,
+    _price_tables,
+    _stream_of,
+    train_model,
+    with_model_scores,
+)
 from starloom.llm.queries_sql import UNIGRAM_SCORES
 from starloom.llm.unigrams import count_tokens, unigram_scores
 from tests.comparison import tuples
@@ -103,6 +111,34 @@ def test_scores_are_exact_however_many_events_are_broadcast(spark, settings, mod
         assert [score for _, score in tuples(scored.select("doc_id", "score"))] == pytest.approx(expected, rel=1e-5)
 
 
+def test_lanes_hold_no_null_lists_which_are_slow_to_send_to_python(model):
+    lanes = _beside_contexts(model.events, model.contexts, 2).toArrow()
+    assert lanes["context"].null_count == model.events.count()
+    assert lanes["followers"].null_count == 0
+
+
+@pytest.mark.parametrize("listed", [0, 1, 300_000])
+def test_price_tables_find_every_listed_event_and_no_other(listed):
+    some = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 400_000)
+    costs = _listed_costs(some, _price_tables(some[:listed], np.arange(listed)))
+    assert costs.tolist() == [*range(listed), *[-1] * (len(some) - listed)]
+
+
+def test_events_see_four_bytes_of_their_text_or_seven_of_their_word():
+    # Made up for the test: every byte value, and random runs of letters and white space.
+    chance = random.Random(5)
+    texts = [bytes(range(256)), b"", b" \n", *(bytes(chance.choices(b"aBcDeF\0\xff \t\n", k=k)) for k in range(400))]
+    spelled = [b"".join(word + b" " for word in text.lower().split()) + b"\n" for text in texts]
+    expected = []
+    for text in spelled:
+        for place in range(len(text)):
+            seen = min(max(len(text[:place].rpartition(b" ")[2]), ORDERS[-1]), HISTORY_BYTES, place)
+            expected.append(int.from_bytes(text[place - seen : place + 1]))
+    slices, bounds = _stream_of(texts)
+    assert np.concatenate(list(slices)).tolist() == expected
+    assert np.diff(bounds).tolist() == list(map(len, spelled))
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     for event in events("ther onan zzz")[::3]:
         alternatives = event >> 8 << 8 | np.arange(256, dtype=np.uint64)
